@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -112,10 +113,13 @@ def final_plan(frame: DataFrame) -> str:
 
 @cache
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """The result of DuckDB SQL over the tables in a folder."""
+    """The result of DuckDB SQL over the tables in a folder.
+
+    Arrow reads the files, because DuckDB takes Parquet statistics to mean that there is no NaN.
+    """
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+            connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
         return pa.table(connection.sql(sql))
 
 
