@@ -6,6 +6,7 @@ from epoch seconds instead, so a job never has to change the caller's session.
 
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,6 +59,14 @@ def quarter_number(day: Column | str) -> Column:
     return F.year(day) * 4 + F.quarter(day) - 1
 
 
+def time_order(instant: Column | str, tie_breaker: Column | str) -> Column:
+    """One exact number that orders rows by an instant and then by a 64-bit integer.
+
+    A struct would order them too, but would force every aggregate on it to sort its input.
+    """
+    return F.unix_micros(instant).cast("decimal(18,0)") * Decimal(2**64) + as_column(tie_breaker)
+
+
 def floor_to(number: Column, step: int) -> Column:
     """The greatest multiple of ``step`` that is not above an integer."""
     return number - F.pmod(number, step)

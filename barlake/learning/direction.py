@@ -4,8 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,12 +47,14 @@ def direction_examples(closes: DataFrame, lookbacks: Sequence[int] = LOOKBACKS)
 def fit_direction(examples: DataFrame, before: date) -> DirectionModel:
     """Fit by maximum likelihood on the examples whose outcome was known ``before`` a date."""
     training = examples.where(F.col("known_on") < before).select(
-        array_to_vector("features").alias("features"), F.col("went_up").cast("double").alias("label")
+        array_to_vector("features").alias("features"),
+        F.col("went_up").cast("double").alias("label"),
     )
     base_rate = training.agg(F.avg("label")).first()[0]
     if base_rate is None:
         return DirectionModel()
-    fit = LogisticRegression(regParam=0.0, tol=1e-12, maxIter=200, family="binomial").fit(training)
+    # Newton steps reach the exact fit in a handful of passes, where L-BFGS takes dozens.
+    fit = GeneralizedLinearRegression(family="binomial", regParam=0.0).fit(training)
     return DirectionModel(fit.intercept, fit.coefficients.toArray().tolist(), base_rate)
 
 

@@ -4,10 +4,11 @@ Price features have far outliers, so one random start often ends in a poor optim
 estimator takes no starting centres, which would make every further start cost its own passes over
 all rows, and its draws depend on how the rows are partitioned. Here many starts are tried on a
 small weighted draw, chosen by hashing, and only the best is refined by Lloyd passes over all rows.
-The draw is the one of Bachem et al., "Scalable k-Means Clustering via Lightweight Coresets" (2018).
+The draw is that of Bachem et al., "Scalable k-Means Clustering via Lightweight Coresets" (2018).
 """
 
 import logging
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -16,224 +17,188 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from barlake.functions.literals import array_literal
+from barlake.learning.seeding import best_start
+
 logger = logging.getLogger(__name__)
 
 _DRAW_ROWS = 3_000
-_STARTS = 16
 _MAX_PASSES = 100
+_VECTOR = "array<double>"
 
-# A fit is done once a pass moves at most this share of rows and no centre further than this.
-_MOVED_SHARE, _CENTRE_SHIFT = 0.005, 0.01
+# A fit is done once a pass moves at most this share of the rows, and no centre by more than this
+# root mean square of its scaled features.
+_MOVED_SHARE, _CENTRE_SHIFT = 0.01, 0.01
 
 
 @dataclass(frozen=True, eq=False)
 class Clustering:
     """Centres in the features' own units. Distances divide each feature by its ``scale``.
 
-    ``features`` are SQL expressions. ``sizes`` and ``means`` describe the fitted rows that lie
-    nearest to each centre.
+    ``sizes`` and ``means`` describe the fitted rows that lie nearest to each centre.
     """
 
-    features: Sequence[str]
     scale: np.ndarray
     centres: np.ndarray
     sizes: np.ndarray | None = None
     means: np.ndarray | None = None
 
-    def squared_distances(self) -> Column:
-        """An array of each row's squared distance to every centre."""
-
-        def to_centre(centre: list[float]) -> str:
-            terms = zip(self.features, centre, self.scale.tolist(), strict=True)
-            return " + ".join(f"pow(({x} - {at!r}D) / {unit!r}D, 2)" for x, at, unit in terms)
-
-        return F.expr(f"array({', '.join(map(to_centre, self.centres.tolist()))})")
-
-    def nearest(self) -> Column:
-        """The number, from 0, of each row's nearest centre."""
-        distances = self.squared_distances()
-        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    def nearest(self, point: Column) -> Column:
+        """The number, from 0, of the centre that is nearest to an array of features."""
+        return nearest_centre({0: self}, F.lit(0), point)
 
     def numbered_by(self, sort_key: np.ndarray) -> "Clustering":
         """The same fitted clusters, numbered by ascending ``sort_key``."""
         order = np.argsort(sort_key, kind="stable")
-        return replace(
-            self, centres=self.centres[order], sizes=self.sizes[order], means=self.means[order]
-        )
+        return Clustering(self.scale, self.centres[order], self.sizes[order], self.means[order])
+
+
+Models = Mapping[int, Clustering]
+
+
+def nearest_centre(models: Models, model: Column, point: Column) -> Column:
+    """Each row's nearest centre in its own model; null if there is no such model."""
+    distances = _squared_distances(models, model, point)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def fit_kmeans(
-    rows: DataFrame, features: Sequence[str], k: int, *, identity: Sequence[str], standardise: bool
+    rows: DataFrame, point: Column, k: int, *, identity: Sequence[str], standardise: bool
 ) -> Clustering | None:
-    """Cluster ``rows`` into ``k``, or fewer if fewer points are distinct; ``None`` without rows.
+    """Cluster an array of features into ``k``, or fewer if fewer points are distinct.
 
     ``identity`` names columns that tell rows apart. ``rows`` is read once per pass, so it should
-    be checkpointed.
+    be checkpointed. Without rows there is no model.
     """
-    single = rows.withColumn("_model", F.lit(0))
-    fitted = fit_kmeans_by(single, "_model", features, k, identity=identity, standardise=standardise)
-    return fitted.get(0)
+    fits = fit_kmeans_each(rows, F.lit(0), point, k, identity=identity, standardise=standardise)
+    return fits.get(0)
 
 
-def fit_kmeans_by(
+def fit_kmeans_each(
     rows: DataFrame,
-    by: str,
-    features: Sequence[str],
+    model: Column,
+    point: Column,
     k: int,
     *,
     identity: Sequence[str],
     standardise: bool,
 ) -> dict[int, Clustering]:
-    """:func:`fit_kmeans` for each of the few integers in column ``by``, in shared passes."""
-    current = _starting_models(rows, by, features, k, identity, standardise)
-    previous: dict[int, Clustering] = {}
-    fitted: dict[int, Clustering] = {}
+    """:func:`fit_kmeans` for each of a short range of ``model`` numbers, in shared passes."""
+    lot = F.pmod(F.xxhash64(*identity), 2**53) / 2**53
+    points = rows.select(model.alias("model"), lot.alias("lot"), point.alias("point"))
+    current, previous, fitted = _starting_models(points, k, standardise), {}, {}
     for _ in range(_MAX_PASSES):
         if not current:
             return fitted
-        measured, moved_share = _lloyd_pass(rows, by, current, previous)
+        measured, moved_shares = _lloyd_pass(points, current, previous)
         current = {}
-        for key, model in measured.items():
-            centres = model.means
-            if len(centres) < k:
-                centres = np.vstack([centres, *_farthest_point(rows.where(F.col(by) == key), model)])
-            is_full = len(centres) == len(model.centres)
-            if is_full and _has_converged(model, moved_share.get(key)):
-                fitted[key] = model
+        for key, fit in measured.items():
+            extra = _further_start(points, key, fit) if len(fit.centres) < k else []
+            if not extra and _has_converged(fit, moved_shares.get(key, 1.0)):
+                fitted[key] = fit
             else:
-                current[key] = Clustering(features, model.scale, centres)
+                current[key] = Clustering(fit.scale, np.vstack([fit.means, *extra]))
         previous = {key: measured[key] for key in current}
     logger.warning("k-means stopped after %d passes with %d open", _MAX_PASSES, len(previous))
     return fitted | previous
 
 
-def per_model(by: str, values: Mapping[int, Column]) -> Column:
-    """The value that belongs to each row's model; null for a model without one."""
-    return F.coalesce(*[F.when(F.col(by) == key, value) for key, value in values.items()])
-
+def _per_model(values: Mapping[int, object], model: Column, element_type: str) -> Column:
+    first, last = min(values, default=0), max(values, default=-1)
+    listed = [values.get(key) for key in range(first, last + 1)]
+    return F.get(array_literal(listed, element_type), model - first)
 
-def nearest_by(by: str, models: Mapping[int, Clustering]) -> Column:
-    """Each row's nearest centre in its own model; null if there is no such model."""
-    if not models:
-        return F.lit(None).cast("int")
-    return per_model(by, {key: model.nearest() for key, model in models.items()})
 
+def _squared_distances(models: Models, model: Column, point: Column) -> Column:
+    """An array of each row's squared distance to every centre of its model.
 
-def _has_converged(model: Clustering, moved_share: float | None) -> bool:
-    shift = np.linalg.norm((model.means - model.centres) / model.scale, axis=1).max()
-    is_stable = moved_share is not None and moved_share <= _MOVED_SHARE
-    return np.isclose(shift, 0) or (is_stable and shift <= _CENTRE_SHIFT)
+    The centres are data to the expression, not part of it, so every pass reuses the same compiled
+    code, however many centres and features there are.
+    """
+    centres = {key: (fit.centres / fit.scale).tolist() for key, fit in models.items()}
+    scale = _per_model({key: fit.scale.tolist() for key, fit in models.items()}, model, _VECTOR)
 
+    def to_centre(centre: Column) -> Column:
+        gaps = F.transform(centre, lambda at, i: F.get(point, i) / F.get(scale, i) - at)
+        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
-def _grouped(rows: DataFrame, by: str) -> dict[int, list[Row]]:
-    groups = defaultdict(list)
-    for row in sorted(rows.collect()):
-        groups[row[by]].append(row)
-    return groups
+    return F.transform(_per_model(centres, model, f"array<{_VECTOR}>"), to_centre)
 
 
-def _lloyd_pass(
-    rows: DataFrame, by: str, models: Mapping[int, Clustering], previous: Mapping[int, Clustering]
-) -> tuple[dict[int, Clustering], dict[int, float]]:
-    """Measure the non-empty clusters, and the share of rows that moved since ``previous``."""
-    features = next(iter(models.values())).features
-    clusters = (
-        rows.where(F.col(by).isin(list(models)))
-        .withColumns({"_cluster": nearest_by(by, models), "_before": nearest_by(by, previous)})
-        .groupBy(by, "_cluster")
-        .agg(
-            F.count("*").alias("size"),
-            F.count_if(F.col("_cluster") != F.col("_before")).alias("moved"),
-            F.expr(f"array({', '.join(f'avg({x})' for x in features)})").alias("mean"),
-        )
-    )
-    measured, moved_share = {}, {}
-    for key, found in _grouped(clusters, by).items():
-        _, numbers, sizes, moved, means = map(np.array, zip(*found, strict=True))
-        model = models[key]
-        measured[key] = replace(model, centres=model.centres[numbers], sizes=sizes, means=means)
-        if key in previous:
-            moved_share[key] = moved.sum() / sizes.sum()
-    return measured, moved_share
+def _per_feature(aggregate: str, n_features: int) -> Column:
+    return F.expr(f"array({', '.join(f'{aggregate}(point[{i}])' for i in range(n_features))})")
 
 
-def _point(features: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(features)})").alias("point")
-
-
-def _farthest_point(rows: DataFrame, model: Clustering) -> list[list[float]]:
-    """A start for one more cluster, unless there is already one for every distinct point."""
-    distance = F.array_min(model.squared_distances()).alias("distance")
-    points = rows.select(distance, _point(model.features)).distinct()
-    farthest = points.orderBy(F.desc("distance"), "point").take(len(model.centres) + 1)
-    return [farthest[0].point] if len(farthest) > len(model.centres) else []
+def _by_model(few_rows: DataFrame) -> dict[int, list[Row]]:
+    groups = defaultdict(list)
+    for row in sorted(few_rows.collect()):
+        groups[row.model].append(row)
+    return groups
 
 
-def _starting_models(
-    rows: DataFrame,
-    by: str,
-    features: Sequence[str],
-    k: int,
-    identity: Sequence[str],
-    standardise: bool,
-) -> dict[int, Clustering]:
+def _starting_models(points: DataFrame, k: int, standardise: bool) -> dict[int, Clustering]:
     """Starting centres from about ``_DRAW_ROWS`` rows per model, far ones drawn more often."""
-    moments = rows.groupBy(by).agg(
-        F.count("*"),
-        F.expr(f"array({', '.join(f'avg({x})' for x in features)})"),
-        F.expr(f"array({', '.join(f'stddev_pop({x})' for x in features)})"),
+    first = points.select(F.array_size("point")).first()
+    if first is None:
+        return {}
+    moments = points.groupBy("model").agg(
+        F.count("*"), _per_feature("avg", first[0]), _per_feature("stddev_pop", first[0])
     )
-    scales, chances = {}, {}
+    overall, variances, rates = {}, {}, {}
     for key, n_rows, mean, deviations in moments.collect():
         deviations = np.array(deviations)
-        scales[key] = np.where(standardise & (deviations > 0), deviations, 1.0)
-        variance = float(((deviations / scales[key]) ** 2).sum()) or 1.0
-        from_mean = Clustering(features, scales[key], np.array([mean])).squared_distances()[0]
-        chances[key] = F.least(F.lit(1.0), (1 + from_mean / variance) * (_DRAW_ROWS / 2 / n_rows))
-    if not chances:
-        return {}
-    lot = F.pmod(F.xxhash64(*identity), 2**53) / 2**53
-    drawn = rows.select(by, lot.alias("lot"), per_model(by, chances).alias("chance"), _point(features))
+        scale = np.where(standardise & (deviations > 0), deviations, 1.0)
+        overall[key] = Clustering(scale, np.array([mean]))
+        variances[key] = ((deviations / scale) ** 2).sum() or 1.0
+        rates[key] = _DRAW_ROWS / 2 / n_rows
+    model = F.col("model")
+    from_mean = _squared_distances(overall, model, F.col("point"))[0]
+    remoteness = from_mean / _per_model(variances, model, "double")
+    chance = F.least(F.lit(1.0), (1 + remoteness) * _per_model(rates, model, "double"))
+    drawn = points.withColumn("chance", chance).where(F.col("lot") < F.col("chance"))
     models = {}
-    for key, draw in _grouped(drawn.where(F.col("lot") < F.col("chance")), by).items():
-        points = np.array([row.point for row in draw]) / scales[key]
+    for key, draw in _by_model(drawn).items():
+        scale = overall[key].scale
+        scaled = np.array([row.point for row in draw]) / scale
         weights = 1 / np.array([row.chance for row in draw])
-        models[key] = Clustering(features, scales[key], _best_start(points, weights, k) * scales[key])
+        models[key] = Clustering(scale, best_start(scaled, weights, k) * scale)
     return models
 
 
-def _best_start(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The cheapest of several k-means++ starts, each settled on the drawn points."""
-    random = np.random.default_rng(0)
-    starts = [_spread_out(points, weights, k, random) for _ in range(_STARTS)]
-    settled = [_settle(points, weights, centres) for centres in starts]
-    costs = np.array([weights @ squared_distances(points, c).min(axis=1) for c in settled])
-    # Equally good starts differ in the last digits of their cost, which must not decide.
-    return settled[np.isclose(costs, costs.min(), rtol=1e-9).argmax()]
-
-
-def _spread_out(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    centres, gaps, odds = [], np.inf, weights
-    while len(centres) < k and odds.any():
-        centres.append(random.choice(points, p=odds / odds.sum()))
-        gaps = np.minimum(gaps, ((points - centres[-1]) ** 2).sum(axis=1))
-        odds = weights * gaps
-    return np.array(centres)
+def _lloyd_pass(
+    points: DataFrame, models: Models, previous: Models
+) -> tuple[dict[int, Clustering], dict[int, float]]:
+    """Measure the non-empty clusters, and the share of rows that moved since ``previous``."""
+    n_features = len(next(iter(models.values())).scale)
+    now, before = (nearest_centre(m, F.col("model"), F.col("point")) for m in (models, previous))
+    clusters = (
+        points.where(F.col("model").isin(list(models)))
+        .select("model", "point", now.alias("cluster"), before.alias("before"))
+        .groupBy("model", "cluster")
+        .agg(
+            F.count("*"),
+            F.count_if(F.col("cluster") != F.col("before")),
+            _per_feature("avg", n_features),
+        )
+    )
+    measured, moved_shares = {}, {}
+    for key, found in _by_model(clusters).items():
+        _, numbers, sizes, moved, means = map(np.array, zip(*found, strict=True))
+        centres = models[key].centres[numbers]
+        measured[key] = replace(models[key], centres=centres, sizes=sizes, means=means)
+        if key in previous:
+            moved_shares[key] = moved.sum() / sizes.sum()
+    return measured, moved_shares
 
 
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    labels = None
-    for _ in range(_MAX_PASSES):
-        before, labels = labels, squared_distances(points, centres).argmin(axis=1)
-        if np.array_equal(before, labels):
-            break
-        shares = (np.unique(labels)[:, None] == labels) * weights
-        centres = shares @ points / shares.sum(axis=1, keepdims=True)
-    return centres
+def _has_converged(fit: Clustering, moved_share: float) -> bool:
+    shift = math.sqrt((((fit.means - fit.centres) / fit.scale) ** 2).mean(axis=1).max())
+    return np.isclose(shift, 0) or (moved_share <= _MOVED_SHARE and shift <= _CENTRE_SHIFT)
 
 
-def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The squared distance from each row of ``a`` to each row of ``b``."""
-    return np.maximum((a * a).sum(axis=1)[:, None] - 2 * a @ b.T + (b * b).sum(axis=1), 0)
+def _further_start(points: DataFrame, key: int, fit: Clustering) -> list[list[float]]:
+    """The farthest point, to start one more cluster, unless every distinct point has its own."""
+    distance = F.array_min(_squared_distances({key: fit}, F.lit(key), F.col("point")))
+    distinct = points.where(F.col("model") == key).select("point").distinct()
+    farthest = distinct.orderBy(distance.desc(), "point").take(len(fit.centres) + 1)
+    return [farthest[0].point] if len(farthest) > len(fit.centres) else []

@@ -3,14 +3,15 @@
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import quarter_number
 from barlake.functions.literals import array_literal, local_frame
 from barlake.functions.numbers import holds, rounded
-from barlake.learning.kmeans import Clustering, fit_kmeans, fit_kmeans_by, nearest_by
+from barlake.learning.kmeans import Clustering, fit_kmeans, fit_kmeans_each, nearest_centre
 from barlake.operators.bars import by_day, daily_series
+from barlake.operators.series import spread_by_ticker
 from barlake.research.backtest import compounded, with_earnings
 from barlake.research.performance import sharpe_ratio
 from barlake.research.signals import SignalRule
@@ -18,6 +19,7 @@ from barlake.schemas import DOUBLE, INT, record
 from barlake.storage import checkpointed, write_table
 
 FEATURES = ("trend", "volatility")
+_VOLATILITY = FEATURES.index("volatility")
 _TICKER_DAY = ("ticker", "trade_date")
 
 _STORED_MODEL = record(
@@ -29,6 +31,10 @@ _STORED_MODEL = record(
 )
 
 
+def _point() -> Column:
+    return F.array(*FEATURES)
+
+
 def with_features(closes: DataFrame, n: int = 20) -> DataFrame:
     """Add the log ``trend`` and the ``volatility`` of the last ``n`` daily moves, once there."""
     close = F.col("close")
@@ -36,7 +42,8 @@ def with_features(closes: DataFrame, n: int = 20) -> DataFrame:
     log_return = F.log(close / F.lag(close).over(by_day()))
     volatility = F.stddev_samp("log_return").over(by_day().rowsBetween(1 - n, 0))
     return (
-        closes.withColumns({"trend": trend, "log_return": log_return})
+        spread_by_ticker(closes)
+        .withColumns({"trend": trend, "log_return": log_return})
         .withColumn("volatility", F.when(F.col("trend").isNotNull(), volatility))
         .drop("log_return")
     )
@@ -50,26 +57,26 @@ def regime_features(closes: DataFrame, n: int = 20) -> DataFrame:
 def cluster_regimes(features: DataFrame, k: int = 3) -> DataFrame:
     """Add each row's ``regime`` among all rows, numbered from 0 by ascending mean volatility."""
     model = fit_regimes(features, k)
-    by_mean = model and model.numbered_by(model.means[:, FEATURES.index("volatility")])
+    by_mean = model and model.numbered_by(model.means[:, _VOLATILITY])
     return label_regimes(features, by_mean).select(*features.columns, "regime")
 
 
 def fit_regimes(features: DataFrame, k: int = 3) -> Clustering | None:
     """Up to ``k`` regimes on standardised features, numbered by ascending centre volatility."""
-    model = fit_kmeans(features, FEATURES, k, identity=_TICKER_DAY, standardise=True)
-    return model and model.numbered_by(model.centres[:, FEATURES.index("volatility")])
+    model = fit_kmeans(features, _point(), k, identity=_TICKER_DAY, standardise=True)
+    return model and model.numbered_by(model.centres[:, _VOLATILITY])
 
 
 def label_regimes(features: DataFrame, model: Clustering | None) -> DataFrame:
     """Add each row's nearest ``regime`` and that regime's centre. Without a model, no rows."""
     if model is None:
-        blank = Clustering(FEATURES, np.ones(len(FEATURES)), np.zeros((1, len(FEATURES))))
+        blank = Clustering(np.ones(len(FEATURES)), np.zeros((1, len(FEATURES))))
         return label_regimes(features.limit(0), blank)
     centres = {
         f"centre_{name}": F.get(array_literal(values, "double"), "regime")
         for name, values in zip(FEATURES, model.centres.T.tolist(), strict=True)
     }
-    return features.withColumn("regime", model.nearest()).withColumns(centres)
+    return features.withColumn("regime", model.nearest(_point())).withColumns(centres)
 
 
 def save_regimes(spark: SparkSession, model: Clustering, path: str) -> None:
@@ -82,7 +89,7 @@ def load_regimes(spark: SparkSession, path: str) -> Clustering:
     rows = sorted(spark.read.schema(_STORED_MODEL).parquet(path).collect())
     centres = [[row[f"centre_{name}"] for name in FEATURES] for row in rows]
     scale = [rows[0][f"{name}_scale"] for name in FEATURES]
-    return Clustering(FEATURES, np.array(scale), np.array(centres))
+    return Clustering(np.array(scale), np.array(centres))
 
 
 def transitions(regimes: DataFrame) -> DataFrame:
@@ -138,11 +145,10 @@ def switching_earnings(
     training = days.withColumn("quarter", F.explode(trains)).where(
         holds(F.col("quarter") <= F.lit(last_quarter))
     )
-    models = fit_kmeans_by(training, "quarter", FEATURES, k, identity=_TICKER_DAY, standardise=True)
-    volatility = FEATURES.index("volatility")
-    regime = nearest_by(
-        "quarter", {key: fit.numbered_by(fit.centres[:, volatility]) for key, fit in models.items()}
-    )
+    quarter = F.col("quarter")
+    fits = fit_kmeans_each(training, quarter, _point(), k, identity=_TICKER_DAY, standardise=True)
+    models = {key: fit.numbered_by(fit.centres[:, _VOLATILITY]) for key, fit in fits.items()}
+    regime = nearest_centre(models, quarter, _point())
     scores = F.array(*[rounded(F.avg(name)) for name in earnings])
     best_rule = (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
     # At most k rows per quarter.

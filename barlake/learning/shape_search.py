@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.literals import array_literal
-from barlake.learning.kmeans import squared_distances
+from barlake.learning.seeding import squared_distances
 from barlake.operators.ranking import top_per_group
 from barlake.storage import checkpointed
 
@@ -83,7 +83,8 @@ def _own_cell(pivots: Broadcast) -> Callable[..., Column]:
 def _cells_within(pivots: Broadcast) -> Callable[..., Column]:
     def other_cells(shape: np.ndarray, cell: int, radius: float) -> np.ndarray:
         """The border between two cells is the plane halfway between their pivots."""
-        from_shape, from_pivot = squared_distances(np.stack([shape, pivots.value[cell]]), pivots.value)
+        shape_and_pivot = np.stack([shape, pivots.value[cell]])
+        from_shape, from_pivot = squared_distances(shape_and_pivot, pivots.value)
         others = np.delete(np.arange(len(from_shape)), cell)
         apart = np.sqrt(from_pivot[others]).clip(min=np.finfo(float).eps)
         return others[(from_shape[others] - from_shape[cell]) / (2 * apart) <= radius]
@@ -98,7 +99,8 @@ def _cells_within(pivots: Broadcast) -> Callable[..., Column]:
 def _parts_per_cell(rows: DataFrame, part_rows: int) -> Column:
     """Into how many parts the rows of a cell have to be cut. One count per cell is collected."""
     counts = dict(rows.groupBy("cell").count().collect())
-    parts = [math.ceil(counts.get(cell, 0) / part_rows) for cell in range(max(counts, default=0) + 1)]
+    cells = range(max(counts, default=0) + 1)
+    parts = [math.ceil(counts.get(cell, 0) / part_rows) for cell in cells]
     return F.zeroifnull(F.get(array_literal(parts, "int"), "cell"))
 
 
@@ -127,7 +129,8 @@ def _search_cells(
 
 
 def _search_tile(tile: pd.DataFrame, n: int) -> pd.DataFrame:
-    tile = tile.sort_values(["ticker", "end_date"]).assign(code=lambda t: t["ticker"].factorize()[0])
+    tile = tile.sort_values(["ticker", "end_date"])
+    tile["code"] = tile["ticker"].factorize()[0]
     queries, shapes = tile[tile["is_query"]], tile[~tile["is_query"]]
     if queries.empty or shapes.empty:
         return pd.DataFrame()

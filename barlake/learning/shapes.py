@@ -44,16 +44,16 @@ def price_shapes(closes: DataFrame, length: int = SHAPE_LENGTH) -> DataFrame:
     )
 
 
-def fit_shapes(shapes: DataFrame, k: int = 8, length: int = SHAPE_LENGTH) -> Clustering | None:
+def fit_shapes(shapes: DataFrame, k: int = 8) -> Clustering | None:
     """Up to ``k`` clusters of shapes, numbered from 0 by descending size."""
-    features = [f"shape[{i}]" for i in range(length)]
-    model = fit_kmeans(shapes, features, k, identity=("ticker", "start_date"), standardise=False)
+    identity = ("ticker", "start_date")
+    model = fit_kmeans(shapes, F.col("shape"), k, identity=identity, standardise=False)
     return model and model.numbered_by(-model.sizes)
 
 
 def label_shapes(shapes: DataFrame, model: Clustering | None) -> DataFrame:
     """Each window with its nearest ``cluster``."""
-    cluster = model.nearest() if model else F.lit(None).cast("int")
+    cluster = model.nearest(F.col("shape")) if model else F.lit(None).cast("int")
     return shapes.select("ticker", "start_date", "end_date", cluster.alias("cluster"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barlake import schemas
-from barlake.functions.dates import exchange_date, instant_from_millis, utc_month_start
+from barlake.functions.dates import exchange_date, instant_from_millis, time_order, utc_month_start
 from barlake.functions.numbers import holds, is_positive, nan_to_null
 from barlake.operators.series import Series
 
@@ -39,10 +39,10 @@ def priced_bars(bars: DataFrame) -> DataFrame:
 
 
 def arrival_order(bars: DataFrame) -> Column:
-    """What decides between repeats of a bar: ``seq``, or the values where there is no ``seq``."""
+    """What decides between repeats of a bar: ``seq``, or else a hash, arbitrary but repeatable."""
     if "seq" in bars.columns:
         return F.col("seq")
-    return F.struct(*[name for name in bars.columns if name not in BAR_KEY])
+    return F.xxhash64(*bars.columns)
 
 
 def latest_bars(bars: DataFrame, precedence: Column | None = None) -> DataFrame:
@@ -68,13 +68,13 @@ def ranged_bars(bars: DataFrame) -> DataFrame:
 
 
 def ranged_series(bars: DataFrame) -> Series:
-    """Each ticker's consistent prices in time order."""
-    return Series.of(ranged_bars(bars).select(*BAR_KEY, *schemas.PRICE_COLUMNS), sized_by=bars)
+    """Each ticker's consistent bars in time order."""
+    return Series.of(bars, deduplicate=ranged_bars)
 
 
 def close_series(bars: DataFrame) -> Series:
-    """Each ticker's usable closes in time order, one per bar."""
-    return Series.of(latest_bars(priced_bars(bars)).select(*BAR_KEY, "close"), sized_by=bars)
+    """Each ticker's bars with a usable close in time order, in their latest versions."""
+    return Series.of(bars, deduplicate=lambda rows: latest_bars(priced_bars(rows)))
 
 
 def in_time_order(bars: DataFrame) -> DataFrame:
@@ -100,8 +100,8 @@ def return_since(window: WindowSpec, n: int = 1) -> Column:
 
 
 def _last_closes(bars: DataFrame, period: Column) -> DataFrame:
-    last_close = F.max_by("close", F.struct("timestamp", arrival_order(bars)))
-    return priced_bars(bars).groupBy("ticker", period).agg(last_close.alias("close"))
+    ordered = priced_bars(bars).withColumn("order", time_order("timestamp", arrival_order(bars)))
+    return ordered.groupBy("ticker", period).agg(F.max_by("close", "order").alias("close"))
 
 
 def daily_closes(bars: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake import schemas
-from barlake.functions.dates import DAY_SECONDS, utc_date
+from barlake.functions.dates import DAY_SECONDS, time_order, utc_date
 from barlake.functions.numbers import is_finite, is_positive, sum_or_zero
 from barlake.functions.widths import HOURLY, BarWidth
 from barlake.operators.bars import BAR_KEY, ranged_bars
@@ -32,7 +32,7 @@ def counted_trades(trades: DataFrame) -> DataFrame:
 
 
 def trade_order() -> Column:
-    return F.struct("timestamp", "trade_id")
+    return time_order("timestamp", "trade_id")
 
 
 def trade_aggregates() -> list[Column]:

@@ -11,11 +11,11 @@ The results are the same either way.
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barlake.operators.ranking import with_position
-from barlake.session import max_group_rows
+from barlake.session import max_group_rows, shuffle_partitions
 
 SEGMENT = "_segment"
 SEGMENT_KEY = ("ticker", SEGMENT)
@@ -24,6 +24,7 @@ _POSITION = "_position"
 # With more long tickers than this, all tickers are cut instead of naming the long ones.
 _MAX_NAMED_TICKERS = 1_000
 
+Transform = Callable[[DataFrame], DataFrame]
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
 
@@ -32,109 +33,131 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def spread_by_ticker(rows: DataFrame) -> DataFrame:
+    """Shuffle rows that are few per ticker, for windows that cost far more than their bytes.
+
+    Adaptive execution goes by bytes, and would merge such partitions into a few slow tasks.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "ticker")
+
+
 @dataclass(frozen=True, eq=False)
 class Series:
-    """Rows that are unique in ticker and ``order``, laid out for ordered work."""
+    """Rows that are unique in ticker and ``order``, laid out for ordered work.
+
+    ``whole`` holds the ordinary tickers, and ``segments`` the long ones, if there are any.
+    """
 
-    rows: DataFrame
     order: str
-    is_long: Column | None = None
+    whole: DataFrame
+    segments: DataFrame | None = None
     segment_rows: int | None = None
 
     @classmethod
     def of(
-        cls, rows: DataFrame, order: str = "timestamp", *, sized_by: DataFrame | None = None
+        cls, rows: DataFrame, order: str = "timestamp", deduplicate: Transform = lambda rows: rows
     ) -> "Series":
         """Count each ticker's rows and cut the long tickers.
 
-        ``sized_by`` is counted in place of ``rows``. Pass a superset that is cheaper to scan,
-        such as the rows before they were deduplicated.
+        ``deduplicate`` makes the rows unique. For ordinary tickers, it shares one shuffle with
+        all the windows that follow.
         """
         limit = max_group_rows(rows.sparkSession)
-        counts = (rows if sized_by is None else sized_by).groupBy("ticker").count()
+        counts = rows.groupBy("ticker").count()
         long = counts.where(F.col("count") > limit).take(_MAX_NAMED_TICKERS + 1)
         if not long:
-            return cls.bounded(rows, order)
+            return cls(order, deduplicate(spread_by_ticker(rows)))
         named = len(long) <= _MAX_NAMED_TICKERS
         is_long = F.col("ticker").isin([row.ticker for row in long]) if named else F.lit(True)
-        return cls(_cut(rows, order, is_long, limit), order, is_long, limit)
+        whole = deduplicate(spread_by_ticker(rows.where(~is_long)))
+        return cls(order, whole, _cut(deduplicate(rows.where(is_long)), order, limit), limit)
 
     @classmethod
     def bounded(cls, rows: DataFrame, order: str) -> "Series":
-        """Rows that are known to be few per ticker, such as one for each date."""
-        return cls(rows.withColumn(SEGMENT, F.lit(0).cast("long")), order)
-
-    @property
-    def is_split(self) -> bool:
-        return self.is_long is not None
+        """Unique rows that are known to be few per ticker, such as one for each date."""
+        return cls(order, spread_by_ticker(rows))
 
     @property
     def frame(self) -> DataFrame:
-        """The rows without the bookkeeping columns."""
-        return self.rows.drop(SEGMENT, _POSITION)
+        """All rows as one DataFrame."""
+        return self.apply(lambda whole: whole, lambda segments: segments)
+
+    def apply(self, to_whole: Transform, to_segments: Transform) -> DataFrame:
+        """Transform each part in its own way and stack the results."""
+        result = to_whole(self.whole)
+        if self.segments is None:
+            return result
+        return result.unionByName(to_segments(self.segments).select(*result.columns))
 
     def where(self, condition: Column) -> "Series":
         """The rows that meet ``condition``, which become each other's neighbours."""
-        if not self.is_split:
-            return replace(self, rows=self.rows.where(condition))
-        kept = self.frame.where(condition)
-        return replace(self, rows=_cut(kept, self.order, self.is_long, self.segment_rows))
+        return self._mapped(
+            lambda whole: whole.where(condition),
+            lambda segments: _cut(segments.where(condition), self.order, self.segment_rows),
+        )
 
     def rolling(self, *steps: WindowColumns, before: int = 0, after: int = 0) -> "Series":
         """Add the window columns of each step in turn.
 
         All steps together may reach ``before`` rows back and ``after`` rows ahead.
         """
-        rows = self.rows
-        if self.is_split:
-            first, last = (_segment_at(offset, self.segment_rows) for offset in (-after, before))
-            rows = rows.withColumn(SEGMENT, F.explode(F.sequence(first, last)))
-        for columns in steps:
-            rows = rows.withColumns(columns(self._window))
-        if self.is_split:
-            rows = rows.where(F.col(SEGMENT) == _segment_at(0, self.segment_rows))
-        return replace(self, rows=rows)
+
+        def add_columns(rows: DataFrame, *key: str) -> DataFrame:
+            for columns in steps:
+                rows = rows.withColumns(columns(self._window(*key)))
+            return rows
+
+        def with_overlap(segments: DataFrame) -> DataFrame:
+            first, own, last = (_segment_at(n, self.segment_rows) for n in (-after, 0, before))
+            padded = segments.withColumn(SEGMENT, F.explode(F.sequence(first, last)))
+            return add_columns(padded, *SEGMENT_KEY).where(F.col(SEGMENT) == own)
+
+        return self._mapped(lambda whole: add_columns(whole, "ticker"), with_overlap)
 
     def running_max(self, name: str, value: Column) -> "Series":
         """Add the greatest ``value`` of the ticker up to and including each row."""
-        local = F.max(value).over(so_far(self._window))
-        if not self.is_split:
-            return replace(self, rows=self.rows.withColumn(name, local))
-        earlier = (
-            Window.partitionBy("ticker").orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-        )
-        carried = self._long_segments().agg(F.max(F.max(value)).over(earlier).alias(name))
-        return self._combined(carried, name, F.greatest(local, F.col(name)))
+        return self._with_extreme(name, value, F.max, F.greatest, Window.currentRow, -1)
 
     def overall_min(self, name: str, value: Column) -> "Series":
         """Add the least ``value`` of the ticker's whole history to each of its rows."""
-        whole = self._window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        local = F.min(value).over(whole)
-        if not self.is_split:
-            return replace(self, rows=self.rows.withColumn(name, local))
-        ticker = Window.partitionBy("ticker")
-        carried = self._long_segments().agg(F.min(F.min(value)).over(ticker).alias(name))
-        return self._combined(carried, name, F.least(local, F.col(name)))
+        end = Window.unboundedFollowing
+        return self._with_extreme(name, value, F.min, F.least, end, end)
+
+    def _with_extreme(
+        self,
+        name: str,
+        value: Column,
+        extreme: Callable[[Column], Column],
+        of_two: Callable[[Column, Column], Column],
+        last_row: int,
+        last_segment: int,
+    ) -> "Series":
+        def within(*key: str) -> Column:
+            rows = self._window(*key).rowsBetween(Window.unboundedPreceding, last_row)
+            return extreme(value).over(rows)
 
-    @property
-    def _window(self) -> WindowSpec:
-        key = SEGMENT_KEY if self.is_split else ("ticker",)
-        return Window.partitionBy(*key).orderBy(self.order)
+        def across_segments(segments: DataFrame) -> DataFrame:
+            by_segment = Window.partitionBy("ticker").orderBy(SEGMENT)
+            others = by_segment.rowsBetween(Window.unboundedPreceding, last_segment)
+            carried = extreme(extreme(value)).over(others).alias(name)
+            joined = segments.join(segments.groupBy(*SEGMENT_KEY).agg(carried), list(SEGMENT_KEY))
+            return joined.withColumn(name, of_two(within(*SEGMENT_KEY), F.col(name)))
 
-    def _long_segments(self) -> GroupedData:
-        return self.rows.where(self.is_long).groupBy(*SEGMENT_KEY)
+        return self._mapped(lambda whole: whole.withColumn(name, within("ticker")), across_segments)
+
+    def _window(self, *key: str) -> WindowSpec:
+        return Window.partitionBy(*key).orderBy(self.order)
 
-    def _combined(self, carried: DataFrame, name: str, value: Column) -> "Series":
-        joined = self.rows.join(carried, list(SEGMENT_KEY), "left")
-        return replace(self, rows=joined.withColumn(name, value))
+    def _mapped(self, to_whole: Transform, to_segments: Transform) -> "Series":
+        segments = None if self.segments is None else to_segments(self.segments)
+        return replace(self, whole=to_whole(self.whole), segments=segments)
 
 
-def _cut(rows: DataFrame, order: str, is_long: Column, segment_rows: int) -> DataFrame:
-    numbered = with_position(rows.where(is_long), ["ticker", order], _POSITION)
-    everything = numbered.unionByName(rows.where(~is_long), allowMissingColumns=True)
-    return everything.withColumn(SEGMENT, _segment_at(0, segment_rows))
+def _cut(rows: DataFrame, order: str, segment_rows: int) -> DataFrame:
+    numbered = with_position(rows, ["ticker", order], _POSITION)
+    return numbered.withColumn(SEGMENT, _segment_at(0, segment_rows))
 
 
 def _segment_at(offset: int, segment_rows: int) -> Column:
-    """The segment of the row ``offset`` places on. Uncut tickers have only segment 0."""
-    return F.coalesce(F.floor((F.col(_POSITION) + offset) / segment_rows), F.lit(0))
+    """The segment of the row ``offset`` places on."""
+    return F.floor((F.col(_POSITION) - 1 + offset) / segment_rows)

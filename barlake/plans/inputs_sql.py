@@ -59,7 +59,8 @@ LATEST_UPDATES = latest("bar_updates", "ticker <> ''")
 MERGED_BARS = f"""(
     SELECT *, true AS is_update FROM {LATEST_UPDATES}
     UNION ALL
-    SELECT *, false FROM {LATEST_STORED_BARS} ANTI JOIN {LATEST_UPDATES} USING (ticker, timestamp))"""
+    SELECT *, false FROM {LATEST_STORED_BARS}
+    ANTI JOIN {LATEST_UPDATES} USING (ticker, timestamp))"""
 
 HOURLY_CLOSES = latest("raw_bars", positive("close"))
 HOURLY_RETURNS = f"""(

@@ -16,7 +16,7 @@ def momentum_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_market_beta(spark: SparkSession, data_dir: str, n: int = 60) -> DataFrame:
     """Each ticker's sensitivity to the whole market over its last ``n`` returns."""
-    return cross_section.rolling_beta(inputs.daily_returns(spark, data_dir), n)
+    return cross_section.rolling_beta(inputs.daily_closes(spark, data_dir), n)
 
 
 def survivorship_bias(spark: SparkSession, data_dir: str) -> DataFrame:

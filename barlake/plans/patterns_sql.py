@@ -38,7 +38,8 @@ steps AS (
            if(confirms, candidate, NULL)
     FROM (SELECT c.*, seeks_peak, candidate, round(bar.close / candidate.close, 9) AS ratio,
                  if(seeks_peak, ratio <= 0.95, ratio >= 1.05) AS confirms,
-                 if(seeks_peak, bar.close > candidate.close, bar.close < candidate.close) AS improves
+                 if(seeks_peak, bar.close > candidate.close, bar.close < candidate.close)
+                 AS improves
           FROM steps s JOIN closes c ON c.ticker = s.ticker AND c.n = s.n + 1))
 SELECT ticker, confirmed.time AS timestamp, confirmed.close AS close,
        if(seeks_peak, 'trough', 'peak') AS kind, candidate.time AS confirmed_at

@@ -19,12 +19,19 @@ def ma_crossover_signal(
     spark: SparkSession, data_dir: str, fast: int = 10, slow: int = 50
 ) -> DataFrame:
     """Every bar's two moving averages and their signal."""
-    return signals(inputs.hourly_closes(spark, data_dir), MovingAverageCrossover(fast, slow))
+    rule = MovingAverageCrossover(fast, slow)
+    fast_mean, slow_mean = rule.means()
+    return signals(inputs.hourly_closes(spark, data_dir), rule).select(
+        "ticker", "timestamp", fast_mean.alias("fast"), slow_mean.alias("slow"), "signal"
+    )
 
 
 def momentum_signal(spark: SparkSession, data_dir: str, lookback: int = 20) -> DataFrame:
     """Every bar's return, momentum and signal."""
-    return signals(inputs.hourly_closes(spark, data_dir), Momentum(lookback))
+    rule = Momentum(lookback)
+    return signals(inputs.hourly_closes(spark, data_dir), rule).select(
+        "ticker", "timestamp", "bar_return", rule.momentum().alias("momentum"), "signal"
+    )
 
 
 def ema_crossover_signal(

@@ -46,7 +46,8 @@ WITH RECURSIVE closes AS MATERIALIZED (
 averages AS (
     SELECT ticker, timestamp, n, close AS fast, close AS slow FROM closes WHERE n = 1
     UNION ALL
-    SELECT c.ticker, c.timestamp, c.n, fast + (close - fast) * 2 / 13, slow + (close - slow) * 2 / 27
+    SELECT c.ticker, c.timestamp, c.n,
+           fast + (close - fast) * 2 / 13, slow + (close - slow) * 2 / 27
     FROM averages a JOIN closes c ON c.ticker = a.ticker AND c.n = a.n + 1)
 SELECT ticker, timestamp, fast, slow, if(n > 25, {_crossover("fast", "slow")}, 0) AS signal
 FROM averages"""
@@ -154,7 +155,8 @@ FROM losing GROUP BY ticker, run"""
 
 TICKER_CAGR_SQL = f"""
 WITH ends AS (
-    SELECT ticker, arg_min(close, timestamp) AS first_close, arg_max(close, timestamp) AS last_close,
+    SELECT ticker, arg_min(close, timestamp) AS first_close,
+           arg_max(close, timestamp) AS last_close,
            CAST(CAST(max(timestamp) AS DATE) - CAST(min(timestamp) AS DATE) AS INT) AS days
     FROM {HOURLY_CLOSES} GROUP BY ticker)
 SELECT *, {_finite("pow(last_close / first_close, 365.25 / nullif(days, 0)) - 1")} AS cagr

@@ -24,11 +24,11 @@ from barlake.streaming.upserts import upsert_writer
 def _replay_trades(spark: SparkSession, data_dir: str, *jobs: StreamJob) -> None:
     """A trade arrives when it is reported, but never before it happens."""
     arrival = F.unix_seconds(F.greatest("reported_at", "timestamp"))
-    replay(read_table(spark, data_dir, "trades"), arrival, new_folder(spark, "landing"), jobs)
+    replay(read_table(spark, data_dir, "trades"), arrival, jobs)
 
 
 def _replay_bars(spark: SparkSession, data_dir: str, table: str, job: StreamJob) -> None:
-    replay(read_table(spark, data_dir, table), F.col("seq"), new_folder(spark, "landing"), [job])
+    replay(read_table(spark, data_dir, table), F.col("seq"), [job])
 
 
 def stream_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,15 +24,16 @@ def with_earnings(closes: Series, rules: Sequence[SignalRule]) -> DataFrame:
     """
     indexes = range(len(rules))
 
-    def signals(window: WindowSpec) -> dict[str, Column]:
-        return {f"signal_{i}": rules[i].signal(window) for i in indexes}
+    def indicators(window: WindowSpec) -> dict[str, Column]:
+        shared = {name: value for rule in rules for name, value in rule.indicators(window).items()}
+        return {"period_return": return_since(window), **shared}
 
     def positions(window: WindowSpec) -> dict[str, Column]:
-        held = {f"previous_signal_{i}": F.lag(f"signal_{i}").over(window) for i in indexes}
-        return {"period_return": return_since(window), **held}
+        now = {f"signal_{i}": rules[i].signal() for i in indexes}
+        return now | {f"previous_{name}": F.lag(value).over(window) for name, value in now.items()}
 
     history = max(rule.history for rule in rules)
-    held = closes.rolling(signals, positions, before=history + 1).frame
+    held = closes.rolling(indicators, positions, before=history + 1).frame
     return held.withColumns(
         {f"earning_{i}": F.col(f"previous_signal_{i}") * F.col("period_return") for i in indexes}
     )

@@ -32,7 +32,8 @@ def return_vectors(returns: DataFrame, min_days: int) -> DataFrame:
 
     The calendar bounds the length of both arrays.
     """
-    entry = F.struct(F.unix_date("trade_date").alias("days"), F.col("daily_return").alias("returns"))
+    day = F.unix_date("trade_date")
+    entry = F.struct(day.alias("days"), F.col("daily_return").alias("returns"))
     return (
         returns.groupBy("ticker")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from barlake.functions.literals import array_literal
 from barlake.functions.numbers import is_positive, rounded
-from barlake.operators.bars import by_day
+from barlake.operators.bars import by_day, daily_returns
 from barlake.operators.fundamentals import market_caps, with_known_book_to_market
 from barlake.operators.joins import asof_join
 from barlake.operators.pulls import pull_dates
 from barlake.operators.ranking import outgrows_one_task, with_mean_rank, with_rank
-from barlake.operators.series import so_far
+from barlake.operators.series import so_far, spread_by_ticker
 from barlake.operators.universe import US_COMMON_STOCKS, Universe, universe_tickers, with_membership
 
 
@@ -40,8 +40,9 @@ def momentum_information(closes: DataFrame, lookback: int = 20, min_tickers: int
     )
 
 
-def rolling_beta(returns: DataFrame, n: int = 60) -> DataFrame:
+def rolling_beta(closes: DataFrame, n: int = 60) -> DataFrame:
     """Beta and correlation of each ticker's last ``n`` daily returns to the mean of all tickers."""
+    returns = daily_returns(spread_by_ticker(closes))
     # One row per date, whatever the number of tickers.
     market = F.broadcast(returns.groupBy("trade_date").agg(F.avg("daily_return").alias("market")))
     recent = by_day().rowsBetween(1 - n, 0)

@@ -30,17 +30,20 @@ def exponential_averages(closes: Series, spans: dict[str, int]) -> DataFrame:
     """One named average of the close per span, and ``n_rows``, the ticker's rows so far."""
     decays = {name: 1 - 2 / (span + 1) for name, span in spans.items()}
     order = closes.order
-    rows = closes.rows.select(*SEGMENT_KEY, order, "close")
-    schema = record(rows.schema, n_rows=LONG, **dict.fromkeys(spans, DOUBLE))
-    arrow_schema = to_arrow_schema(schema)
-    averaged = rows.groupBy(*SEGMENT_KEY).applyInArrow(
-        lambda segment: _average_segment(segment.sort_by(order), decays).cast(arrow_schema), schema
-    )
-    if closes.is_split:
-        averaged = checkpointed(averaged)
-        starts = _segment_starts(averaged.where(closes.is_long), decays)
-        averaged = _continued(averaged, starts, decays)
-    return averaged.drop(SEGMENT)
+
+    def average_within(rows: DataFrame, *key: str) -> DataFrame:
+        rows = rows.select(*key, order, "close")
+        schema = record(rows.schema, n_rows=LONG, **dict.fromkeys(spans, DOUBLE))
+        arrow_schema = to_arrow_schema(schema)
+        return rows.groupBy(*key).applyInArrow(
+            lambda group: _average_segment(group.sort_by(order), decays).cast(arrow_schema), schema
+        )
+
+    def across_segments(segments: DataFrame) -> DataFrame:
+        averaged = checkpointed(average_within(segments, *SEGMENT_KEY))
+        return _continued(averaged, _segment_starts(averaged, decays), decays)
+
+    return closes.apply(lambda whole: average_within(whole, "ticker"), across_segments)
 
 
 def _average_segment(segment: pa.Table, decays: dict[str, float]) -> pa.Table:
@@ -81,9 +84,8 @@ def _chain_summaries(summaries: pa.Table, decays: dict[str, float]) -> pa.Table:
 
 def _continued(averaged: DataFrame, starts: DataFrame, decays: dict[str, float]) -> DataFrame:
     corrected = {
-        name: F.col(name) + F.zeroifnull(f"{name}_gap") * F.pow(F.lit(decay), "n_rows")
+        name: F.col(name) + F.col(f"{name}_gap") * F.pow(F.lit(decay), "n_rows")
         for name, decay in decays.items()
     }
-    corrected["n_rows"] = F.col("n_rows") + F.zeroifnull("rows_before")
-    joined = averaged.join(starts, list(SEGMENT_KEY), "left")
-    return joined.withColumns(corrected).select(*averaged.columns)
+    corrected["n_rows"] = F.col("n_rows") + F.col("rows_before")
+    return averaged.join(starts, list(SEGMENT_KEY)).withColumns(corrected)

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.dates import utc_date, utc_month_start
+from barlake.functions.dates import time_order, utc_date, utc_month_start
 from barlake.functions.numbers import finite_or_null
-from barlake.operators.bars import by_day, latest_bars, priced_bars, return_since
+from barlake.operators.bars import arrival_order, by_day, priced_bars, return_since
 from barlake.operators.ranking import with_rank
 from barlake.operators.series import Series, so_far
 
@@ -44,10 +44,16 @@ def yearly_sharpe(returns: DataFrame, risk_free_rate: float = 0.04) -> DataFrame
 
 def compound_growth(bars: DataFrame) -> DataFrame:
     """Each ticker's annual growth from its first usable close to its last."""
-    closes = latest_bars(priced_bars(bars))
+    arrival = arrival_order(bars)
+    closes = priced_bars(bars).withColumns(
+        {
+            "latest_first": time_order("timestamp", F.bitwise_not(arrival)),
+            "latest_last": time_order("timestamp", arrival),
+        }
+    )
     ends = closes.groupBy("ticker").agg(
-        F.min_by("close", "timestamp").alias("first_close"),
-        F.max_by("close", "timestamp").alias("last_close"),
+        F.min_by("close", "latest_first").alias("first_close"),
+        F.max_by("close", "latest_last").alias("last_close"),
         F.datediff(utc_date(F.max("timestamp")), utc_date(F.min("timestamp"))).alias("days"),
     )
     growth = F.col("last_close") / F.col("first_close")
@@ -90,8 +96,8 @@ def losing_spells(closes: DataFrame) -> DataFrame:
     )
 
 
-def _with_bar_return(closes: Series) -> DataFrame:
-    return closes.rolling(lambda window: {"bar_return": return_since(window)}, before=1).frame
+def _with_bar_return(closes: Series) -> Series:
+    return closes.rolling(lambda window: {"bar_return": return_since(window)}, before=1)
 
 
 def return_profile(closes: Series, percents: Sequence[int] = (5, 50, 95)) -> DataFrame:
@@ -100,7 +106,10 @@ def return_profile(closes: Series, percents: Sequence[int] = (5, 50, 95)) -> Dat
     Quantiles are read off ranks, because ``percentile`` would hold all of a ticker in memory.
     """
     ascending = [F.asc_nulls_last("bar_return")]
-    ranked = with_rank(_with_bar_return(closes), ["ticker"], ascending, split=closes.is_split)
+    ranked = _with_bar_return(closes).apply(
+        lambda whole: with_rank(whole, ["ticker"], ascending, split=False),
+        lambda segments: with_rank(segments, ["ticker"], ascending, split=True),
+    )
     n_returns = F.col("group_size") - 1
 
     def quantile(percent: int) -> Column:
@@ -132,7 +141,7 @@ def return_quantiles(
     by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")
     return (
         _with_bar_return(closes)
-        .where(F.col("bar_return").isNotNull())
+        .frame.where(F.col("bar_return").isNotNull())
         .withColumn("month", utc_month_start(closes.order))
         .rollup("month")
         .agg(F.count("*").alias("n_returns"), estimates.alias("estimates"))

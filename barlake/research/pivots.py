@@ -7,7 +7,7 @@ scan is repeated until every segment was entered with its predecessor's exit. On
 a segment's exit independent of its entry, so two scans are nearly always enough.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -47,12 +47,11 @@ def swing_points(closes: Series, threshold: float = 0.05) -> DataFrame:
     """
     if not 0 < threshold < 1:
         raise ValueError(f"threshold must lie between 0 and 1, got {threshold}")
-    points = closes.rows.select(*SEGMENT_KEY, F.unix_micros(closes.order).alias("time"), "close")
-    if closes.is_split:
-        whole = _scan(points.where(~closes.is_long), None, threshold)
-        scans = whole.unionByName(_scan_until_joined_up(points.where(closes.is_long), threshold))
-    else:
-        scans = _scan(points, None, threshold)
+    point = (F.unix_micros(closes.order).alias("time"), "close")
+    scans = closes.apply(
+        lambda whole: _scan(whole.select("ticker", *point), ["ticker"], threshold),
+        lambda segments: _scan_until_joined_up(segments.select(*SEGMENT_KEY, *point), threshold),
+    )
     return scans.select("ticker", F.inline("pivots")).select(
         "ticker",
         F.timestamp_micros("time").alias(closes.order),
@@ -62,12 +61,8 @@ def swing_points(closes: Series, threshold: float = 0.05) -> DataFrame:
     )
 
 
-def _scan(points: DataFrame, entries: DataFrame | None, threshold: float) -> DataFrame:
-    if entries is None:
-        points = points.withColumn("entry", F.lit(None).cast(_CANDIDATE))
-    else:
-        points = points.join(entries, list(SEGMENT_KEY))
-    return points.groupBy(*SEGMENT_KEY).applyInArrow(
+def _scan(points: DataFrame, key: Sequence[str], threshold: float) -> DataFrame:
+    return points.groupBy(*key).applyInArrow(
         lambda segment: _scan_segment(segment.sort_by("time"), threshold), _SCAN
     )
 
@@ -75,9 +70,9 @@ def _scan(points: DataFrame, entries: DataFrame | None, threshold: float) -> Dat
 def _scan_until_joined_up(points: DataFrame, threshold: float) -> DataFrame:
     """Scan until entries and exits agree. Each scan gets at least one more segment right."""
     previous_exit = F.lag("exit").over(Window.partitionBy("ticker").orderBy(SEGMENT))
-    entries = None
+    entered = points
     while True:
-        scans = checkpointed(_scan(points, entries, threshold))
+        scans = checkpointed(_scan(entered, SEGMENT_KEY, threshold))
         agreement = scans.select(previous_exit.eqNullSafe(F.col("entry")).alias("agrees"))
         if agreement.where(~F.col("agrees")).isEmpty():
             return scans
@@ -86,6 +81,7 @@ def _scan_until_joined_up(points: DataFrame, threshold: float) -> DataFrame:
             .groupBy("ticker")
             .applyInArrow(lambda ticker: _chain(ticker.sort_by(SEGMENT), threshold), _ENTRY)
         )
+        entered = points.join(entries, list(SEGMENT_KEY))
 
 
 def _confirming_ratios(threshold: float) -> tuple[float, float]:
@@ -112,10 +108,10 @@ def _follow(
 
 
 def _scan_segment(segment: pa.Table, threshold: float) -> pa.Table:
-    scan = segment.select(_ARROW_ENTRY.names).slice(0, 1).to_pylist()[0]
+    scan = segment.slice(0, 1).to_pylist()[0]
     times, closes = segment["time"].to_numpy(), segment["close"].to_numpy()
     points = list(zip(times.tolist(), closes.tolist(), strict=True))
-    entry = scan["entry"] and _Candidate(**scan["entry"])
+    entry = scan.get("entry") and _Candidate(**scan["entry"])
     scan["pivots"], scan["exit"] = _follow(entry, points, threshold)
     scan["extremes"] = sorted({points[closes.argmin()], points[closes.argmax()]})
     return pa.Table.from_pylist([scan], _ARROW_SCAN)

@@ -19,15 +19,19 @@ class SignalRule(ABC):
     @property
     @abstractmethod
     def history(self) -> int:
-        """How many rows before the current one the rule reads."""
+        """How many rows before the current one the indicators read."""
 
     @abstractmethod
-    def signal(self, window: WindowSpec) -> Column:
-        """The signal, given a window over one ticker's rows in time order."""
-
     def indicators(self, window: WindowSpec) -> dict[str, Column]:
-        """The figures behind the signal, for those who want to see them."""
-        return {}
+        """The figures that the rule needs, over a window of one ticker's rows in time order.
+
+        Rules in one backtest share the indicators that have the same name, so a name has to
+        include its parameters.
+        """
+
+    @abstractmethod
+    def signal(self) -> Column:
+        """The signal of a row that has the indicator columns."""
 
 
 @dataclass(frozen=True)
@@ -38,7 +42,10 @@ class Hold(SignalRule):
     def history(self) -> int:
         return 0
 
-    def signal(self, window: WindowSpec) -> Column:
+    def indicators(self, window: WindowSpec) -> dict[str, Column]:
+        return {}
+
+    def signal(self) -> Column:
         return F.lit(1)
 
 
@@ -56,11 +63,14 @@ class Momentum(SignalRule):
     def history(self) -> int:
         return self.lookback
 
-    def signal(self, window: WindowSpec) -> Column:
-        return _direction(F.col("close") - F.lag("close", self.lookback).over(window), F.lit(0))
-
     def indicators(self, window: WindowSpec) -> dict[str, Column]:
-        return {"bar_return": return_since(window), "momentum": return_since(window, self.lookback)}
+        return {f"momentum_{self.lookback}": return_since(window, self.lookback)}
+
+    def momentum(self) -> Column:
+        return F.col(f"momentum_{self.lookback}")
+
+    def signal(self) -> Column:
+        return _direction(self.momentum(), F.lit(0))
 
 
 @dataclass(frozen=True)
@@ -77,20 +87,23 @@ class MovingAverageCrossover(SignalRule):
     def history(self) -> int:
         return self.slow - 1
 
-    def signal(self, window: WindowSpec) -> Column:
-        return crossover(**self.indicators(window))
-
     def indicators(self, window: WindowSpec) -> dict[str, Column]:
-        return {"fast": _mean_close(window, self.fast), "slow": _mean_close(window, self.slow)}
+        return {f"mean_{n}": _mean_close(window, n) for n in (self.fast, self.slow)}
+
+    def means(self) -> tuple[Column, Column]:
+        return F.col(f"mean_{self.fast}"), F.col(f"mean_{self.slow}")
+
+    def signal(self) -> Column:
+        return crossover(*self.means())
 
 
 def signals(closes: Series, rule: SignalRule) -> DataFrame:
-    """The rule's indicators and ``signal`` for every row of the series."""
-    applied = closes.rolling(
-        lambda window: {**rule.indicators(window), "signal": rule.signal(window)},
-        before=rule.history,
+    """Add each row's ``bar_return``, the rule's indicators and its ``signal``."""
+    measured = closes.rolling(
+        lambda window: {"bar_return": return_since(window), **rule.indicators(window)},
+        before=max(rule.history, 1),
     )
-    return applied.frame.drop("close")
+    return measured.frame.withColumn("signal", rule.signal())
 
 
 def crossover(fast: Column, slow: Column) -> Column:

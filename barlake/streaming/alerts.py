@@ -64,13 +64,8 @@ class BreakoutAlerts:
                 "lowest": F.when(is_full, F.min("close").over(recent)),
             }
 
-        first_arrivals = (
-            bars.groupBy(*BAR_KEY)
-            .agg(F.min(F.struct("batch", "seq", "close")).alias("arrival"))
-            .select("*", "arrival.*")
-        )
         return (
-            Series.of(first_arrivals, "arrival", sized_by=bars)
+            Series.of(bars, "arrival", _first_arrivals)
             .running_max("latest", F.col("timestamp"))
             .where(F.col("timestamp") == F.col("latest"))
             .rolling(recent_range, before=self.lookback)
@@ -82,6 +77,11 @@ class BreakoutAlerts:
         return f"{self.folder}/state/{batch_id % 2}"
 
 
+def _first_arrivals(bars: DataFrame) -> DataFrame:
+    first = F.min(F.struct("batch", "seq", "close")).alias("arrival")
+    return bars.groupBy(*BAR_KEY).agg(first).select("*", "arrival.*")
+
+
 def _breakouts(bars: DataFrame) -> DataFrame:
     is_up, is_down = F.col("close") > F.col("highest"), F.col("close") < F.col("lowest")
     return bars.where(is_up | is_down).select(

@@ -62,8 +62,8 @@ class DailyBarStream:
                 F.max(resample.trade_order()).alias("last_trade"),
                 *resample.trade_aggregates(),
             )
-            self._replace(fresh.select(*_COUNTED.names), "counted", _BY_BATCH)
             self._replace(parts, "parts", _BY_BATCH)
+            self._replace(fresh.select(*_COUNTED.names), "counted", _BY_BATCH)
         merged = (
             on_touched_dates("parts", parts.schema)
             .groupBy("ticker", "trade_date")
@@ -72,4 +72,5 @@ class DailyBarStream:
         self._replace(resample.finish_bars(merged, "ticker", "trade_date"), "bars", ("trade_date",))
 
     def _replace(self, rows: DataFrame, table: str, partition_by: tuple[str, ...]) -> None:
-        write_table(rows, f"{self.folder}/{table}", mode="overwrite", partition_by=partition_by)
+        gathered = rows.hint("rebalance", "trade_date")
+        write_table(gathered, f"{self.folder}/{table}", mode="overwrite", partition_by=partition_by)

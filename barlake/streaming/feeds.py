@@ -7,22 +7,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from barlake.session import using_settings
-from barlake.storage import STANDARD_TIMESTAMPS, write_table
+from barlake.session import shuffle_partitions, using_settings
+from barlake.storage import STANDARD_TIMESTAMPS, hadoop_path, new_folder, write_table
 
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The Parquet files that land in ``folder``."""
-    return spark.readStream.schema(schema).parquet(folder)
+    """The Parquet files that land in ``folder`` or below it."""
+    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
 def catch_up(stream: DataFrame, jobs: Sequence[StreamJob]) -> None:
     """Start the jobs from their saved progress, let them process what has landed, and stop."""
+    spark = stream.sparkSession
+    # A stream keeps the partition count that it first started with, and never merges small ones.
+    partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
     queries = []
     try:
-        with using_settings(stream.sparkSession, STANDARD_TIMESTAMPS):
+        with using_settings(spark, STANDARD_TIMESTAMPS | partitions):
             for job in jobs:
                 queries.append(job(stream).trigger(availableNow=True).start())
         for query in queries:
@@ -33,16 +36,25 @@ def catch_up(stream: DataFrame, jobs: Sequence[StreamJob]) -> None:
 
 
 def replay(
-    rows: DataFrame, arrival: Column, folder: str, jobs: Sequence[StreamJob], deliveries: int = 3
+    rows: DataFrame, arrival: Column, jobs: Sequence[StreamJob], deliveries: int = 3
 ) -> None:
-    """Land ``rows`` in ``folder`` as about equal deliveries, in order of the number ``arrival``.
+    """Land ``rows`` in a new folder as about equal deliveries, in order of the number ``arrival``.
 
     The jobs catch up after each delivery, as they would on a schedule. So every delivery is one
     batch, and there is a restart between any two.
     """
-    fractions = [i / deliveries for i in range(1, deliveries)]
+    spark = rows.sparkSession
+    fractions = [i / deliveries for i in range(1, deliveries + 1)]
     cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", fractions, 0.01)
-    delivery = sum([(arrival > cut).cast("int") for cut in cuts], F.lit(0))
-    for number in range(len(cuts) + 1):
-        write_table(rows.where(delivery == number), folder, mode="append")
-        catch_up(file_stream(rows.sparkSession, folder, rows.schema), jobs)
+    delivery = sum([(arrival > cut).cast("int") for cut in cuts[:-1]], F.lit(0))
+    waiting = new_folder(spark, "deliveries")
+    write_table(rows.withColumn("delivery", delivery), waiting, partition_by=["delivery"])
+    landing = new_folder(spark, "landing")
+    file_system, landing_path = hadoop_path(spark, landing)
+    file_system.mkdirs(landing_path)
+    for number in range(deliveries):
+        _, source = hadoop_path(spark, f"{waiting}/delivery={number}")
+        if file_system.exists(source):
+            if not file_system.rename(source, landing_path.suffix(f"/{number}")):
+                raise OSError(f"could not land {source} in {landing}")
+            catch_up(file_stream(spark, landing, rows.schema), jobs)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barlake.operators.resample import valid_trades
+from barlake.operators.resample import trade_order, valid_trades
 from barlake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from barlake.storage import read_or_empty, write_table
 
@@ -29,12 +29,12 @@ class PriceBoard:
 
     def writer(self, trades: DataFrame) -> DataStreamWriter:
         """Publish the board after each batch. The state is one trade per ticker."""
-        last_trade = F.max(F.struct("timestamp", "trade_id", "price")).alias("trade")
+        shown = ("trade_id", "timestamp", "price")
         return (
             valid_trades(trades)
+            .withColumn("order", trade_order())
             .groupBy("ticker")
-            .agg(last_trade)
-            .select("ticker", "trade.*")
+            .agg(*[F.max_by(name, "order").alias(name) for name in shown])
             .writeStream.outputMode("complete")
             .foreachBatch(self._publish)
             .option("checkpointLocation", f"{self.folder}/progress")
