@@ -1,11 +1,15 @@
 from collections.abc import Iterator
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
 
 from barlake.lake.store import Lake
-from barlake.session import GROUP_ROWS_SETTING, session_builder, using_settings
+from barlake.session import session_builder, using_settings
+from barlake.sources.vendor import Vendor
+from tests.fake_vendor import FakeTransport
 from tests.odd_tables import write_empty_tables, write_odd_tables
+from tests.support import FAR_TIME_ZONE, TINY_GROUPS
 
 
 @pytest.fixture(scope="session")
@@ -37,15 +41,19 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def vendor(spark, tmp_path) -> Vendor:
+    """A fake vendor that logs its calls in ``tmp_path``."""
+    return Vendor(spark, partial(FakeTransport, tmp_path), parallel_calls=2, backoff_seconds=0)
+
+
 @pytest.fixture
 def tiny_groups(spark) -> Iterator[None]:
-    """Split every group of more than seven rows, as a cluster splits those of millions."""
-    with using_settings(spark, {GROUP_ROWS_SETTING: "7"}):
+    with using_settings(spark, TINY_GROUPS):
         yield
 
 
 @pytest.fixture
 def far_time_zone(spark) -> Iterator[None]:
-    """A session zone whose dates and hours match neither UTC nor the exchange."""
-    with using_settings(spark, {"spark.sql.session.timeZone": "Australia/Adelaide"}):
+    with using_settings(spark, FAR_TIME_ZONE):
         yield

@@ -81,7 +81,7 @@ def _bar(dice: random.Random, ticker: str, millis: int, price: float) -> dict:
 
 def _bars(dice: random.Random) -> list[dict]:
     prices = dict.fromkeys(TICKERS, 20.0)
-    rows = [_bar(dice, "THIN", -3_600_000, 20.0), {**_bar(dice, "NEVER", 0, 1.0), "timestamp": None}]
+    rows = [_bar(dice, "THIN", -3_600_000, 20.0), _bar(dice, "NEVER", 0, 1.0) | {"timestamp": None}]
     for number in range(N_DAYS):
         midnight = datetime.combine(FIRST_DAY + timedelta(days=number), time.min, UTC)
         market = dice.gauss(0, 0.025)

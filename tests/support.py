@@ -17,11 +17,18 @@ from barlake import schemas
 from barlake.functions.dates import parse_instant
 from barlake.functions.literals import local_frame
 from barlake.operators.bars import normalise_bars
+from barlake.session import GROUP_ROWS_SETTING
 from barlake.sources.tables import TABLE_SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
 DAILY_CLOSE = schemas.record(ticker=schemas.STRING, trade_date=schemas.DATE, close=schemas.DOUBLE)
 
+# Splits every group of more than seven rows, as a cluster splits those of millions.
+TINY_GROUPS = {GROUP_ROWS_SETTING: "7"}
+
+# A zone whose dates and hours match neither UTC nor the exchange.
+FAR_TIME_ZONE = {"spark.sql.session.timeZone": "Australia/Adelaide"}
+
 
 def sample_tables(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)

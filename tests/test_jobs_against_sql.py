@@ -1,53 +1,65 @@
-"""Every job whose result SQL can state, compared with that SQL."""
+"""Every job whose result SQL can state, compared with that SQL on three sets of tables."""
 
 import importlib
-import pkgutil
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass
 
+import pyarrow as pa
 import pytest
 
-from barlake import plans
 from barlake.errors import EmptyUniverseError
-from barlake.plans import ingestion
-from tests.support import assert_same, run_sql, sample_tables
+from barlake.plans.catalog import Job, all_jobs
+from tests.support import FAR_TIME_ZONE, TINY_GROUPS, assert_same, run_sql, sample_tables
 
-NEED_A_DIM = (
-    ingestion.refresh_ticker_dim,
-    ingestion.backfill_universe,
-    ingestion.backfill_from_responses,
-)
+NEED_A_DIM = ("refresh_ticker_dim", "backfill_universe", "backfill_from_responses")
 
 
-def jobs_with_sql():
-    for module in pkgutil.iter_modules(plans.__path__, "barlake.plans."):
-        if module.name.endswith("_sql"):
-            jobs = vars(importlib.import_module(module.name.removesuffix("_sql")))
-            for constant, sql in vars(importlib.import_module(module.name)).items():
-                name = constant.lower().removesuffix("_sql")
-                if constant.endswith("_SQL") and name in jobs:
-                    yield pytest.param(jobs[name], sql, id=name)
+def sql_of(job: Job) -> str | None:
+    statements = importlib.import_module(f"{job.__module__}_sql")
+    return getattr(statements, f"{job.__name__.upper()}_SQL", None)
 
 
-every_job = pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
+@dataclass
+class Runs:
+    job: Job
+    sample: Future
+    odd: Future
+    empty: Future
 
 
-@every_job
-def test_on_sample_tables(spark, job, sql):
-    data_dir = sample_tables("sf0.001")
-    assert_same(job(spark, data_dir), run_sql(data_dir, sql))
+@pytest.fixture(scope="module", params=[job for job in all_jobs().values() if sql_of(job)])
+def runs(request, spark, odd_tables, empty_tables) -> Iterator[Runs]:
+    """One job on each set of tables, side by side in sessions of their own."""
 
+    def run(data_dir: str, settings: dict[str, str]) -> pa.Table:
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return request.param(session, data_dir).toArrow()
 
-@every_job
-@pytest.mark.usefixtures("tiny_groups", "far_time_zone")
-def test_on_odd_tables_with_split_groups(spark, odd_tables, job, sql):
-    expected = run_sql(odd_tables, sql)
+    with ThreadPoolExecutor() as pool:
+        yield Runs(
+            request.param,
+            sample=pool.submit(run, sample_tables("sf0.001"), {}),
+            odd=pool.submit(run, odd_tables, TINY_GROUPS | FAR_TIME_ZONE),
+            empty=pool.submit(run, empty_tables, {}),
+        )
+
+
+def test_on_sample_tables(runs):
+    assert_same(runs.sample.result(), run_sql(sample_tables("sf0.001"), sql_of(runs.job)))
+
+
+def test_on_odd_tables_with_split_groups_in_a_far_time_zone(runs, odd_tables):
+    expected = run_sql(odd_tables, sql_of(runs.job))
     assert expected.num_rows > 0
-    assert_same(job(spark, odd_tables), expected)
+    assert_same(runs.odd.result(), expected)
 
 
-@every_job
-def test_on_empty_tables(spark, empty_tables, job, sql):
-    if job in NEED_A_DIM:
+def test_on_empty_tables(runs, empty_tables):
+    if runs.job.__name__ in NEED_A_DIM:
         with pytest.raises(EmptyUniverseError):
-            job(spark, empty_tables)
+            runs.empty.result()
     else:
-        assert_same(job(spark, empty_tables), run_sql(empty_tables, sql))
+        assert_same(runs.empty.result(), run_sql(empty_tables, sql_of(runs.job)))
