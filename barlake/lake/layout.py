@@ -14,11 +14,10 @@ from pyspark.sql.types import BinaryType, StructType
 
 from barlake import schemas
 from barlake.functions.dates import utc_date
-from barlake.functions.literals import local_frame
 from barlake.functions.numbers import sum_or_zero
 from barlake.operators.bars import has_key
 from barlake.operators.joins import Tickers, distinct_names, join_lookup, only_tickers
-from barlake.storage import checkpointed, exists, read_or_empty, read_partitions, write_table
+from barlake.storage import exists, read_files, read_or_empty, read_partitions, write_table
 
 PARTITION = ("ticker", "year", "month")
 _MONTH_COLUMNS = schemas.record(year=schemas.INT, month=schemas.INT)
@@ -27,8 +26,8 @@ _MONTH_COLUMNS = schemas.record(year=schemas.INT, month=schemas.INT)
 MAX_FILE_ROWS = 3_000_000
 _FILES_PER_TASK = 1_000
 
-# Up to this many tickers are looked up one by one; more are found by listing the lake in parallel.
-_MAX_NAMED_FOLDERS = 200
+# Up to this many folders are looked up one by one; more are found by listing the lake in parallel.
+_MAX_NAMED_FOLDERS = 500
 
 # About 30 MB of partition names.
 _MAX_BROADCAST_MONTHS = 1_000_000
@@ -106,7 +105,9 @@ def replace_months(bars: DataFrame, path: str, max_file_rows: int = MAX_FILE_ROW
         salted = rows.withColumn("_salt", F.spark_partition_id())
         spread = salted.repartitionByRange(tasks, *PARTITION, "timestamp", "_salt").drop("_salt")
     ordered = spread.sortWithinPartitions(*PARTITION, "timestamp")
-    write_table(ordered, path, mode="overwrite", partition_by=PARTITION)
+    # A first load has nothing to replace, and is spared moving its partitions in one by one.
+    mode = "overwrite" if exists(bars.sparkSession, path) else "error"
+    write_table(ordered, path, mode=mode, partition_by=PARTITION)
     return size
 
 
@@ -122,7 +123,7 @@ def scan_bars(
     """
     schema = schemas.record(schema, _MONTH_COLUMNS)
     if isinstance(tickers, Collection) and len(tickers) <= _MAX_NAMED_FOLDERS:
-        folders = [_ticker_folder(spark, name) for name in distinct_names(tickers)]
+        folders = list(_ticker_folders(spark, tickers).values())
         return only_tickers(read_partitions(spark, path, folders, schema), tickers)
     return only_tickers(read_or_empty(spark, path, schema), tickers)
 
@@ -130,13 +131,17 @@ def scan_bars(
 def scan_months(path: str, months: DataFrame, schema: StructType = schemas.BAR) -> DataFrame:
     """The stored bars of the ticker-months that occur in ``months``.
 
-    Broadcasting their names lets Spark skip all other partitions. Too many names for that are a
-    good part of any lake, which is then scanned and joined.
+    A few are read by name. For more, the lake is listed, and broadcasting their names lets Spark
+    skip the other partitions. Too many for that are a good part of any lake, which is then joined.
     """
-    wanted = checkpointed(months.select(*PARTITION).distinct())
-    names = [row.ticker for row in wanted.select("ticker").distinct().take(_MAX_NAMED_FOLDERS + 1)]
-    tickers = names if len(names) <= _MAX_NAMED_FOLDERS else None
-    rows = scan_bars(months.sparkSession, path, tickers, schema)
+    spark = months.sparkSession
+    wanted = months.select(*PARTITION).distinct()
+    named = wanted.take(_MAX_NAMED_FOLDERS + 1)
+    if len(named) <= _MAX_NAMED_FOLDERS:
+        tickers = _ticker_folders(spark, [row.ticker for row in named])
+        folders = [f"{tickers[row.ticker]}/year={row.year}/month={row.month:02}" for row in named]
+        return read_partitions(spark, path, folders, schemas.record(schema, _MONTH_COLUMNS))
+    rows = scan_bars(spark, path, schema=schema)
     if wanted.count() > _MAX_BROADCAST_MONTHS:
         return join_lookup(rows, wanted, PARTITION, "left_semi")
     partition = F.concat_ws("/", *PARTITION)
@@ -156,12 +161,10 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
         year=schemas.INT,
         month=schemas.INT,
     )
-    if not exists(spark, path):
-        return local_frame(spark, [], schema)
-    return spark.read.load(path, "binaryFile", schema, pathGlobFilter="*.parquet")
+    return read_files(spark, path, "*.parquet", schema)
 
 
-def _ticker_folder(spark: SparkSession, ticker: str) -> str:
-    """The folder name that Spark's writer gives a ticker: ``X:BTC`` becomes ``X%3ABTC``."""
-    utilities = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    return f"ticker={utilities.escapePathName(ticker)}"
+def _ticker_folders(spark: SparkSession, tickers: Collection[str]) -> dict[str, str]:
+    """The folder that Spark's writer gives each ticker: ``X:BTC`` becomes ``X%3ABTC``."""
+    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    return {ticker: f"ticker={escape(ticker)}" for ticker in distinct_names(tickers)}

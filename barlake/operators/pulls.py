@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.literals import local_frame
 from barlake.functions.numbers import holds
+from barlake.operators.joins import asof_join
 from barlake.operators.series import so_far
 from barlake.operators.universe import US_COMMON_STOCKS, Universe, build_dim
 from barlake.schemas import DATE, STRING, record
@@ -66,7 +67,18 @@ def extend_versions(versions: DataFrame, dim: DataFrame, pulled_on: date) -> Dat
 
 def versions_on(versions: DataFrame, day: date) -> DataFrame:
     """The dim as it stood on ``day``."""
-    return versions.where((F.col("valid_from") <= day) & ~holds(F.col("valid_to") <= day))
+    return versions.where(_is_valid_on(F.lit(day)))
+
+
+def with_past_membership(days: DataFrame, day: str, versions: DataFrame) -> DataFrame:
+    """Add ``was_member``: whether the ticker was in the dim as it stood on each row's ``day``."""
+    spans = versions.select("ticker", "valid_from", "valid_to")
+    dated = asof_join(days, spans, day, "valid_from")
+    return dated.select(*days.columns, holds(_is_valid_on(F.col(day))).alias("was_member"))
+
+
+def _is_valid_on(day: Column) -> Column:
+    return (F.col("valid_from") <= day) & ~holds(F.col("valid_to") <= day)
 
 
 def membership_changes(pulls: DataFrame, universe: Universe = US_COMMON_STOCKS) -> DataFrame:

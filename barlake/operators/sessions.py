@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.functions.dates import exchange_date
+from barlake.functions.literals import array_literal
 from barlake.operators.bars import by_day, traded_days
 from barlake.operators.series import so_far
+from barlake.storage import checkpointed
 
 
 def _carry_over_sessions(days: DataFrame, market_days: DataFrame) -> DataFrame:
@@ -42,3 +45,18 @@ def missing_sessions(bars: DataFrame, market_days: DataFrame) -> DataFrame:
         )
         .drop("sessions_traded")
     )
+
+
+def freshness(tickers: DataFrame, bars: DataFrame, market_days: DataFrame) -> DataFrame:
+    """Each ticker's ``last_bar``, and how many sessions it is behind the newest bar of all.
+
+    Both are null for a ticker without bars.
+    """
+    ends = checkpointed(bars.groupBy("ticker").agg(F.max("timestamp").alias("last_bar")))
+    newest = ends.agg(F.max(exchange_date("last_bar"))).first()[0]
+    past = market_days.where(F.col("session_date") <= F.lit(newest)).select("session_date")
+    sessions = array_literal([day for (day,) in past.collect()], "date")
+    behind = F.array_size(F.filter(sessions, lambda day: day > F.col("last_date")))
+    lags = ends.withColumn("last_date", exchange_date("last_bar")).dropna()
+    lags = lags.select("ticker", "last_bar", behind.alias("sessions_behind"))
+    return tickers.join(lags, "ticker", "left")

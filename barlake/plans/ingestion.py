@@ -1,9 +1,9 @@
 """Jobs that bring vendor data into a lake."""
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.lake import layout, maintenance
@@ -49,10 +49,9 @@ def backfill_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a stored dim's tickers from recorded answers; count requests and bars per ticker."""
     lake = inputs.new_lake(spark)
     lake.write_dim(inputs.dim(spark, data_dir))
-    result = backfill(spark, RecordedResponses(spark, data_dir), lake.root)
-    requests = result.report.groupBy("ticker").agg(
-        F.count("*").alias("n_requests"), F.count_if(F.col("status") == "failed").alias("n_failed")
-    )
+    source = RecordedResponses(spark, data_dir)
+    result = backfill(spark, source, lake.root, start=date.min, end=date.max)
+    requests = responses.report_by_ticker(result.report).drop("n_bars")
     return (
         lake.read_dim()
         .join(requests, "ticker", "left")
@@ -77,7 +76,16 @@ def fetch_bars_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each recorded request gave bars, was empty or failed, and after how many attempts."""
-    settled = responses.settle(read_table(spark, data_dir, "bar_responses"), responses.BAR_REQUEST)
-    report = stored(responses.bar_report(settled), new_folder(spark, "fetch-report"))
+    report = stored(_request_report(spark, data_dir), new_folder(spark, "fetch-report"))
     responses.log_failures(report)
     return report
+
+
+def ticker_fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each ticker's requests cost in calls and gave in bars, and how many of them failed."""
+    return responses.report_by_ticker(_request_report(spark, data_dir))
+
+
+def _request_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    recorded = read_table(spark, data_dir, "bar_responses")
+    return responses.bar_report(responses.settle(recorded, responses.BAR_REQUEST))

@@ -62,6 +62,12 @@ SELECT ticker, from_date, to_date,
        CAST(attempts AS INT) AS attempts, len(results) AS n_bars
 FROM {_REQUESTS}"""
 
+TICKER_FETCH_SUMMARY_SQL = f"""
+SELECT ticker, count(*) AS n_requests, count(*) FILTER (status = 'failed') AS n_failed,
+       count(*) FILTER (status = 'empty') AS n_empty, CAST(sum(attempts) AS BIGINT) AS n_calls,
+       CAST(sum(n_bars) AS BIGINT) AS n_bars
+FROM ({FETCH_REPORT_SQL}) GROUP BY ticker"""
+
 BACKFILL_FROM_RESPONSES_SQL = f"""
 WITH requests AS (
     SELECT ticker, count(*) AS n_requests, count(*) FILTER (failed) AS n_failed

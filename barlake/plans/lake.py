@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.functions.dates import DayRange
+from barlake.functions.widths import BarWidth
 from barlake.lake import layout, maintenance
 from barlake.operators.bars import has_key, latest_bars
+from barlake.operators.joins import only_tickers
 from barlake.operators.ranking import with_position
+from barlake.operators.resample import build_bars
 from barlake.operators.universe import with_membership
 from barlake.plans import inputs
 from barlake.plans.ingestion import WATCH_LIST
-from barlake.sources.tables import LandedTables, landed_bars
+from barlake.sources.tables import LandedTables, landed_bars, read_table
+from barlake.storage import cached
 
 
 def lake_write_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +93,17 @@ def lake_round_trip_check(
     return maintenance.compare_counts(fetched.where(has_key()), lake.read_bars(start, end))
 
 
+def lake_load_trade_bars(
+    spark: SparkSession, data_dir: str, timespan: str = "minute", multiplier: int = 1
+) -> DataFrame:
+    """Build the universe's bars from trades, store them under their width, and count them."""
+    trades = only_tickers(read_table(spark, data_dir, "trades"), inputs.universe(spark, data_dir))
+    lake = replace(inputs.new_lake(spark), width=BarWidth(timespan, multiplier))
+    with cached(build_bars(trades, lake.width)) as bars:
+        lake.write_bars(bars)
+    return maintenance.ticker_inventory(lake)
+
+
 def lake_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make a compact copy of a filled lake, and describe each month of the copy."""
     lake = inputs.lake_of(landed_bars(spark, data_dir))

@@ -8,6 +8,8 @@ from barlake.plans.inputs_sql import (
     MONTH_COLUMNS,
     MONTH_START,
     STORED_BARS,
+    TRADES,
+    UNIVERSE,
     VALUE_COLUMNS,
     normalised,
 )
@@ -49,6 +51,12 @@ SELECT ticker, count(*) AS n_written, count(*) FILTER (timestamp <= '2024-02-01'
 FROM {STORED_BARS} WHERE CAST(timestamp AS DATE) BETWEEN '2024-01-01' AND '2024-02-01'
 GROUP BY ticker"""
 
+LAKE_LOAD_TRADE_BARS_SQL = f"""
+SELECT ticker, count(DISTINCT timestamp) AS n_bars, count(DISTINCT {MONTH_START}) AS n_months,
+       min(timestamp) AS first_bar, max(timestamp) AS last_bar
+FROM (SELECT ticker, date_trunc('minute', traded_at) AS timestamp FROM {TRADES} WHERE ticker <> '')
+SEMI JOIN {UNIVERSE} USING (ticker) GROUP BY ticker"""
+
 # Everything but the number of files, which depends on how Spark cuts a month.
 COMPACT_MONTHS_SQL = f"""
 SELECT {MONTH_COLUMNS}, count(*) AS n_bars, count(DISTINCT ticker) AS n_tickers,

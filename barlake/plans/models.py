@@ -74,10 +74,24 @@ def direction_classifier(
 
     The log loss on those days is stored and logged beside that of the training base rate.
     """
+    predictions, report = _forecast_direction(spark, data_dir, cutoff)
+    path = new_folder(spark, "direction-report")
+    logger.info("direction model: %s, stored at %s", stored(report, path).first(), path)
+    return predictions
+
+
+def direction_log_loss(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
+    """Whether the direction model beats its training base rate from the cutoff on."""
+    _, report = _forecast_direction(spark, data_dir, cutoff)
+    return report
+
+
+def _forecast_direction(
+    spark: SparkSession, data_dir: str, cutoff: date
+) -> tuple[DataFrame, DataFrame]:
     examples = checkpointed(direction.direction_examples(inputs.daily_closes(spark, data_dir)))
     model = direction.fit_direction(examples, cutoff)
     predictions = direction.predict_direction(examples.where(F.col("trade_date") >= cutoff), model)
-    path = new_folder(spark, "direction-report")
-    report = stored(direction.log_loss_report(predictions, model), path)
-    logger.info("direction model from %s on: %s, stored at %s", cutoff, report.first(), path)
-    return predictions
+    return predictions, direction.log_loss_report(predictions, model)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake.lake import intake
 from barlake.operators import quality
-from barlake.operators.sessions import missing_sessions
+from barlake.operators.sessions import freshness, missing_sessions
 from barlake.operators.splits import split_jumps
 from barlake.plans import inputs
 from barlake.sources.tables import landed_bars, read_table
@@ -23,6 +23,12 @@ def missing_session_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_sessions(landed_bars(spark, data_dir), calendar)
 
 
+def bar_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sessions each universe ticker lags the newest bar, to catch feeds that stopped."""
+    calendar = read_table(spark, data_dir, "market_days")
+    return freshness(inputs.universe(spark, data_dir), landed_bars(spark, data_dir), calendar)
+
+
 def price_spike_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closes so far from their neighbours that they are probably bad prints."""
     return quality.price_spikes(inputs.hourly_closes(spark, data_dir))

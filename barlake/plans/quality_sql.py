@@ -5,8 +5,10 @@ from barlake.plans.inputs_sql import (
     DAILY_CLOSES,
     HOURLY_CLOSES,
     SPLITS,
+    TIMED_BARS,
     TRADED_DAYS,
     TRADES,
+    UNIVERSE,
     exchange_date,
     latest,
     positive,
@@ -41,6 +43,16 @@ SELECT ticker, min(trade_date) AS first_missing, max(trade_date) AS last_missing
        count(*) AS n_sessions
 FROM missing GROUP BY ticker, run"""
 
+BAR_FRESHNESS_SQL = f"""
+WITH ends AS (
+    SELECT ticker, max(timestamp) AS last_bar, max({exchange_date("timestamp")}) AS last_date
+    FROM {TIMED_BARS} GROUP BY ticker),
+lags AS (
+    SELECT ticker, last_bar, CAST(count(session_date) AS INT) AS sessions_behind
+    FROM (SELECT *, max(last_date) OVER () AS newest FROM ends)
+    LEFT JOIN market_days ON session_date > last_date AND session_date <= newest GROUP BY ALL)
+SELECT * FROM {UNIVERSE} LEFT JOIN lags USING (ticker)"""
+
 PRICE_SPIKE_OUTLIERS_SQL = f"""
 SELECT ticker, timestamp, close, median(close) OVER around AS local_median,
        close / local_median - 1 AS deviation

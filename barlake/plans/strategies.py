@@ -5,11 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.operators.joins import only_tickers
+from barlake.operators.pulls import dim_versions, with_past_membership
 from barlake.plans import inputs
 from barlake.research import backtest, performance
 from barlake.research.ema import ema_crossover
 from barlake.research.signals import Hold, Momentum, MovingAverageCrossover, SignalRule, signals
-from barlake.sources.tables import landed_bars
+from barlake.sources.tables import landed_bars, read_table
 
 MOMENTUM = Momentum(20)
 MOMENTUM_AGAINST_HOLDING = {"hold": Hold(), "momentum": MOMENTUM}
@@ -58,6 +59,28 @@ def backtest_report(
     return backtest.evaluate(closes, strategies)
 
 
+def point_in_time_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    strategies: Mapping[str, SignalRule] = MOMENTUM_AGAINST_HOLDING,
+) -> DataFrame:
+    """The same backtest on the universe as it stood each day, free of survivorship bias."""
+    versions = dim_versions(read_table(spark, data_dir, "listing_pulls"))
+    closes = with_past_membership(inputs.daily_closes(spark, data_dir), "trade_date", versions)
+    return backtest.evaluate(closes, strategies, tradable="was_member")
+
+
+def trading_cost_sensitivity(
+    spark: SparkSession,
+    data_dir: str,
+    strategies: Mapping[str, SignalRule] = MOMENTUM_AGAINST_HOLDING,
+    costs_bps: Sequence[int] = (0, 5, 10, 25),
+) -> DataFrame:
+    """What is left of each strategy over the universe at several levels of trading cost."""
+    closes = only_tickers(inputs.daily_closes(spark, data_dir), inputs.universe(spark, data_dir))
+    return backtest.net_of_costs(closes, strategies, costs_bps)
+
+
 def crossover_parameter_sweep(
     spark: SparkSession,
     data_dir: str,

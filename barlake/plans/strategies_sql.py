@@ -1,6 +1,7 @@
 """The results of the signal, backtest and performance jobs in DuckDB SQL."""
 
 from barlake.plans.inputs_sql import (
+    ADMITTED,
     BY_DAY,
     BY_TIME,
     DAILY_CLOSES,
@@ -11,6 +12,8 @@ from barlake.plans.inputs_sql import (
     UNIVERSE,
 )
 
+_SHARPE = "avg(p) / nullif(stddev_samp(p), 0) * sqrt(252)"
+
 
 def _crossover(fast: str, slow: str) -> str:
     return f"CAST(if(abs({fast} - {slow}) > 1e-9 * {slow}, sign({fast} - {slow}), 0) AS INT)"
@@ -24,7 +27,37 @@ def _finite(value: str) -> str:
     return f"CASE WHEN isfinite({value}) THEN {value} END"
 
 
-_SHARPE = "avg(p) / nullif(stddev_samp(p), 0) * sqrt(252)"
+def _daily_steps(closes: str) -> str:
+    return f"""(
+    WITH signals AS (
+        SELECT *, 'hold' AS strategy, 1 AS signal FROM {closes}
+        UNION ALL SELECT *, 'momentum', {_momentum(20, BY_DAY)} FROM {closes}),
+    earnings AS (
+        SELECT *, lag(signal) OVER days * (close / lag(close) OVER days - 1) AS earning,
+               abs(lag(signal) OVER days - lag(signal, 2, 0) OVER days) AS traded
+        FROM signals WINDOW days AS (PARTITION BY strategy, ticker ORDER BY trade_date)
+        QUALIFY lag(tradable) OVER days)
+    SELECT strategy, trade_date, avg(earning) AS p, avg(traded) AS turnover
+    FROM earnings GROUP BY ALL)"""
+
+
+def _backtest(closes: str) -> str:
+    return f"""
+    WITH curve AS (
+        SELECT *, product(greatest(1 + p, 0)) OVER days AS value
+        FROM {_daily_steps(closes)} WINDOW days AS (PARTITION BY strategy ORDER BY trade_date)),
+    peaks AS (
+        SELECT *, greatest(max(value) OVER (PARTITION BY strategy ORDER BY trade_date), 1) AS peak
+        FROM curve),
+    report AS (
+        SELECT strategy, count(p) AS n_days, arg_max(value, trade_date) AS final_value,
+               {_SHARPE} AS sharpe, min(value / peak - 1) AS max_drawdown,
+               (SELECT nullif(max(trade_date) - min(trade_date), 0) FROM {closes}) AS days
+        FROM (VALUES ('hold'), ('momentum')) names(strategy) LEFT JOIN peaks USING (strategy)
+        GROUP BY strategy)
+    SELECT * EXCLUDE (days), {_finite("pow(final_value, 365.25 / days) - 1")} AS cagr
+    FROM report"""
+
 
 MA_CROSSOVER_SIGNAL_SQL = f"""
 WITH means AS (
@@ -61,30 +94,23 @@ SELECT {MONTH_START} AS month_start, count(*) AS n_steps, avg(p) AS mean_return,
        product(greatest(1 + p, 0)) AS growth
 FROM steps GROUP BY ALL"""
 
-BACKTEST_REPORT_SQL = f"""
-WITH closes AS (SELECT * FROM {DAILY_CLOSES} SEMI JOIN {UNIVERSE} USING (ticker)),
-signals AS (
-    SELECT *, 'hold' AS strategy, 1 AS signal FROM closes
-    UNION ALL SELECT *, 'momentum', {_momentum(20, BY_DAY)} FROM closes),
-earnings AS (
-    SELECT *, lag(signal) OVER days * (close / lag(close) OVER days - 1) AS earning
-    FROM signals WINDOW days AS (PARTITION BY strategy, ticker ORDER BY trade_date)),
-steps AS (
-    SELECT strategy, trade_date, avg(earning) AS p
-    FROM earnings WHERE earning IS NOT NULL GROUP BY ALL),
-curve AS (
-    SELECT *, product(greatest(1 + p, 0)) OVER (PARTITION BY strategy ORDER BY trade_date) AS value
-    FROM steps),
-peaks AS (
-    SELECT *, greatest(max(value) OVER (PARTITION BY strategy ORDER BY trade_date), 1) AS peak
-    FROM curve),
-report AS (
-    SELECT strategy, count(p) AS n_days, arg_max(value, trade_date) AS final_value,
-           {_SHARPE} AS sharpe, min(value / peak - 1) AS max_drawdown,
-           (SELECT nullif(max(trade_date) - min(trade_date), 0) FROM closes) AS days
-    FROM (VALUES ('hold'), ('momentum')) names(strategy) LEFT JOIN peaks USING (strategy)
-    GROUP BY strategy)
-SELECT * EXCLUDE (days), {_finite("pow(final_value, 365.25 / days) - 1")} AS cagr FROM report"""
+_UNIVERSE_CLOSES = f"""(
+    SELECT *, true AS tradable FROM {DAILY_CLOSES} SEMI JOIN {UNIVERSE} USING (ticker))"""
+
+BACKTEST_REPORT_SQL = _backtest(_UNIVERSE_CLOSES)
+
+POINT_IN_TIME_BACKTEST_SQL = _backtest(f"""(
+    SELECT *, ticker IN (SELECT ticker FROM listing_pulls WHERE pulled_on = pull AND {ADMITTED})
+              AS tradable
+    FROM (SELECT *, (SELECT max(pulled_on) FROM listing_pulls WHERE pulled_on <= trade_date) AS pull
+          FROM {DAILY_CLOSES}))""")
+
+TRADING_COST_SENSITIVITY_SQL = f"""
+SELECT strategy, cost_bps, avg(turnover) AS daily_turnover, avg(p) AS mean_return,
+       {_SHARPE} AS sharpe, product(greatest(1 + p, 0)) AS final_value
+FROM (SELECT * REPLACE (p - turnover * cost_bps * 1e-4 AS p)
+      FROM {_daily_steps(_UNIVERSE_CLOSES)}, unnest([0, 5, 10, 25]) costs(cost_bps))
+GROUP BY ALL"""
 
 CROSSOVER_PARAMETER_SWEEP_SQL = f"""
 WITH grid AS (SELECT * FROM unnest([5, 10, 20]) f(fast), unnest([30, 50, 100]) s(slow)),

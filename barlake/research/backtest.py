@@ -1,4 +1,4 @@
-"""Backtests of equally weighted strategies without costs.
+"""Backtests of equally weighted strategies.
 
 A row earns the *previous* row's signal times its own return, so no signal ever profits from the
 close that it was computed from. Any number of rules share one pass over the closes.
@@ -17,36 +17,47 @@ from barlake.research.performance import annual_growth, sharpe_ratio
 from barlake.research.signals import Momentum, MovingAverageCrossover, SignalRule
 
 
-def with_earnings(closes: Series, rules: Sequence[SignalRule]) -> DataFrame:
-    """Add ``signal_i``, ``previous_signal_i`` and ``earning_i`` for the rule at each index ``i``.
+def with_earnings(
+    closes: Series, rules: Sequence[SignalRule], tradable: str | None = None
+) -> DataFrame:
+    """Add ``period_return``, and these columns for the rule at each index ``i``:
+
+    - ``signal_i``, and ``position_i``, which is the previous row's signal;
+    - ``traded_i``, the size of the trade that led to that position;
+    - ``earning_i``, the position times the return.
 
-    The last two are null on a ticker's first row.
+    Return and earnings are null on a ticker's first row. If ``tradable`` names a flag, they are
+    also null after a row on which it is not set.
     """
-    indexes = range(len(rules))
 
     def indicators(window: WindowSpec) -> dict[str, Column]:
         shared = {name: value for rule in rules for name, value in rule.indicators(window).items()}
-        return {"period_return": return_since(window), **shared}
+        is_held = F.lag(tradable).over(window) if tradable else F.lit(True)
+        return {"period_return": F.when(is_held, return_since(window)), **shared}
 
     def positions(window: WindowSpec) -> dict[str, Column]:
-        now = {f"signal_{i}": rules[i].signal() for i in indexes}
-        return now | {f"previous_{name}": F.lag(value).over(window) for name, value in now.items()}
+        columns = {}
+        for i, rule in enumerate(rules):
+            signal = rule.signal()
+            columns[f"signal_{i}"] = signal
+            columns[f"position_{i}"] = position = F.lag(signal).over(window)
+            columns[f"traded_{i}"] = F.abs(position - F.lag(signal, 2, 0).over(window))
+            columns[f"earning_{i}"] = position * F.col("period_return")
+        return columns
 
     history = max(rule.history for rule in rules)
-    held = closes.rolling(indicators, positions, before=history + 1).frame
-    return held.withColumns(
-        {f"earning_{i}": F.col(f"previous_signal_{i}") * F.col("period_return") for i in indexes}
-    )
+    return closes.rolling(indicators, positions, before=history + 2).frame
 
 
-def _steps(closes: Series, rules: Sequence[SignalRule]) -> DataFrame:
-    """Per point in time and rule: the mean earning over tickers, and how many changed sides."""
+def _steps(closes: Series, rules: Sequence[SignalRule], tradable: str | None = None) -> DataFrame:
+    """Per point in time and rule: the tickers' mean earning and trade, and how many switched."""
     columns = []
     for i in range(len(rules)):
-        switched = F.col(f"signal_{i}") != F.col(f"previous_signal_{i}")
+        switched = F.col(f"signal_{i}") != F.col(f"position_{i}")
         columns.append(F.avg(f"earning_{i}").alias(f"return_{i}"))
+        columns.append(F.avg(f"traded_{i}").alias(f"turnover_{i}"))
         columns.append(F.count_if(switched).alias(f"switches_{i}"))
-    return with_earnings(closes, rules).groupBy(closes.order).agg(*columns)
+    return with_earnings(closes, rules, tradable).groupBy(closes.order).agg(*columns)
 
 
 def compounded(step_return: str) -> Column:
@@ -69,13 +80,18 @@ def monthly_performance(closes: Series, rule: SignalRule) -> DataFrame:
     )
 
 
-def evaluate(closes: DataFrame, strategies: Mapping[str, SignalRule]) -> DataFrame:
-    """Final value, Sharpe ratio, worst drawdown and annual growth of rules on daily closes."""
+def evaluate(
+    closes: DataFrame, strategies: Mapping[str, SignalRule], tradable: str | None = None
+) -> DataFrame:
+    """Final value, Sharpe ratio, worst drawdown and annual growth of rules on daily closes.
+
+    If ``tradable`` names a flag, positions are taken only at the closes on which it is set.
+    """
     indexes = range(len(strategies))
     # There is one row per date by now, so the equity curve fits one task.
     to_date = so_far(Window.orderBy("trade_date"))
     curves = (
-        _steps(daily_series(closes), list(strategies.values()))
+        _steps(daily_series(closes), list(strategies.values()), tradable)
         .withColumns({f"value_{i}": compounded(f"return_{i}").over(to_date) for i in indexes})
         .withColumns({f"peak_{i}": F.max(f"value_{i}").over(to_date) for i in indexes})
     )
@@ -113,6 +129,37 @@ def sweep_crossovers(closes: DataFrame, fasts: Sequence[int], slows: Sequence[in
     return _one_row_each(_steps(daily_series(closes), rules), reports)
 
 
+def net_of_costs(
+    closes: DataFrame, strategies: Mapping[str, SignalRule], costs_bps: Sequence[int]
+) -> DataFrame:
+    """Daily strategies after a cost, in basis points, on every change of a ticker's position.
+
+    Going from short to long is charged twice. Keeping the weights equal is not charged.
+    """
+    per_strategy = [
+        F.struct(
+            F.lit(name).alias("strategy"),
+            F.col(f"return_{i}").alias("gross"),
+            F.col(f"turnover_{i}").alias("turnover"),
+        )
+        for i, name in enumerate(strategies)
+    ]
+    return (
+        _steps(daily_series(closes), list(strategies.values()))
+        .select(F.inline(F.array(*per_strategy)))
+        .dropna()
+        .withColumn("cost_bps", F.explode(F.lit(list(costs_bps))))
+        .withColumn("net", F.col("gross") - F.col("turnover") * F.col("cost_bps") / 10_000)
+        .groupBy("strategy", "cost_bps")
+        .agg(
+            F.avg("turnover").alias("daily_turnover"),
+            F.avg("net").alias("mean_return"),
+            sharpe_ratio("net").alias("sharpe"),
+            compounded("net").alias("final_value"),
+        )
+    )
+
+
 def _one_row_each(steps: DataFrame, reports: Sequence[Column]) -> DataFrame:
     return steps.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 GROUP_ROWS_SETTING = "spark.barlake.maxGroupRows"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Twenty years of hourly bars around the clock fit, so ordinary tickers are never split.
 DEFAULT_GROUP_ROWS = 200_000
@@ -33,10 +34,21 @@ def max_group_rows(spark: SparkSession) -> int:
     return limit
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions, or its number of cores if none was chosen."""
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(chosen or spark.sparkContext.defaultParallelism)
+    """The number of shuffle partitions chosen for the session, or else one that suits its cores.
+
+    A cluster may still be growing, so it never gets fewer than Spark's default.
+    """
+    for setting in ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", _PARTITIONS):
+        if chosen := spark.conf.get(setting, None):
+            return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(_PARTITIONS)))
 
 
 @contextmanager

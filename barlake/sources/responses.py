@@ -62,7 +62,7 @@ def _is_object(parsed: Column) -> Column:
 
 
 def settle(responses: DataFrame, request: Sequence[str]) -> DataFrame:
-    """One row per request: ``status``, ``attempts``, and ``results`` as an array of JSON texts.
+    """One row per request: ``status``, ``attempts``, ``n_results``, and ``results`` as JSON.
 
     A request has ``failed`` unless its final attempt is ok with a well-formed JSON object as
     body. Otherwise it is ``ok``, or ``empty`` if the body lists no results.
@@ -74,16 +74,20 @@ def settle(responses: DataFrame, request: Sequence[str]) -> DataFrame:
         .when(_is_object(F.col("parsed")), F.coalesce("parsed.content.results", nothing))
         .when(_is_object(_parse_body(schemas.record(results=schemas.STRING))), nothing)
     )
-    status = (
-        F.when(F.col("results").isNull(), "failed")
-        .when(F.array_size("results") == 0, "empty")
-        .otherwise("ok")
-    )
-    return (
-        final_attempts(responses, request)
-        .withColumn("parsed", _parse_body(listed))
+    n_results = F.col("n_results")
+    status = F.when(n_results > 0, "ok").when(n_results == 0, "empty").otherwise("failed")
+    # Bodies are parsed before the shuffle, so that a report shuffles only their counts.
+    parsed = (
+        responses.withColumn("parsed", _parse_body(listed))
         .withColumn("results", results)
-        .select(*request, status.alias("status"), "attempts", "results")
+        .withColumn("n_results", F.array_size("results"))
+    )
+    return final_attempts(parsed, request).select(
+        *request,
+        status.alias("status"),
+        "attempts",
+        F.zeroifnull("n_results").cast("long").alias("n_results"),
+        "results",
     )
 
 
@@ -96,8 +100,7 @@ def result_rows(settled: DataFrame, schema: StructType, *keep: str) -> DataFrame
 
 def bar_report(settled: DataFrame) -> DataFrame:
     """Per request for bars: its ``status``, ``attempts`` and ``n_bars``."""
-    n_bars = F.coalesce(F.array_size("results"), F.lit(0)).cast("long")
-    return settled.select(*BAR_REQUEST, "status", "attempts", n_bars.alias("n_bars"))
+    return settled.select(*BAR_REQUEST, "status", "attempts", F.col("n_results").alias("n_bars"))
 
 
 def read_bar_responses(responses: DataFrame) -> Fetched:
@@ -107,6 +110,17 @@ def read_bar_responses(responses: DataFrame) -> Fetched:
     return Fetched(bars, bar_report(settled))
 
 
+def report_by_ticker(report: DataFrame) -> DataFrame:
+    """The requests for bars, their outcomes, and the calls and bars, added up per ticker."""
+    return report.groupBy("ticker").agg(
+        F.count("*").alias("n_requests"),
+        F.count_if(F.col("status") == "failed").alias("n_failed"),
+        F.count_if(F.col("status") == "empty").alias("n_empty"),
+        F.sum("attempts").alias("n_calls"),
+        F.sum("n_bars").alias("n_bars"),
+    )
+
+
 def failed_requests(report: DataFrame) -> DataFrame:
     return report.where(F.col("status") == "failed")
 

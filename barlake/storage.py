@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barlake.functions.literals import local_frame
-from barlake.session import using_settings
+from barlake.session import is_local, shuffle_partitions, using_settings
 
 _PARQUET_OPTIONS = {
     "compression": "snappy",
@@ -23,6 +23,7 @@ _PARQUET_OPTIONS = {
 # Spark's default, INT96, has no statistics, so time filters could skip no row groups.
 STANDARD_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _GLOB_ESCAPES = str.maketrans({character: f"\\{character}" for character in "\\{}[]*?"})
 
 
@@ -31,7 +32,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="barlake-")
     if context.getCheckpointDir() is None:
@@ -71,9 +72,7 @@ def write_table(
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet table, or no rows if it was never written. Other storage errors are raised."""
-    if not exists(spark, path):
-        return local_frame(spark, [], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return _read_existing(spark, [path], schema)
 
 
 def read_partitions(
@@ -81,10 +80,23 @@ def read_partitions(
 ) -> DataFrame:
     """A few named folders of a table, without listing the rest. Missing ones give no rows."""
     folders = [f"{path}/{partition}" for partition in partitions]
-    found = [folder.translate(_GLOB_ESCAPES) for folder in folders if exists(spark, folder)]
+    return _read_existing(spark, folders, schema, basePath=path)
+
+
+def read_files(spark: SparkSession, path: str, pattern: str, schema: StructType) -> DataFrame:
+    """One row for each file under ``path`` whose name matches; none if the folder is missing."""
+    return _read_existing(spark, [path], schema, "binaryFile", pathGlobFilter=pattern)
+
+
+def _read_existing(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, source="parquet", **options: str
+) -> DataFrame:
+    found = [path.translate(_GLOB_ESCAPES) for path in _existing(spark, paths)]
     if not found:
         return local_frame(spark, [], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*found).select(*schema.names)
+    # By default Spark lists each folder in a task of its own, which mostly costs its start-up.
+    with using_settings(spark, {_LISTING_TASKS: str(shuffle_partitions(spark))}):
+        return spark.read.load(found, source, schema, **options).select(*schema.names)
 
 
 def stored(
@@ -102,8 +114,16 @@ def hadoop_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = hadoop_path(spark, path)
-    return file_system.exists(location)
+    return bool(_existing(spark, [path]))
+
+
+def _existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Those of some paths on one file system that exist."""
+    if not paths:
+        return []
+    file_system, _ = hadoop_path(spark, paths[0])
+    locate = spark._jvm.org.apache.hadoop.fs.Path
+    return [path for path in paths if file_system.exists(locate(path))]
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

@@ -31,6 +31,13 @@ def test_probabilities_match_an_exact_logistic_fit(spark, odd_tables):
         assert [row[:3] for row in found] == [row[:3] for row in expected]
         assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], rel=1e-6)
 
+        losses = [
+            -np.log(np.where(later["went_up"], p_up, 1 - p_up)).mean()
+            for p_up in (later["p_up"], y.mean())
+        ]
+        report = rows(models.direction_log_loss(spark, data_dir))
+        assert report == [pytest.approx((len(later), y.mean(), *losses))]
+
 
 def test_a_real_pattern_beats_the_base_rate_on_later_dates(spark):
     moves = np.convolve(np.random.default_rng(2).normal(0, 0.01, 600), np.ones(4), "same")

@@ -117,7 +117,9 @@ def test_reads_that_find_nothing_have_the_full_schema(spark, lake):
         assert (nothing.schema, nothing.count()) == (schemas.BAR, 0)
 
 
-def test_reads_and_merges_open_only_the_months_they_need(spark, lake):
+@pytest.mark.parametrize("named_folders", [0, 10])
+def test_reads_and_merges_open_only_the_months_they_need(spark, lake, monkeypatch, named_folders):
+    monkeypatch.setattr(layout, "_MAX_NAMED_FOLDERS", named_folders)
     lake.write_bars(bars(spark, *[bar(t, d) for t in "AB" for d in ("2024-01-05", "2024-02-05")]))
     damage(lake, "ticker=A/year=2024/month=02")
     assert len(rows(lake.read_bars("2024-01-01", "2024-01-31"))) == 2
