@@ -37,11 +37,11 @@ _MAX_BROADCAST_MONTHS = 1_000_000
 class BatchSize:
     """What a batch of bars amounts to. Rejected rows have no ticker or no time."""
 
-    n_rows: int = 0
-    n_tickers: int = 0
-    n_partitions: int = 0
-    n_rejected: int = 0
-    largest_partition: int = 0
+    n_rows: int
+    n_tickers: int
+    n_partitions: int
+    n_rejected: int
+    largest_partition: int
 
     @classmethod
     def of(cls, bars: DataFrame) -> "BatchSize":

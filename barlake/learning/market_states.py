@@ -12,15 +12,17 @@ from barlake.functions.literals import local_frame
 from barlake.schemas import DATE, DOUBLE, record
 from barlake.storage import checkpointed
 
-# In units of a ticker's typical move: the most that one counts for, so that a bad print or an
-# unadjusted split is no crisis, and the least turbulence, so that its logarithm exists.
-_LARGEST_MOVE, _LEAST_TURBULENCE = 6.0, 0.05
+# The most typical moves that one move counts for, so that a bad print or a split is no crisis.
+_LARGEST_MOVE = 6.0
 
 # Prior counts of staying in a state and of leaving it, which make spells last.
 _PRIOR_TRANSITIONS = np.array([[50.0, 1.0], [1.0, 50.0]])
 
 _MAX_ITERATIONS = 200
 
+# Keeps a market without any variation from dividing by zero.
+_TINY = 1e-12
+
 
 def market_turbulence(returns: DataFrame) -> DataFrame:
     """Per date, the mean size of the tickers' moves, each in units of its own median move."""
@@ -48,8 +50,7 @@ def market_states(returns: DataFrame) -> DataFrame:
     fitted = []
     if series:
         dates, breadth, turbulence = zip(*series, strict=True)
-        readings = np.log(np.maximum(turbulence, _LEAST_TURBULENCE))
-        filtered, smoothed = fit_two_states(readings, np.array(breadth) / max(breadth))
+        filtered, smoothed = fit_two_states(np.array(turbulence), np.array(breadth) / max(breadth))
         fitted = zip(dates, *smoothed.T, filtered[:, 1], strict=True)
     schema = record(trade_date=DATE, p_calm=DOUBLE, p_stressed=DOUBLE, p_stressed_then=DOUBLE)
     state = F.when(F.col("p_stressed") > F.col("p_calm"), "stressed").otherwise("calm")
@@ -68,10 +69,10 @@ def fit_two_states(readings: np.ndarray, precision: np.ndarray) -> tuple[np.ndar
     counts = _PRIOR_TRANSITIONS
     for _ in range(_MAX_ITERATIONS):
         misfit = precision[:, None] * (readings[:, None] - levels) ** 2
-        likelihood = np.exp((misfit.min(axis=1, keepdims=True) - misfit) / (2 * variance + 1e-12))
+        likelihood = np.exp((misfit.min(axis=1, keepdims=True) - misfit) / (2 * variance + _TINY))
         moves = counts / counts.sum(axis=1, keepdims=True)
         filtered, smoothed, seen = forward_backward(likelihood, moves)
-        weights = smoothed * precision[:, None] + 1e-12
+        weights = smoothed * precision[:, None] + _TINY
         previous, levels = levels, readings @ weights / weights.sum(axis=0)
         variance = (weights * (readings[:, None] - levels) ** 2).sum() / len(readings)
         counts = seen + _PRIOR_TRANSITIONS

@@ -1,20 +1,13 @@
 """Regimes: clusters of ticker-days with a similar recent trend and volatility."""
 
-from collections.abc import Mapping
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.dates import quarter_number
 from barlake.functions.literals import array_literal, local_frame
-from barlake.functions.numbers import holds, rounded
-from barlake.learning.kmeans import Clustering, fit_kmeans, fit_kmeans_each, nearest_centre
-from barlake.operators.bars import by_day, daily_series
+from barlake.learning.kmeans import Clustering, Models, fit_kmeans_each
+from barlake.operators.bars import by_day
 from barlake.operators.series import spread_by_ticker
-from barlake.research.backtest import compounded, with_earnings
-from barlake.research.performance import sharpe_ratio
-from barlake.research.signals import SignalRule
 from barlake.schemas import DOUBLE, INT, record
 from barlake.storage import checkpointed, write_table
 
@@ -31,7 +24,7 @@ _STORED_MODEL = record(
 )
 
 
-def _point() -> Column:
+def feature_point() -> Column:
     return F.array(*FEATURES)
 
 
@@ -63,8 +56,14 @@ def cluster_regimes(features: DataFrame, k: int = 3) -> DataFrame:
 
 def fit_regimes(features: DataFrame, k: int = 3) -> Clustering | None:
     """Up to ``k`` regimes on standardised features, numbered by ascending centre volatility."""
-    model = fit_kmeans(features, _point(), k, identity=_TICKER_DAY, standardise=True)
-    return model and model.numbered_by(model.centres[:, _VOLATILITY])
+    return fit_regimes_each(features, F.lit(0), k).get(0)
+
+
+def fit_regimes_each(features: DataFrame, model: Column, k: int) -> Models:
+    """:func:`fit_regimes` for each of a short range of ``model`` numbers."""
+    point = feature_point()
+    fits = fit_kmeans_each(features, model, point, k, identity=_TICKER_DAY, standardise=True)
+    return {key: fit.numbered_by(fit.centres[:, _VOLATILITY]) for key, fit in fits.items()}
 
 
 def label_regimes(features: DataFrame, model: Clustering | None) -> DataFrame:
@@ -76,7 +75,7 @@ def label_regimes(features: DataFrame, model: Clustering | None) -> DataFrame:
         f"centre_{name}": F.get(array_literal(values, "double"), "regime")
         for name, values in zip(FEATURES, model.centres.T.tolist(), strict=True)
     }
-    return features.withColumn("regime", model.nearest(_point())).withColumns(centres)
+    return features.withColumn("regime", model.nearest(feature_point())).withColumns(centres)
 
 
 def save_regimes(spark: SparkSession, model: Clustering, path: str) -> None:
@@ -121,71 +120,3 @@ def transitions(regimes: DataFrame) -> DataFrame:
         )
         .where(F.col("to_regime").isNotNull())
     )
-
-
-def switching_earnings(
-    closes: DataFrame, rules: Mapping[str, SignalRule], k: int = 3, train_quarters: int = 4
-) -> DataFrame:
-    """What each ticker-day earns when it trades the rule that suited its regime in the past.
-
-    For every calendar quarter, regimes are fitted on the ``train_quarters`` before it, and each
-    regime gets the rule with the best mean earning there. A day's regime is the one at the previous
-    close, which is when its position is taken. The first quarter has no past and so no rows.
-    """
-    earnings = [f"earning_{i}" for i in range(len(rules))]
-    days = checkpointed(
-        with_earnings(daily_series(with_features(closes)), list(rules.values()))
-        .withColumns({name: F.lag(name).over(by_day()) for name in FEATURES})
-        .where(F.col("trend").isNotNull())
-        .select(*_TICKER_DAY, *FEATURES, "period_return", *earnings)
-        .withColumn("quarter", quarter_number("trade_date"))
-    )
-    last_quarter = days.agg(F.max("quarter")).first()[0]
-    trains = F.sequence(F.col("quarter") + 1, F.col("quarter") + train_quarters)
-    training = days.withColumn("quarter", F.explode(trains)).where(
-        holds(F.col("quarter") <= F.lit(last_quarter))
-    )
-    quarter = F.col("quarter")
-    fits = fit_kmeans_each(training, quarter, _point(), k, identity=_TICKER_DAY, standardise=True)
-    models = {key: fit.numbered_by(fit.centres[:, _VOLATILITY]) for key, fit in fits.items()}
-    regime = nearest_centre(models, quarter, _point())
-    scores = F.array(*[rounded(F.avg(name)) for name in earnings])
-    best_rule = (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
-    # At most k rows per quarter.
-    choices = training.groupBy("quarter", regime.alias("regime")).agg(best_rule.alias("choice"))
-    return (
-        days.withColumn("regime", regime)
-        .join(F.broadcast(choices), ["quarter", "regime"])
-        .select(
-            *_TICKER_DAY,
-            "regime",
-            F.get(F.lit(list(rules)), "choice").alias("rule"),
-            F.get(F.array(*earnings), "choice").alias("earning"),
-            "period_return",
-        )
-    )
-
-
-def switching_report(earnings: DataFrame) -> DataFrame:
-    """Per quarter: the rule of each regime, and the equally weighted strategy against holding."""
-    choice = F.concat_ws(":", "regime", "rule")
-    return (
-        earnings.groupBy("trade_date")
-        .agg(
-            F.avg("earning").alias("switching"),
-            F.avg("period_return").alias("holding"),
-            F.count("*").alias("n_positions"),
-            F.collect_set(choice).alias("choices"),
-        )
-        .groupBy(F.trunc("trade_date", "quarter").alias("quarter_start"))
-        .agg(
-            F.array_distinct(F.flatten(F.collect_list("choices"))).alias("rule_by_regime"),
-            F.count("*").alias("n_days"),
-            F.sum("n_positions").alias("n_positions"),
-            F.avg("switching").alias("mean_return"),
-            sharpe_ratio("switching").alias("sharpe"),
-            compounded("switching").alias("growth"),
-            compounded("holding").alias("hold_growth"),
-        )
-        .withColumn("rule_by_regime", F.array_join(F.sort_array("rule_by_regime"), " "))
-    )

@@ -68,13 +68,15 @@ def ranged_bars(bars: DataFrame) -> DataFrame:
 
 
 def ranged_series(bars: DataFrame) -> Series:
-    """Each ticker's consistent bars in time order."""
-    return Series.of(bars, deduplicate=ranged_bars)
+    """Each ticker's consistent prices in time order."""
+    columns = (*BAR_KEY, *schemas.PRICE_COLUMNS)
+    return Series.of(bars, deduplicate=lambda rows: ranged_bars(rows).select(*columns))
 
 
-def close_series(bars: DataFrame) -> Series:
-    """Each ticker's bars with a usable close in time order, in their latest versions."""
-    return Series.of(bars, deduplicate=lambda rows: latest_bars(priced_bars(rows)))
+def close_series(bars: DataFrame, keep: Sequence[str] = ()) -> Series:
+    """Each ticker's usable closes in time order, one per bar, with any columns to ``keep``."""
+    columns = (*BAR_KEY, "close", *keep)
+    return Series.of(bars, deduplicate=lambda rows: latest_bars(priced_bars(rows)).select(*columns))
 
 
 def in_time_order(bars: DataFrame) -> DataFrame:

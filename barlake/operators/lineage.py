@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.numbers import sum_or_zero
+from barlake.functions.numbers import holds
 from barlake.operators.components import with_leader
 from barlake.operators.joins import join_lookup
 from barlake.storage import checkpointed
@@ -15,15 +15,17 @@ def ticker_families(listings: DataFrame) -> DataFrame:
     Every holder of a cik is linked to the least holder only, so a cik that thousands of tickers
     share gives one link each instead of all pairs.
     """
-    cik = F.when(F.col("cik") != "", F.col("cik"))
-    carried = listings.select("ticker", cik.alias("cik")).distinct()
-    least_holders = carried.dropna(subset="cik").groupBy("cik").agg(F.min("ticker").alias("peer"))
-    links = checkpointed(join_lookup(carried, least_holders, ["cik"]).drop("cik"))
+    carried = listings.select("ticker", "cik").distinct()
+    held = carried.where(F.col("cik") != "")
+    least_holders = held.groupBy("cik").agg(F.min("ticker").alias("peer"))
+    linked = join_lookup(held, least_holders, ["cik"]).drop("cik")
+    unlinked = carried.where(~holds(F.col("cik") != "")).select("ticker")
+    links = checkpointed(linked.unionByName(unlinked, allowMissingColumns=True))
     # A cik is counted for its least holder alone, and so once per family.
     own_ciks = F.count_if(F.col("ticker") == F.col("peer"))
     members = with_leader(links.groupBy("ticker").agg(own_ciks.alias("own_ciks")), links)
     families = members.groupBy("leader").agg(
-        F.count("*").alias("n_tickers"), sum_or_zero("own_ciks").alias("n_ciks")
+        F.count("*").alias("n_tickers"), F.sum("own_ciks").alias("n_ciks")
     )
     return join_lookup(members, families, ["leader"]).select(
         "ticker", F.col("leader").alias("family"), "n_tickers", "n_ciks"

@@ -18,17 +18,22 @@ def outgrows_one_task(rows: DataFrame) -> bool:
     return rows.count() > max_group_rows(rows.sparkSession)
 
 
+def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort the rows into ranges of about equal size, and give each range consecutive ``_id``s."""
+    return checkpointed(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+    )
+
+
 def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Number all rows from 1 in ``order``.
 
     Each range of the sorted rows is numbered by its own task and then shifted by the size of
     the ranges before it. Only one count per range is collected.
     """
-    placed = checkpointed(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
+    placed = _in_ranges(rows, order)
     ranges = sorted(placed.groupBy("_range").agg(F.min("_id"), F.count("*")).collect())
     shifts = [0] * (ranges[-1][0] + 1 if ranges else 0)
     next_position = 1
@@ -44,16 +49,17 @@ def with_rank(rows: DataFrame, group: Sequence[str], order: Order, *, split: boo
 
     ``split`` spreads every group over tasks, at the price of a checkpoint and a join.
     """
+    members = Window.partitionBy(*group)
     if not split:
-        members = Window.partitionBy(*group)
         rank = F.row_number().over(members.orderBy(*order)).cast("long")
         return rows.withColumns({"rank": rank, "group_size": F.count("*").over(members)})
-    placed = with_position(rows, [*group, *order], "rank")
-    groups = placed.groupBy(*group).agg(
-        F.min("rank").alias("_first"), F.count("*").alias("group_size")
+    placed, size = _in_ranges(rows, [*group, *order]), F.count("*")
+    pieces = placed.groupBy(*group, "_range").agg(
+        (F.sum(size).over(members.orderBy("_range")) - F.max("_id")).alias("_shift"),
+        F.sum(size).over(members).alias("group_size"),
     )
-    ranked = join_lookup(placed, groups, group)
-    return ranked.withColumn("rank", F.col("rank") - F.col("_first") + 1).drop("_first")
+    rank = (F.col("_id") + F.col("_shift")).alias("rank")
+    return join_lookup(placed, pieces, [*group, "_range"]).select(*rows.columns, rank, "group_size")
 
 
 def with_mean_rank(
@@ -63,7 +69,8 @@ def with_mean_rank(
     if not split:
         ascending = Window.partitionBy(*group).orderBy(value)
         return rows.withColumn(name, (F.rank().over(ascending) + F.count("*").over(ascending)) / 2)
-    ranked = with_rank(rows, group, [value], split=True)
+    # The hash lets a range end in the middle of a large tie.
+    ranked = with_rank(rows, group, [value, F.xxhash64(*rows.columns)], split=True)
     ties = ranked.groupBy(*group, value).agg(((F.min("rank") + F.max("rank")) / 2).alias(name))
     return join_lookup(ranked.select(*rows.columns), ties, [*group, value])
 

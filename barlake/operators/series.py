@@ -24,6 +24,10 @@ _POSITION = "_position"
 # With more long tickers than this, all tickers are cut instead of naming the long ones.
 _MAX_NAMED_TICKERS = 1_000
 
+# Segments are hashed to tasks, which evens out only if each gets several. They stay long enough
+# for their overlap to cost little.
+_SEGMENTS_PER_TASK, _LEAST_SEGMENT_ROWS = 8, 5_000
+
 Transform = Callable[[DataFrame], DataFrame]
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
@@ -70,7 +74,9 @@ class Series:
         named = len(long) <= _MAX_NAMED_TICKERS
         is_long = F.col("ticker").isin([row.ticker for row in long]) if named else F.lit(True)
         whole = deduplicate(spread_by_ticker(rows.where(~is_long)))
-        return cls(order, whole, _cut(deduplicate(rows.where(is_long)), order, limit), limit)
+        even_share = sum(row["count"] for row in long) // shuffle_partitions(rows.sparkSession)
+        length = min(limit, max(even_share // _SEGMENTS_PER_TASK, _LEAST_SEGMENT_ROWS))
+        return cls(order, whole, _cut(deduplicate(rows.where(is_long)), order, length), length)
 
     @classmethod
     def bounded(cls, rows: DataFrame, order: str) -> "Series":

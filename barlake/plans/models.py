@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.learning import direction, regimes
+from barlake.learning import direction, regimes, switching
 from barlake.learning.market_states import market_states
 from barlake.plans import inputs
 from barlake.research.signals import Hold, Momentum, MovingAverageCrossover
@@ -59,7 +59,7 @@ def regime_transitions(spark: SparkSession, data_dir: str, k: int = 3) -> DataFr
 def regime_switching_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly results of trading, in each regime, the rule that did best there in the past."""
     closes = inputs.daily_closes(spark, data_dir)
-    return regimes.switching_report(regimes.switching_earnings(closes, CANDIDATE_RULES))
+    return switching.switching_report(switching.switching_earnings(closes, CANDIDATE_RULES))
 
 
 def market_regime_states(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from barlake.storage import checkpointed
 
 # A tile then works on matrices of about 8 MB.
 BLOCK_TICKERS = 1_024
+_LEAST_BLOCKS = 4
 
 # Below this share of its sum of squares, a variance taken from sums has lost too many digits.
 _CANCELLATION = 1e-4
@@ -101,7 +102,7 @@ def _map_tiles(
     block_tickers: int,
 ) -> DataFrame:
     vectors = checkpointed(return_vectors(returns, min_days))
-    n_blocks = max(1, math.ceil(vectors.count() / block_tickers))
+    n_blocks = max(_LEAST_BLOCKS, math.ceil(vectors.count() / block_tickers))
     placed = vectors.select(
         "*",
         F.pmod(F.xxhash64("ticker"), n_blocks).alias("block"),

@@ -25,6 +25,7 @@ def momentum_information(closes: DataFrame, lookback: int = 20, min_tickers: int
     """Per date, the rank correlation between the tickers' momentum and their next return."""
     close = F.col("close")
     ratios = closes.select(
+        "ticker",
         "trade_date",
         rounded(close / F.lag(close, lookback).over(by_day())).alias("momentum"),
         rounded(F.lead(close).over(by_day()) / close).alias("outcome"),

@@ -105,7 +105,7 @@ def return_profile(closes: Series, percents: Sequence[int] = (5, 50, 95)) -> Dat
 
     Quantiles are read off ranks, because ``percentile`` would hold all of a ticker in memory.
     """
-    ascending = [F.asc_nulls_last("bar_return")]
+    ascending = [F.asc_nulls_last("bar_return"), closes.order]
     ranked = _with_bar_return(closes).apply(
         lambda whole: with_rank(whole, ["ticker"], ascending, split=False),
         lambda segments: with_rank(segments, ["ticker"], ascending, split=True),

@@ -99,9 +99,13 @@ def _follow(
     for time, close in points:
         candidate = candidate or _Candidate(time, close, True)
         _, level, is_peak = candidate
-        if close > level if is_peak else close < level:
+        if is_peak:
+            replaces, confirms = close > level, close / level < fallen
+        else:
+            replaces, confirms = close < level, close / level >= risen
+        if replaces:
             candidate = _Candidate(time, close, is_peak)
-        elif close / level < fallen if is_peak else close / level >= risen:
+        elif confirms:
             pivots.append((*candidate, time))
             candidate = _Candidate(time, close, not is_peak)
     return pivots, candidate

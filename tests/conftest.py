@@ -18,6 +18,7 @@ def spark() -> SparkSession:
         session_builder("barlake-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
         .getOrCreate()

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barlake.functions.literals import local_frame
-from barlake.learning import kmeans, regimes
+from barlake.learning import kmeans, regimes, switching
 from barlake.plans import inputs, models
 from barlake.plans.models_sql import REGIME_FEATURES_SQL
 from barlake.research.signals import Hold, Momentum
@@ -109,13 +109,13 @@ def two_kinds_of_ticker(n_days: int) -> dict[str, np.ndarray]:
 
 def test_switching_learns_which_rule_suits_each_regime_without_look_ahead(spark):
     rules = {"hold": Hold(), "momentum": Momentum(1)}
-    full = regimes.switching_earnings(daily(spark, two_kinds_of_ticker(365)), rules, k=2)
-    report = regimes.switching_report(full).toPandas()
+    full = switching.switching_earnings(daily(spark, two_kinds_of_ticker(365)), rules, k=2)
+    report = switching.switching_report(full).toPandas()
 
     assert sorted(map(str, report["quarter_start"])) == ["2023-04-01", "2023-07-01", "2023-10-01"]
     assert set(report["rule_by_regime"]) == {"0:momentum 1:hold"}
     assert (report["growth"] > report["hold_growth"]).all()
-    early = regimes.switching_earnings(daily(spark, two_kinds_of_ticker(200)), rules, k=2)
+    early = switching.switching_earnings(daily(spark, two_kinds_of_ticker(200)), rules, k=2)
     assert_same(full.where("trade_date <= '2023-07-19'"), early)
 
 
