@@ -1,15 +1,20 @@
-"""The command line: backfill a lake, or run a ready-made job."""
+"""The command line: fill and maintain a lake, or run a ready-made job."""
 
-import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
+from pyspark.sql import SparkSession
+
+from barlake import schemas
 from barlake.errors import EmptyUniverseError, VendorError
 from barlake.functions.dates import parse_day
+from barlake.lake import intake, maintenance
 from barlake.lake.backfill import DEFAULT_END, DEFAULT_START, backfill
-from barlake.lake.store import ENVIRONMENTS
+from barlake.lake.store import ENVIRONMENTS, Lake
+from barlake.operators.bars import normalise_bars
 from barlake.plans.catalog import AREAS, all_jobs, jobs_in
 from barlake.session import session_builder
 from barlake.sources.tables import LandedTables
@@ -27,36 +32,53 @@ def main(arguments: Sequence[str] | None = None) -> None:
         raise SystemExit(f"barlake: {error}") from error
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="barlake", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="barlake", description=__doc__)
     commands = parser.add_subparsers(required=True)
+    on_lake = ArgumentParser(add_help=False)
+    on_lake.add_argument("root", help="folder or URI of the lake")
+    on_lake.add_argument("--env", choices=ENVIRONMENTS, default="prod")
+
+    def add(name: str, command: Callable, *parents: ArgumentParser) -> ArgumentParser:
+        subparser = commands.add_parser(name, help=command.__doc__, parents=parents)
+        subparser.set_defaults(command=command)
+        return subparser
 
-    load = commands.add_parser("backfill", help="load hourly history into a lake")
-    load.set_defaults(command=_backfill)
-    load.add_argument("root", help="folder or URI of the lake")
+    load = add("backfill", _backfill, on_lake)
     source = load.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", metavar="DIR", help="read landed vendor tables")
     source.add_argument("--connect", metavar="MODULE:FUNCTION", help="call a vendor's transport")
     load.add_argument("--start", type=parse_day, default=DEFAULT_START, help="first UTC day")
     load.add_argument("--end", type=parse_day, default=DEFAULT_END, help="last UTC day")
     load.add_argument("--tickers", nargs="+", help="load these instead of the dim's tickers")
-    load.add_argument("--env", choices=ENVIRONMENTS, default="prod")
     load.add_argument("--refresh-dim", action="store_true", help="replace the dim first")
     load.add_argument("--waves", type=int, help="load in this many parts, skipping finished ones")
     load.add_argument("--parallel-calls", type=int, default=Vendor.parallel_calls)
 
-    run = commands.add_parser("run", help="run a ready-made job on landed vendor tables")
-    run.set_defaults(command=_run)
+    add("upsert", _upsert, on_lake).add_argument("updates", help="Parquet of landed vendor bars")
+    add("import", _import, on_lake).add_argument("source", help="folder of ticker=T folders")
+    add("compact", _compact, on_lake).add_argument("target", help="new folder for the copy")
+
+    run = add("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="see the jobs command")
     run.add_argument("tables", help="folder of the landed tables")
     run.add_argument("--output", help="new folder for the result, instead of showing its top")
 
-    commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
+    add("jobs", _list_jobs)
     return parser
 
 
-def _backfill(options: argparse.Namespace) -> None:
-    spark = session_builder("barlake backfill").getOrCreate()
+def _session() -> SparkSession:
+    return session_builder().getOrCreate()
+
+
+def _lake(options: Namespace) -> Lake:
+    return Lake(_session(), options.root, options.env)
+
+
+def _backfill(options: Namespace) -> None:
+    """Load hourly history into a lake."""
+    spark = _session()
     if options.tables:
         source = LandedTables(spark, options.tables)
     else:
@@ -74,16 +96,33 @@ def _backfill(options: argparse.Namespace) -> None:
     )
 
 
-def _run(options: argparse.Namespace) -> None:
-    spark = session_builder(f"barlake {options.job}").getOrCreate()
-    result = all_jobs()[options.job](spark, options.tables)
+def _upsert(options: Namespace) -> None:
+    """Merge new and corrected bars into a lake."""
+    updates = _session().read.schema(schemas.LANDED_BAR).parquet(options.updates)
+    _lake(options).upsert_bars(normalise_bars(updates, keep=["seq"]))
+
+
+def _import(options: Namespace) -> None:
+    """Copy bars whose files differ in their types into a lake."""
+    intake.import_legacy(_lake(options), options.source)
+
+
+def _compact(options: Namespace) -> None:
+    """Copy a lake's bars into a few large files per month."""
+    maintenance.compact(_lake(options), options.target)
+
+
+def _run(options: Namespace) -> None:
+    """Run a ready-made job on landed vendor tables."""
+    result = all_jobs()[options.job](_session(), options.tables)
     if options.output:
         write_table(result, options.output)
     else:
         result.show(truncate=False)
 
 
-def _list_jobs(_options: argparse.Namespace) -> None:
+def _list_jobs(_options: Namespace) -> None:
+    """List the ready-made jobs."""
     for area in AREAS:
         print(area)
         for name, job in jobs_in(area).items():

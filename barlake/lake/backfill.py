@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.errors import EmptyUniverseError
-from barlake.functions.dates import DayRange, When, utc_month_start
-from barlake.lake.layout import BatchSize
+from barlake.functions.dates import DayRange, When
+from barlake.lake.layout import BatchSize, list_files
 from barlake.lake.store import Lake
 from barlake.operators.joins import Tickers, distinct_names, ticker_table
 from barlake.operators.universe import US_COMMON_STOCKS, Universe, build_dim
 from barlake.sources.base import MarketSource
 from barlake.sources.responses import failed_requests, log_failures
+from barlake.sources.vendor import Vendor
 from barlake.storage import checkpointed, read_or_empty, stored, write_table
 
 logger = logging.getLogger(__name__)
@@ -127,17 +128,27 @@ def _record_finished(wave: DataFrame, report: DataFrame | None, progress_path: s
     write_table(wave, progress_path, mode="append")
 
 
-def top_up_requests(tickers: DataFrame, bars: DataFrame, market_days: DataFrame) -> DataFrame:
-    """Per ticker, the runs of calendar months that a top-up has to fetch.
+def top_up(lake: Lake, vendor: Vendor, market_days: DataFrame) -> BatchSize:
+    """Fetch only the months that the dim's tickers still need, going by the lake's file listing."""
+    tickers = ticker_table(lake.spark, _tickers_to_load(lake, None))
+    requests = top_up_requests(tickers, list_files(lake.spark, lake.bars_path), market_days)
+    fetched = vendor.fetch_spans(requests, lake.width)
+    log_failures(fetched.report)
+    return lake.write_bars(fetched.rows)
 
-    A ticker needs the months that it lacks and the latest that it has, which may be incomplete.
-    Requests cover whole months because a write replaces whole months.
+
+def top_up_requests(tickers: DataFrame, months: DataFrame, market_days: DataFrame) -> DataFrame:
+    """Per ticker, the runs of the calendar's months that a top-up has to fetch.
+
+    ``months`` has a ``ticker``, ``year`` and ``month`` for what is there already. A ticker needs
+    the months that it lacks and the latest that it has, which may be incomplete. Requests cover
+    whole months because a write replaces whole months.
     """
     first, last = market_days.agg(F.min("session_date"), F.max("session_date")).first()
     first_month, last_month = (F.trunc(F.lit(day), "month") for day in (first, last))
     calendar = F.sequence(first_month, last_month, F.make_ym_interval(months=F.lit(1)))
     held = (
-        bars.select("ticker", utc_month_start("timestamp").alias("month"))
+        months.select("ticker", F.make_date("year", "month", F.lit(1)).alias("month"))
         .where(F.col("month").between(first_month, last_month))
         .groupBy("ticker")
         .agg(F.array_except(F.collect_set("month"), F.array(F.max("month"))).alias("complete"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.literals import local_frame
+from barlake.functions.numbers import exceeds
 from barlake.schemas import DATE, DOUBLE, record
 from barlake.storage import checkpointed
 
@@ -18,10 +19,13 @@ _LARGEST_MOVE = 6.0
 # Prior counts of staying in a state and of leaving it, which make spells last.
 _PRIOR_TRANSITIONS = np.array([[50.0, 1.0], [1.0, 50.0]])
 
+# As multiples of the mean turbulence.
+_STARTING_LEVELS = (0.8, 1.8)
+
 _MAX_ITERATIONS = 200
 
 # Keeps a market without any variation from dividing by zero.
-_TINY = 1e-12
+_TINY = 1e-6
 
 
 def market_turbulence(returns: DataFrame) -> DataFrame:
@@ -53,7 +57,7 @@ def market_states(returns: DataFrame) -> DataFrame:
         filtered, smoothed = fit_two_states(np.array(turbulence), np.array(breadth) / max(breadth))
         fitted = zip(dates, *smoothed.T, filtered[:, 1], strict=True)
     schema = record(trade_date=DATE, p_calm=DOUBLE, p_stressed=DOUBLE, p_stressed_then=DOUBLE)
-    state = F.when(F.col("p_stressed") > F.col("p_calm"), "stressed").otherwise("calm")
+    state = F.when(exceeds(F.col("p_stressed"), 0.5), "stressed").otherwise("calm")
     probabilities = local_frame(returns.sparkSession, fitted, schema)
     return days.join(probabilities, "trade_date").withColumn("state", state)
 
@@ -61,20 +65,22 @@ def market_states(returns: DataFrame) -> DataFrame:
 def fit_two_states(readings: np.ndarray, precision: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Filtered and smoothed probabilities of a low and a high state for each reading.
 
-    A reading is normal about its state's level, with a variance inverse to its ``precision``. So
-    a weekend on which only a few tickers trade says little.
+    A reading is gamma distributed about its state's level, so it scatters in proportion to that
+    level, and the more so the lower its ``precision``. A weekend on which only a few tickers trade
+    therefore says little.
     """
-    levels = np.quantile(readings, [0.25, 0.9])
-    variance = np.mean(precision * (readings - readings.mean()) ** 2)
+    readings = readings + _TINY
+    levels = readings.mean() * np.array(_STARTING_LEVELS)
+    dispersion = np.mean(precision * (readings / readings.mean() - 1) ** 2)
     counts = _PRIOR_TRANSITIONS
     for _ in range(_MAX_ITERATIONS):
-        misfit = precision[:, None] * (readings[:, None] - levels) ** 2
-        likelihood = np.exp((misfit.min(axis=1, keepdims=True) - misfit) / (2 * variance + _TINY))
+        misfit = precision[:, None] * (readings[:, None] / levels + np.log(levels))
+        likelihood = np.exp((misfit.min(axis=1, keepdims=True) - misfit) / (dispersion + _TINY))
         moves = counts / counts.sum(axis=1, keepdims=True)
         filtered, smoothed, seen = forward_backward(likelihood, moves)
         weights = smoothed * precision[:, None] + _TINY
         previous, levels = levels, readings @ weights / weights.sum(axis=0)
-        variance = (weights * (readings[:, None] - levels) ** 2).sum() / len(readings)
+        dispersion = (weights * (readings[:, None] / levels - 1) ** 2).sum() / len(readings)
         counts = seen + _PRIOR_TRANSITIONS
         if np.allclose(levels, previous, atol=1e-6):
             break

@@ -64,7 +64,8 @@ def backfill_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_gap_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of whole months that a top-up has to request for each universe ticker."""
     calendar = read_table(spark, data_dir, "market_days")
-    return top_up_requests(inputs.universe(spark, data_dir), landed_bars(spark, data_dir), calendar)
+    months = layout.with_month(landed_bars(spark, data_dir))
+    return top_up_requests(inputs.universe(spark, data_dir), months, calendar)
 
 
 def fetch_bars_bulk(spark: SparkSession, data_dir: str) -> DataFrame:

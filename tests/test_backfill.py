@@ -4,13 +4,13 @@ from pathlib import Path
 
 import pytest
 
-from barlake import cli
+from barlake import cli, schemas
 from barlake.errors import EmptyUniverseError
-from barlake.lake.backfill import backfill
+from barlake.lake.backfill import backfill, top_up
 from barlake.lake.store import Lake
 from barlake.sources.responses import failed_requests
 from tests.fake_vendor import logged_calls
-from tests.support import data_files, rows, sample_tables
+from tests.support import bar, bars, data_files, day, rows, sample_tables, table
 
 WINDOW = {"start": "2024-01-01", "end": "2024-02-01"}
 
@@ -83,6 +83,22 @@ def test_a_restart_tries_failed_tickers_again(spark, vendor, lake):
     assert rows(backfill(spark, vendor, lake.root, **options).report, "ticker") == [("DOWN",)]
 
 
+def test_a_top_up_fetches_missing_months_and_the_latest_stored_one(spark, vendor, lake, tmp_path):
+    lake.write_dim(table(spark, schemas.DIM, [{"ticker": "A"}, {"ticker": "NEW"}]))
+    lake.write_bars(bars(spark, bar("A", "2024-02-10"), bar("A", "2024-03-10")))
+    february = data_files(lake.bars_path)[0]
+    sessions = [{"session_date": day(text)} for text in ("2024-01-31", "2024-04-01")]
+    top_up(lake, vendor, table(spark, schemas.MARKET_DAY, sessions))
+
+    calls = sorted((c["ticker"], c["from_date"], c["to_date"]) for c in logged_calls(tmp_path))
+    assert calls == [
+        ("A", "2024-01-01", "2024-01-31"),
+        ("A", "2024-03-01", "2024-04-30"),
+        ("NEW", "2024-01-01", "2024-04-30"),
+    ]
+    assert february in data_files(lake.bars_path) and lake.scan(["A"]).count() == 5
+
+
 def test_backfill_from_the_command_line(lake):
     command = ["backfill", lake.root, "--start", "2024-01-01", "--end", "2024-01-31"]
     live = ["--connect", "tests.fake_vendor:FakeTransport", "--parallel-calls", "1"]
@@ -93,6 +109,17 @@ def test_backfill_from_the_command_line(lake):
     assert rows(lake.list_tickers()) == [("A",), ("ZAQO",)]
 
 
+def test_maintenance_from_the_command_line(spark, lake, tmp_path):
+    lake.write_bars(bars(spark, bar("A", "2024-01-02")))
+    updates, compact = str(tmp_path / "updates"), str(tmp_path / "compact")
+    table(spark, schemas.LANDED_BAR, [bar("A", "2024-01-03")]).write.parquet(updates)
+
+    cli.main(["import", lake.root, lake.bars_path, "--env", "dev"])
+    cli.main(["upsert", lake.root, updates, "--env", "dev"])
+    cli.main(["compact", lake.root, compact, "--env", "dev"])
+    assert (lake.scan().count(), spark.read.parquet(compact).count()) == (1, 2)
+
+
 def test_jobs_from_the_command_line(spark, tmp_path, capsys):
     cli.main(["jobs"])
     assert "dim_cik_coverage" in capsys.readouterr().out

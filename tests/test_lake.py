@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -184,6 +185,14 @@ def test_the_dim_is_replaced_whole_but_never_by_nothing(spark, lake):
     assert rows(lake.read_dim(), "ticker", "cik") == [("B", "007")]
 
 
+def test_a_dim_that_pandas_wrote_as_one_file_is_read_and_replaced(lake):
+    Path(lake.dim_path).parent.mkdir(parents=True)
+    pd.DataFrame({"ticker": ["A", "B"], "cik": ["007", None]}).to_parquet(lake.dim_path, index=True)
+    assert rows(lake.read_dim(), "ticker", "cik", "name") == [("A", "007", None), ("B", None, None)]
+    lake.write_dim(lake.read_dim().dropna(subset="cik"))
+    assert rows(lake.read_dim(), "ticker") == [("A",)]
+
+
 def test_storage_errors_are_not_mistaken_for_a_missing_dim(spark):
     with pytest.raises(Py4JJavaError, match="No FileSystem"):
         Lake(spark, "nosuchscheme://bucket").read_dim()
