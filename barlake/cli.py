@@ -123,7 +123,9 @@ def _run(options: Namespace) -> None:
 
 def _list_jobs(_options: Namespace) -> None:
     """List the ready-made jobs."""
+    lines = []
     for area in AREAS:
-        print(area)
+        lines.append(area)
         for name, job in jobs_in(area).items():
-            print(f"  {name:28}{inspect.getdoc(job).splitlines()[0]}")
+            lines.append(f"  {name:28}{inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(lines))

@@ -15,13 +15,18 @@ BAR_KEY = ("ticker", "timestamp")
 
 def normalise_bars(vendor_bars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Vendor bars in the bar schema: time as an instant and NaN as null. No row is dropped."""
+    instant = instant_from_millis(F.col("timestamp").try_cast("long"))
+    return vendor_bars.select("ticker", instant.alias("timestamp"), *bar_values(), *keep)
+
+
+def bar_values() -> list[Column]:
+    """A bar's numbers in their declared types; null for NaN and for what does not fit."""
     values = []
     for field in schemas.BAR_VALUES:
         value = F.col(field.name).try_cast(field.dataType)
         is_double = field.dataType == schemas.DOUBLE
         values.append((nan_to_null(value) if is_double else value).alias(field.name))
-    instant = instant_from_millis(F.col("timestamp").try_cast("long"))
-    return vendor_bars.select("ticker", instant.alias("timestamp"), *values, *keep)
+    return values
 
 
 def has_key() -> Column:

@@ -2,19 +2,27 @@
 
 Such files differ in time unit and in whether a column holds integers or doubles, and Spark's
 Parquet scan accepts only one physical type per column. So Spark lists the files, spreads them
-over tasks and delivers their bytes, and Arrow casts each according to its own footer.
+over tasks and delivers their bytes, and Arrow casts each according to its own footer. The rare file
+that is too large for one task gets a scan of its own, which Spark can split.
 """
 
 from collections.abc import Iterator
+from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from barlake import schemas
 from barlake.lake.layout import list_files
+from barlake.operators.bars import bar_values
+from barlake.session import using_settings
+
+MAX_WHOLE_FILE_BYTES = 128 * 2**20
 
 _ARROW_BAR = to_arrow_schema(schemas.BAR)
 
@@ -24,8 +32,26 @@ def read_legacy_bars(spark: SparkSession, bars_path: str) -> DataFrame:
 
     The ticker in a file wins over the one in its path, and a column that it lacks is null.
     """
-    files = list_files(spark, bars_path).select("ticker", "content")
-    return files.mapInArrow(_decode_files, schemas.BAR)
+    files = list_files(spark, bars_path)
+    small = files.where(F.col("length") <= MAX_WHOLE_FILE_BYTES).select("ticker", "content")
+    large = files.where(F.col("length") > MAX_WHOLE_FILE_BYTES).select("ticker", "path")
+    scans = [_scan_file(spark, unquote(path), ticker) for ticker, path in large.collect()]
+    return reduce(DataFrame.unionByName, scans, small.mapInArrow(_decode_files, schemas.BAR))
+
+
+def _scan_file(spark: SparkSession, path: str, ticker: str) -> DataFrame:
+    with using_settings(spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}):
+        found = {field.name: field.dataType for field in spark.read.parquet(path).schema}
+    in_nanoseconds = found.pop("timestamp") == schemas.LONG
+    declared = schemas.VENDOR_BAR if in_nanoseconds else schemas.BAR
+    types = {field.name: found.get(field.name, field.dataType) for field in declared}
+    instant = "timestamp_micros(timestamp DIV 1000)" if in_nanoseconds else "timestamp"
+    rows = spark.read.schema(schemas.record(**types)).parquet(path)
+    return rows.select(
+        F.coalesce("ticker", F.lit(ticker)).alias("ticker"),
+        F.expr(instant).alias("timestamp"),
+        *bar_values(),
+    )
 
 
 def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

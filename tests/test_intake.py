@@ -83,7 +83,9 @@ def test_listing_folders_are_stacked_by_the_fields_they_have(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("far_time_zone")
-def test_a_lake_written_by_pandas_is_imported_with_one_schema(lake, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**6], ids=["large files", "small files"])
+def test_a_lake_written_by_pandas_gets_one_schema(lake, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr("barlake.sources.legacy.MAX_WHOLE_FILE_BYTES", whole_file_bytes)
     legacy = tmp_path / "legacy"
 
     def write_month(ticker: str, time: str, unit: str, zone: str | None, /, **columns) -> None:
