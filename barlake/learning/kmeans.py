@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from barlake.functions.literals import array_literal
-from barlake.learning.seeding import best_start
+from barlake.learning.seeding import SAME_POINT, best_start
 
 logger = logging.getLogger(__name__)
 
@@ -59,7 +59,8 @@ Models = Mapping[int, Clustering]
 def nearest_centre(models: Models, model: Column, point: Column) -> Column:
     """Each row's nearest centre in its own model; null if there is no such model."""
     distances = _squared_distances(models, model, point)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    numbered = F.transform(distances, lambda x, i: F.struct(x.alias("distance"), i.alias("number")))
+    return F.array_min(numbered)["number"]
 
 
 def fit_kmeans(
@@ -115,14 +116,16 @@ def _squared_distances(models: Models, model: Column, point: Column) -> Column:
     The centres are data to the expression, not part of it, so every pass reuses the same compiled
     code, however many centres and features there are.
     """
-    centres = {key: (fit.centres / fit.scale).tolist() for key, fit in models.items()}
-    scale = _per_model({key: fit.scale.tolist() for key, fit in models.items()}, model, _VECTOR)
+    scales = {key: fit.scale.tolist() for key, fit in models.items()}
+    scaled_centres = {key: (fit.centres / fit.scale).tolist() for key, fit in models.items()}
+    centres = _per_model(scaled_centres, model, f"array<{_VECTOR}>")
+    scaled = F.zip_with(point, _per_model(scales, model, _VECTOR), lambda x, unit: x / unit)
 
-    def to_centre(centre: Column) -> Column:
-        gaps = F.transform(centre, lambda at, i: F.get(point, i) / F.get(scale, i) - at)
+    def between(a: Column, b: Column) -> Column:
+        gaps = F.zip_with(a, b, lambda x, y: x - y)
         return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
-    return F.transform(_per_model(centres, model, f"array<{_VECTOR}>"), to_centre)
+    return F.zip_with(F.array_repeat(scaled, F.array_size(centres)), centres, between)
 
 
 def _per_feature(aggregate: str, n_features: int) -> Column:
@@ -193,12 +196,11 @@ def _lloyd_pass(
 
 def _has_converged(fit: Clustering, moved_share: float) -> bool:
     shift = math.sqrt((((fit.means - fit.centres) / fit.scale) ** 2).mean(axis=1).max())
-    return np.isclose(shift, 0) or (moved_share <= _MOVED_SHARE and shift <= _CENTRE_SHIFT)
+    return shift <= SAME_POINT or (moved_share <= _MOVED_SHARE and shift <= _CENTRE_SHIFT)
 
 
 def _further_start(points: DataFrame, key: int, fit: Clustering) -> list[list[float]]:
-    """The farthest point, to start one more cluster, unless every distinct point has its own."""
+    """The farthest point, to start one more cluster, unless every point lies on a centre."""
     distance = F.array_min(_squared_distances({key: fit}, F.lit(key), F.col("point")))
-    distinct = points.where(F.col("model") == key).select("point").distinct()
-    farthest = distinct.orderBy(distance.desc(), "point").take(len(fit.centres) + 1)
-    return [farthest[0].point] if len(farthest) > len(fit.centres) else []
+    apart = points.where((F.col("model") == key) & (distance > SAME_POINT**2))
+    return [row.point for row in apart.orderBy(distance.desc(), "lot").take(1)]

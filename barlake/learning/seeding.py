@@ -2,6 +2,9 @@
 
 import numpy as np
 
+# Points this close differ only by floating-point noise.
+SAME_POINT = 1e-9
+
 _STARTS = 16
 _MAX_STEPS = 100
 
@@ -28,7 +31,7 @@ def _spread_out(
     while len(centres) < k and odds.any():
         centres.append(random.choice(points, p=odds / odds.sum()))
         gaps = np.minimum(gaps, ((points - centres[-1]) ** 2).sum(axis=1))
-        odds = weights * gaps
+        odds = weights * gaps * (gaps > SAME_POINT**2)
     return np.array(centres)
 
 

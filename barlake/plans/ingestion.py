@@ -69,9 +69,10 @@ def backfill_gap_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_bars_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars in all recorded answers, in time order. Failed requests are logged and skipped."""
+    """The bars in all recorded answers, in time order. Failed requests are listed and skipped."""
     fetched = responses.read_bar_responses(read_table(spark, data_dir, "bar_responses"))
-    responses.log_failures(fetched.report)
+    failed = responses.failed_requests(fetched.report)
+    responses.log_failures(stored(failed, new_folder(spark, "failed-requests")))
     return in_time_order(fetched.rows)
 
 

@@ -56,6 +56,11 @@ def test_the_vocabulary_holds_each_clusters_mean(spark):
     assert rows(vocabulary) == [(0, 2, [-1.0, 1.0]), (1, 1, [1.0, -1.0])]
 
 
+def test_shapes_that_differ_only_by_rounding_are_one_cluster(spark):
+    lines = {f"T{slope}": 0.7 + np.arange(40) * slope / 10 for slope in range(1, 13)}
+    assert list(shapes.fit_shapes(shapes.price_shapes(daily(spark, lines))).sizes) == [24]
+
+
 def test_the_search_finds_nearly_all_true_matches(spark, odd_tables):
     for data_dir in (sample_tables("sf0.1"), odd_tables):
         found = patterns.similar_price_shapes(spark, data_dir).toPandas()
