@@ -5,15 +5,15 @@ import uuid
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.errors import EmptyUniverseError
-from barlake.functions.dates import DayRange, When
+from barlake.functions.dates import DayRange, When, utc_month_start
 from barlake.lake.layout import BatchSize, list_files
 from barlake.lake.store import Lake
-from barlake.operators.joins import Tickers, distinct_names, ticker_table
+from barlake.operators.joins import Tickers, distinct_names, join_lookup, ticker_table
 from barlake.operators.universe import US_COMMON_STOCKS, Universe, build_dim
 from barlake.sources.base import MarketSource
 from barlake.sources.responses import failed_requests, log_failures
@@ -134,7 +134,15 @@ def top_up(lake: Lake, vendor: Vendor, market_days: DataFrame) -> BatchSize:
     requests = top_up_requests(tickers, list_files(lake.spark, lake.bars_path), market_days)
     fetched = vendor.fetch_spans(requests, lake.width)
     log_failures(fetched.report)
-    return lake.write_bars(fetched.rows)
+    # A single stray bar from a month that was not asked for would replace that whole month.
+    months = F.explode(_months_between(F.col("from_date"), F.col("to_date"))).alias("month_start")
+    dated = fetched.rows.withColumn("month_start", utc_month_start("timestamp"))
+    asked_for = requests.select("ticker", months)
+    return lake.write_bars(join_lookup(dated, asked_for, asked_for.columns, "left_semi"))
+
+
+def _months_between(first: Column, last: Column) -> Column:
+    return F.sequence(first, last, F.make_ym_interval(months=F.lit(1)))
 
 
 def top_up_requests(tickers: DataFrame, months: DataFrame, market_days: DataFrame) -> DataFrame:
@@ -146,7 +154,7 @@ def top_up_requests(tickers: DataFrame, months: DataFrame, market_days: DataFram
     """
     first, last = market_days.agg(F.min("session_date"), F.max("session_date")).first()
     first_month, last_month = (F.trunc(F.lit(day), "month") for day in (first, last))
-    calendar = F.sequence(first_month, last_month, F.make_ym_interval(months=F.lit(1)))
+    calendar = _months_between(first_month, last_month)
     held = (
         months.select("ticker", F.make_date("year", "month", F.lit(1)).alias("month"))
         .where(F.col("month").between(first_month, last_month))

@@ -4,7 +4,7 @@ The caller supplies the *transport*: a function from an endpoint name and its pa
 outcome and a JSON body whose ``results`` lists the records of all pages. It owns the protocol
 and the credentials. The endpoints and their parameters are:
 
-- ``bars``: ticker, from_date, to_date, timespan, multiplier, adjusted
+- ``bars``: ticker, from_date, to_date (whole UTC days), timespan, multiplier, adjusted
 - ``listing``: exchange, market, type, active
 - ``filings``: ticker, timeframe
 - ``details``: ticker, as_of
@@ -14,7 +14,7 @@ All answers are stored before they are read, so later actions never call the ven
 
 import time
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 
@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from barlake import schemas
 from barlake.errors import VendorError
-from barlake.functions.dates import DayRange, When
+from barlake.functions.dates import DAY_SECONDS, HOUR_SECONDS, DayRange, When
 from barlake.functions.literals import local_frame
 from barlake.functions.widths import HOURLY, BarWidth
 from barlake.operators.bars import in_time_order
@@ -63,35 +63,23 @@ class Vendor:
     ) -> DataFrame:
         """The bars of one ticker or many, in time order. Failed tickers are logged and skipped."""
         wanted = [tickers] if isinstance(tickers, str) else tickers
-        fetched = self.fetch_bars(wanted, DayRange.of(start, end), width, adjusted)
+        fetched = self.fetch_spans(self._spans(wanted, DayRange.of(start, end)), width, adjusted)
         responses.log_failures(fetched.report)
         return in_time_order(fetched.rows)
 
-    def fetch_bars(
-        self, tickers: Tickers, days: DayRange, width: BarWidth = HOURLY, adjusted: bool = True
-    ) -> Fetched:
-        """Bars and the report on their requests, for the same days of every ticker."""
-        spans = ticker_table(self.spark, tickers).withColumns(
-            {"from_date": F.lit(days.first), "to_date": F.lit(days.last)}
-        )
-        return self.fetch_spans(spans, width, adjusted)
+    def fetch_bars(self, tickers: Tickers, days: DayRange) -> Fetched:
+        """Adjusted hourly bars for exactly these days, and the report on their requests."""
+        fetched = self.fetch_spans(self._spans(tickers, days))
+        # Once written, a single stray bar from the next month would replace that whole month.
+        is_wanted = days.contains_millis(F.unix_millis("timestamp"))
+        return replace(fetched, rows=fetched.rows.where(is_wanted))
 
     def fetch_spans(
         self, spans: DataFrame, width: BarWidth = HOURLY, adjusted: bool = True
     ) -> Fetched:
-        """Bars for rows of ``ticker``, ``from_date`` and ``to_date``, such as a top-up plan.
-
-        A span is requested one calendar year at a time, or one month for bars under an hour.
-        That bounds the size of an answer, and a failure never leaves a month half fetched.
-        """
-        is_narrow = width.grid_seconds < HOURLY.grid_seconds
-        unit, months = ("month", 1) if is_narrow else ("year", 12)
-        step = F.make_ym_interval(months=F.lit(months))
-        starts = F.sequence(F.trunc("from_date", unit), "to_date", step)
-        requests = spans.withColumn("start", F.explode(starts)).select(
-            "ticker",
-            F.greatest("from_date", "start").alias("from_date"),
-            F.least("to_date", F.date_sub(F.add_months("start", months), 1)).alias("to_date"),
+        """Bars for rows of ``ticker``, ``from_date`` and ``to_date``, such as a top-up plan."""
+        requests = _in_pieces(spans, width).select(
+            *responses.BAR_REQUEST,
             F.lit(width.timespan).alias("timespan"),
             F.lit(width.multiplier).alias("multiplier"),
             F.lit(adjusted).alias("adjusted"),
@@ -132,6 +120,10 @@ class Vendor:
         caps = _numbered(responses.result_rows(settled, cap, "ticker", "as_of"))
         return Fetched(caps.select(*schemas.TICKER_DETAILS.names), settled.drop("results"))
 
+    def _spans(self, tickers: Tickers, days: DayRange) -> DataFrame:
+        ends = {"from_date": F.lit(days.first), "to_date": F.lit(days.last)}
+        return ticker_table(self.spark, tickers).withColumns(ends)
+
     def _settled(self, endpoint: str, requests: DataFrame) -> DataFrame:
         return responses.settle(self._call(endpoint, requests), requests.columns)
 
@@ -145,6 +137,25 @@ class Vendor:
         return stored(spread.mapInArrow(call, schema), new_folder(self.spark, f"{endpoint}-calls"))
 
 
+def _in_pieces(spans: DataFrame, width: BarWidth) -> DataFrame:
+    """Cut spans into calendar years, or into months for bars under an hour.
+
+    That bounds the size of an answer, and a failure never leaves a month half fetched. Bars of a
+    day or more are few, and could straddle a cut, so their spans stay whole.
+    """
+    if width.grid_seconds >= DAY_SECONDS:
+        return spans
+    unit, months = ("month", 1) if width.grid_seconds < HOUR_SECONDS else ("year", 12)
+    step = F.make_ym_interval(months=F.lit(months))
+    starts = F.sequence(F.trunc("from_date", unit), "to_date", step)
+    return spans.withColumn("start", F.explode(starts)).withColumns(
+        {
+            "from_date": F.greatest("from_date", "start"),
+            "to_date": F.least("to_date", F.date_sub(F.add_months("start", months), 1)),
+        }
+    )
+
+
 def _numbered(results: DataFrame) -> DataFrame:
     return results.withColumn("seq", F.col("result_index").cast("long"))
 

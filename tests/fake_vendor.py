@@ -4,7 +4,7 @@ import json
 import sys
 import uuid
 from collections import Counter
-from datetime import UTC, datetime, time
+from datetime import UTC, datetime, time, timedelta
 from pathlib import Path
 
 from pyspark import cloudpickle
@@ -33,8 +33,9 @@ class FakeTransport:
         results = [] if ticker == "QUIET" else getattr(self, endpoint)(**request)
         return "ok", json.dumps({"results": results})
 
-    def bars(self, from_date, to_date, **_) -> list[dict]:
-        starts = [datetime.combine(day, time(15), UTC).timestamp() for day in (to_date, from_date)]
+    def bars(self, ticker, from_date, to_date, **_) -> list[dict]:
+        days = [to_date, from_date] + ([to_date + timedelta(days=1)] if ticker == "SPILL" else [])
+        starts = [datetime.combine(day, time(15), UTC).timestamp() for day in days]
         return [{"timestamp": int(start * 1000), "close": 4, "otc": True} for start in starts]
 
     def listing(self, exchange, **filters) -> list[dict]:

@@ -84,19 +84,25 @@ def test_a_restart_tries_failed_tickers_again(spark, vendor, lake):
 
 
 def test_a_top_up_fetches_missing_months_and_the_latest_stored_one(spark, vendor, lake, tmp_path):
-    lake.write_dim(table(spark, schemas.DIM, [{"ticker": "A"}, {"ticker": "NEW"}]))
-    lake.write_bars(bars(spark, bar("A", "2024-02-10"), bar("A", "2024-03-10")))
+    lake.write_dim(table(spark, schemas.DIM, [{"ticker": "SPILL"}, {"ticker": "NEW"}]))
+    lake.write_bars(bars(spark, bar("SPILL", "2024-02-10"), bar("SPILL", "2024-03-10")))
     february = data_files(lake.bars_path)[0]
     sessions = [{"session_date": day(text)} for text in ("2024-01-31", "2024-04-01")]
     top_up(lake, vendor, table(spark, schemas.MARKET_DAY, sessions))
 
     calls = sorted((c["ticker"], c["from_date"], c["to_date"]) for c in logged_calls(tmp_path))
     assert calls == [
-        ("A", "2024-01-01", "2024-01-31"),
-        ("A", "2024-03-01", "2024-04-30"),
         ("NEW", "2024-01-01", "2024-04-30"),
+        ("SPILL", "2024-01-01", "2024-01-31"),
+        ("SPILL", "2024-03-01", "2024-04-30"),
     ]
-    assert february in data_files(lake.bars_path) and lake.scan(["A"]).count() == 5
+    assert february in data_files(lake.bars_path) and lake.scan(["SPILL"]).count() == 5
+
+
+def test_a_stray_bar_after_the_last_day_does_not_replace_the_next_month(spark, vendor, lake):
+    lake.write_bars(bars(spark, bar("SPILL", "2024-02-10", 1.0)))
+    backfill(spark, vendor, lake.root, tickers=["SPILL"], start="2024-01-01", end="2024-01-31")
+    assert rows(lake.scan(), "month", "close") == [(1, 4.0), (1, 4.0), (2, 1.0)]
 
 
 def test_backfill_from_the_command_line(lake):

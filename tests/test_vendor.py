@@ -65,6 +65,7 @@ def test_nothing_fetched_still_has_the_bar_schema(vendor, tickers):
 @pytest.mark.parametrize(
     ("width", "spans"),
     [
+        (BarWidth("week"), ["2023-11-20/2024-01-10"]),
         (BarWidth("hour"), ["2023-11-20/2023-12-31", "2024-01-01/2024-01-10"]),
         (
             BarWidth("minute", 5),
