@@ -91,8 +91,9 @@ def in_time_order(bars: DataFrame) -> DataFrame:
 def first_bars(bars: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` earliest bars across all tickers, with their ``position`` from 1."""
     order = ["timestamp", "ticker", arrival_order(bars)]
-    position = F.row_number().over(Window.orderBy(*order))
     earliest = timed_bars(bars).orderBy(*order).limit(n)
+    # Only the n rows that are left pass through this window.
+    position = F.row_number().over(Window.orderBy(*order))
     return earliest.select(position.alias("position"), *schemas.BAR.names)
 
 
