@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import time
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,18 +101,26 @@ class Lake:
         return layout.scan_bars(self.spark, self.bars_path, tickers, schema)
 
     def read_bars(
-        self, start: When, end: When, tickers: Tickers | None = None, *, end_of_day: bool = False
+        self,
+        start: When,
+        end: When,
+        tickers: Tickers | None = None,
+        *,
+        end_of_day: bool = False,
+        ordered: bool = True,
     ) -> DataFrame:
         """The bars from ``start`` to ``end``, both included, by time and then ticker.
 
         A date means its midnight UTC, so the rest of the last day is read only with
         ``end_of_day``. Only the partitions of the months and tickers asked for are opened.
+        No operator needs its input sorted, so pass ``ordered=False`` to save them a shuffle.
         """
         first, last = parse_instant(start), parse_instant(end)
         if end_of_day:
-            last = last.combine(last.date(), time.max, last.tzinfo)
+            last = datetime.combine(last.date(), time.max, last.tzinfo)
         in_range = layout.in_months(first, last) & F.col("timestamp").between(first, last)
-        return in_time_order(self.scan(tickers).where(in_range).select(*schemas.BAR.names))
+        bars = self.scan(tickers).where(in_range).select(*schemas.BAR.names)
+        return in_time_order(bars) if ordered else bars
 
     def read_ticker(
         self, ticker: str, start: When, end: When, *, end_of_day: bool = False

@@ -90,7 +90,8 @@ def lake_round_trip_check(
     fetched = LandedTables(spark, data_dir).fetch_bars(None, DayRange.of(start, end)).rows
     lake = inputs.new_lake(spark, "dev")
     lake.write_bars(fetched)
-    return maintenance.compare_counts(fetched.where(has_key()), lake.read_bars(start, end))
+    read_back = lake.read_bars(start, end, ordered=False)
+    return maintenance.compare_counts(fetched.where(has_key()), read_back)
 
 
 def lake_load_trade_bars(

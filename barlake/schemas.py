@@ -25,6 +25,7 @@ def record(*parts: StructType, **fields: DataType) -> StructType:
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
 
+# The numbers of a bar, in their stored order.
 BAR_VALUES = record(
     open=DOUBLE,
     high=DOUBLE,
@@ -73,6 +74,7 @@ LISTED_SYMBOL = record(
 LISTING = record(record(seq=LONG), LISTED_SYMBOL)
 LISTING_PULL = record(record(seq=LONG, pulled_on=DATE), LISTED_SYMBOL)
 
+# The listing fields that the ticker dim keeps, in their stored order.
 DIM = record(
     ticker=STRING,
     name=STRING,
