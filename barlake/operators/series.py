@@ -71,8 +71,10 @@ class Series:
         long = counts.where(F.col("count") > limit).take(_MAX_NAMED_TICKERS + 1)
         if not long:
             return cls(order, deduplicate(spread_by_ticker(rows)))
-        named = len(long) <= _MAX_NAMED_TICKERS
-        is_long = F.col("ticker").isin([row.ticker for row in long]) if named else F.lit(True)
+        if len(long) > _MAX_NAMED_TICKERS:
+            unique = deduplicate(rows)
+            return cls(order, unique.limit(0), _cut(unique, order, limit), limit)
+        is_long = F.col("ticker").isin([row.ticker for row in long])
         whole = deduplicate(spread_by_ticker(rows.where(~is_long)))
         even_share = sum(row["count"] for row in long) // shuffle_partitions(rows.sparkSession)
         length = min(limit, max(even_share // _SEGMENTS_PER_TASK, _LEAST_SEGMENT_ROWS))

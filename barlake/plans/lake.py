@@ -18,7 +18,7 @@ from barlake.operators.universe import with_membership
 from barlake.plans import inputs
 from barlake.plans.ingestion import WATCH_LIST
 from barlake.sources.tables import LandedTables, landed_bars, read_table
-from barlake.storage import cached
+from barlake.storage import cached, checkpointed
 
 
 def lake_write_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,16 +30,14 @@ def lake_write_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_overwrite_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the updates over a filled lake, and show what that did to each ticker-month."""
-    bars, updates = landed_bars(spark, data_dir), landed_bars(spark, data_dir, "bar_updates")
-    lake = inputs.lake_of(bars)
+    lake = inputs.lake_of(landed_bars(spark, data_dir))
+    before = checkpointed(lake.scan().groupBy(*layout.PARTITION).count())
+    updates = landed_bars(spark, data_dir, "bar_updates")
     lake.write_bars(updates)
-    before, touched = (
-        layout.with_month(batch.where(has_key())).groupBy(*layout.PARTITION).count()
-        for batch in (bars, updates)
-    )
+    touched = layout.with_month(updates).select(*layout.PARTITION).distinct()
     after = maintenance.inventory(lake.scan(), layout.PARTITION)
     months = after.join(before, list(layout.PARTITION), "left")
-    return with_membership(months, touched.drop("count"), "replaced").select(
+    return with_membership(months, touched, "replaced").select(
         *layout.PARTITION,
         "replaced",
         F.zeroifnull("count").alias("n_before"),

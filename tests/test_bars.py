@@ -7,7 +7,7 @@ from barlake.functions.literals import local_frame
 from barlake.functions.widths import BarWidth
 from barlake.operators import resample
 from barlake.operators.bars import daily_closes
-from barlake.operators.sessions import forward_fill, missing_sessions
+from barlake.operators.sessions import forward_fill, freshness, missing_sessions
 from barlake.operators.splits import adjust_for_splits
 from barlake.plans.bars import approx_active_tickers
 from barlake.plans.bars_sql import EXACT_ACTIVITY_SQL
@@ -94,6 +94,14 @@ def test_a_weekend_bar_is_carried_forward_but_does_not_break_a_hole(spark):
     assert rows(holes) == [("A", day("2024-01-05"), day("2024-01-08"), 2)]
 
 
+def test_freshness_counts_sessions_up_to_the_newest_bar(spark):
+    sessions = [{"session_date": day(f"2024-01-0{number}")} for number in (3, 4, 5, 8, 9)]
+    tickers = table(spark, schemas.record(ticker=schemas.STRING), [{"ticker": t} for t in "ABC"])
+    history = bars(spark, bar("A", "2024-01-08T15:00"), bar("B", "2024-01-05"), bar("C", None))
+    lags = freshness(tickers, history, table(spark, schemas.MARKET_DAY, sessions))
+    assert rows(lags, "ticker", "sessions_behind") == [("A", 0), ("B", 2), ("C", None)]
+
+
 def test_activity_estimates_are_close_to_the_true_counts(spark, odd_tables, empty_tables):
     for data_dir in (sample_tables("sf0.01"), odd_tables, empty_tables):
         exact = [tuple(row.values()) for row in run_sql(data_dir, EXACT_ACTIVITY_SQL).to_pylist()]

@@ -78,6 +78,21 @@ def test_no_close_earns_from_its_own_signal(spark):
     assert rows(report, "final_value", "sharpe", "cagr") == [(1.0, None, 0.0)]
 
 
+def test_costs_are_charged_on_entry_and_twice_on_a_reversal(spark):
+    closes = daily(spark, {"A": [1, 2, 1, 1]})
+    report = backtest.net_of_costs(closes, {"hold": Hold(), "momentum": Momentum(1)}, [100])
+    assert rows(report, "strategy", "daily_turnover", "final_value") == [
+        pytest.approx(("hold", 1 / 3, 1.99 * 0.5)),
+        pytest.approx(("momentum", 1.0, 0.49 * 0.98)),
+    ]
+
+
+def test_a_position_follows_the_flag_of_the_close_before(spark):
+    closes = daily(spark, {"A": [1, 2, 6, 30]}).withColumn("listed", F.col("close") == 2)
+    report = backtest.evaluate(closes, {"hold": Hold()}, tradable="listed")
+    assert rows(report, "n_days", "final_value") == [(1, 3.0)]
+
+
 def test_ratios_without_a_meaning_are_null(spark):
     steady = daily_returns(daily(spark, {"A": 1.01 ** np.arange(9), "B": [1, 2]}))
     assert rows(performance.yearly_sharpe(steady), "sharpe") == [(None,), (None,)]
