@@ -1,8 +1,8 @@
-"""Groups of tickers that are joined by chains of links.
+"""Groups of nodes, such as tickers, that are joined by chains of links.
 
 This is the alternating large-star and small-star method of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014). It needs few passes even for long chains. Each step is an
-aggregate and a join, so no task ever holds all neighbours of a ticker.
+aggregate and a join, so no task ever holds all neighbours of a node.
 """
 
 from itertools import count
@@ -14,23 +14,22 @@ from barlake.operators.joins import join_lookup
 from barlake.storage import new_folder, stored
 
 
-def with_leader(tickers: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``leader``, the least ticker that each one reaches through ``links``.
+def with_leader(nodes: DataFrame, links: DataFrame, key: str = "ticker") -> DataFrame:
+    """Add ``leader``, the least ``key`` that each node reaches through ``links``.
 
-    ``links`` has the columns ``ticker`` and ``peer``, in either direction.
+    ``links`` has the columns ``key`` and ``peer``, in either direction.
     """
     folder = new_folder(links.sparkSession, "components")
-    edges = links.where(F.col("ticker") != F.col("peer")).select(
-        F.greatest("ticker", "peer").alias("high"), F.least("ticker", "peer").alias("low")
+    edges = links.where(F.col(key) != F.col("peer")).select(
+        F.greatest(key, "peer").alias("high"), F.least(key, "peer").alias("low")
     )
     for step in count():
         edges = stored(edges.distinct(), f"{folder}/{step}")
         if _are_stars(edges):
             break
         edges = _small_star(_large_star(edges))
-    leaders = edges.select(F.col("high").alias("ticker"), F.col("low").alias("leader"))
-    labelled = join_lookup(tickers, leaders, ["ticker"])
-    return labelled.withColumn("leader", F.coalesce("leader", "ticker"))
+    leaders = edges.select(F.col("high").alias(key), F.col("low").alias("leader"))
+    return join_lookup(nodes, leaders, [key]).withColumn("leader", F.coalesce("leader", key))
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -45,14 +44,14 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach every ticker and its lesser neighbours to the least of them."""
+    """Attach every node and its lesser neighbours to the least of them."""
     other_end = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     joined = join_lookup(edges, _least_neighbours(edges), ["high"])
     return joined.select(other_end.alias("high"), F.col("least").alias("low"))
 
 
 def _are_stars(edges: DataFrame) -> bool:
-    """Whether every ticker that has a lesser neighbour has no other edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "ticker"))
+    """Whether every node that has a lesser neighbour has no other edge."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     unsettled = (F.max("is_high") == 1) & (F.count("*") > 1)
-    return ends.groupBy("ticker").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
