@@ -93,7 +93,7 @@ def _scanned(docs: DataFrame, items: DataFrame, limits: Limits) -> tuple[DataFra
     items = items.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     item_bytes = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     n_automata, name = math.ceil(item_bytes / limits.automaton_bytes), spare_name()
-    scanned = docs.withColumn(name, F.lit(None).cast(_OVERLAP))
+    scanned = docs.withColumn(name, F.expr("struct(0, 0, array(), array(), null)").cast(_OVERLAP))
     for number in range(n_automata):
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), n_automata) == number).toArrow()
         index = per_worker(docs.sparkSession, _ItemIndex, share, limits)
@@ -147,9 +147,8 @@ def _overlap(index: Broadcast, so_far: Column) -> Column:
         streams = words.indices_in(index.value.vocabulary)
         for row, (tokens, before) in enumerate(zip(streams, earlier.to_pylist())):
             ranges, item_ids = index.value.leaks(tokens.tolist())
-            if before:
-                ranges += [(span["first_word"], span["end_word"]) for span in before["spans"]]
-                item_ids.update(before["item_ids"])
+            ranges += [(span["first_word"], span["end_word"]) for span in before["spans"]]
+            item_ids.update(before["item_ids"])
             spans, cut_text = [], None
             if runs := _runs(ranges):
                 places = words.spans(row)
