@@ -26,7 +26,7 @@ from barlake.llm.words import BLANKS
 from barlake.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
-MIN_MARGIN = 0.02
+MIN_MARGIN = 0.01
 
 _LETTER = r"\p{L}"
 _EXCERPT_CHARACTERS = 1024
