@@ -29,6 +29,10 @@ _CANDIDATES_PER_CUE = 100
 # The log-likelihood ratio from which a cue is taken not to be chance.
 _MIN_EVIDENCE = 5.0
 
+# What a weight costs, in missed examples. The first drops cues that explain little, and the second
+# spreads the weight over cues that occur together.
+_LINEAR_PENALTY, _SQUARE_PENALTY = 0.03, 0.04
+
 _STEPS = 400
 _LEARNING_RATE = 0.1
 
@@ -110,8 +114,7 @@ def minimise_risk(
 
     With the sigmoid loss, the risk is ``prior * mean(1 - p)`` for missing toxic texts plus
     ``max(0, mean(u) - prior * mean(p))`` for flagging clean ones, where ``p`` and ``u`` are the
-    scores of the two samples. While the second estimate is negative, a step only raises it. A
-    penalty on the weights, which fades as examples grow, drops cues that explain few of them.
+    scores of the two samples. While the second estimate is negative, a step only raises it.
     """
 
     def mean_score(rows: CueMatrix) -> tuple[float, np.ndarray]:
@@ -120,10 +123,11 @@ def minimise_risk(
         return scores.mean(), np.append(rows.transposed_times(slopes, n_cues), slopes.sum())
 
     parameters, momentum, variance = np.zeros((3, n_cues + 1))
-    penalty = np.append(np.full(n_cues, 0.2 * prior / len(positives.cues)), 0)
+    one_example = np.append(np.full(n_cues, prior / len(positives.cues)), 0)
     for step in range(1, _STEPS + 1):
         (p, p_slope), (u, u_slope) = mean_score(positives), mean_score(unlabelled)
         clean_risk, clean_slope = u - prior * p, u_slope - prior * p_slope
+        penalty = one_example * (_LINEAR_PENALTY + _SQUARE_PENALTY * parameters)
         gradient = penalty + (clean_slope - prior * p_slope if clean_risk >= 0 else -clean_slope)
         momentum += 0.1 * (gradient - momentum)
         variance += 0.01 * (gradient**2 - variance)
