@@ -1,6 +1,10 @@
 """Failures that a caller may want to tell apart."""
 
 
+class ConvergenceError(RuntimeError):
+    """A fit did not settle within the passes that it was allowed."""
+
+
 class EmptyUniverseError(ValueError):
     """There are no tickers to store or to load."""
 

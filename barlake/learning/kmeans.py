@@ -2,30 +2,27 @@
 
 Price features have far outliers, so one random start often ends in a poor optimum. MLlib's
 estimator takes no starting centres, which would make every further start cost its own passes over
-all rows, and its draws depend on how the rows are partitioned. Here many starts are tried on a
-small weighted draw, chosen by hashing, and only the best is refined by Lloyd passes over all rows.
-The draw is that of Bachem et al., "Scalable k-Means Clustering via Lightweight Coresets" (2018).
+all rows, and its draws depend on how the rows are partitioned. Here all starts of all models share
+their passes. Each is seeded by k-means++ over all rows, and ranked by its cost on all rows.
 """
 
-import logging
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.errors import ConvergenceError
 from barlake.functions.literals import array_literal
-from barlake.learning.seeding import SAME_POINT, best_start
+from barlake.learning.lloyd import SAME_POINT, Partition, partitions, with_next_seeds
 
-logger = logging.getLogger(__name__)
-
-_DRAW_ROWS = 3_000
-_MAX_PASSES = 100
 _VECTOR = "array<double>"
 
+# Every start gets this many passes before the cheapest may end the fit.
+_LEAST_PASSES = 4
+
 # A fit is done once a pass moves at most this share of the rows, and no centre by more than this
 # root mean square of its scaled features.
 _MOVED_SHARE, _CENTRE_SHIFT = 0.01, 0.01
@@ -83,25 +80,40 @@ def fit_kmeans_each(
     *,
     identity: Sequence[str],
     standardise: bool,
+    starts: int = 16,
+    max_passes: int = 300,
 ) -> dict[int, Clustering]:
-    """:func:`fit_kmeans` for each of a short range of ``model`` numbers, in shared passes."""
-    lot = F.pmod(F.xxhash64(*identity), 2**53) / 2**53
+    """:func:`fit_kmeans` for each of a short range of ``model`` numbers, in shared passes.
+
+    A model is done when the cheapest of its ``starts`` has converged. If one is not within
+    ``max_passes``, this raises ``ConvergenceError``.
+    """
+    lot = F.xxhash64(*identity)
     points = rows.select(model.alias("model"), lot.alias("lot"), point.alias("point"))
-    current, previous, fitted = _starting_models(points, k, standardise), {}, {}
-    for _ in range(_MAX_PASSES):
-        if not current:
+    scales = _scales(points, standardise)
+    if not scales:
+        return {}
+    points = points.withColumn("point", _scaled(scales, F.col("model"), F.col("point")))
+    runs = {(key, n): np.empty((0, len(scales[key]))) for key in scales for n in range(starts)}
+    for _ in range(k):
+        runs = with_next_seeds(points, runs)
+
+    previous, fitted = {}, {}
+    for n_passes in range(1, max_passes + 1):
+        found = partitions(points, runs, previous)
+        emptied = {run for run in runs if len(found[run].centres) < len(runs[run])}
+        for key in scales.keys() - fitted.keys():
+            best = key, _cheapest([found[key, n].cost for n in range(starts)])
+            if n_passes >= _LEAST_PASSES and best not in emptied and _has_converged(found[best]):
+                fit, scale = found[best], scales[key]
+                fitted[key] = Clustering(scale, fit.centres * scale, fit.sizes, fit.means * scale)
+        if len(fitted) == len(scales):
             return fitted
-        measured, moved_shares = _lloyd_pass(points, current, previous)
-        current = {}
-        for key, fit in measured.items():
-            extra = _further_start(points, key, fit) if len(fit.centres) < k else []
-            if not extra and _has_converged(fit, moved_shares.get(key, 1.0)):
-                fitted[key] = fit
-            else:
-                current[key] = Clustering(fit.scale, np.vstack([fit.means, *extra]))
-        previous = {key: measured[key] for key in current}
-    logger.warning("k-means stopped after %d passes with %d open", _MAX_PASSES, len(previous))
-    return fitted | previous
+        previous = {run: fit.centres for run, fit in found.items() if run[0] not in fitted}
+        runs = {run: found[run].means for run in previous}
+        if short := emptied & runs.keys():
+            runs |= with_next_seeds(points, {run: runs[run] for run in short})
+    raise ConvergenceError(f"k-means has not converged after {max_passes} passes")
 
 
 def _per_model(values: Mapping[int, object], model: Column, element_type: str) -> Column:
@@ -116,10 +128,9 @@ def _squared_distances(models: Models, model: Column, point: Column) -> Column:
     The centres are data to the expression, not part of it, so every pass reuses the same compiled
     code, however many centres and features there are.
     """
-    scales = {key: fit.scale.tolist() for key, fit in models.items()}
     scaled_centres = {key: (fit.centres / fit.scale).tolist() for key, fit in models.items()}
     centres = _per_model(scaled_centres, model, f"array<{_VECTOR}>")
-    scaled = F.zip_with(point, _per_model(scales, model, _VECTOR), lambda x, unit: x / unit)
+    scaled = _scaled({key: fit.scale for key, fit in models.items()}, model, point)
 
     def between(a: Column, b: Column) -> Column:
         gaps = F.zip_with(a, b, lambda x, y: x - y)
@@ -128,79 +139,27 @@ def _squared_distances(models: Models, model: Column, point: Column) -> Column:
     return F.zip_with(F.array_repeat(scaled, F.array_size(centres)), centres, between)
 
 
-def _per_feature(aggregate: str, n_features: int) -> Column:
-    return F.expr(f"array({', '.join(f'{aggregate}(point[{i}])' for i in range(n_features))})")
+def _scaled(scales: Mapping[int, np.ndarray], model: Column, point: Column) -> Column:
+    units = _per_model({key: scale.tolist() for key, scale in scales.items()}, model, _VECTOR)
+    return F.zip_with(point, units, lambda x, unit: x / unit)
 
 
-def _by_model(few_rows: DataFrame) -> dict[int, list[Row]]:
-    groups = defaultdict(list)
-    for row in sorted(few_rows.collect()):
-        groups[row.model].append(row)
-    return groups
+def _scales(points: DataFrame, standardise: bool) -> dict[int, np.ndarray]:
+    """For each model that has rows, the unit of every feature."""
+    features = points.select("model", F.posexplode("point").alias("feature", "value"))
+    scales = {}
+    for key, _, deviation in sorted(
+        features.groupBy("model", "feature").agg(F.stddev_pop("value")).collect()
+    ):
+        scales[key] = np.append(scales.get(key, []), deviation if standardise and deviation else 1)
+    return scales
 
 
-def _starting_models(points: DataFrame, k: int, standardise: bool) -> dict[int, Clustering]:
-    """Starting centres from about ``_DRAW_ROWS`` rows per model, far ones drawn more often."""
-    first = points.select(F.array_size("point")).first()
-    if first is None:
-        return {}
-    moments = points.groupBy("model").agg(
-        F.count("*"), _per_feature("avg", first[0]), _per_feature("stddev_pop", first[0])
-    )
-    overall, variances, rates = {}, {}, {}
-    for key, n_rows, mean, deviations in moments.collect():
-        deviations = np.array(deviations)
-        scale = np.where(standardise & (deviations > 0), deviations, 1.0)
-        overall[key] = Clustering(scale, np.array([mean]))
-        variances[key] = ((deviations / scale) ** 2).sum() or 1.0
-        rates[key] = _DRAW_ROWS / 2 / n_rows
-    model = F.col("model")
-    from_mean = _squared_distances(overall, model, F.col("point"))[0]
-    remoteness = from_mean / _per_model(variances, model, "double")
-    chance = F.least(F.lit(1.0), (1 + remoteness) * _per_model(rates, model, "double"))
-    drawn = points.withColumn("chance", chance).where(F.col("lot") < F.col("chance"))
-    models = {}
-    for key, draw in _by_model(drawn).items():
-        scale = overall[key].scale
-        scaled = np.array([row.point for row in draw]) / scale
-        weights = 1 / np.array([row.chance for row in draw])
-        models[key] = Clustering(scale, best_start(scaled, weights, k) * scale)
-    return models
-
-
-def _lloyd_pass(
-    points: DataFrame, models: Models, previous: Models
-) -> tuple[dict[int, Clustering], dict[int, float]]:
-    """Measure the non-empty clusters, and the share of rows that moved since ``previous``."""
-    n_features = len(next(iter(models.values())).scale)
-    now, before = (nearest_centre(m, F.col("model"), F.col("point")) for m in (models, previous))
-    clusters = (
-        points.where(F.col("model").isin(list(models)))
-        .select("model", "point", now.alias("cluster"), before.alias("before"))
-        .groupBy("model", "cluster")
-        .agg(
-            F.count("*"),
-            F.count_if(F.col("cluster") != F.col("before")),
-            _per_feature("avg", n_features),
-        )
-    )
-    measured, moved_shares = {}, {}
-    for key, found in _by_model(clusters).items():
-        _, numbers, sizes, moved, means = map(np.array, zip(*found, strict=True))
-        centres = models[key].centres[numbers]
-        measured[key] = replace(models[key], centres=centres, sizes=sizes, means=means)
-        if key in previous:
-            moved_shares[key] = moved.sum() / sizes.sum()
-    return measured, moved_shares
-
-
-def _has_converged(fit: Clustering, moved_share: float) -> bool:
-    shift = math.sqrt((((fit.means - fit.centres) / fit.scale) ** 2).mean(axis=1).max())
-    return shift <= SAME_POINT or (moved_share <= _MOVED_SHARE and shift <= _CENTRE_SHIFT)
-
-
-def _further_start(points: DataFrame, key: int, fit: Clustering) -> list[list[float]]:
-    """The farthest point, to start one more cluster, unless every point lies on a centre."""
-    distance = F.array_min(_squared_distances({key: fit}, F.lit(key), F.col("point")))
-    apart = points.where((F.col("model") == key) & (distance > SAME_POINT**2))
-    return [row.point for row in apart.orderBy(distance.desc(), "lot").take(1)]
+def _cheapest(costs: Sequence[float]) -> int:
+    """Equally good starts differ in the last digits of their cost, which must not decide."""
+    return int(np.isclose(costs, min(costs), rtol=1e-9, atol=0).argmax())
+
+
+def _has_converged(fit: Partition) -> bool:
+    shift = math.sqrt(((fit.means - fit.centres) ** 2).mean(axis=1).max())
+    return shift <= SAME_POINT or (fit.moved_share <= _MOVED_SHARE and shift <= _CENTRE_SHIFT)

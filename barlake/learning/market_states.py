@@ -8,32 +8,32 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.errors import ConvergenceError
 from barlake.functions.literals import local_frame
 from barlake.functions.numbers import exceeds
 from barlake.schemas import DATE, DOUBLE, record
 from barlake.storage import checkpointed
 
-# The most typical moves that one move counts for, so that a bad print or a split is no crisis.
-_LARGEST_MOVE = 6.0
-
 # Prior counts of staying in a state and of leaving it, which make spells last.
 _PRIOR_TRANSITIONS = np.array([[50.0, 1.0], [1.0, 50.0]])
 
 # As multiples of the mean turbulence.
 _STARTING_LEVELS = (0.8, 1.8)
 
-_MAX_ITERATIONS = 200
-
 # Keeps a market without any variation from dividing by zero.
 _TINY = 1e-6
 
 
-def market_turbulence(returns: DataFrame) -> DataFrame:
-    """Per date, the mean size of the tickers' moves, each in units of its own median move."""
+def market_turbulence(returns: DataFrame, largest_move: float = 6.0) -> DataFrame:
+    """Per date, the mean size of the tickers' moves, each in units of its own median move.
+
+    A move counts for ``largest_move`` such units at most, so that a bad print or a split is no
+    crisis. Infinity switches that off.
+    """
     move = F.abs(F.log1p("daily_return"))
     typical = F.median(F.when(move > 0, move)).over(Window.partitionBy("ticker"))
     return (
-        returns.withColumn("size", F.least(F.zeroifnull(move / typical), F.lit(_LARGEST_MOVE)))
+        returns.withColumn("size", F.least(F.zeroifnull(move / typical), F.lit(largest_move)))
         .groupBy("trade_date")
         .agg(
             F.count("*").alias("n_tickers"),
@@ -43,13 +43,14 @@ def market_turbulence(returns: DataFrame) -> DataFrame:
     )
 
 
-def market_states(returns: DataFrame) -> DataFrame:
+def market_states(returns: DataFrame, largest_move: float = 6.0) -> DataFrame:
     """Each date's turbulence, the probabilities of both states, and the likelier ``state``.
 
     ``p_calm`` and ``p_stressed`` weigh the whole history. ``p_stressed_then`` weighs only the dates
-    so far, though under the parameters learned from all of them.
+    so far, though under the parameters learned from all of them. See :func:`market_turbulence`
+    for ``largest_move``.
     """
-    days = checkpointed(market_turbulence(returns))
+    days = checkpointed(market_turbulence(returns, largest_move))
     series = sorted(days.select("trade_date", "n_tickers", "turbulence").collect())
     fitted = []
     if series:
@@ -62,18 +63,20 @@ def market_states(returns: DataFrame) -> DataFrame:
     return days.join(probabilities, "trade_date").withColumn("state", state)
 
 
-def fit_two_states(readings: np.ndarray, precision: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def fit_two_states(
+    readings: np.ndarray, precision: np.ndarray, max_steps: int = 20_000
+) -> tuple[np.ndarray, np.ndarray]:
     """Filtered and smoothed probabilities of a low and a high state for each reading.
 
     A reading is gamma distributed about its state's level, so it scatters in proportion to that
     level, and the more so the lower its ``precision``. A weekend on which only a few tickers trade
-    therefore says little.
+    therefore says little. Raises ``ConvergenceError`` if the levels still move after ``max_steps``.
     """
     readings = readings + _TINY
     levels = readings.mean() * np.array(_STARTING_LEVELS)
     dispersion = np.mean(precision * (readings / readings.mean() - 1) ** 2)
     counts = _PRIOR_TRANSITIONS
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max_steps):
         misfit = precision[:, None] * (readings[:, None] / levels + np.log(levels))
         likelihood = np.exp((misfit.min(axis=1, keepdims=True) - misfit) / (dispersion + _TINY))
         moves = counts / counts.sum(axis=1, keepdims=True)
@@ -83,9 +86,9 @@ def fit_two_states(readings: np.ndarray, precision: np.ndarray) -> tuple[np.ndar
         dispersion = (weights * (readings[:, None] / levels - 1) ** 2).sum() / len(readings)
         counts = seen + _PRIOR_TRANSITIONS
         if np.allclose(levels, previous, atol=1e-6):
-            break
-    order = np.argsort(levels)
-    return filtered[:, order], smoothed[:, order]
+            order = np.argsort(levels)
+            return filtered[:, order], smoothed[:, order]
+    raise ConvergenceError(f"the market states have not converged after {max_steps} steps")
 
 
 def forward_backward(likelihood: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.literals import array_literal
-from barlake.learning.seeding import squared_distances
+from barlake.learning.lloyd import squared_distances
 from barlake.operators.ranking import top_per_group
 from barlake.storage import checkpointed
 
