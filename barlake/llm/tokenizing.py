@@ -6,14 +6,13 @@ a piece is sure to end, and equal cuts, called words here, need encoding only on
 
 import os
 from array import array
-from collections.abc import Callable, Iterable
-from itertools import chain
+from itertools import chain, pairwise
 from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Tokenizer
 
 from barlake.llm.ragged import Ragged
 
@@ -27,11 +26,15 @@ WORD_START = r"(?=[ \n][\p{L}\p{N}])|(?=[.,;:!?，。、])(?<=\p{L})"
 _LEAD_BYTES = set(range(0xC3, 0xF5)) - {0xE1, 0xE2, 0xE3}
 _OPENS_WORD = np.isin(np.arange(256), [*(ascii_letters + digits).encode(), *_LEAD_BYTES])
 _IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_BLANKS, _MARKS = b" \n", b".,;:!?"
 _BLANK, _MARK = 1, 2
-_KINDS = bytes(_BLANK * (code in b" \n") + _MARK * (code in b".,;:!?") for code in range(256))
+_KINDS = bytes(_BLANK * (code in _BLANKS) + _MARK * (code in _MARKS) for code in range(256))
 
-# A worker's cache takes about 60 MB when it is full.
-_CACHED_WORDS = 400_000
+_TOKEN = np.dtype([("id", np.int32), ("start", np.int32), ("end", np.int32)])
+_WORDS_PER_CALL = 200
+
+# A worker's cache takes about 150 MB when it is full.
+_CACHED_WORDS = 650_000
 _LONGEST_CACHED_WORD = 40
 
 _PROBE = "It's  a probe,\n\nof 12 345 Cuts... \nand  naïve ΟΔΟΣ; blanks!? End.\n"
@@ -80,46 +83,68 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words, np.searchsorted(starts, raw.bounds)
 
 
+def encode_words(tokenizer: Tokenizer, words: pa.StringArray) -> Ragged:
+    """Each word's tokens, with their ``id`` and their ``start`` and ``end`` in the word.
+
+    A call of the tokenizer costs as much as a word does. So a word that would start a word
+    anywhere is appended to the one before, and the tokens are told apart by their offsets.
+    """
+    raw, spelled = Ragged.from_binary(words), words.to_pylist()
+    padded, heads = np.append(raw.values, np.zeros(2, np.uint8)), raw.bounds[:-1]
+    follows = np.isin(padded[heads], list(_BLANKS)) & _OPENS_WORD[padded[heads + 1]]
+    follows[::_WORDS_PER_CALL] = False
+    calls = np.flatnonzero(~follows | (raw.sizes < 2))
+
+    ids, offsets, sizes = array("i"), array("i"), []
+    for first, end in pairwise([*calls, len(words)]):
+        encoding = tokenizer.encode("".join(spelled[first:end]), add_special_tokens=False)
+        ids.extend(encoding.ids)
+        offsets.extend(chain.from_iterable(encoding.offsets))
+        sizes.append(len(encoding))
+
+    word_starts = np.cumsum([0, *map(len, spelled)])
+    starts, ends = np.asarray(offsets).reshape(-1, 2).T + np.repeat(word_starts[calls], sizes)
+    owners = np.searchsorted(word_starts, ends) - 1
+    tokens = np.empty(len(ids), _TOKEN)
+    tokens["id"] = ids
+    tokens["start"], tokens["end"] = starts - word_starts[owners], ends - word_starts[owners]
+    return Ragged.of_sizes(tokens, np.bincount(owners, minlength=len(words)))
+
+
 class CachingEncoder:
     """Gives what the tokenizer gives for whole texts, and remembers a bounded number of words."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._known_ids: dict[bytes, bytes] = {}
-        self._known_spans: dict[bytes, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
 
     def ids(self, texts: pa.Array) -> Ragged:
         """Each text's token ids, without special tokens around them."""
         words, firsts = _cut_into_words(texts)
-        packed = self._look_up(words, self._known_ids, lambda encoding: encoding.ids)
-        return Ragged.from_binary(packed, np.intc).merged(firsts)
+        tokens = self._tokens(words)
+        return Ragged(tokens.values["id"], tokens.bounds).merged(firsts)
 
     def spans(self, texts: pa.Array) -> Ragged:
         """The start and end of each token, in code points of the texts laid end to end."""
         words, firsts = _cut_into_words(texts)
-        packed = self._look_up(words, self._known_spans, lambda encoding: chain(*encoding.offsets))
-        in_word = Ragged.from_binary(packed, (np.intc, 2))
+        tokens = self._tokens(words)
         lengths = pc.utf8_length(words.dictionary.cast(pa.string())).take(words.indices).to_numpy()
-        word_starts = in_word.spread(np.cumsum(lengths) - lengths)
-        return Ragged(in_word.values + word_starts[:, None], in_word.bounds).merged(firsts)
-
-    def _look_up(
-        self,
-        words: pa.DictionaryArray,
-        known: dict[bytes, bytes],
-        numbers: Callable[[Encoding], Iterable[int]],
-    ) -> pa.Array:
-        def learn(word: bytes) -> bytes:
-            encoding = self._tokenizer.encode(word.decode(), add_special_tokens=False)
-            packed = array("i", numbers(encoding)).tobytes()
-            if len(word) <= _LONGEST_CACHED_WORD:
-                known[word] = packed
-            return packed
-
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        packed = pa.array([known.get(word) or learn(word) for word in distinct], pa.large_binary())
+        shifts = tokens.spread(np.cumsum(lengths) - lengths)
+        spans = np.array([tokens.values["start"] + shifts, tokens.values["end"] + shifts])
+        return Ragged(spans.T, tokens.bounds).merged(firsts)
+
+    def _tokens(self, words: pa.DictionaryArray) -> Ragged:
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = list(map(self._known.get, distinct))
+        new = [slot for slot, tokens in enumerate(packed) if tokens is None]
+        new_words = words.dictionary.take(np.array(new, int)).cast(pa.string())
+        encoded = encode_words(self._tokenizer, new_words).to_binary()
+        for slot, tokens in zip(new, encoded.to_numpy(zero_copy_only=False)):
+            packed[slot] = tokens
+            if len(distinct[slot]) <= _LONGEST_CACHED_WORD:
+                self._known[distinct[slot]] = tokens
         # Frequent words arrive early, so it is the latest arrivals that make room.
-        if len(known) > _CACHED_WORDS:
-            for _ in range(len(known) - _CACHED_WORDS * 7 // 8):
-                known.popitem()
-        return packed.take(words.indices)
+        if len(self._known) > _CACHED_WORDS:
+            for _ in range(len(self._known) - _CACHED_WORDS * 7 // 8):
+                self._known.popitem()
+        return Ragged.from_binary(pa.array(packed, pa.large_binary()).take(words.indices), _TOKEN)
