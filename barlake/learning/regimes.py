@@ -15,6 +15,9 @@ FEATURES = ("trend", "volatility")
 _VOLATILITY = FEATURES.index("volatility")
 _TICKER_DAY = ("ticker", "trade_date")
 
+# Added to the size of daily moves, which keeps a frozen price near the quiet ones on a log scale.
+_LEAST_MOVE = 0.005
+
 _STORED_MODEL = record(
     regime=INT,
     centre_trend=DOUBLE,
@@ -42,9 +45,31 @@ def with_features(closes: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
-def regime_features(closes: DataFrame, n: int = 20) -> DataFrame:
+def with_robust_features(closes: DataFrame, n: int = 20, largest_move: float = 4.0) -> DataFrame:
+    """Like :func:`with_features`, on scales where a few bad prints make no regime of their own.
+
+    A move counts for ``largest_move`` times the median size of the last ``n`` at most. Then
+    ``volatility`` is the log of their root mean square, and ``trend`` their mean in units of that.
+    """
+    close, moves = F.col("close"), F.col("moves")
+    limit = largest_move * F.get(F.sort_array(F.transform(moves, lambda x: F.abs(x))), n // 2)
+    capped = F.transform(moves, lambda x: F.greatest(-F.col("limit"), F.least(x, F.col("limit"))))
+    total, squares = (F.aggregate(capped, F.lit(0.0), lambda s, x: s + x**p) for p in (1, 2))
+    size = F.sqrt(squares / n) + _LEAST_MOVE
+    return (
+        spread_by_ticker(closes)
+        .withColumn("moves", F.log(close / F.lag(close).over(by_day())))
+        .withColumn("moves", F.collect_list(moves).over(by_day().rowsBetween(1 - n, 0)))
+        .withColumns({"moves": F.when(F.size(moves) == n, moves), "limit": limit})
+        .withColumns({"trend": total / n / size, "volatility": F.log(size)})
+        .drop("moves", "limit")
+    )
+
+
+def regime_features(closes: DataFrame, n: int = 20, *, robust: bool = False) -> DataFrame:
     """The ticker-days that have features, checkpointed for the passes of a fit."""
-    return checkpointed(with_features(closes, n).select(*_TICKER_DAY, *FEATURES).dropna())
+    days = with_robust_features(closes, n) if robust else with_features(closes, n)
+    return checkpointed(days.select(*_TICKER_DAY, *FEATURES).dropna())
 
 
 def cluster_regimes(features: DataFrame, k: int = 3) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from barlake.functions.dates import quarter_number
 from barlake.functions.numbers import rounded
 from barlake.learning.kmeans import nearest_centre
-from barlake.learning.regimes import FEATURES, feature_point, fit_regimes_each, with_features
+from barlake.learning.regimes import FEATURES, feature_point, fit_regimes_each, with_robust_features
 from barlake.operators.bars import by_day, daily_series
 from barlake.research.backtest import compounded, with_earnings
-from barlake.research.performance import sharpe_ratio
+from barlake.research.performance import DAYS_PER_YEAR, sharpe_ratio
 from barlake.research.signals import SignalRule
 from barlake.storage import checkpointed
 
@@ -51,7 +51,7 @@ def switching_earnings(
 def _positions(closes: DataFrame, rules: list[SignalRule], earnings: list[str]) -> DataFrame:
     """Each day's earnings, with the features of the close before, when its position was taken."""
     return checkpointed(
-        with_earnings(daily_series(with_features(closes)), rules)
+        with_earnings(daily_series(with_robust_features(closes)), rules)
         .withColumns({name: F.lag(name).over(by_day()) for name in FEATURES})
         .where(F.col("trend").isNotNull())
         .select("ticker", "trade_date", *FEATURES, "period_return", *earnings)
@@ -67,8 +67,13 @@ def _training_sets(days: DataFrame, train_quarters: int) -> DataFrame:
 
 
 def switching_report(earnings: DataFrame) -> DataFrame:
-    """Per quarter: the rule of each regime, and the equally weighted strategy against holding."""
+    """Per quarter: the rule of each regime, and the equally weighted strategy against holding.
+
+    Some tickers trade at weekends, so the Sharpe ratio is annualised by the dates that occur.
+    """
     choice = F.concat_ws(":", "regime", "rule")
+    elapsed = F.datediff(F.max("trade_date"), F.min("trade_date")) + 1
+    dates_per_year = F.count("*") / elapsed * DAYS_PER_YEAR
     return (
         earnings.groupBy("trade_date")
         .agg(
@@ -83,7 +88,7 @@ def switching_report(earnings: DataFrame) -> DataFrame:
             F.count("*").alias("n_days"),
             F.sum("n_positions").alias("n_positions"),
             F.avg("switching").alias("mean_return"),
-            sharpe_ratio("switching").alias("sharpe"),
+            sharpe_ratio("switching", periods_per_year=dates_per_year).alias("sharpe"),
             compounded("switching").alias("growth"),
             compounded("holding").alias("hold_growth"),
         )

@@ -53,7 +53,8 @@ def regime_scoring(
 
 def regime_transitions(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """How likely each regime is to follow another, and how long each lasts."""
-    return regimes.transitions(regime_clusters(spark, data_dir, k))
+    features = regimes.regime_features(inputs.daily_closes(spark, data_dir), robust=True)
+    return regimes.transitions(regimes.cluster_regimes(features, k))
 
 
 def regime_switching_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

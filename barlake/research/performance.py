@@ -19,11 +19,15 @@ DAYS_PER_YEAR = 365.25
 _LEAST_DEVIATION = 1e-12
 
 
-def sharpe_ratio(daily_return: str, risk_free_rate: float = 0.0) -> Column:
+def sharpe_ratio(
+    daily_return: str,
+    risk_free_rate: float = 0.0,
+    periods_per_year: Column | int = TRADING_DAYS_PER_YEAR,
+) -> Column:
     """An aggregate: the annualised mean excess return over its sample deviation, if it has one."""
-    excess = F.avg(daily_return) - risk_free_rate / TRADING_DAYS_PER_YEAR
+    excess = F.avg(daily_return) - risk_free_rate / periods_per_year
     deviation = F.stddev_samp(daily_return)
-    ratio = F.try_divide(excess, deviation) * math.sqrt(TRADING_DAYS_PER_YEAR)
+    ratio = F.try_divide(excess, deviation) * F.sqrt(F.lit(periods_per_year))
     return F.when(deviation >= _LEAST_DEVIATION, ratio)
 
 

@@ -8,8 +8,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from barlake.errors import ConvergenceError
 from barlake.functions.literals import local_frame
 from barlake.learning import kmeans, regimes, switching
+from barlake.learning.market_states import fit_two_states
 from barlake.plans import inputs, models
 from barlake.plans.models_sql import REGIME_FEATURES_SQL
 from barlake.research.signals import Hold, Momentum
@@ -30,15 +32,31 @@ def standardised(points: pd.DataFrame, by: pd.DataFrame) -> np.ndarray:
     return (points.to_numpy() - by.to_numpy().mean(axis=0)) / by.to_numpy().std(axis=0)
 
 
-def test_there_are_fewer_clusters_only_with_fewer_distinct_points(spark, monkeypatch):
+def test_there_are_fewer_clusters_only_with_fewer_distinct_points(spark):
     assert sorted(fit(spark, [(0.1, 5)] * 30 + [(0.7, 5)] * 3, k=3).sizes) == [3, 30]
-    monkeypatch.setattr(kmeans, "_DRAW_ROWS", 20)
     hidden = [(0, 0)] * 1000 + [(100, 100)] * 1000 + [(0, 1)]
     assert sorted(fit(spark, hidden, k=3).sizes) == [1, 1000, 1000]
 
 
-def test_a_small_draw_still_finds_a_few_far_points(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "_DRAW_ROWS", 60)
+def test_the_start_with_the_least_cost_on_all_rows_wins(spark, monkeypatch):
+    passes, assign = [], kmeans.partitions
+    monkeypatch.setattr(kmeans, "partitions", lambda *a: passes.append(assign(*a)) or passes[-1])
+    fitted = fit(spark, np.random.default_rng(2).standard_t(2, size=(8000, 2)), k=4)
+
+    starts = sorted(passes[-1].values(), key=lambda start: start.cost)
+    assert [start.sizes.sum() for start in starts] == [8000] * 16
+    assert sorted(fitted.sizes) == sorted(starts[0].sizes) != sorted(starts[-1].sizes)
+
+
+def test_a_fit_that_does_not_converge_raises(spark):
+    with pytest.raises(ConvergenceError):
+        line, options = F.array(F.col("id") / 1), {"identity": ["id"], "standardise": True}
+        kmeans.fit_kmeans_each(spark.range(1000), F.lit(0), line, 3, max_passes=2, **options)
+    with pytest.raises(ConvergenceError):
+        fit_two_states(np.arange(50.0), np.ones(50), max_steps=2)
+
+
+def test_a_few_far_points_get_clusters_of_their_own(spark):
     points = np.random.default_rng(0).normal(size=(3000, 2))
     points[:2] += 400
     points[2:5] -= 400
@@ -83,7 +101,8 @@ def test_a_stored_model_comes_back_unchanged(spark, tmp_path):
 
 
 def test_transitions_match_a_walk_along_each_ticker(spark, odd_tables):
-    labelled = rows(models.regime_clusters(spark, odd_tables), "ticker", "trade_date", "regime")
+    features = regimes.regime_features(inputs.daily_closes(spark, odd_tables), robust=True)
+    labelled = rows(regimes.cluster_regimes(features), "ticker", "trade_date", "regime")
     paths = [[row[2] for row in own] for _, own in groupby(labelled, key=lambda row: row[0])]
     steps = Counter(step for path in paths for step in pairwise(path))
     spells = [(regime, len(list(run))) for path in paths for regime, run in groupby(path)]
@@ -119,6 +138,26 @@ def test_switching_learns_which_rule_suits_each_regime_without_look_ahead(spark)
     assert_same(full.where("trade_date <= '2023-07-19'"), early)
 
 
+def test_bad_prints_take_no_regime_of_their_own(spark):
+    prices = two_kinds_of_ticker(365)
+    prices["QUIET0"][[50, 150, 250]] *= 100
+    closes = daily(spark, prices)
+    labelled = regimes.cluster_regimes(regimes.regime_features(closes, robust=True), k=2)
+    traded = switching.switching_earnings(closes, {"hold": Hold()}, k=2)
+    for days in (labelled, traded):
+        by_kind = [regime == ("WILD" in name) for name, regime in rows(days, "ticker", "regime")]
+        assert np.mean(by_kind) > 0.98
+
+
+def test_switching_annualises_by_the_dates_that_occur(spark):
+    returns = np.random.default_rng(0).normal(0.001, 0.01, 90)
+    days = daily(spark, {"A": returns}).selectExpr(
+        "trade_date", "0 AS regime", "'hold' AS rule", "close AS earning", "close AS period_return"
+    )
+    expected = returns.mean() / returns.std(ddof=1) * np.sqrt(365.25)
+    assert switching.switching_report(days).first().sharpe == pytest.approx(expected)
+
+
 def test_switching_reports_every_later_quarter_of_odd_tables(spark, odd_tables):
     report = models.regime_switching_backtest(spark, odd_tables).toPandas()
     assert sorted(map(str, report["quarter_start"])) == ["2024-01-01", "2024-04-01"]
