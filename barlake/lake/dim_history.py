@@ -1,17 +1,15 @@
 """A dated history of the ticker dim, so that past universes can be looked up."""
 
-import uuid
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from barlake.functions.dates import When, parse_day
-from barlake.functions.literals import local_frame
+from barlake.lake.snapshots import Snapshots
 from barlake.lake.store import Lake
 from barlake.operators import pulls
 from barlake.operators.universe import US_COMMON_STOCKS, Universe, build_dim
-from barlake.storage import child_names, write_marker, write_table
 
 
 @dataclass(frozen=True)
@@ -27,16 +25,12 @@ class DimHistory:
 
     def latest_pull(self) -> date | None:
         """The date of the last pull in the history."""
-        snapshot = self._latest_snapshot()
+        snapshot = self._snapshots.latest()
         return parse_day(snapshot.partition("_")[0]) if snapshot else None
 
     def read(self) -> DataFrame:
         """All versions; no rows if nothing was stored yet."""
-        snapshot = self._latest_snapshot()
-        if snapshot is None:
-            return local_frame(self.lake.spark, [], pulls.DIM_VERSION)
-        reader = self.lake.spark.read.schema(pulls.DIM_VERSION)
-        return reader.parquet(self._path("snapshots", snapshot))
+        return self._snapshots.read()
 
     def on(self, day: When) -> DataFrame:
         """The dim as it stood on ``day``."""
@@ -48,7 +42,8 @@ class DimHistory:
             raise ValueError(f"there is already a history at {self._path()}")
         dates = pulls.pull_dates(listing_pulls)
         if dates:
-            self._store(pulls.dim_versions(listing_pulls, self.universe), dates[-1])
+            versions = pulls.dim_versions(listing_pulls, self.universe)
+            self._snapshots.replace(versions, str(dates[-1]))
 
     def merge(self, listing: DataFrame, pulled_on: When) -> None:
         """Add the next pull. Merging the latest one again changes nothing."""
@@ -57,15 +52,8 @@ class DimHistory:
             raise ValueError(f"the pull of {day} is older than the history, which ends {latest}")
         if day != latest:
             dim = build_dim(listing, self.universe)
-            self._store(pulls.extend_versions(self.read(), dim, day), day)
+            self._snapshots.replace(pulls.extend_versions(self.read(), dim, day), str(day))
 
-    def _store(self, versions: DataFrame, through: date) -> None:
-        snapshot = f"{through}_{uuid.uuid4().hex}"
-        write_table(versions, self._path("snapshots", snapshot))
-        write_marker(self.lake.spark, self._path("completed", snapshot))
-
-    def _latest_snapshot(self) -> str | None:
-        return max(child_names(self.lake.spark, self._path("completed")), default=None)
-
-    def _path(self, *parts: str) -> str:
-        return self.lake.path("dim", "history", *parts)
+    @property
+    def _snapshots(self) -> Snapshots:
+        return Snapshots(self.lake.spark, self.lake.path("dim", "history"), pulls.DIM_VERSION)

@@ -1,51 +1,49 @@
 """How bars lie on storage: ``ticker=T/year=YYYY/month=MM``, by UTC month.
 
-A ticker-month is the unit that a write replaces.
+A ticker-month is one file, and the unit that a write replaces. Repeats of a bar lie in the order of
+their arrival, so a row's place in its file, which reads return as ``revision``, tells the latest.
+
+Reads name the folders that they need, so their cost follows those and not the size of the lake.
 """
 
-import math
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from barlake import schemas
 from barlake.functions.dates import utc_date
-from barlake.functions.numbers import sum_or_zero
-from barlake.operators.bars import has_key
-from barlake.operators.joins import Tickers, distinct_names, join_lookup, only_tickers
-from barlake.storage import exists, read_files, read_or_empty, read_partitions, write_table
+from barlake.operators.bars import REVISION, arrival_order, has_key
+from barlake.operators.joins import Tickers, distinct_names, only_tickers, ticker_table
+from barlake.session import shuffle_partitions
+from barlake.storage import (
+    child_names,
+    child_names_of_each,
+    exists,
+    read_files,
+    read_partitions,
+    write_table,
+)
 
 PARTITION = ("ticker", "year", "month")
-_MONTH_COLUMNS = schemas.record(year=schemas.INT, month=schemas.INT)
-
-# A month of hourly bars has at most 744 rows, and one of second bars under 2.7 million.
-MAX_FILE_ROWS = 3_000_000
-_FILES_PER_TASK = 1_000
-
-# Up to this many folders are looked up one by one; more are found by listing the lake in parallel.
-_MAX_NAMED_FOLDERS = 500
+MONTH_COLUMNS = schemas.record(year=schemas.INT, month=schemas.INT)
 
-# About 30 MB of partition names.
-_MAX_BROADCAST_MONTHS = 1_000_000
+# The characters that Hive-style folder names hold as a percent sign and two hex digits.
+_ESCAPES = {code: f"%{code:02X}" for code in [*range(1, 32), *b"\"#%'*/:=?[\\]^{\x7f"]}
 
 
 @dataclass(frozen=True)
 class BatchSize:
-    """What a batch of bars amounts to. Rejected rows have no ticker or no time."""
+    """What a write stored. Rejected rows have no ticker or no time."""
 
     n_rows: int
     n_tickers: int
     n_partitions: int
     n_rejected: int
-    largest_partition: int
-
-    @classmethod
-    def of(cls, bars: DataFrame) -> "BatchSize":
-        return cls(**summarise_batch(bars).first().asDict())
 
 
 def with_month(bars: DataFrame) -> DataFrame:
@@ -54,61 +52,64 @@ def with_month(bars: DataFrame) -> DataFrame:
     return bars.withColumns({"year": F.year(day), "month": F.month(day)})
 
 
-def in_months(first: datetime, last: datetime) -> Column:
-    """A filter that prunes partitions, which one on ``timestamp`` does not."""
-    month = F.col("year") * 12 + F.col("month")
-    return month.between(first.year * 12 + first.month, last.year * 12 + last.month)
-
-
-def summarise_batch(bars: DataFrame) -> DataFrame:
-    """One row with the fields of :class:`BatchSize`."""
-    keyed, n = F.col("keyed"), F.col("count")
-    return (
-        with_month(bars)
-        .groupBy(*PARTITION, has_key().alias("keyed"))
-        .count()
-        .agg(
-            sum_or_zero(F.when(keyed, n)).alias("n_rows"),
-            F.count_distinct(F.when(keyed, F.col("ticker"))).alias("n_tickers"),
-            F.count_if(keyed).alias("n_partitions"),
-            sum_or_zero(F.when(~keyed, n)).alias("n_rejected"),
-            F.coalesce(F.max(F.when(keyed, n)), F.lit(0)).alias("largest_partition"),
-        )
-    )
-
-
 def two_digit_month() -> Column:
     """The month as it stands in a path. ``month=1`` beside ``month=01`` would double the rows."""
     return F.lpad(F.col("month").cast("string"), 2, "0")
 
 
-def replace_months(bars: DataFrame, path: str, max_file_rows: int = MAX_FILE_ROWS) -> BatchSize:
+def replace_months(bars: DataFrame, path: str, schema: StructType = schemas.BAR) -> BatchSize:
     """Replace the ticker-months that ``bars`` touches, each with one file in time order.
 
-    If a ticker-month has more than ``max_file_rows``, the batch is cut by time as well, so that
-    no task has to write such a month alone.
+    ``bars`` is computed once and shuffled once, and the tasks that write also do the counting.
     """
-    size = BatchSize.of(bars)
-    if size.n_rows == 0:
-        return size
-    tasks = max(
-        min(bars.sparkSession.sparkContext.defaultParallelism * 2, size.n_partitions),
-        math.ceil(size.n_partitions / _FILES_PER_TASK),
-        math.ceil(size.n_rows / max_file_rows),
+    spark, written = bars.sparkSession, Observation()
+    columns = [F.col(field.name).cast(field.dataType) for field in schema]
+    rows = with_month(bars.select(*columns, arrival_order(bars).alias(REVISION)))
+    keyed = has_key()
+    ordered = (
+        rows.withColumn("month", two_digit_month())
+        .repartition(shuffle_partitions(spark), *PARTITION, F.when(~keyed, F.col(REVISION)))
+        .observe(
+            written,
+            F.count_if(keyed).alias("n_rows"),
+            F.size(F.collect_set(F.when(keyed, F.col("ticker")))).alias("n_tickers"),
+            F.size(F.collect_set(F.when(keyed, F.xxhash64(*PARTITION)))).alias("n_partitions"),
+            F.count_if(~keyed).alias("n_rejected"),
+        )
+        .where(keyed)
+        .sortWithinPartitions(*PARTITION, "timestamp", REVISION)
+        .drop(REVISION)
     )
-    rows = with_month(bars.where(has_key())).withColumn("month", two_digit_month())
-    if size.largest_partition <= max_file_rows:
-        # One task per ticker-year creates each folder once, instead of once in every task.
-        spread = rows.repartition(tasks, "ticker", "year")
-    else:
-        # Copies of one bar differ in nothing but the task that read them.
-        salted = rows.withColumn("_salt", F.spark_partition_id())
-        spread = salted.repartitionByRange(tasks, *PARTITION, "timestamp", "_salt").drop("_salt")
-    ordered = spread.sortWithinPartitions(*PARTITION, "timestamp")
     # A first load has nothing to replace, and is spared moving its partitions in one by one.
-    mode = "overwrite" if exists(bars.sparkSession, path) else "error"
+    mode = "overwrite" if exists(spark, path) else "error"
     write_table(ordered, path, mode=mode, partition_by=PARTITION)
-    return size
+    return BatchSize(**written.get)
+
+
+def stored_tickers(spark: SparkSession, path: str) -> list[str]:
+    """The tickers that have a folder, from a listing of the first level alone."""
+    names = (name.partition("=") for name in child_names(spark, path))
+    return sorted(unquote(value) for key, _, value in names if key == "ticker")
+
+
+def stored_years(spark: SparkSession, path: str, tickers: Iterable[str]) -> list[tuple[str, int]]:
+    """Each of the tickers with each year that has a folder."""
+    tickers = list(tickers)
+    listings = child_names_of_each(spark, [f"{path}/{folder_of(name)}" for name in tickers])
+    return [
+        (ticker, int(name.removeprefix("year=")))
+        for ticker, names in zip(tickers, listings, strict=True)
+        for name in names
+        if name.startswith("year=")
+    ]
+
+
+def folder_of(ticker: str, year: int | None = None, month: int | None = None) -> str:
+    """The folder that Spark's writer gives a ticker, year or month: ``X:BTC`` is ``X%3ABTC``."""
+    folder = f"ticker={ticker.translate(_ESCAPES)}"
+    if year is not None:
+        folder += f"/year={year}"
+    return folder if month is None else f"{folder}/month={month:02}"
 
 
 def scan_bars(
@@ -117,41 +118,36 @@ def scan_bars(
     tickers: Tickers | None = None,
     schema: StructType = schemas.BAR,
 ) -> DataFrame:
-    """Stored bars with their ``year`` and ``month``; no rows if there is no such lake.
+    """Stored bars with their ``year``, ``month`` and ``revision``; none if there is no such lake.
 
     The declared schema keeps a ticker such as ``00417`` from being read as a number.
     """
-    schema = schemas.record(schema, _MONTH_COLUMNS)
-    if isinstance(tickers, Collection) and len(tickers) <= _MAX_NAMED_FOLDERS:
-        folders = list(_ticker_folders(spark, tickers).values())
-        return only_tickers(read_partitions(spark, path, folders, schema), tickers)
-    return only_tickers(read_or_empty(spark, path, schema), tickers)
+    return _scan_folders(spark, path, map(folder_of, _names(spark, path, tickers)), schema)
+
+
+def scan_span(
+    spark: SparkSession, path: str, tickers: Tickers | None, first: date, last: date
+) -> DataFrame:
+    """Like :func:`scan_bars`, for the months from that of ``first`` to that of ``last``."""
+    span, folders = ((first.year, first.month), (last.year, last.month)), []
+    for ticker, year in stored_years(spark, path, _names(spark, path, tickers)):
+        months = [month for month in range(1, 13) if span[0] <= (year, month) <= span[1]]
+        whole_year_or_months = [None] if len(months) == 12 else months
+        folders += [folder_of(ticker, year, month) for month in whole_year_or_months]
+    return _scan_folders(spark, path, folders, schemas.BAR)
 
 
 def scan_months(path: str, months: DataFrame, schema: StructType = schemas.BAR) -> DataFrame:
-    """The stored bars of the ticker-months that occur in ``months``.
+    """Like :func:`scan_bars`, for the ticker-months that occur in ``months``.
 
-    A few are read by name. For more, the lake is listed, and broadcasting their names lets Spark
-    skip the other partitions. Too many for that are a good part of any lake, which is then joined.
+    Their names are collected, as Spark needs the name of every file that it is to scan.
     """
-    spark = months.sparkSession
-    wanted = months.select(*PARTITION).distinct()
-    named = wanted.take(_MAX_NAMED_FOLDERS + 1)
-    if len(named) <= _MAX_NAMED_FOLDERS:
-        tickers = _ticker_folders(spark, [row.ticker for row in named])
-        folders = [f"{tickers[row.ticker]}/year={row.year}/month={row.month:02}" for row in named]
-        return read_partitions(spark, path, folders, schemas.record(schema, _MONTH_COLUMNS))
-    rows = scan_bars(spark, path, schema=schema)
-    if wanted.count() > _MAX_BROADCAST_MONTHS:
-        return join_lookup(rows, wanted, PARTITION, "left_semi")
-    partition = F.concat_ws("/", *PARTITION)
-    # Spark prunes by a join only if the other side has a filter.
-    partitions = wanted.where(F.col("ticker") != "").select(partition.alias("_wanted"))
-    return rows.join(F.broadcast(partitions), partition == F.col("_wanted"), "left_semi")
+    wanted = months.select(*PARTITION).distinct().collect()
+    return _scan_folders(months.sparkSession, path, (folder_of(*row) for row in wanted), schema)
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per data file. Files are opened only if their ``content`` is selected."""
+    """One row per data file of a whole lake. None is opened unless its ``content`` is selected."""
     schema = schemas.record(
         path=schemas.STRING,
         modificationTime=schemas.TIMESTAMP,
@@ -164,7 +160,18 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return read_files(spark, path, "*.parquet", schema)
 
 
-def _ticker_folders(spark: SparkSession, tickers: Collection[str]) -> dict[str, str]:
-    """The folder that Spark's writer gives each ticker: ``X:BTC`` becomes ``X%3ABTC``."""
-    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-    return {ticker: f"ticker={escape(ticker)}" for ticker in distinct_names(tickers)}
+def _names(spark: SparkSession, path: str, tickers: Tickers | None) -> list[str]:
+    """The tickers to look for. The stored ones bound what is collected from a table of tickers."""
+    if isinstance(tickers, Collection):
+        return distinct_names(tickers)
+    names = stored_tickers(spark, path)
+    if tickers is None:
+        return names
+    return [row.ticker for row in only_tickers(ticker_table(spark, names), tickers).collect()]
+
+
+def _scan_folders(
+    spark: SparkSession, path: str, folders: Iterable[str], schema: StructType
+) -> DataFrame:
+    schema = schemas.record(schema, MONTH_COLUMNS)
+    return read_partitions(spark, path, list(folders), schema, row_index=REVISION)

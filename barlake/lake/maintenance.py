@@ -10,7 +10,8 @@ from barlake.errors import check_row_count
 from barlake.functions.numbers import finite_or_null, sum_or_zero
 from barlake.lake import layout
 from barlake.lake.store import Lake
-from barlake.storage import write_table
+from barlake.operators.bars import REVISION
+from barlake.storage import read_or_empty, write_table
 
 
 def inventory(bars: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
@@ -75,15 +76,16 @@ def compact(lake: Lake, target: str) -> DataFrame:
     """Copy the bars to a new folder, partitioned by year and month only, and return the copy.
 
     Whole-market scans then open a few large files, each sorted by ticker and time. Spark cuts a
-    month into files of about ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+    month into files of about ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, so the copy
+    stores each bar's ``revision``.
     """
     source = lake.scan()
     by_month = (
         source.withColumn("month", layout.two_digit_month())
         .hint("rebalance", "year", "month")
-        .sortWithinPartitions("year", "month", "ticker", "timestamp")
+        .sortWithinPartitions("year", "month", "ticker", "timestamp", REVISION)
     )
     write_table(by_month, target, partition_by=("year", "month"))
-    copy = layout.scan_bars(lake.spark, target)
+    copy = read_or_empty(lake.spark, target, source.schema)
     check_row_count("compaction", read=source.count(), stored=copy.count())
     return copy

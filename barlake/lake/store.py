@@ -1,11 +1,13 @@
 """The lake: one environment's ticker dim and bars under a root folder."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barlake import schemas
 from barlake.errors import EmptyUniverseError
@@ -14,9 +16,10 @@ from barlake.functions.widths import HOURLY, BarWidth
 from barlake.lake import layout
 from barlake.lake.journal import Journal
 from barlake.lake.layout import BatchSize
-from barlake.operators.bars import has_key, in_time_order, latest_bars
-from barlake.operators.joins import Tickers
-from barlake.storage import checkpointed, read_or_empty, write_table
+from barlake.lake.snapshots import Snapshots
+from barlake.operators.bars import BAR_KEY, REVISION, has_key, in_time_order, latest_bars
+from barlake.operators.joins import Tickers, only_tickers, ticker_table
+from barlake.storage import checkpointed, read_or_empty, read_partitions, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -30,8 +33,9 @@ SEQUENCED_BAR = schemas.record(schemas.BAR, seq=schemas.LONG)
 class Lake:
     """Parquet under ``root``, which may be any path or URI that Spark can reach::
 
-        {root}/{env}/dim/tickers.parquet
+        {root}/{env}/dim/tickers/
         {root}/{env}/bars/hourly/ticker=T/year=YYYY/month=MM/
+        {root}/{env}/bars/calendar/timespan=S/
 
     An environment must have one writer at a time. Every write can be repeated safely.
     """
@@ -40,7 +44,6 @@ class Lake:
     root: str
     env: str = "prod"
     width: BarWidth = HOURLY
-    max_file_rows: int = layout.MAX_FILE_ROWS
 
     def __post_init__(self) -> None:
         if self.env not in ENVIRONMENTS:
@@ -52,51 +55,57 @@ class Lake:
 
     @property
     def dim_path(self) -> str:
-        return self.path("dim", "tickers.parquet")
+        return self.path("dim", "tickers")
 
     @property
     def bars_path(self) -> str:
         return self.path("bars", self.width.folder)
 
     def write_dim(self, dim: DataFrame) -> None:
-        """Replace the dim. The old one is touched only once the new one is complete."""
-        complete = checkpointed(dim)
-        if complete.isEmpty():
+        """Replace the dim. Readers see the old one until the new one is complete."""
+        version = self._dims.prepare(dim)
+        if self._dims.read(version).isEmpty():
             raise EmptyUniverseError(f"refusing to replace {self.dim_path} with an empty dim")
-        write_table(complete, self.dim_path, mode="overwrite")
+        self._dims.publish(version)
 
     def read_dim(self) -> DataFrame:
-        """The stored dim; no rows if there is none."""
-        return read_or_empty(self.spark, self.dim_path, schemas.DIM)
+        """The stored dim, or else the single ``tickers.parquet`` of an older lake, or no rows."""
+        if version := self._dims.latest():
+            return self._dims.read(version)
+        return read_or_empty(self.spark, f"{self.dim_path}.parquet", schemas.DIM)
 
     def write_bars(self, bars: DataFrame) -> BatchSize:
-        """Replace, whole, every ticker-month that ``bars`` touches. Repeated bars stay.
+        """Replace, whole, every ticker-month that ``bars`` touches.
 
-        To add to a month without losing the rest of it, use :meth:`upsert_bars`.
+        Repeated bars stay, in the order of their ``seq`` or ``revision``. To add to a month without
+        losing the rest of it, use :meth:`upsert_bars`.
         """
         self._journal.recover()
-        return self._replace_months(bars.select(*schemas.BAR.names).to(schemas.BAR))
+        return self._replace_months(bars, schemas.BAR)
 
     def upsert_bars(self, updates: DataFrame, *, remember_seq: bool = False) -> None:
         """Merge new and corrected bars, leaving one row per time in the months they touch.
 
         An update replaces the stored bar whole, and among updates the highest ``seq`` wins. With
-        ``remember_seq`` that number is stored too, so that it also decides against later batches,
-        which may then come in any order.
+        ``remember_seq`` that number is stored too, and only a higher one replaces the bar, so that
+        batches may come in any order. A merge without it leaves the stored numbers in force.
         """
         self._journal.recover()
-        schema = SEQUENCED_BAR if remember_seq else schemas.BAR
-        incoming = latest_bars(updates.where(has_key())).select(*schema.names).to(schema)
+        seq = F.col("seq") if remember_seq else F.lit(None)
+        incoming = latest_bars(updates.where(has_key())).withColumn("seq", seq).to(SEQUENCED_BAR)
         incoming = checkpointed(layout.with_month(incoming))
-        current = layout.scan_months(self.bars_path, incoming, schema)
-        both = current.withColumn("is_update", F.lit(False)).unionByName(
-            incoming.withColumn("is_update", F.lit(True))
-        )
-        precedence = F.struct("seq", "is_update") if remember_seq else F.col("is_update")
-        self._journal.commit(latest_bars(both, precedence).select(*schema.names))
+        current = layout.scan_months(self.bars_path, incoming, SEQUENCED_BAR)
+        both = current.unionByName(incoming, allowMissingColumns=True)
+        is_update = F.col(REVISION).isNull()
+        precedence = F.struct("seq" if remember_seq else is_update, REVISION)
+        winners = [F.max_by(name, precedence).alias(name) for name in schemas.BAR_VALUES.names]
+        self._journal.commit(both.groupBy(*BAR_KEY).agg(*winners, F.max("seq").alias("seq")))
 
     def scan(self, tickers: Tickers | None = None, *, with_seq: bool = False) -> DataFrame:
-        """Stored bars with their ``year`` and ``month``, in no order. ``None`` is all tickers."""
+        """Stored bars with their ``year``, ``month`` and ``revision``, in no order.
+
+        ``None`` is all tickers.
+        """
         schema = SEQUENCED_BAR if with_seq else schemas.BAR
         return layout.scan_bars(self.spark, self.bars_path, tickers, schema)
 
@@ -112,14 +121,15 @@ class Lake:
         """The bars from ``start`` to ``end``, both included, by time and then ticker.
 
         A date means its midnight UTC, so the rest of the last day is read only with
-        ``end_of_day``. Only the partitions of the months and tickers asked for are opened.
+        ``end_of_day``. Only the folders of the months and tickers asked for are listed. Of a
+        bar's repeats, the latest has the highest ``revision``, which all operators go by.
         No operator needs its input sorted, so pass ``ordered=False`` to save them a shuffle.
         """
         first, last = parse_instant(start), parse_instant(end)
         if end_of_day:
             last = datetime.combine(last.date(), time.max, last.tzinfo)
-        in_range = layout.in_months(first, last) & F.col("timestamp").between(first, last)
-        bars = self.scan(tickers).where(in_range).select(*schemas.BAR.names)
+        months = layout.scan_span(self.spark, self.bars_path, tickers, first, last)
+        bars = months.where(F.col("timestamp").between(first, last)).drop("year", "month")
         return in_time_order(bars) if ordered else bars
 
     def read_ticker(
@@ -129,15 +139,39 @@ class Lake:
         return self.read_bars(start, end, [ticker], end_of_day=end_of_day)
 
     def list_tickers(self) -> DataFrame:
-        """The stored tickers in order, from the file listing alone."""
-        files = layout.list_files(self.spark, self.bars_path)
-        return files.select("ticker").distinct().orderBy("ticker")
+        """The stored tickers in order, from the names of their folders."""
+        return ticker_table(self.spark, layout.stored_tickers(self.spark, self.bars_path))
+
+    def write_calendar_bars(self, bars: DataFrame) -> None:
+        """Replace the bars of each ``timespan`` in ``bars``.
+
+        A ticker-month has few daily or wider bars, so these are kept in one folder per timespan.
+        """
+        rows, path = bars.select("timespan", *schemas.BAR.names), self.path("bars", "calendar")
+        write_table(rows, path, mode="overwrite", partition_by=["timespan"])
+
+    def read_calendar_bars(
+        self, timespans: Sequence[str], tickers: Tickers | None = None
+    ) -> DataFrame:
+        """What :meth:`write_calendar_bars` stored for these timespans."""
+        schema = schemas.record(schemas.record(timespan=schemas.STRING), schemas.BAR)
+        folders = [f"timespan={BarWidth(timespan).timespan}" for timespan in timespans]
+        bars = read_partitions(self.spark, self.path("bars", "calendar"), folders, schema)
+        return only_tickers(bars, tickers)
+
+    @property
+    def _dims(self) -> Snapshots:
+        return Snapshots(self.spark, self.dim_path, schemas.DIM)
 
     @property
     def _journal(self) -> Journal:
-        return Journal(self.spark, self.path("journal", self.width.folder), self._replace_months)
+        return Journal(self.spark, self.path("journal", self.width.folder), self._publish_merge)
+
+    def _publish_merge(self, merged: DataFrame) -> None:
+        has_seq = "seq" in merged.columns and not merged.dropna(subset="seq").isEmpty()
+        self._replace_months(merged, SEQUENCED_BAR if has_seq else schemas.BAR)
 
-    def _replace_months(self, bars: DataFrame) -> BatchSize:
-        size = layout.replace_months(bars, self.bars_path, self.max_file_rows)
+    def _replace_months(self, bars: DataFrame, schema: StructType) -> BatchSize:
+        size = layout.replace_months(bars, self.bars_path, schema)
         logger.info("wrote %s to %s", size, self.bars_path)
         return size

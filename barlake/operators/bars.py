@@ -12,6 +12,9 @@ from barlake.operators.series import Series
 
 BAR_KEY = ("ticker", "timestamp")
 
+# The column by which bars that were read from a lake tell the later of two repeats.
+REVISION = "revision"
+
 
 def normalise_bars(vendor_bars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Vendor bars in the bar schema: time as an instant and NaN as null. No row is dropped."""
@@ -44,9 +47,13 @@ def priced_bars(bars: DataFrame) -> DataFrame:
 
 
 def arrival_order(bars: DataFrame) -> Column:
-    """What decides between repeats of a bar: ``seq``, or else a hash, arbitrary but repeatable."""
-    if "seq" in bars.columns:
-        return F.col("seq")
+    """What decides between repeats of a bar: its ``revision`` in a lake, or its ``seq``.
+
+    Bars with neither go by a hash, which is arbitrary but repeatable.
+    """
+    for name in (REVISION, "seq"):
+        if name in bars.columns:
+            return F.col(name)
     return F.xxhash64(*bars.columns)
 
 

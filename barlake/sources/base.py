@@ -26,4 +26,4 @@ class MarketSource(Protocol):
         """Listing rows that cover ``universe``, with ``seq`` as their order of arrival."""
 
     def fetch_bars(self, tickers: Tickers, days: DayRange) -> Fetched:
-        """The hourly bars of ``tickers`` for ``days``, in the bar schema."""
+        """The hourly bars of ``tickers`` for ``days``, with a ``seq`` that orders repeats."""

@@ -1,74 +1,84 @@
 """Reading a lake whose files were written one by one, each with its own inferred types.
 
 Such files differ in time unit and in whether a column holds integers or doubles, and Spark's
-Parquet scan accepts only one physical type per column. So Spark lists the files, spreads them
-over tasks and delivers their bytes, and Arrow casts each according to its own footer. The rare file
-that is too large for one task gets a scan of its own, which Spark can split.
+Parquet scan accepts only one physical type per column. So tasks read every file's footer, the files
+are grouped by their types, and each of the few groups gets one native scan.
+
+The footers are read by Arrow, which wrote such a lake and has to be able to reach it.
 """
 
+import re
 from collections.abc import Iterator
 from functools import reduce
-from urllib.parse import unquote
+from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from barlake import schemas
+from barlake.functions.literals import local_frame
 from barlake.lake.layout import list_files
-from barlake.operators.bars import bar_values
-from barlake.session import using_settings
-
-MAX_WHOLE_FILE_BYTES = 128 * 2**20
+from barlake.operators.bars import REVISION, bar_values
+from barlake.storage import literal_path
 
-_ARROW_BAR = to_arrow_schema(schemas.BAR)
+_READ_BAR = schemas.record(schemas.BAR, **{REVISION: schemas.LONG})
 
 
 def read_legacy_bars(spark: SparkSession, bars_path: str) -> DataFrame:
-    """All bars under ``ticker=T/year=Y/month=M`` in the bar schema.
+    """All bars under ``ticker=T/year=Y/month=M`` in the bar schema, with their ``revision``.
 
-    The ticker in a file wins over the one in its path, and a column that it lacks is null.
+    The ticker in a file wins over the one in its path, and a column that it lacks is null. Numbers
+    are cast like the vendor's, so a count loses its fraction.
     """
-    files = list_files(spark, bars_path)
-    small = files.where(F.col("length") <= MAX_WHOLE_FILE_BYTES).select("ticker", "content")
-    large = files.where(F.col("length") > MAX_WHOLE_FILE_BYTES).select("ticker", "path")
-    scans = [_scan_file(spark, unquote(path), ticker) for ticker, path in large.collect()]
-    return reduce(DataFrame.unionByName, scans, small.mapInArrow(_decode_files, schemas.BAR))
+    files = list_files(spark, bars_path).select("path")
+    typed = files.mapInArrow(_with_scan_schemas, "path string, schema string")
+    groups = typed.toArrow().group_by("schema").aggregate([("path", "list")]).to_pylist()
+    scans = [_scan(spark, group["schema"], group["path_list"]) for group in groups]
+    return reduce(DataFrame.unionByName, scans, local_frame(spark, [], _READ_BAR))
 
 
-def _scan_file(spark: SparkSession, path: str, ticker: str) -> DataFrame:
-    with using_settings(spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}):
-        found = {field.name: field.dataType for field in spark.read.parquet(path).schema}
-    in_nanoseconds = found.pop("timestamp") == schemas.LONG
-    declared = schemas.VENDOR_BAR if in_nanoseconds else schemas.BAR
-    types = {field.name: found.get(field.name, field.dataType) for field in declared}
+def _scan(spark: SparkSession, schema: str, paths: list[str]) -> DataFrame:
+    rows = spark.read.schema(schema).parquet(*map(literal_path, paths))
+    in_nanoseconds = rows.schema["timestamp"].dataType == schemas.LONG
     instant = "timestamp_micros(timestamp DIV 1000)" if in_nanoseconds else "timestamp"
-    rows = spark.read.schema(schemas.record(**types)).parquet(path)
+    # The name is escaped once in its folder and once more in the file's URI.
+    in_path = F.regexp_extract("_metadata.file_path", ".*/ticker=([^/]*)/", 1)
+    for _ in range(2):
+        in_path = F.try_url_decode(F.replace(in_path, F.lit("+"), F.lit("%2B")))
     return rows.select(
-        F.coalesce("ticker", F.lit(ticker)).alias("ticker"),
+        F.coalesce("ticker", in_path).alias("ticker"),
         F.expr(instant).alias("timestamp"),
         *bar_values(),
+        F.col("_metadata.row_index").alias(REVISION),
     )
 
 
-def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_scan_schemas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for ticker, content in zip(batch["ticker"], batch["content"], strict=True):
-            file = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
-            for rows in file.iter_batches(use_threads=False):
-                columns = {field.name: _as_declared(rows, field) for field in _ARROW_BAR}
-                columns["ticker"] = columns["ticker"].fill_null(ticker)
-                yield pa.RecordBatch.from_pydict(columns, _ARROW_BAR)
+        paths, found = batch["path"].to_pylist(), []
+        first_uri = quote(re.sub("^s3[an]:", "s3:", paths[0]), safe=":/")
+        file_system, first_location = FileSystem.from_uri(first_uri)
+        authority = paths[0].removesuffix(first_location)
+        for path in paths:
+            with file_system.open_input_file(path.removeprefix(authority)) as file:
+                footer = pq.ParquetFile(file, coerce_int96_timestamp_unit="us")
+                found.append(_scan_schema(footer.schema_arrow))
+        yield batch.append_column("schema", pa.array(found))
 
 
-def _as_declared(rows: pa.RecordBatch, field: pa.Field) -> pa.Array:
-    if field.name not in rows.schema.names:
-        return pa.nulls(len(rows), field.type)
-    values = rows[field.name]
-    if pa.types.is_floating(values.type):
-        values = pc.if_else(pc.is_nan(values), None, values)
-    # Nanoseconds and the last digits of a huge volume may be lost; a count must be exact.
-    return values.cast(field.type, safe=pa.types.is_integer(field.type))
+def _scan_schema(in_file: pa.Schema) -> str:
+    """The bar columns in the types with which Spark can scan a file."""
+    types = {field.name: field.dataType.simpleString() for field in schemas.BAR}
+    for field in in_file:
+        if field.name not in types:
+            continue
+        if pa.types.is_floating(field.type):
+            types[field.name] = "double"
+        elif pa.types.is_uint64(field.type):
+            types[field.name] = "decimal(20,0)"
+        elif pa.types.is_integer(field.type) or getattr(field.type, "unit", None) == "ns":
+            types[field.name] = "bigint"
+    return ", ".join(map(" ".join, types.items()))

@@ -50,7 +50,7 @@ class LandedTables:
     def fetch_bars(self, tickers: Tickers | None, days: DayRange) -> Fetched:
         rows = read_table(self.spark, self.data_dir, "raw_bars")
         wanted = only_tickers(rows.where(days.contains_millis(F.col("timestamp"))), tickers)
-        return Fetched(normalise_bars(wanted))
+        return Fetched(normalise_bars(wanted, keep=["seq"]))
 
 
 class RecordedResponses(LandedTables):

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake.functions.literals import local_frame
@@ -23,7 +25,9 @@ _PARQUET_OPTIONS = {
 # Spark's default, INT96, has no statistics, so time filters could skip no row groups.
 STANDARD_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LOOKUP_THREADS = 16
 _GLOB_ESCAPES = str.maketrans({character: f"\\{character}" for character in "\\{}[]*?"})
 
 
@@ -66,7 +70,7 @@ def write_table(
 ) -> None:
     """Write snappy Parquet. Overwriting a partitioned table replaces only the given partitions."""
     with using_settings(rows.sparkSession, STANDARD_TIMESTAMPS):
-        writer = rows.write.options(**_PARQUET_OPTIONS)
+        writer = rows.write.options(**_PARQUET_OPTIONS).option(_SUCCESS_FILE, not partition_by)
         writer.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
 
 
@@ -76,11 +80,19 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def read_partitions(
-    spark: SparkSession, path: str, partitions: Sequence[str], schema: StructType
+    spark: SparkSession,
+    path: str,
+    partitions: Sequence[str],
+    schema: StructType,
+    *,
+    row_index: str | None = None,
 ) -> DataFrame:
-    """A few named folders of a table, without listing the rest. Missing ones give no rows."""
+    """Named folders of a table, without listing the rest. Missing ones give no rows.
+
+    ``row_index`` names one more column, for each row's place in its file.
+    """
     folders = [f"{path}/{partition}" for partition in partitions]
-    return _read_existing(spark, folders, schema, basePath=path)
+    return _read_existing(spark, folders, schema, row_index=row_index, basePath=path)
 
 
 def read_files(spark: SparkSession, path: str, pattern: str, schema: StructType) -> DataFrame:
@@ -88,15 +100,27 @@ def read_files(spark: SparkSession, path: str, pattern: str, schema: StructType)
     return _read_existing(spark, [path], schema, "binaryFile", pathGlobFilter=pattern)
 
 
+def literal_path(path: str) -> str:
+    """``path`` in the form in which Spark's readers don't take it for a pattern."""
+    return path.translate(_GLOB_ESCAPES)
+
+
 def _read_existing(
-    spark: SparkSession, paths: Sequence[str], schema: StructType, source="parquet", **options: str
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: StructType,
+    source: str = "parquet",
+    row_index: str | None = None,
+    **options: str,
 ) -> DataFrame:
-    found = [path.translate(_GLOB_ESCAPES) for path in _existing(spark, paths)]
-    if not found:
-        return local_frame(spark, [], schema)
-    # By default Spark lists each folder in a task of its own, which mostly costs its start-up.
-    with using_settings(spark, {_LISTING_TASKS: str(shuffle_partitions(spark))}):
-        return spark.read.load(found, source, schema, **options).select(*schema.names)
+    if found := list(map(literal_path, _existing(spark, paths))):
+        # By default Spark lists each folder in a task of its own, which mostly costs its start-up.
+        with using_settings(spark, {_LISTING_TASKS: str(shuffle_partitions(spark))}):
+            rows = spark.read.load(found, source, schema, **options)
+        place = F.col("_metadata.row_index")
+    else:
+        rows, place = local_frame(spark, [], schema), F.lit(0).cast("long")
+    return rows.select(*schema.names, *([place.alias(row_index)] if row_index else []))
 
 
 def stored(
@@ -117,24 +141,54 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(_existing(spark, [path]))
 
 
-def _existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    """Those of some paths on one file system that exist."""
+def _look_up(spark: SparkSession, paths: Sequence[str], ask: Callable) -> list:
+    """``ask(file_system, location)`` for paths on one file system, several at a time.
+
+    Spark looks up the paths of a read in the same way, to hide the latency of an object store.
+    """
     if not paths:
         return []
-    file_system, _ = hadoop_path(spark, paths[0])
+    file_system, first = hadoop_path(spark, paths[0])
+    if len(paths) == 1:
+        return [ask(file_system, first)]
     locate = spark._jvm.org.apache.hadoop.fs.Path
-    return [path for path in paths if file_system.exists(locate(path))]
+    with ThreadPoolExecutor(_LOOKUP_THREADS) as pool:
+        return list(pool.map(lambda path: ask(file_system, locate(path)), paths))
+
+
+def _existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    found = _look_up(spark, paths, lambda file_system, location: file_system.exists(location))
+    return [path for path, is_there in zip(paths, found, strict=True) if is_there]
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder with few entries; none if the folder is missing."""
-    file_system, location = hadoop_path(spark, folder)
+    """The sorted names in a folder, but not below it; none if the folder is missing."""
+    return child_names_of_each(spark, [folder])[0]
+
+
+def child_names_of_each(spark: SparkSession, folders: Sequence[str]) -> list[list[str]]:
+    def names(file_system, location) -> list[str]:
+        entries = file_system.listStatus(location) if file_system.exists(location) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    return _look_up(spark, folders, names)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; empty if the file is missing."""
+    file_system, location = hadoop_path(spark, path)
     if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
 
 
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, whose presence records that a step has finished."""
-    file_system, location = hadoop_path(spark, path)
-    file_system.create(location).close()
+    write_text(spark, path, "")

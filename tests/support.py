@@ -31,6 +31,8 @@ FAR_TIME_ZONE = {"spark.sql.session.timeZone": "Australia/Adelaide"}
 
 
 def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

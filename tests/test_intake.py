@@ -2,6 +2,7 @@
 
 import json
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -83,9 +84,7 @@ def test_listing_folders_are_stacked_by_the_fields_they_have(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("far_time_zone")
-@pytest.mark.parametrize("whole_file_bytes", [0, 10**6], ids=["large files", "small files"])
-def test_a_lake_written_by_pandas_gets_one_schema(lake, tmp_path, monkeypatch, whole_file_bytes):
-    monkeypatch.setattr("barlake.sources.legacy.MAX_WHOLE_FILE_BYTES", whole_file_bytes)
+def test_a_lake_written_by_pandas_gets_one_schema(lake, tmp_path):
     legacy = tmp_path / "legacy"
 
     def write_month(ticker: str, time: str, unit: str, zone: str | None, /, **columns) -> None:
@@ -95,14 +94,16 @@ def test_a_lake_written_by_pandas_gets_one_schema(lake, tmp_path, monkeypatch, w
         pd.DataFrame(columns, index).to_parquet(folder / "data.parquet")
 
     write_month("X:BTC", "2024-01-31T23:00", "ns", "UTC", ticker="X:BTC", volume=7, transactions=2)
-    write_month("X:BTC", "2024-02-01T00:00", "us", "UTC", volume=7.5, transactions=3.0, vwap=None)
+    write_month("X:BTC", "2024-02-01T00:00", "us", "UTC", volume=7.5, transactions=3.5, vwap=None)
     write_month("0700", "2024-02-02T00:00", "ms", None, ticker="0700", volume=NAN, transactions=NAN)
+    write_month("Y%3AA+B C", "2024-02-03T00:00", "us", "UTC", volume=np.uint64(9))
     source_files = data_files(legacy)
 
-    assert intake.import_legacy(lake, str(legacy)).n_rows == 3
+    assert intake.import_legacy(lake, str(legacy)).n_rows == 4
     assert rows(lake.scan(), "ticker", "timestamp", "volume", "transactions") == [
         ("0700", at("2024-02-02"), None, None),
         ("X:BTC", at("2024-01-31T23:00"), 7.0, 2),
         ("X:BTC", at("2024-02-01"), 7.5, 3),
+        ("Y:A+B C", at("2024-02-03"), 9.0, None),
     ]
     assert data_files(legacy) == source_files

@@ -8,7 +8,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from barlake import schemas
@@ -17,9 +17,25 @@ from barlake.functions.widths import BarWidth
 from barlake.lake import layout, maintenance
 from barlake.lake.layout import BatchSize
 from barlake.lake.store import Lake
+from barlake.operators.bars import close_series, daily_closes
+from barlake.operators.joins import ticker_table
+from barlake.operators.resample import resample_to_widths
 from barlake.plans.lake import lake_compact
 from barlake.plans.lake_sql import COMPACT_MONTHS_SQL
-from tests.support import assert_same, at, bar, bars, data_files, in_order, rows, run_sql, table
+from barlake.session import using_settings
+from barlake.sources.tables import landed_bars
+from tests.support import (
+    assert_same,
+    at,
+    bar,
+    bars,
+    data_files,
+    in_order,
+    rows,
+    run_sql,
+    sample_tables,
+    table,
+)
 
 
 def months(lake: Lake) -> list[str]:
@@ -49,7 +65,7 @@ def test_each_ticker_and_utc_month_is_one_sorted_snappy_file(spark, lake):
     )
     size = lake.write_bars(batch)
 
-    assert size == BatchSize(4, n_tickers=1, n_partitions=2, n_rejected=2, largest_partition=3)
+    assert size == BatchSize(4, n_tickers=1, n_partitions=2, n_rejected=2)
     assert lake.bars_path.endswith("/prod/bars/hourly")
     assert months(lake) == ["ticker=A/year=2024/month=01", "ticker=A/year=2024/month=02"]
     january = pq.ParquetFile(Path(lake.bars_path, data_files(lake.bars_path)[0]))
@@ -72,13 +88,49 @@ def test_a_write_replaces_whole_months_and_leaves_other_files_alone(spark, lake)
     assert data_files(lake.bars_path)[1:] == others
 
 
-def test_an_oversized_month_is_spread_over_files_even_if_it_is_all_copies(spark, lake):
-    copies = bars(spark, *[bar("A", "2024-01-02")] * 400, bar("B", "2024-01-02")).repartition(8)
-    replace(lake, max_file_rows=100).write_bars(copies)
+def test_a_huge_month_is_one_file_like_any_other(spark, lake):
+    huge = bars(spark, bar("A", "2024-01-02")).crossJoin(spark.range(3_000_001))
+    small = bars(spark, *[bar("B", f"2024-{month:02}-02") for month in range(1, 11)] * 40)
+    size = lake.write_bars(huge.drop("id").union(small))
+    assert size.n_rows == 3_000_401 and len(months(lake)) == len(set(months(lake))) == 11
 
-    sizes = [pq.read_metadata(Path(lake.bars_path, f)).num_rows for f in data_files(lake.bars_path)]
-    assert sum(sizes) == 401
-    assert max(sizes) <= 110
+
+def test_a_write_computes_its_source_once(spark, lake):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    source = bars(spark, bar("A", "2024-01-02"), bar("B", "2024-01-02"), bar("B", None))
+    assert lake.write_bars(source.mapInArrow(count_rows, source.schema)) == BatchSize(2, 2, 2, 1)
+    assert computed.value == 3
+
+
+def test_an_empty_batch_writes_no_file(spark, lake):
+    assert lake.write_bars(bars(spark)) == BatchSize(0, 0, 0, 0)
+    assert not any(path.is_file() for path in Path(lake.root).rglob("*"))
+
+
+def test_the_latest_revision_wins_wherever_the_bars_go(spark, lake, tmp_path):
+    days = [f"2024-01-{number:02}T15:00" for number in range(1, 21)]
+    revised = [bar("A", time, close) for close in (3.0, 1.0, 2.0) for time in days]
+    lake.write_bars(bars(spark, *revised).repartition(5))
+    dev = replace(lake, env="dev")
+    dev.write_bars(lake.scan())
+    dev.upsert_bars(bars(spark, bar("A", "2024-01-25T15:00", 2.0)))
+    compact = maintenance.compact(lake, str(tmp_path / "compact"))
+
+    for found in (lake.read_bars("2024-01-01", "2024-02-01"), dev.scan(), compact):
+        assert set(rows(daily_closes(found), "close")) == {(2.0,)}
+
+
+def test_research_on_a_lake_sees_the_closes_of_the_landed_bars(spark, lake):
+    landed = landed_bars(spark, sample_tables("sf0.01"))
+    lake.write_bars(landed)
+    assert_same(daily_closes(lake.scan()), daily_closes(landed))
+    assert_same(close_series(lake.scan()).frame, close_series(landed).frame)
 
 
 def test_tickers_come_back_as_written(spark, lake):
@@ -96,7 +148,7 @@ def test_a_read_ends_at_midnight_unless_told_otherwise(spark, lake):
 
     def read(**options) -> list[tuple]:
         found = lake.read_bars(datetime(2024, 1, 31, 23), "2024-02-01", **options)
-        assert found.columns == schemas.BAR.names
+        assert found.columns == [*schemas.BAR.names, "revision"]
         return in_order(found, "timestamp", "ticker")
 
     assert read() == [(at(time), ticker) for time in times[:2] for ticker in "AB"]
@@ -115,12 +167,10 @@ def test_reads_that_find_nothing_have_the_full_schema(spark, lake):
         replace(lake, env="dev").read_bars("2024-01-01", "2024-02-01"),
         replace(lake, width=BarWidth("day")).read_bars("2024-01-01", "2024-02-01"),
     ):
-        assert (nothing.schema, nothing.count()) == (schemas.BAR, 0)
+        assert (nothing.drop("revision").schema, nothing.count()) == (schemas.BAR, 0)
 
 
-@pytest.mark.parametrize("named_folders", [0, 10])
-def test_reads_and_merges_open_only_the_months_they_need(spark, lake, monkeypatch, named_folders):
-    monkeypatch.setattr(layout, "_MAX_NAMED_FOLDERS", named_folders)
+def test_reads_and_merges_open_only_the_months_they_need(spark, lake):
     lake.write_bars(bars(spark, *[bar(t, d) for t in "AB" for d in ("2024-01-05", "2024-02-05")]))
     damage(lake, "ticker=A/year=2024/month=02")
     assert len(rows(lake.read_bars("2024-01-01", "2024-01-31"))) == 2
@@ -131,15 +181,39 @@ def test_reads_and_merges_open_only_the_months_they_need(spark, lake, monkeypatc
     assert len(rows(lake.read_ticker("A", "2024-01-01", "2024-01-31"))) == 2
 
 
-def test_long_ticker_lists_and_large_merges_take_the_other_way(spark, lake, monkeypatch):
-    monkeypatch.setattr(layout, "_MAX_NAMED_FOLDERS", 1)
-    monkeypatch.setattr(layout, "_MAX_BROADCAST_MONTHS", 1)
-    lake.write_bars(bars(spark, *[bar(ticker, "2024-01-05", 1.0) for ticker in "ABC"]))
-    untouched = data_files(lake.bars_path)[-1]
-    lake.upsert_bars(bars(spark, bar("A", "2024-01-05", 2.0), bar("B", "2024-01-06", 3.0)))
+def test_no_other_month_is_even_listed_however_many_are_needed(spark, lake):
+    names = [f"T{number}" for number in range(501)]
+    lake.write_bars(bars(spark, *[bar(t, f"2024-0{n}-05") for t in names[:2] for n in (1, 2)]))
+    # Spark refuses a table in whose listing it meets this folder.
+    trap = Path(lake.bars_path, "ticker=T0/year=2024/month=02/trap=1")
+    trap.mkdir()
+    (trap / "made-up.parquet").write_bytes(b"this is not Parquet")
+    with pytest.raises(PySparkException, match="CONFLICTING"):
+        lake.scan()
+
+    assert lake.list_tickers().count() == 2
+    assert lake.read_bars("2023-01-01", "2024-01-31", ticker_table(spark, names)).count() == 2
+    lake.upsert_bars(bars(spark, *[bar(name, "2024-01-06") for name in names]))
+    assert lake.read_bars("2024-01-01", "2024-01-31").count() == 503
+
+
+def test_a_plain_merge_does_not_let_an_older_streamed_update_back_in(spark, lake):
+    def stream(seq: int, close: float) -> None:
+        updates = [bar("A", time, close, seq=seq) for time in ("2024-01-02", "2024-01-03")]
+        lake.upsert_bars(bars(spark, *updates), remember_seq=True)
+
+    stream(7, 7.0)
+    lake.upsert_bars(bars(spark, bar("A", "2024-01-03", 1.0)))
+    stream(5, 5.0)
+    stream(7, 7.0)
+    assert closes(lake) == [("A", 1.0), ("A", 7.0)]
 
-    assert rows(lake.scan(["A", "B"]), "ticker", "close") == [("A", 2.0), ("B", 1.0), ("B", 3.0)]
-    assert data_files(lake.bars_path)[-1] == untouched
+
+def test_calendar_bars_are_read_by_timespan_and_ticker(spark, lake):
+    hourly = bars(spark, *[bar(t, d) for t in "AB" for d in ("2024-01-02", "2024-01-03")])
+    lake.write_calendar_bars(resample_to_widths(hourly, [BarWidth("day"), BarWidth("week")]))
+    assert lake.read_calendar_bars(["day", "year"]).count() == 4
+    assert rows(lake.read_calendar_bars(["week"], ["B"]), "ticker", "volume") == [("B", 200.0)]
 
 
 def test_a_merge_keeps_the_rest_of_the_month_and_can_be_repeated(spark, lake):
@@ -185,9 +259,17 @@ def test_the_dim_is_replaced_whole_but_never_by_nothing(spark, lake):
     assert rows(lake.read_dim(), "ticker", "cik") == [("B", "007")]
 
 
+def test_a_dim_write_that_fails_leaves_the_old_dim(spark, lake):
+    lake.write_dim(table(spark, schemas.DIM, [{"ticker": "A"}]))
+    with using_settings(spark, {"parquet.block.size": "no number"}), pytest.raises(Exception):
+        lake.write_dim(table(spark, schemas.DIM, [{"ticker": "B"}]))
+    assert rows(lake.read_dim(), "ticker") == [("A",)]
+
+
 def test_a_dim_that_pandas_wrote_as_one_file_is_read_and_replaced(lake):
     Path(lake.dim_path).parent.mkdir(parents=True)
-    pd.DataFrame({"ticker": ["A", "B"], "cik": ["007", None]}).to_parquet(lake.dim_path, index=True)
+    old_dim = pd.DataFrame({"ticker": ["A", "B"], "cik": ["007", None]})
+    old_dim.to_parquet(lake.path("dim", "tickers.parquet"), index=True)
     assert rows(lake.read_dim(), "ticker", "cik", "name") == [("A", "007", None), ("B", None, None)]
     lake.write_dim(lake.read_dim().dropna(subset="cik"))
     assert rows(lake.read_dim(), "ticker") == [("A",)]
