@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.errors import EmptyUniverseError
-from barlake.functions.dates import DayRange, When, utc_month_start
+from barlake.functions.dates import DayRange, When
 from barlake.lake.layout import BatchSize, list_files
 from barlake.lake.store import Lake
-from barlake.operators.joins import Tickers, distinct_names, join_lookup, ticker_table
+from barlake.operators.joins import Tickers, distinct_names, ticker_table
 from barlake.operators.universe import US_COMMON_STOCKS, Universe, build_dim
 from barlake.sources.base import MarketSource
 from barlake.sources.responses import failed_requests, log_failures
@@ -70,7 +70,7 @@ def backfill(
     wanted = _tickers_to_load(lake, tickers)
 
     progress_path = lake.path("backfill", "finished", f"{days.first}_{days.last}")
-    report_path = lake.path("backfill", "requests", uuid.uuid4().hex)
+    report_path = new_report_path(lake)
     waves = [wanted]
     if resumable_waves:
         waves = _unfinished_waves(ticker_table(spark, wanted), progress_path, resumable_waves)
@@ -128,17 +128,30 @@ def _record_finished(wave: DataFrame, report: DataFrame | None, progress_path: s
     write_table(wave, progress_path, mode="append")
 
 
-def top_up(lake: Lake, vendor: Vendor, market_days: DataFrame) -> BatchSize:
-    """Fetch only the months that the dim's tickers still need, going by the lake's file listing."""
+def new_report_path(lake: Lake) -> str:
+    """Where one run keeps the outcome of its requests."""
+    return lake.path("backfill", "requests", uuid.uuid4().hex)
+
+
+def top_up(lake: Lake, vendor: Vendor, market_days: DataFrame) -> BackfillResult:
+    """Fetch only the months that the dim's tickers still need, going by the lake's file listing.
+
+    A month is replaced only if its request succeeded. The report names every one that failed.
+    """
     tickers = ticker_table(lake.spark, _tickers_to_load(lake, None))
     requests = top_up_requests(tickers, list_files(lake.spark, lake.bars_path), market_days)
     fetched = vendor.fetch_spans(requests, lake.width)
-    log_failures(fetched.report)
-    # A single stray bar from a month that was not asked for would replace that whole month.
-    months = F.explode(_months_between(F.col("from_date"), F.col("to_date"))).alias("month_start")
-    dated = fetched.rows.withColumn("month_start", utc_month_start("timestamp"))
-    asked_for = requests.select("ticker", months)
-    return lake.write_bars(join_lookup(dated, asked_for, asked_for.columns, "left_semi"))
+    size = lake.write_bars(fetched.rows)
+    report = stored(fetched.report, new_report_path(lake))
+    log_failures(report)
+    return BackfillResult(lake, size.n_rows, size.n_tickers, size.n_partitions, report)
+
+
+def requested_months(report: DataFrame) -> DataFrame:
+    """Each ``ticker``, ``year`` and ``month`` that the requests of a report cover."""
+    months = F.explode(_months_between(F.trunc("from_date", "month"), F.col("to_date")))
+    starts = report.select("ticker", months.alias("start"))
+    return starts.select("ticker", F.year("start").alias("year"), F.month("start").alias("month"))
 
 
 def _months_between(first: Column, last: Column) -> Column:

@@ -73,7 +73,7 @@ def fetch_bars_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     fetched = responses.read_bar_responses(read_table(spark, data_dir, "bar_responses"))
     failed = responses.failed_requests(fetched.report)
     responses.log_failures(stored(failed, new_folder(spark, "failed-requests")))
-    return in_time_order(fetched.rows)
+    return in_time_order(fetched.rows.select(*schemas.BAR.names))
 
 
 def fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:

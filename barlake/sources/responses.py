@@ -37,6 +37,9 @@ _BAR_NUMBERS = schemas.record(
     **dict.fromkeys(("timestamp", *schemas.BAR_VALUES.names), schemas.DOUBLE)
 )
 
+# Enough for the place of a bar in a month of second bars, the largest answer that is asked for.
+_PLACE_BITS = 24
+
 _NAMES_IN_LOG = 100
 
 
@@ -50,18 +53,26 @@ def final_attempts(responses: DataFrame, request: Sequence[str]) -> DataFrame:
     return settled.where(F.col("position") == F.col("attempts")).drop("position")
 
 
+def _enveloped() -> Column:
+    """``body`` inside an envelope, which exposes any text after the end of its JSON.
+
+    Such text breaks the envelope, adds a key to it, or closes it before its true checksum.
+    """
+    checksum = F.crc32("body").cast("string")
+    return F.concat(F.lit('{"content":'), "body", F.lit(',"checksum":'), checksum, F.lit("}"))
+
+
 def _parse_body(content: DataType) -> Column:
-    """Parse ``body`` inside an envelope, which exposes any text after the end of the JSON."""
-    envelope = F.concat(F.lit('{"content":'), F.col("body"), F.lit(',"complete":true}'))
-    schema = schemas.record(content=content, complete=schemas.BOOLEAN, misfit=schemas.STRING)
-    return F.from_json(envelope, schema, _STRICT_JSON)
+    schema = schemas.record(content=content, checksum=schemas.LONG, misfit=schemas.STRING)
+    return F.from_json(_enveloped(), schema, _STRICT_JSON)
 
 
 def _is_object(parsed: Column) -> Column:
-    return holds(parsed["complete"]) & parsed["misfit"].isNull() & parsed["content"].isNotNull()
+    is_whole = holds(parsed["checksum"] == F.crc32("body")) & parsed["misfit"].isNull()
+    return is_whole & parsed["content"].isNotNull()
 
 
-def settle(responses: DataFrame, request: Sequence[str]) -> DataFrame:
+def settle(responses: DataFrame, request: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per request: ``status``, ``attempts``, ``n_results``, and ``results`` as JSON.
 
     A request has ``failed`` unless its final attempt is ok with a well-formed JSON object as
@@ -71,6 +82,7 @@ def settle(responses: DataFrame, request: Sequence[str]) -> DataFrame:
     nothing = F.array().cast(listed["results"].dataType)
     results = (
         F.when(F.col("outcome") != OK, None)
+        .when(F.array_size(F.json_object_keys(_enveloped())) != 2, None)
         .when(_is_object(F.col("parsed")), F.coalesce("parsed.content.results", nothing))
         .when(_is_object(_parse_body(schemas.record(results=schemas.STRING))), nothing)
     )
@@ -88,6 +100,7 @@ def settle(responses: DataFrame, request: Sequence[str]) -> DataFrame:
         "attempts",
         F.zeroifnull("n_results").cast("long").alias("n_results"),
         "results",
+        *keep,
     )
 
 
@@ -104,9 +117,14 @@ def bar_report(settled: DataFrame) -> DataFrame:
 
 
 def read_bar_responses(responses: DataFrame) -> Fetched:
-    """The bars of all successful requests, repeats included, and the report on every request."""
-    settled = checkpointed(settle(responses, BAR_REQUEST))
-    bars = normalise_bars(result_rows(settled, _BAR_NUMBERS, "ticker"))
+    """The bars of all successful requests, repeats included, and the report on every request.
+
+    A bar keeps its request's dates. Its ``seq`` goes by its response and then its place there.
+    """
+    settled = checkpointed(settle(responses, BAR_REQUEST, keep=["response_id"]))
+    results = result_rows(settled, _BAR_NUMBERS, *BAR_REQUEST, "response_id")
+    seq = F.shiftleft("response_id", _PLACE_BITS).bitwiseOR(F.col("result_index"))
+    bars = normalise_bars(results.withColumn("seq", seq), keep=["seq", "from_date", "to_date"])
     return Fetched(bars, bar_report(settled))
 
 
@@ -126,7 +144,10 @@ def failed_requests(report: DataFrame) -> DataFrame:
 
 
 def log_failures(report: DataFrame) -> None:
-    """Warn with the number of tickers that had a failed request, and the first of their names."""
+    """Warn with the number of tickers that had a failed request, and the first of their names.
+
+    This is only a notice. Every job that fetches also returns or stores its whole report.
+    """
     tickers = failed_requests(report).select("ticker").distinct()
     names = [row.ticker for row in tickers.orderBy("ticker").take(_NAMES_IN_LOG)]
     if names:

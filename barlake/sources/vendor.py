@@ -25,10 +25,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from barlake import schemas
 from barlake.errors import VendorError
-from barlake.functions.dates import DAY_SECONDS, HOUR_SECONDS, DayRange, When
+from barlake.functions.dates import DAY_SECONDS, HOUR_SECONDS, DayRange, When, utc_date
 from barlake.functions.literals import local_frame
 from barlake.functions.widths import HOURLY, BarWidth
-from barlake.operators.bars import in_time_order
+from barlake.operators.bars import BAR_KEY, in_time_order
 from barlake.operators.joins import Tickers, ticker_table
 from barlake.operators.universe import US_COMMON_STOCKS, Universe, build_dim
 from barlake.sources import responses
@@ -60,31 +60,26 @@ class Vendor:
         end: When,
         width: BarWidth = HOURLY,
         adjusted: bool = True,
-    ) -> DataFrame:
-        """The bars of one ticker or many, in time order. Failed tickers are logged and skipped."""
+    ) -> Fetched:
+        """The bars of one ticker or many, as answered and in time order, and the whole report."""
         wanted = [tickers] if isinstance(tickers, str) else tickers
-        fetched = self.fetch_spans(self._spans(wanted, DayRange.of(start, end)), width, adjusted)
+        fetched = self._answers(self._spans(wanted, DayRange.of(start, end)), width, adjusted)
         responses.log_failures(fetched.report)
-        return in_time_order(fetched.rows)
+        return replace(fetched, rows=in_time_order(fetched.rows.select(*schemas.BAR.names)))
 
     def fetch_bars(self, tickers: Tickers, days: DayRange) -> Fetched:
         """Adjusted hourly bars for exactly these days, and the report on their requests."""
-        fetched = self.fetch_spans(self._spans(tickers, days))
-        # Once written, a single stray bar from the next month would replace that whole month.
-        is_wanted = days.contains_millis(F.unix_millis("timestamp"))
-        return replace(fetched, rows=fetched.rows.where(is_wanted))
+        return self.fetch_spans(self._spans(tickers, days))
 
     def fetch_spans(
         self, spans: DataFrame, width: BarWidth = HOURLY, adjusted: bool = True
     ) -> Fetched:
-        """Bars for rows of ``ticker``, ``from_date`` and ``to_date``, such as a top-up plan."""
-        requests = _in_pieces(spans, width).select(
-            *responses.BAR_REQUEST,
-            F.lit(width.timespan).alias("timespan"),
-            F.lit(width.multiplier).alias("multiplier"),
-            F.lit(adjusted).alias("adjusted"),
-        )
-        return responses.read_bar_responses(self._call("bars", requests))
+        """Bars to store for rows of ``ticker``, ``from_date`` and ``to_date``, such as a top-up.
+
+        There are bars only for the days of the requests that succeeded.
+        """
+        fetched = self._answers(spans, width, adjusted)
+        return replace(fetched, rows=_on_answered_days(fetched))
 
     def listing(self, universe: Universe = US_COMMON_STOCKS) -> DataFrame:
         """The listings of the universe's exchanges. Fails rather than leave one out."""
@@ -124,6 +119,15 @@ class Vendor:
         ends = {"from_date": F.lit(days.first), "to_date": F.lit(days.last)}
         return ticker_table(self.spark, tickers).withColumns(ends)
 
+    def _answers(self, spans: DataFrame, width: BarWidth, adjusted: bool) -> Fetched:
+        requests = _in_pieces(spans, width).select(
+            *responses.BAR_REQUEST,
+            F.lit(width.timespan).alias("timespan"),
+            F.lit(width.multiplier).alias("multiplier"),
+            F.lit(adjusted).alias("adjusted"),
+        )
+        return responses.read_bar_responses(self._call("bars", requests))
+
     def _settled(self, endpoint: str, requests: DataFrame) -> DataFrame:
         return responses.settle(self._call(endpoint, requests), requests.columns)
 
@@ -156,6 +160,25 @@ def _in_pieces(spans: DataFrame, width: BarWidth) -> DataFrame:
     )
 
 
+def _on_answered_days(fetched: Fetched) -> DataFrame:
+    """Drop the bars that an answer holds beyond its days, since one would replace a whole month.
+
+    A vendor's day may end some hours off UTC. So a bar from the day before or after stays if the
+    request for that day succeeded too and did not deliver it.
+    """
+    bars = fetched.rows.withColumn("day", utc_date("timestamp"))
+    day, first, last = F.col("day"), F.col("from_date"), F.col("to_date")
+    succeeded = fetched.report.where(F.col("status") != "failed")
+    answered_edges = succeeded.select("ticker", F.explode(F.array(first, last)).alias("day"))
+    adopted = (
+        bars.where(day.isin(first - 1, last + 1))
+        .join(answered_edges, ["ticker", "day"], "left_semi")
+        .join(bars.where(day.isin(first, last)), list(BAR_KEY), "left_anti")
+    )
+    own = bars.where(day.between(first, last))
+    return own.unionByName(adopted).select(*schemas.BAR.names, "seq")
+
+
 def _numbered(results: DataFrame) -> DataFrame:
     return results.withColumn("seq", F.col("result_index").cast("long"))
 

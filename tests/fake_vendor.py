@@ -25,8 +25,8 @@ class FakeTransport:
         if self.folder:
             (self.folder / f"{uuid.uuid4()}.call").write_text(call)
         self.seen[call] += 1
-        ticker = request.get("ticker")
-        if ticker == "CRASH":
+        ticker = request.get("ticker", "")
+        if ticker.startswith("CRASH") or ticker == "SPILL_THEN_CRASH" and "2024-" in call:
             raise ConnectionError("reset by peer")
         if ticker == "DOWN" or ticker == "BUSY" and self.seen[call] < 3:
             return "bad_response", "<html>try later</html>"
@@ -34,7 +34,8 @@ class FakeTransport:
         return "ok", json.dumps({"results": results})
 
     def bars(self, ticker, from_date, to_date, **_) -> list[dict]:
-        days = [to_date, from_date] + ([to_date + timedelta(days=1)] if ticker == "SPILL" else [])
+        days = [to_date] if ticker == "SPILL_ONLY" else [to_date, from_date]
+        days += [to_date + timedelta(days=1)] if ticker.startswith("SPILL") else []
         starts = [datetime.combine(day, time(15), UTC).timestamp() for day in days]
         return [{"timestamp": int(start * 1000), "close": 4, "otc": True} for start in starts]
 

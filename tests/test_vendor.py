@@ -51,13 +51,19 @@ def test_the_wait_doubles_between_attempts(monkeypatch):
 def test_bars_come_in_time_order_and_failures_are_named(vendor, caplog):
     fetched = vendor.bars(["B", "DOWN", "A"], "2024-01-01", day("2024-02-01"))
     times = (at("2024-01-01T15:00"), at("2024-02-01T15:00"))
-    assert in_order(fetched, "timestamp", "ticker") == [(t, name) for t in times for name in "AB"]
+    assert in_order(fetched.rows, "timestamp", "ticker") == [(t, x) for t in times for x in "AB"]
     assert "1 tickers had failed requests: DOWN" in caplog.text
 
 
+def test_every_failed_ticker_reaches_the_caller(vendor):
+    tickers = sorted(f"CRASH{number}" for number in range(150))
+    report = vendor.bars(tickers, "2024-01-01", "2024-02-01").report
+    assert rows(report, "ticker", "status") == [(ticker, "failed") for ticker in tickers]
+
+
 @pytest.mark.parametrize("tickers", ["QUIET", []])
 def test_nothing_fetched_still_has_the_bar_schema(vendor, tickers):
-    fetched = vendor.bars(tickers, "2024-01-01", "2024-02-01")
+    fetched = vendor.bars(tickers, "2024-01-01", "2024-02-01").rows
     assert (fetched.schema, fetched.count()) == (schemas.BAR, 0)
 
 
@@ -129,6 +135,9 @@ def test_a_body_must_be_one_well_formed_object(spark):
         '{"results": [{"close": 1}]} trailing': "failed",
         '{"results": [{"close": 1}]}}': "failed",
         '{"results": [{"close": 1}]}{}': "failed",
+        '{"results": [{"close": 1}]},"status":"OK"': "failed",
+        '{},"content":{"results": [{"close": 1}]}': "failed",
+        '{"results": [{"close": 1}]},"checksum":0} trailing': "failed",
         '{"status": oops, "results": [{"close": 1}]}': "failed",
         "{'results': []}": "failed",
         '[{"results": []}]': "failed",
