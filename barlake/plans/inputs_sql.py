@@ -36,6 +36,13 @@ def latest(table: str, condition: str = "true") -> str:
         QUALIFY row_number() OVER (PARTITION BY ticker, timestamp ORDER BY seq DESC) = 1)"""
 
 
+def daily_closes(bars: str) -> str:
+    return f"""(
+        SELECT ticker, {exchange_date("timestamp")} AS trade_date,
+               last(close ORDER BY timestamp, seq) AS close
+        FROM {bars} WHERE {positive("close")} GROUP BY ALL)"""
+
+
 VALUE_COLUMNS = "open, high, low, close, volume, vwap, transactions"
 BAR_COLUMNS = f"ticker, timestamp, {VALUE_COLUMNS}"
 MONTH_COLUMNS = "CAST(year(timestamp) AS INT) AS year, CAST(month(timestamp) AS INT) AS month"
@@ -71,10 +78,7 @@ RANGED_BARS = latest(
         AND open BETWEEN low AND high AND close BETWEEN low AND high""",
 )
 
-DAILY_CLOSES = f"""(
-    SELECT ticker, {exchange_date("timestamp")} AS trade_date,
-           last(close ORDER BY timestamp, seq) AS close
-    FROM {TIMED_BARS} WHERE {positive("close")} GROUP BY ALL)"""
+DAILY_CLOSES = daily_closes(TIMED_BARS)
 DAILY_RETURNS = f"""(
     SELECT ticker, trade_date, close / lag(close) OVER ({BY_DAY}) - 1 AS r
     FROM {DAILY_CLOSES} QUALIFY row_number() OVER ({BY_DAY}) > 1)"""

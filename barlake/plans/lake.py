@@ -1,16 +1,18 @@
 """Jobs that write, read and maintain a lake of the landed bars."""
 
 from collections.abc import Collection
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.functions.dates import DayRange
+from barlake.functions.literals import local_frame
 from barlake.functions.widths import BarWidth
 from barlake.lake import layout, maintenance
-from barlake.operators.bars import has_key, latest_bars
+from barlake.lake.daily_table import DailyTable
+from barlake.operators.bars import REVISION, has_key, latest_bars
 from barlake.operators.joins import only_tickers
 from barlake.operators.ranking import with_position
 from barlake.operators.resample import build_bars
@@ -18,14 +20,14 @@ from barlake.operators.universe import with_membership
 from barlake.plans import inputs
 from barlake.plans.ingestion import WATCH_LIST
 from barlake.sources.tables import LandedTables, landed_bars, read_table
-from barlake.storage import cached, checkpointed
+from barlake.storage import checkpointed
 
 
 def lake_write_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all bars to a new lake; count the rows, tickers, partitions and rejected rows."""
-    bars = landed_bars(spark, data_dir)
-    inputs.lake_of(bars)
-    return layout.summarise_batch(bars).drop("largest_partition")
+    counts = asdict(inputs.new_lake(spark).write_bars(landed_bars(spark, data_dir)))
+    schema = schemas.record(**dict.fromkeys(counts, schemas.LONG))
+    return local_frame(spark, [counts.values()], schema)
 
 
 def lake_overwrite_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def lake_read_range(
     spark: SparkSession, data_dir: str, start: str = "2024-01-01", end: str = "2024-02-01"
 ) -> DataFrame:
     """Every stored ticker's bars from one midnight UTC to another, both included."""
-    return inputs.lake_of(landed_bars(spark, data_dir)).read_bars(start, end)
+    return inputs.lake_of(landed_bars(spark, data_dir)).read_bars(start, end).drop(REVISION)
 
 
 def lake_read_tickers(
@@ -70,7 +72,7 @@ def lake_read_tickers(
 ) -> DataFrame:
     """The stored bars of exactly these tickers, through the end of the last day."""
     lake = inputs.lake_of(landed_bars(spark, data_dir))
-    return lake.read_bars(start, end, tickers, end_of_day=True)
+    return lake.read_bars(start, end, tickers, end_of_day=True).drop(REVISION)
 
 
 def lake_list_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +100,7 @@ def lake_load_trade_bars(
     """Build the universe's bars from trades, store them under their width, and count them."""
     trades = only_tickers(read_table(spark, data_dir, "trades"), inputs.universe(spark, data_dir))
     lake = replace(inputs.new_lake(spark), width=BarWidth(timespan, multiplier))
-    with cached(build_bars(trades, lake.width)) as bars:
-        lake.write_bars(bars)
+    lake.write_bars(build_bars(trades, lake.width))
     return maintenance.ticker_inventory(lake)
 
 
@@ -123,3 +124,13 @@ def lake_compare_envs(spark: SparkSession, data_dir: str) -> DataFrame:
     dev = replace(prod, env="dev")
     dev.write_bars(latest_bars(landed_bars(spark, data_dir, "bar_updates")))
     return maintenance.preview_promotion(dev, prod)
+
+
+def refresh_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update a stored table of daily features for the night's bars, and show each earlier close."""
+    table = DailyTable(inputs.lake_of(latest_bars(landed_bars(spark, data_dir))))
+    table.build()
+    old_close = F.col("close").alias("old_close")
+    old = checkpointed(table.read().select("ticker", "trade_date", old_close))
+    table.refresh(landed_bars(spark, data_dir, "bar_updates"))
+    return table.read().join(old, ["ticker", "trade_date"], "left")

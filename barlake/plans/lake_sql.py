@@ -2,6 +2,7 @@
 
 from barlake.plans.inputs_sql import (
     BAR_COLUMNS,
+    BY_DAY,
     LATEST_STORED_BARS,
     LATEST_UPDATES,
     MERGED_BARS,
@@ -11,6 +12,7 @@ from barlake.plans.inputs_sql import (
     TRADES,
     UNIVERSE,
     VALUE_COLUMNS,
+    daily_closes,
     normalised,
 )
 
@@ -74,3 +76,11 @@ SELECT ticker, {MONTH_COLUMNS},
        count(*) - n_added - n_lost - n_same AS n_changed
 FROM prod FULL JOIN dev USING (ticker, timestamp)
 GROUP BY 1, 2, 3 HAVING count(dev.ticker) > 0"""
+
+REFRESH_DAILY_FEATURES_SQL = f"""
+WITH rebuilt AS (
+    SELECT *, close / lag(close) OVER days - 1 AS daily_return,
+           close / lag(close, 20) OVER days - 1 AS momentum
+    FROM {daily_closes(MERGED_BARS)} WINDOW days AS ({BY_DAY}))
+SELECT rebuilt.*, earlier.close AS old_close
+FROM rebuilt LEFT JOIN {daily_closes(LATEST_STORED_BARS)} earlier USING (ticker, trade_date)"""
