@@ -12,7 +12,7 @@ from barlake.lake import layout, maintenance
 from barlake.operators.bars import latest_bars
 from barlake.plans import inputs
 from barlake.sources.tables import landed_bars, read_table
-from barlake.storage import new_folder
+from barlake.storage import new_folder, stored
 from barlake.streaming.alerts import BreakoutAlerts
 from barlake.streaming.daily_bars import DailyBarStream
 from barlake.streaming.feeds import StreamJob, replay
@@ -21,10 +21,8 @@ from barlake.streaming.price_board import PriceBoard
 from barlake.streaming.upserts import upsert_writer
 
 
-def _replay_trades(spark: SparkSession, data_dir: str, *jobs: StreamJob) -> None:
-    """A trade arrives when it is reported, but never before it happens."""
-    arrival = F.unix_seconds(F.greatest("reported_at", "timestamp"))
-    replay(read_table(spark, data_dir, "trades"), arrival, jobs)
+def _replay_trades(spark: SparkSession, data_dir: str, job: StreamJob) -> None:
+    replay(read_table(spark, data_dir, "trades"), F.unix_seconds("reported_at"), [job])
 
 
 def _replay_bars(spark: SparkSession, data_dir: str, table: str, job: StreamJob) -> None:
@@ -34,7 +32,9 @@ def _replay_bars(spark: SparkSession, data_dir: str, table: str, job: StreamJob)
 def stream_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly bars that the feed has closed. Late trades go to a side table."""
     stream = HourlyBarStream(new_folder(spark, "hourly-bars"))
-    _replay_trades(spark, data_dir, stream.bar_writer, stream.late_trade_writer)
+    trades = read_table(spark, data_dir, "trades")
+    jobs = [stream.bar_writer, stream.late_trade_writer]
+    replay(trades, F.unix_seconds("reported_at"), jobs, ending=stream.end_of_feed(trades))
     return stream.bars(spark)
 
 
@@ -47,7 +47,8 @@ def stream_trades_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of every universe ticker's last trade after the whole feed."""
-    board = PriceBoard(new_folder(spark, "price-board"), inputs.dim(spark, data_dir))
+    dim = stored(inputs.dim(spark, data_dir), new_folder(spark, "dim"))
+    board = PriceBoard(new_folder(spark, "price-board"), dim)
     _replay_trades(spark, data_dir, board.writer)
     return board.read(spark)
 

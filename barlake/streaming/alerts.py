@@ -15,6 +15,7 @@ from barlake.operators.ranking import top_per_group
 from barlake.operators.series import Series
 from barlake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from barlake.storage import cached, read_or_empty, write_table
+from barlake.streaming.state import BUCKET, StateTable, buckets_of, with_ticker_bucket
 
 ALERT = record(ticker=STRING, timestamp=TIMESTAMP, direction=STRING, close=DOUBLE, level=DOUBLE)
 _ACCEPTED = record(ticker=STRING, timestamp=TIMESTAMP, close=DOUBLE, seq=LONG, batch=LONG)
@@ -25,11 +26,13 @@ class BreakoutAlerts:
     """Alerts against the last ``lookback`` accepted closes, kept in ``folder``.
 
     A bar is accepted if it is later than every bar of its ticker that arrived before it, so
-    repeats, corrections and late bars are ignored.
+    repeats, corrections and late bars are ignored. The state is kept in ``buckets`` parts, a number
+    that must stay the same, and a batch reads and rewrites only those of its own tickers.
     """
 
     folder: str
     lookback: int = 20
+    buckets: int = 16
 
     def writer(self, vendor_bars: DataFrame) -> DataStreamWriter:
         writer = vendor_bars.writeStream.foreachBatch(self.process_batch)
@@ -39,19 +42,23 @@ class BreakoutAlerts:
         return read_or_empty(spark, f"{self.folder}/alerts", ALERT)
 
     def process_batch(self, vendor_bars: DataFrame, batch_id: int) -> None:
-        """Store the batch's alerts and the state after it. Repeating it writes the same again."""
+        """Store the batch's alerts and the state after it. Repeating it changes nothing."""
+        state = StateTable(vendor_bars.sparkSession, f"{self.folder}/state", _ACCEPTED)
+        if state.has_taken(batch_id):
+            return
         arrivals = (
             priced_bars(normalise_bars(vendor_bars, keep=["seq"]))
             .withColumn("batch", F.lit(batch_id).cast("long"))
             .select(*_ACCEPTED.names)
         )
-        recent = read_or_empty(vendor_bars.sparkSession, self._state(batch_id - 1), _ACCEPTED)
+        touched = buckets_of(with_ticker_bucket(arrivals, self.buckets))
+        recent = state.read(touched).drop(BUCKET)
         with cached(self._with_ranges(recent.unionByName(arrivals))) as accepted:
             new = accepted.where(F.col("batch") == batch_id)
             path = f"{self.folder}/alerts"
             write_table(_breakouts(new), path, mode="overwrite", partition_by=["batch"])
             latest = top_per_group(accepted, ["ticker"], [F.desc("timestamp")], self.lookback)
-            write_table(latest.select(*_ACCEPTED.names), self._state(batch_id), mode="overwrite")
+            state.update(batch_id, touched, lambda _: with_ticker_bucket(latest, self.buckets))
 
     def _with_ranges(self, bars: DataFrame) -> DataFrame:
         """The accepted bars, with the range of the closes before each once there are enough."""
@@ -72,10 +79,6 @@ class BreakoutAlerts:
             .frame
         )
 
-    def _state(self, batch_id: int) -> str:
-        """Batches take turns at two folders, so the state that one starts from stays intact."""
-        return f"{self.folder}/state/{batch_id % 2}"
-
 
 def _first_arrivals(bars: DataFrame) -> DataFrame:
     first = F.min(F.struct("batch", "seq", "close")).alias("arrival")

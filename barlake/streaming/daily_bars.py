@@ -1,10 +1,8 @@
 """A stored table of daily bars that trades keep correcting, however late they come.
 
 A repeat may arrive at any time, and streaming state without a watermark would grow for ever. So
-the ids of counted trades are kept in a table by trade date, of which a batch reads only the dates
-that it touches. Each batch stores the partial bars of its new trades, and the touched dates' bars
-are merged from those. Every write replaces partitions with rows that follow from the batch and the
-ones before it, so a batch can be repeated after stopping at any point.
+the ids of counted trades are kept in a table by hour, of which a batch reads only the hours that it
+touches. The bars are kept by date as partial bars, into which each batch folds its new trades.
 """
 
 from dataclasses import dataclass
@@ -12,18 +10,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from barlake import schemas
-from barlake.functions.dates import exchange_date
+from barlake.functions.dates import HOUR_SECONDS, exchange_date
+from barlake.functions.literals import local_frame
 from barlake.operators import resample
-from barlake.storage import cached, read_or_empty, read_partitions, write_table
+from barlake.storage import cached
+from barlake.streaming.state import BUCKET, StateTable, buckets_of
 
-DAILY_BAR = schemas.record(
-    schemas.record(ticker=schemas.STRING, trade_date=schemas.DATE), schemas.BAR_VALUES
-)
-_COUNTED = schemas.record(trade_id=schemas.LONG, trade_date=schemas.DATE, batch=schemas.LONG)
-_BY_BATCH = ("trade_date", "batch")
+_BAR_KEY = ("ticker", "trade_date")
 
 
 @dataclass(frozen=True)
@@ -37,40 +32,40 @@ class DailyBarStream:
         return writer.option("checkpointLocation", f"{self.folder}/progress")
 
     def bars(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, f"{self.folder}/bars", DAILY_BAR)
+        return resample.finish_bars(self._bars(spark).read(), *_BAR_KEY)
 
     def merge_batch(self, trades: DataFrame, batch_id: int) -> None:
-        trade_date = exchange_date("timestamp")
-        touched = resample.valid_trades(trades).select(trade_date).distinct().collect()
-        if not touched:
-            return
-
-        def on_touched_dates(table: str, schema: StructType) -> DataFrame:
-            partitions = [f"trade_date={day}" for (day,) in touched]
-            path = f"{self.folder}/{table}"
-            return read_partitions(trades.sparkSession, path, partitions, schema)
-
-        counted = on_touched_dates("counted", _COUNTED).where(F.col("batch") < batch_id)
-        unseen = (
-            resample.counted_trades(trades)
-            .join(counted, "trade_id", "left_anti")
-            .withColumns({"trade_date": trade_date, "batch": F.lit(batch_id).cast("long")})
-        )
+        """The ids are recorded last, so a repeat of a stopped batch finds the same trades new."""
+        spark = trades.sparkSession
+        counted = StateTable(spark, f"{self.folder}/counted", schemas.record(trade_id=schemas.LONG))
+        hour = F.floor(F.unix_seconds("timestamp") / HOUR_SECONDS)
+        arrived = resample.counted_trades(trades).withColumn(BUCKET, hour)
+        unseen = arrived.join(counted.read(buckets_of(arrived)), "trade_id", "left_anti")
         with cached(unseen) as fresh:
-            parts = fresh.groupBy("ticker", *_BY_BATCH).agg(
-                F.min(resample.trade_order()).alias("first_trade"),
-                F.max(resample.trade_order()).alias("last_trade"),
-                *resample.trade_aggregates(),
-            )
-            self._replace(parts, "parts", _BY_BATCH)
-            self._replace(fresh.select(*_COUNTED.names), "counted", _BY_BATCH)
-        merged = (
-            on_touched_dates("parts", parts.schema)
-            .groupBy("ticker", "trade_date")
-            .agg(*resample.merge_aggregates("first_trade", "last_trade"))
-        )
-        self._replace(resample.finish_bars(merged, "ticker", "trade_date"), "bars", ("trade_date",))
+            parts = _partial_bars(fresh).withColumn(BUCKET, F.unix_date("trade_date"))
+            self._bars(spark).update(batch_id, buckets_of(parts), lambda old: _folded(old, parts))
+            counted.update(batch_id, buckets_of(fresh), fresh.select("trade_id", BUCKET).union)
+
+    def _bars(self, spark: SparkSession) -> StateTable:
+        schema = _partial_bars(local_frame(spark, [], schemas.TRADE)).schema
+        return StateTable(spark, f"{self.folder}/bars", schema)
+
 
-    def _replace(self, rows: DataFrame, table: str, partition_by: tuple[str, ...]) -> None:
-        gathered = rows.hint("rebalance", "trade_date")
-        write_table(gathered, f"{self.folder}/{table}", mode="overwrite", partition_by=partition_by)
+def _partial_bars(trades: DataFrame) -> DataFrame:
+    return trades.groupBy("ticker", exchange_date("timestamp").alias("trade_date")).agg(
+        F.min(resample.trade_order()).alias("first_trade"),
+        F.max(resample.trade_order()).alias("last_trade"),
+        *resample.trade_aggregates(),
+    )
+
+
+def _folded(stored_bars: DataFrame, new_bars: DataFrame) -> DataFrame:
+    return (
+        stored_bars.unionByName(new_bars)
+        .groupBy(*_BAR_KEY, BUCKET)
+        .agg(
+            F.min("first_trade").alias("first_trade"),
+            F.max("last_trade").alias("last_trade"),
+            *resample.merge_aggregates("first_trade", "last_trade"),
+        )
+    )

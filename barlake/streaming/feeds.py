@@ -36,19 +36,26 @@ def catch_up(stream: DataFrame, jobs: Sequence[StreamJob]) -> None:
 
 
 def replay(
-    rows: DataFrame, arrival: Column, jobs: Sequence[StreamJob], deliveries: int = 3
+    rows: DataFrame,
+    arrival: Column,
+    jobs: Sequence[StreamJob],
+    deliveries: int = 3,
+    ending: DataFrame | None = None,
 ) -> None:
     """Land ``rows`` in a new folder as about equal deliveries, in order of the number ``arrival``.
 
     The jobs catch up after each delivery, as they would on a schedule. So every delivery is one
-    batch, and there is a restart between any two.
+    batch, and there is a restart between any two. The rows of ``ending`` come with the last.
     """
     spark = rows.sparkSession
     fractions = [i / deliveries for i in range(1, deliveries + 1)]
     cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", fractions, 0.01)
     delivery = sum([(arrival > cut).cast("int") for cut in cuts[:-1]], F.lit(0))
     waiting = new_folder(spark, "deliveries")
-    write_table(rows.withColumn("delivery", delivery), waiting, partition_by=["delivery"])
+    numbered = rows.withColumn("delivery", delivery)
+    if ending is not None:
+        numbered = numbered.unionByName(ending.withColumn("delivery", F.lit(deliveries - 1)))
+    write_table(numbered, waiting, partition_by=["delivery"])
     landing = new_folder(spark, "landing")
     file_system, landing_path = hadoop_path(spark, landing)
     file_system.mkdirs(landing_path)

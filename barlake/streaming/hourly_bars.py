@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barlake import schemas
-from barlake.functions.dates import HOUR_SECONDS, hour_start
+from barlake.functions.dates import HOUR_SECONDS, When, hour_start, parse_instant
+from barlake.functions.literals import local_frame
 from barlake.operators.resample import finish_bars, trade_aggregates, valid_trades
 from barlake.storage import read_or_empty
 
 
+def heartbeat(spark: SparkSession, reported_at: When = "9999-01-01") -> DataFrame:
+    """A row that is no trade, but tells that all is reported up to a time; by default, for good."""
+    instant = parse_instant(reported_at)
+    return local_frame(spark, [(0, "", instant, None, None, instant)], schemas.TRADE)
+
+
 @dataclass(frozen=True)
 class HourlyBarStream:
     """Two jobs on a feed in the order of reporting, with their tables and progress in ``folder``.
@@ -24,16 +31,19 @@ class HourlyBarStream:
     wait_hours: int = 1
 
     def bar_writer(self, trades: DataFrame) -> DataStreamWriter:
-        """Append an hour's bars once a trade from ``wait_hours`` after its end has been seen.
+        """Append an hour's bars once the feed is ``wait_hours`` past its end on both its clocks.
 
-        The watermark runs on whole hours, so it passes an hour and all its trades together. The
+        A trade must have been made that late, which closes the hour, and a row must have been
+        reported that late, after which no trade of the hour is on time. Spark goes by the slower
+        of two watermarks, so a trade that is stamped ahead of its report shuts out no other.
+
+        The watermarks run on whole hours, so they pass an hour and all its trades together. The
         state holds only the trade ids and bars of the hours that are still open.
         """
+        on_time = self._clocked_by(valid_trades(trades).where(~self._is_late()), "timestamp")
+        reporting_clock = self._clocked_by(trades, "reported_at").where(F.col("hour").isNull())
         bars = (
-            valid_trades(trades)
-            .where(~self._is_late())
-            .withColumn("hour", hour_start("timestamp"))
-            .withWatermark("hour", f"{1 + self.wait_hours} hours")
+            on_time.unionByName(reporting_clock)
             .dropDuplicates(["trade_id", "hour"])
             .groupBy("ticker", "hour")
             .agg(*trade_aggregates())
@@ -44,6 +54,15 @@ class HourlyBarStream:
         """Append the valid trades that came too late for their bar, as delivered."""
         return self._appender(valid_trades(trades).where(self._is_late()), "late_trades")
 
+    def end_of_feed(self, trades: DataFrame) -> DataFrame:
+        """Two rows to deliver after all of ``trades``, so that every closed hour is appended.
+
+        One is a heartbeat. The other repeats the last trade, because a restart sets both clocks
+        back to the slower one. A live feed needs neither, as its next trades do the same.
+        """
+        last = valid_trades(trades).where(~self._is_late()).orderBy(F.desc("timestamp")).limit(1)
+        return last.unionByName(heartbeat(trades.sparkSession))
+
     def bars(self, spark: SparkSession) -> DataFrame:
         return read_or_empty(spark, f"{self.folder}/bars", schemas.BAR)
 
@@ -51,6 +70,10 @@ class HourlyBarStream:
         """Each late trade once."""
         return read_or_empty(spark, f"{self.folder}/late_trades", schemas.TRADE).distinct()
 
+    def _clocked_by(self, trades: DataFrame, time: str) -> DataFrame:
+        hours = trades.withColumn("hour", hour_start(time))
+        return hours.withWatermark("hour", f"{1 + self.wait_hours} hours")
+
     def _is_late(self) -> Column:
         deadline = F.unix_seconds(hour_start("timestamp")) + (1 + self.wait_hours) * HOUR_SECONDS
         return F.unix_seconds("reported_at") >= deadline

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barlake.operators.resample import trade_order, valid_trades
 from barlake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
-from barlake.storage import read_or_empty, write_table
+from barlake.storage import cached
+from barlake.streaming.state import StateTable, buckets_of, with_ticker_bucket
 
 BOARD_ROW = record(
     ticker=STRING,
@@ -22,27 +23,35 @@ BOARD_ROW = record(
 
 @dataclass(frozen=True, eq=False)
 class PriceBoard:
-    """The last trade of each ticker in ``dim``, from trades in any order, kept in ``folder``."""
+    """The last trade of each ticker in ``dim``, from trades in any order, kept in ``folder``.
+
+    ``dim`` is read for every batch, so it should be a stored one. The board is kept in ``buckets``
+    parts, a number that must stay the same, and a batch rewrites only those of its own tickers.
+    """
 
     folder: str
     dim: DataFrame
+    buckets: int = 16
 
     def writer(self, trades: DataFrame) -> DataStreamWriter:
-        """Publish the board after each batch. The state is one trade per ticker."""
-        shown = ("trade_id", "timestamp", "price")
-        return (
-            valid_trades(trades)
-            .withColumn("order", trade_order())
-            .groupBy("ticker")
-            .agg(*[F.max_by(name, "order").alias(name) for name in shown])
-            .writeStream.outputMode("complete")
-            .foreachBatch(self._publish)
-            .option("checkpointLocation", f"{self.folder}/progress")
-        )
+        writer = valid_trades(trades).writeStream.foreachBatch(self.merge_batch)
+        return writer.option("checkpointLocation", f"{self.folder}/progress")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, f"{self.folder}/board", BOARD_ROW)
+        return self._board(spark).read().select(*BOARD_ROW.names)
+
+    def merge_batch(self, trades: DataFrame, batch_id: int) -> None:
+        traded = _last_trades(trades.select("ticker", "trade_id", "timestamp", "price"))
+        listed = traded.join(self.dim, "ticker").select(*BOARD_ROW.names)
+        with cached(with_ticker_bucket(listed, self.buckets)) as news:
+            self._board(trades.sparkSession).update(
+                batch_id, buckets_of(news), lambda shown: _last_trades(shown.unionByName(news))
+            )
+
+    def _board(self, spark: SparkSession) -> StateTable:
+        return StateTable(spark, f"{self.folder}/board", BOARD_ROW)
+
 
-    def _publish(self, last_trades: DataFrame, _batch_id: int) -> None:
-        board = last_trades.join(self.dim, "ticker").select(*BOARD_ROW.names)
-        write_table(board, f"{self.folder}/board", mode="overwrite")
+def _last_trades(trades: DataFrame) -> DataFrame:
+    last = [F.max_by(name, "order").alias(name) for name in trades.drop("ticker").columns]
+    return trades.withColumn("order", trade_order()).groupBy("ticker").agg(*last)

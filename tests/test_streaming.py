@@ -1,6 +1,7 @@
 """Streams across batches, restarts and repeated batches."""
 
 from functools import partial
+from itertools import islice, starmap
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from barlake import schemas
 from barlake.plans import streams_sql
 from barlake.sources.tables import read_table
 from barlake.storage import write_table
-from barlake.streaming import alerts, daily_bars
+from barlake.streaming import state
 from barlake.streaming.alerts import BreakoutAlerts
 from barlake.streaming.daily_bars import DailyBarStream
 from barlake.streaming.feeds import catch_up, file_stream, replay
@@ -45,8 +46,8 @@ def deliver(spark, tmp_path):
     return run
 
 
-def die_after_writing(monkeypatch, module, folder_name: str) -> None:
-    """Make the module's next write to such a folder succeed and then stop the job."""
+def die_after_writing(monkeypatch, folder_name: str) -> None:
+    """Make the next write of state to such a folder succeed and then stop the job."""
 
     def write_then_die(frame, path, **options) -> None:
         write_table(frame, path, **options)
@@ -54,7 +55,7 @@ def die_after_writing(monkeypatch, module, folder_name: str) -> None:
             monkeypatch.undo()
             raise OSError("the machine went away")
 
-    monkeypatch.setattr(module, "write_table", write_then_die)
+    monkeypatch.setattr(state, "write_table", write_then_die)
 
 
 def test_an_hourly_bar_is_withheld_until_an_hour_after_its_end(spark, tmp_path, deliver):
@@ -78,12 +79,65 @@ def test_one_batch_gives_the_same_hourly_bars_and_sets_late_trades_aside(
 ):
     stream = HourlyBarStream(str(tmp_path))
     jobs = [stream.bar_writer, stream.late_trade_writer]
-    replay(read_table(spark, odd_tables, "trades"), F.col("trade_id"), jobs, deliveries=1)
+    trades = read_table(spark, odd_tables, "trades")
+    replay(trades, F.col("trade_id"), jobs, deliveries=1, ending=stream.end_of_feed(trades))
     assert_same(stream.bars(spark), run_sql(odd_tables, streams_sql.STREAM_HOURLY_BARS_SQL))
     late_ids = stream.late_trades(spark).select("trade_id")
     assert_same(late_ids, run_sql(odd_tables, streams_sql.LATE_TRADE_IDS_SQL))
 
 
+@pytest.mark.parametrize("batch_sizes", [[5], [2, 3], [1, 1, 1, 1, 1]])
+def test_a_trade_stamped_ahead_of_its_report_shuts_out_no_other(
+    spark, tmp_path, deliver, batch_sizes
+):
+    stream = HourlyBarStream(str(tmp_path / "stream"))
+    early = trade(2, "2024-03-01T18:00", reported_at=at("2024-03-01T10:10"))
+    later = [trade(hour, f"2024-03-01T{hour}:30") for hour in (10, 11, 12)]
+    trades = [trade(1, "2024-03-01T10:05"), early, *later]
+    feed, ending = iter(trades), stream.end_of_feed(table(spark, schemas.TRADE, trades))
+    for size in batch_sizes:
+        deliver(stream.bar_writer, *islice(feed, size))
+    assert rows(stream.bars(spark), "transactions") == [(2,)]
+
+    deliver(stream.bar_writer, *ending.toArrow().to_pylist())
+    assert rows(stream.bars(spark), "timestamp", "transactions") == [
+        (at(f"2024-03-01T{hour}:00"), n) for hour, n in ((10, 2), (11, 1), (12, 1))
+    ]
+
+
+def test_state_is_rewritten_only_where_touched_and_its_folders_stay_few(spark, tmp_path):
+    tickers, folder = "ABCDEFGH", str(tmp_path)
+    board = PriceBoard(f"{folder}/board", table(spark, schemas.DIM, map(symbol, tickers)))
+    days, alerts = DailyBarStream(f"{folder}/days"), BreakoutAlerts(f"{folder}/alerts")
+
+    def run_batch(number: int, names: str) -> set[str]:
+        times = {name: f"2024-03-0{n}T15:0{number}" for n, name in enumerate(names, start=1)}
+        trades = [trade(10 * number + ord(name), time, ticker=name) for name, time in times.items()]
+        for job in (board, days):
+            job.merge_batch(table(spark, schemas.TRADE, trades), number)
+        alerts.process_batch(table(spark, schemas.LANDED_BAR, starmap(bar, times.items())), number)
+        return set(data_files(folder))
+
+    first, second = run_batch(0, tickers), run_batch(1, "A")
+    assert first < second and len(second - first) == 4
+    assert len(run_batch(2, "A")) == len(second) and run_batch(3, "A") == run_batch(3, "A")
+    assert rows(days.bars(spark).where("ticker = 'A'"), "transactions") == [(4,)]
+
+
+def test_a_batch_that_fails_leaves_the_board_as_it_was(spark, tmp_path, monkeypatch):
+    board = PriceBoard(str(tmp_path), table(spark, schemas.DIM, [symbol("A")]))
+    old, new = (table(spark, schemas.TRADE, [trade(n, "2024-03-01", float(n))]) for n in (1, 2))
+    board.merge_batch(old, 0)
+    die_after_writing(monkeypatch, "board")
+    with pytest.raises(OSError):
+        board.merge_batch(new, 1)
+    (tmp_path / "board" / "manifest-0.json").write_text('{"version": 2, "cut off')
+    assert rows(board.read(spark), "price") == [(1.0,)]
+
+    board.merge_batch(new, 1)
+    assert rows(board.read(spark), "price") == [(2.0,)]
+
+
 def test_daily_bars_take_late_trades_once_even_across_a_crash(
     spark, tmp_path, deliver, monkeypatch
 ):
@@ -92,14 +146,14 @@ def test_daily_bars_take_late_trades_once_even_across_a_crash(
     deliver(stream.writer, first, trade(2, "2024-03-04T15:00", 5.0))
     other_day = data_files(f"{stream.folder}/bars")[-1]
 
-    die_after_writing(monkeypatch, daily_bars, "counted")
+    die_after_writing(monkeypatch, "counted")
     late = trade(3, "2024-03-01T14:00", 2.0)
     with pytest.raises(StreamingQueryException):
         deliver(stream.writer, first, late)
     deliver(stream.writer, late)
 
     assert rows(stream.bars(spark), "open", "close", "volume") == [(2, 1, 2), (5, 5, 1)]
-    assert data_files(f"{stream.folder}/bars")[-1] == other_day
+    assert other_day in data_files(f"{stream.folder}/bars")
 
 
 def test_alerts_are_neither_lost_nor_repeated_across_a_crash(spark, tmp_path, deliver, monkeypatch):
@@ -109,7 +163,7 @@ def test_alerts_are_neither_lost_nor_repeated_across_a_crash(spark, tmp_path, de
         return bar("A", f"2024-03-01T{number}:00", close)
 
     deliver(stream.writer, hour(10, 5.0), hour(12, 6.0), hour(11, 99.0), hour(13, 7.0))
-    die_after_writing(monkeypatch, alerts, "state")
+    die_after_writing(monkeypatch, "state")
     with pytest.raises(StreamingQueryException):
         deliver(stream.writer, hour(13, 99.0), hour(14, 4.0))
     deliver(stream.writer, hour(15, 7.0), hour(16, 8.0))
