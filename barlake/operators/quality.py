@@ -15,7 +15,7 @@ from barlake.functions.dates import (
     utc_date,
 )
 from barlake.functions.numbers import exceeds, falls_below, holds, is_finite, is_positive
-from barlake.operators.bars import BAR_KEY, latest_bars, lies_in_range
+from barlake.operators.bars import BAR_KEY, latest_bars, lies_in_range, normalise_bars
 from barlake.operators.joins import join_lookup
 from barlake.operators.resample import counted_trades
 from barlake.operators.series import Series
@@ -94,17 +94,17 @@ def stale_runs(closes: Series, min_bars: int = 10) -> DataFrame:
 
 
 def reconcile_trades(
-    trades: DataFrame, hourly_bars: DataFrame, splits: DataFrame, tolerance: float = 0.01
+    trades: DataFrame, vendor_bars: DataFrame, splits: DataFrame, tolerance: float = 0.01
 ) -> DataFrame:
     """Per ticker and day, the trades without a usable bar and those outside their bar's range.
 
     Trades are priced as paid, so each is first brought to the share basis of its bar's fetch.
     """
-    # The feed covers far less time than the bars, most of which need not be shuffled.
-    hour = F.unix_seconds(hour_start("timestamp"))
+    # The feed covers far less time than the bars, and a test on bare milliseconds reaches the scan.
+    hour = F.unix_millis(hour_start("timestamp"))
     first_hour, last_hour = trades.agg(F.min(hour), F.max(hour)).first()
-    in_span = F.unix_seconds("timestamp").between(F.lit(first_hour), F.lit(last_hour))
-    usable = latest_bars(hourly_bars.where(in_span)).where(
+    in_span = vendor_bars.where(F.col("timestamp").between(F.lit(first_hour), F.lit(last_hour)))
+    usable = latest_bars(normalise_bars(in_span, keep=("seq", "fetched_at"))).where(
         is_positive("low") & is_positive("high") & (F.col("low") <= F.col("high"))
     )
     ranges = with_split_factor(

@@ -38,20 +38,21 @@ def resample_bars_fixed(
     spark: SparkSession, data_dir: str, timespan: str = "hour", multiplier: int = 4
 ) -> DataFrame:
     """The hourly bars at a greater width."""
-    return resample.resample_bars(landed_bars(spark, data_dir), BarWidth(timespan, multiplier))
+    width = BarWidth(timespan, multiplier)
+    return resample.resample_bars(inputs.price_bars(spark, data_dir), width)
 
 
 def resample_bars_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily to yearly bars, each width stored in a folder of its own and read back."""
-    widened = resample.resample_to_widths(landed_bars(spark, data_dir), CALENDAR_WIDTHS)
-    target = inputs.new_lake(spark).path("bars", "calendar")
-    return stored(widened.drop("multiplier"), target, partition_by=["timespan"])
+    lake, hourly = inputs.new_lake(spark), inputs.price_bars(spark, data_dir)
+    lake.write_calendar_bars(resample.resample_to_widths(hourly, CALENDAR_WIDTHS))
+    return lake.read_calendar_bars([width.timespan for width in CALENDAR_WIDTHS])
 
 
 def regular_session_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars of regular trading hours, following holidays, early closes and clock changes."""
     calendar = read_table(spark, data_dir, "market_days")
-    return resample.session_bars(landed_bars(spark, data_dir), calendar)
+    return resample.session_bars(inputs.price_bars(spark, data_dir), calendar)
 
 
 def forward_filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,22 +63,23 @@ def forward_filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def earliest_bars(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """A preview: the first bars in time order across all tickers."""
-    return first_bars(landed_bars(spark, data_dir), n)
+    return first_bars(inputs.price_bars(spark, data_dir), n)
 
 
 def bars_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's number of bars, largest first, and whether it is in the universe."""
-    return profile.bar_counts(landed_bars(spark, data_dir), inputs.universe(spark, data_dir))
+    return profile.bar_counts(inputs.price_bars(spark, data_dir), inputs.universe(spark, data_dir))
 
 
 def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each ticker's volume spreads over the hours of the exchange's day."""
-    return profile.volume_by_hour(landed_bars(spark, data_dir))
+    return profile.volume_by_hour(inputs.price_bars(spark, data_dir))
 
 
 def top_liquid_tickers(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Each month's most traded universe tickers by dollar volume."""
-    return profile.most_traded(landed_bars(spark, data_dir), inputs.universe(spark, data_dir), n)
+    universe = inputs.universe(spark, data_dir)
+    return profile.most_traded(inputs.price_bars(spark, data_dir), universe, n)
 
 
 def approx_active_tickers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from barlake.operators import fundamentals
 from barlake.operators.bars import monthly_returns, traded_days
 from barlake.plans import inputs
 from barlake.research import cross_section
-from barlake.sources.tables import landed_bars, read_table
+from barlake.sources.tables import read_table
 
 
 def _filings_and_details(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -37,14 +37,14 @@ def book_to_market_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_to_market_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each traded day, the book-to-market that was public before it."""
-    days = traded_days(landed_bars(spark, data_dir))
+    days = traded_days(inputs.price_bars(spark, data_dir))
     filings, details = _filings_and_details(spark, data_dir)
     return fundamentals.with_known_book_to_market(days, "trade_date", filings, details)
 
 
 def value_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A test of the value factor: monthly returns of five groups by known book-to-market."""
-    returns = monthly_returns(landed_bars(spark, data_dir))
+    returns = monthly_returns(inputs.price_bars(spark, data_dir))
     return cross_section.value_quintiles(returns, *_filings_and_details(spark, data_dir))
 
 

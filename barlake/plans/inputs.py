@@ -1,21 +1,36 @@
-"""The inputs that the ready-made jobs share."""
+"""The inputs that the ready-made jobs share.
+
+``data_dir`` is a folder of landed tables. For prices and the universe, it may instead be one
+environment of a lake, such as ``{root}/prod``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.lake.store import Lake
+from barlake.lake.store import ENVIRONMENTS, Lake
 from barlake.operators import bars
 from barlake.operators.series import Series
 from barlake.operators.universe import build_dim, universe_tickers
 from barlake.sources.tables import landed_bars, read_table
-from barlake.storage import new_folder
+from barlake.storage import exists, new_folder
+
+
+def _lake_at(spark: SparkSession, data_dir: str) -> Lake | None:
+    root, _, env = data_dir.rstrip("/").rpartition("/")
+    lake = Lake(spark, root or ".", env) if env in ENVIRONMENTS else None
+    return lake if lake and exists(spark, lake.bars_path) else None
+
+
+def price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake = _lake_at(spark, data_dir)
+    return lake.scan().drop("year", "month") if lake else landed_bars(spark, data_dir)
 
 
 def hourly_closes(spark: SparkSession, data_dir: str) -> Series:
-    return bars.close_series(landed_bars(spark, data_dir))
+    return bars.close_series(price_bars(spark, data_dir))
 
 
 def daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bars.daily_closes(landed_bars(spark, data_dir))
+    return bars.daily_closes(price_bars(spark, data_dir))
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,11 +38,14 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    if lake := _lake_at(spark, data_dir):
+        return lake.read_dim().select("ticker")
     return universe_tickers(read_table(spark, data_dir, "tickers_raw"))
 
 
 def dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_dim(read_table(spark, data_dir, "tickers_raw"))
+    lake = _lake_at(spark, data_dir)
+    return lake.read_dim() if lake else build_dim(read_table(spark, data_dir, "tickers_raw"))
 
 
 def new_lake(spark: SparkSession, env: str = "prod") -> Lake:

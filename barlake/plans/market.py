@@ -6,7 +6,7 @@ from barlake.learning.factors import factor_shares
 from barlake.operators.bars import daily_returns, monthly_returns
 from barlake.plans import inputs
 from barlake.research import correlation, cross_section
-from barlake.sources.tables import landed_bars, read_table
+from barlake.sources.tables import read_table
 
 
 def momentum_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def rolling_market_beta(spark: SparkSession, data_dir: str, n: int = 60) -> Data
 def survivorship_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the returns of today's universe differ from those of the universe at the time."""
     return cross_section.survivorship(
-        monthly_returns(landed_bars(spark, data_dir)),
+        monthly_returns(inputs.price_bars(spark, data_dir)),
         read_table(spark, data_dir, "tickers_raw"),
         read_table(spark, data_dir, "listing_pulls"),
     )

@@ -8,18 +8,17 @@ from barlake.operators.bars import ranged_series
 from barlake.plans import inputs
 from barlake.research import patterns
 from barlake.research.pivots import swing_points
-from barlake.sources.tables import landed_bars
 from barlake.storage import new_folder, write_table
 
 
 def price_pattern_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each bar is a breakout, a gap or an inside bar, judged by past bars only."""
-    return patterns.pattern_flags(ranged_series(landed_bars(spark, data_dir)))
+    return patterns.pattern_flags(ranged_series(inputs.price_bars(spark, data_dir)))
 
 
 def pattern_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the patterns predict anything: the returns after them and after any bar."""
-    return patterns.returns_after_patterns(ranged_series(landed_bars(spark, data_dir)))
+    return patterns.returns_after_patterns(ranged_series(inputs.price_bars(spark, data_dir)))
 
 
 def swing_pivots(spark: SparkSession, data_dir: str, threshold: float = 0.05) -> DataFrame:
@@ -40,6 +39,11 @@ def price_shape_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> Data
     return shapes.label_shapes(windows, model)
 
 
-def similar_price_shapes(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """The stretches of other tickers' histories that look most like each ticker's latest."""
-    return similar_shapes(shapes.price_shapes(inputs.daily_closes(spark, data_dir)), n)
+def similar_price_shapes(
+    spark: SparkSession, data_dir: str, n: int = 5, reach: float = 0.5
+) -> DataFrame:
+    """The stretches of other tickers' histories that look most like each ticker's latest.
+
+    A ``reach`` of 1 makes the search exact; the default finds about 99% of the matches.
+    """
+    return similar_shapes(shapes.price_shapes(inputs.daily_closes(spark, data_dir)), n, reach)

@@ -7,7 +7,7 @@ from barlake.operators import quality
 from barlake.operators.sessions import freshness, missing_sessions
 from barlake.operators.splits import split_jumps
 from barlake.plans import inputs
-from barlake.sources.tables import landed_bars, read_table
+from barlake.sources.tables import read_table
 from barlake.storage import new_folder
 
 
@@ -20,13 +20,13 @@ def validate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_session_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each ticker's history: runs of trading days without any bar."""
     calendar = read_table(spark, data_dir, "market_days")
-    return missing_sessions(landed_bars(spark, data_dir), calendar)
+    return missing_sessions(inputs.price_bars(spark, data_dir), calendar)
 
 
 def bar_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sessions each universe ticker lags the newest bar, to catch feeds that stopped."""
     calendar = read_table(spark, data_dir, "market_days")
-    return freshness(inputs.universe(spark, data_dir), landed_bars(spark, data_dir), calendar)
+    return freshness(inputs.universe(spark, data_dir), inputs.price_bars(spark, data_dir), calendar)
 
 
 def price_spike_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,4 +47,4 @@ def unadjusted_split_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_trades_with_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker and day, the trades that the vendor's hourly bars do not account for."""
     trades, splits = read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "splits")
-    return quality.reconcile_trades(trades, landed_bars(spark, data_dir), splits)
+    return quality.reconcile_trades(trades, read_table(spark, data_dir, "raw_bars"), splits)

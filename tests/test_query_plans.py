@@ -79,6 +79,13 @@ def test_days_and_tickers_of_a_backfill_reach_the_scan(spark):
     assert "LessThan(timestamp,1706745600000)" in plan and "In(ticker, [A,ZAQO])" in plan
 
 
+def test_the_span_of_the_trades_reaches_the_scan_of_the_bars(spark):
+    with using_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(quality.reconcile_trades_with_bars(spark, sample_tables("sf0.001")))
+    pushed = r"raw_bars.*PushedFilters.*GreaterThanOrEqual\(timestamp,17\d+\), LessThanOrEqual"
+    assert re.search(pushed, plan)
+
+
 def test_only_the_equity_is_read_from_the_nested_filings(spark):
     with using_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(fundamentals.book_to_market_latest(spark, sample_tables("sf0.001")))
