@@ -1,16 +1,32 @@
 """Jobs that compute signals, backtest them and measure performance."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barlake.lake.backfill import DEFAULT_END, DEFAULT_START, backfill
+from barlake.operators.bars import ranged_series
 from barlake.operators.joins import only_tickers
 from barlake.operators.pulls import dim_versions, with_past_membership
 from barlake.plans import inputs
 from barlake.research import backtest, performance
 from barlake.research.ema import ema_crossover
-from barlake.research.signals import Hold, Momentum, MovingAverageCrossover, SignalRule, signals
-from barlake.sources.tables import landed_bars, read_table
+from barlake.research.lake_backtest import backtest_lake
+from barlake.research.portfolio import momentum_portfolio
+from barlake.research.signals import (
+    Breakout,
+    Hold,
+    Momentum,
+    MovingAverageCrossover,
+    SignalRule,
+    signals,
+)
+from barlake.research.trade_log import Exits, round_trips
+from barlake.sources.tables import LandedTables, read_table
+from barlake.storage import new_folder, stored
+
+logger = logging.getLogger(__name__)
 
 MOMENTUM = Momentum(20)
 MOMENTUM_AGAINST_HOLDING = {"hold": Hold(), "momentum": MOMENTUM}
@@ -59,6 +75,37 @@ def backtest_report(
     return backtest.evaluate(closes, strategies)
 
 
+def backtest_from_lake(
+    spark: SparkSession,
+    data_dir: str,
+    strategies: Mapping[str, SignalRule] = MOMENTUM_AGAINST_HOLDING,
+) -> DataFrame:
+    """Backfill the universe, then backtest the stored bars and follow each strategy day by day.
+
+    The summary per strategy is stored and logged.
+    """
+    source = LandedTables(spark, data_dir)
+    lake = backfill(spark, source, new_folder(spark, "lake"), refresh_dim=True).lake
+    result = backtest_lake(lake, DEFAULT_START, DEFAULT_END, strategies)
+    path = new_folder(spark, "backtest-summary")
+    logger.info("backtest: %s, stored at %s", stored(result.summary, path).collect(), path)
+    return result.curves
+
+
+def walk_forward_portfolio(
+    spark: SparkSession, data_dir: str, lookback: int = 60, share: float = 0.2
+) -> DataFrame:
+    """Each month, hold the past winners in inverse proportion to their volatility, and reinvest."""
+    return momentum_portfolio(inputs.daily_closes(spark, data_dir), lookback, share)
+
+
+def breakout_trade_log(
+    spark: SparkSession, data_dir: str, entry: SignalRule = Breakout(20), exits: Exits = Exits()
+) -> DataFrame:
+    """Every round trip of buying breakouts and selling at a stop, a target or a time limit."""
+    return round_trips(ranged_series(inputs.price_bars(spark, data_dir)), entry, exits)
+
+
 def point_in_time_backtest(
     spark: SparkSession,
     data_dir: str,
@@ -113,7 +160,7 @@ def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_cagr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's compound annual growth over its history."""
-    return performance.compound_growth(landed_bars(spark, data_dir))
+    return performance.compound_growth(inputs.price_bars(spark, data_dir))
 
 
 def price_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The results of the signal, backtest and performance jobs in DuckDB SQL."""
 
+from barlake.plans.ingestion_sql import BACKFILLED_BARS
 from barlake.plans.inputs_sql import (
     ADMITTED,
     BY_DAY,
@@ -9,7 +10,9 @@ from barlake.plans.inputs_sql import (
     HOURLY_CLOSES,
     HOURLY_RETURNS,
     MONTH_START,
+    RANGED_BARS,
     UNIVERSE,
+    daily_closes,
 )
 
 _SHARPE = "avg(p) / nullif(stddev_samp(p), 0) * sqrt(252)"
@@ -37,7 +40,7 @@ def _daily_steps(closes: str) -> str:
                abs(lag(signal) OVER days - lag(signal, 2, 0) OVER days) AS traded
         FROM signals WINDOW days AS (PARTITION BY strategy, ticker ORDER BY trade_date)
         QUALIFY lag(tradable) OVER days)
-    SELECT strategy, trade_date, avg(earning) AS p, avg(traded) AS turnover
+    SELECT strategy, trade_date, avg(earning) AS p, avg(traded) AS turnover, count(*) AS n_tickers
     FROM earnings GROUP BY ALL)"""
 
 
@@ -99,6 +102,67 @@ _UNIVERSE_CLOSES = f"""(
 
 BACKTEST_REPORT_SQL = _backtest(_UNIVERSE_CLOSES)
 
+BACKTEST_FROM_LAKE_SQL = f"""
+WITH curve AS (
+    SELECT strategy, trade_date, n_tickers, greatest(1 + p, 0) AS growth,
+           product(greatest(1 + p, 0)) OVER (PARTITION BY strategy ORDER BY trade_date) AS value
+    FROM {_daily_steps(f"(SELECT *, true AS tradable FROM {daily_closes(BACKFILLED_BARS)})")})
+SELECT *, greatest(max(value) OVER (PARTITION BY strategy ORDER BY trade_date), 1) AS peak
+FROM curve"""
+
+WALK_FORWARD_PORTFOLIO_SQL = f"""
+WITH closes AS MATERIALIZED (
+    SELECT *, CAST(date_trunc('month', trade_date) AS DATE) AS m,
+           ln(close / lag(close) OVER days) AS r, close / lag(close, 60) OVER days AS momentum
+    FROM {DAILY_CLOSES} WINDOW days AS ({BY_DAY})),
+measured AS (SELECT *, stddev_samp(r) OVER ({BY_DAY} ROWS 59 PRECEDING) AS volatility FROM closes),
+candidates AS (
+    SELECT month_start, ticker, close, momentum, volatility
+    FROM measured JOIN (SELECT DISTINCT m AS month_start FROM closes)
+      ON m + INTERVAL 1 MONTH = month_start
+    QUALIFY trade_date = max(trade_date) OVER (PARTITION BY ticker, m)),
+held AS (
+    SELECT * FROM candidates WHERE momentum IS NOT NULL AND volatility >= 1e-6
+    QUALIFY row_number() OVER (PARTITION BY month_start ORDER BY round(momentum, 9) DESC, ticker)
+            <= (count(*) OVER (PARTITION BY month_start) + 4) // 5),
+weighted AS (
+    SELECT month_start, h.ticker, c.close / h.close AS growth,
+           1 / volatility / sum(1 / volatility) OVER (PARTITION BY month_start) AS weight
+    FROM held h ASOF JOIN closes c ON h.ticker = c.ticker AND last_day(month_start) >= trade_date),
+capitals AS (
+    SELECT month_start, coalesce(product(sum(weight * growth)) OVER (
+        ORDER BY month_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS capital
+    FROM weighted GROUP BY month_start)
+SELECT month_start, ticker, weight, weight * capital AS start_value,
+       weight * capital * growth AS end_value
+FROM weighted JOIN capitals USING (month_start)"""
+
+BREAKOUT_TRADE_LOG_SQL = f"""
+WITH RECURSIVE bars AS MATERIALIZED (
+    SELECT *, row_number() OVER ({BY_TIME}) AS i,
+           close > max(high) OVER ({BY_TIME} ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS breaks
+    FROM {RANGED_BARS}),
+offers AS MATERIALIZED (
+    SELECT s.ticker, e.timestamp AS entry_time, x.timestamp AS exit_time, e.open AS entry_price,
+           CASE WHEN round(x.low / e.open, 9) <= 0.95 THEN 'stop'
+                WHEN round(x.high / e.open, 9) >= 1.1 THEN 'target'
+                WHEN x.i - s.i = 40 THEN 'time' WHEN x.i = n THEN 'end' END AS reason,
+           CASE reason WHEN 'stop' THEN least(x.open, 0.95 * e.open)
+                       WHEN 'target' THEN greatest(x.open, 1.1 * e.open)
+                       ELSE x.close END AS exit_price,
+           CAST(x.i - s.i AS INT) AS n_bars
+    FROM bars s JOIN (SELECT ticker, count(*) AS n FROM bars GROUP BY ticker) USING (ticker)
+    JOIN bars e ON e.ticker = s.ticker AND e.i = s.i + 1
+    JOIN bars x ON x.ticker = s.ticker AND x.i BETWEEN s.i + 1 AND s.i + 40
+    WHERE s.breaks AND s.i > 20 AND reason IS NOT NULL
+    QUALIFY x.i = min(x.i) OVER (PARTITION BY s.ticker, s.i)),
+taken AS (
+    SELECT * FROM offers QUALIFY entry_time = min(entry_time) OVER (PARTITION BY ticker)
+    UNION ALL
+    SELECT o.* FROM taken t JOIN offers o ON o.ticker = t.ticker AND o.entry_time > t.exit_time
+    QUALIFY o.entry_time = min(o.entry_time) OVER (PARTITION BY o.ticker))
+SELECT ticker, entry_time, exit_time, entry_price, exit_price, reason, n_bars FROM taken"""
+
 POINT_IN_TIME_BACKTEST_SQL = _backtest(f"""(
     SELECT *, ticker IN (SELECT ticker FROM listing_pulls WHERE pulled_on = pull AND {ADMITTED})
               AS tradable

@@ -51,7 +51,7 @@ def with_earnings(
 
 def _steps(closes: Series, rules: Sequence[SignalRule], tradable: str | None = None) -> DataFrame:
     """Per point in time and rule: the tickers' mean earning and trade, and how many switched."""
-    columns = []
+    columns = [F.count("period_return").alias("n_tickers")]
     for i in range(len(rules)):
         switched = F.col(f"signal_{i}") != F.col(f"position_{i}")
         columns.append(F.avg(f"earning_{i}").alias(f"return_{i}"))
@@ -80,6 +80,35 @@ def monthly_performance(closes: Series, rule: SignalRule) -> DataFrame:
     )
 
 
+def _curves(closes: DataFrame, rules: Sequence[SignalRule], tradable: str | None) -> DataFrame:
+    """The daily steps, with each rule's compounded ``value_i`` and its ``peak_i``, from 1."""
+    # There is one row per date by now, so the equity curve fits one task.
+    to_date, indexes = so_far(Window.orderBy("trade_date")), range(len(rules))
+    peaks = {f"peak_{i}": F.greatest(F.max(f"value_{i}").over(to_date), F.lit(1)) for i in indexes}
+    return (
+        _steps(daily_series(closes), rules, tradable)
+        .withColumns({f"value_{i}": compounded(f"return_{i}").over(to_date) for i in indexes})
+        .withColumns(peaks)
+    )
+
+
+def equity_curves(closes: DataFrame, strategies: Mapping[str, SignalRule]) -> DataFrame:
+    """Per strategy and date with earnings: the tickers, the growth, the value and its peak."""
+    points = [
+        F.struct(
+            F.lit(name).alias("strategy"),
+            "trade_date",
+            "n_tickers",
+            F.greatest(1 + F.col(f"return_{i}"), F.lit(0.0)).alias("growth"),
+            F.col(f"value_{i}").alias("value"),
+            F.col(f"peak_{i}").alias("peak"),
+        )
+        for i, name in enumerate(strategies)
+    ]
+    curves = _curves(closes, list(strategies.values()), None)
+    return curves.where(F.col("n_tickers") > 0).select(F.inline(F.array(*points)))
+
+
 def evaluate(
     closes: DataFrame, strategies: Mapping[str, SignalRule], tradable: str | None = None
 ) -> DataFrame:
@@ -87,19 +116,12 @@ def evaluate(
 
     If ``tradable`` names a flag, positions are taken only at the closes on which it is set.
     """
-    indexes = range(len(strategies))
-    # There is one row per date by now, so the equity curve fits one task.
-    to_date = so_far(Window.orderBy("trade_date"))
-    curves = (
-        _steps(daily_series(closes), list(strategies.values()), tradable)
-        .withColumns({f"value_{i}": compounded(f"return_{i}").over(to_date) for i in indexes})
-        .withColumns({f"peak_{i}": F.max(f"value_{i}").over(to_date) for i in indexes})
-    )
+    curves = _curves(closes, list(strategies.values()), tradable)
     days = F.datediff(F.max("trade_date"), F.min("trade_date"))
 
     def report(i: int, name: str) -> Column:
         returns = f"return_{i}"
-        drawdown = F.col(f"value_{i}") / F.greatest(f"peak_{i}", F.lit(1.0)) - 1
+        drawdown = F.col(f"value_{i}") / F.col(f"peak_{i}") - 1
         return F.struct(
             F.lit(name).alias("strategy"),
             F.count(returns).alias("n_days"),

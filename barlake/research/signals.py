@@ -97,6 +97,25 @@ class MovingAverageCrossover(SignalRule):
         return crossover(*self.means())
 
 
+@dataclass(frozen=True)
+class Breakout(SignalRule):
+    """Long when a bar closes above the highs of all ``lookback`` bars before it. Needs ``high``."""
+
+    lookback: int = 20
+
+    @property
+    def history(self) -> int:
+        return self.lookback
+
+    def indicators(self, window: WindowSpec) -> dict[str, Column]:
+        is_full = F.row_number().over(window) > self.lookback
+        highest = F.max("high").over(window.rowsBetween(-self.lookback, -1))
+        return {f"high_{self.lookback}": F.when(is_full, highest)}
+
+    def signal(self) -> Column:
+        return F.when(F.col("close") > F.col(f"high_{self.lookback}"), 1).otherwise(0)
+
+
 def signals(closes: Series, rule: SignalRule) -> DataFrame:
     """Add each row's ``bar_return``, the rule's indicators and its ``signal``."""
     measured = closes.rolling(
