@@ -12,7 +12,8 @@ from barlake import schemas
 from barlake.errors import EmptyUniverseError, VendorError
 from barlake.functions.dates import parse_day
 from barlake.lake import intake, maintenance
-from barlake.lake.backfill import DEFAULT_END, DEFAULT_START, backfill
+from barlake.lake.backfill import DEFAULT_END, DEFAULT_START, backfill, top_up
+from barlake.lake.fundamentals import Fundamentals
 from barlake.lake.store import ENVIRONMENTS, Lake
 from barlake.operators.bars import normalise_bars
 from barlake.plans.catalog import AREAS, all_jobs, jobs_in
@@ -55,13 +56,19 @@ def _parser() -> ArgumentParser:
     load.add_argument("--waves", type=int, help="load in this many parts, skipping finished ones")
     load.add_argument("--parallel-calls", type=int, default=Vendor.parallel_calls)
 
+    fill = add("top-up", _top_up, on_lake)
+    fill.add_argument("calendar", help="Parquet of the market days that the lake should cover")
+    for live in (fill, add("fundamentals", _fundamentals, on_lake)):
+        live.add_argument("--connect", metavar="MODULE:FUNCTION", required=True)
+        live.add_argument("--parallel-calls", type=int, default=Vendor.parallel_calls)
+
     add("upsert", _upsert, on_lake).add_argument("updates", help="Parquet of landed vendor bars")
     add("import", _import, on_lake).add_argument("source", help="folder of ticker=T folders")
     add("compact", _compact, on_lake).add_argument("target", help="new folder for the copy")
 
     run = add("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="see the jobs command")
-    run.add_argument("tables", help="folder of the landed tables")
+    run.add_argument("tables", help="folder of the landed tables, or ROOT/ENV of a lake")
     run.add_argument("--output", help="new folder for the result, instead of showing its top")
 
     add("jobs", _list_jobs)
@@ -76,13 +83,14 @@ def _lake(options: Namespace) -> Lake:
     return Lake(_session(), options.root, options.env)
 
 
+def _vendor(options: Namespace) -> Vendor:
+    return Vendor(_session(), pkgutil.resolve_name(options.connect), options.parallel_calls)
+
+
 def _backfill(options: Namespace) -> None:
     """Load hourly history into a lake."""
     spark = _session()
-    if options.tables:
-        source = LandedTables(spark, options.tables)
-    else:
-        source = Vendor(spark, pkgutil.resolve_name(options.connect), options.parallel_calls)
+    source = LandedTables(spark, options.tables) if options.tables else _vendor(options)
     backfill(
         spark,
         source,
@@ -96,6 +104,17 @@ def _backfill(options: Namespace) -> None:
     )
 
 
+def _top_up(options: Namespace) -> None:
+    """Fetch the months that a lake still lacks."""
+    calendar = _session().read.schema(schemas.MARKET_DAY).parquet(options.calendar)
+    top_up(_lake(options), _vendor(options), calendar)
+
+
+def _fundamentals(options: Namespace) -> None:
+    """Fetch the dim, its annual reports and their market caps into a lake."""
+    Fundamentals(_lake(options)).backfill(_vendor(options))
+
+
 def _upsert(options: Namespace) -> None:
     """Merge new and corrected bars into a lake."""
     updates = _session().read.schema(schemas.LANDED_BAR).parquet(options.updates)
@@ -113,7 +132,7 @@ def _compact(options: Namespace) -> None:
 
 
 def _run(options: Namespace) -> None:
-    """Run a ready-made job on landed vendor tables."""
+    """Run a ready-made job on landed vendor tables, or on the bars and the dim of a lake."""
     result = all_jobs()[options.job](_session(), options.tables)
     if options.output:
         write_table(result, options.output)

@@ -60,6 +60,19 @@ def latest_book_to_market(
     return valued.withColumn("book_to_market", _ratio())
 
 
+def annual_book_to_market(dim: DataFrame, filings: DataFrame, details: DataFrame) -> DataFrame:
+    """Every fiscal year of the dim's tickers: its newest equity over the cap at its end."""
+    years = (
+        _dated_reports(filings, "annual")
+        .groupBy("ticker", "end_date")
+        .agg(F.count("*").alias("n_filings"), _newest_report())
+        .join(dim, "ticker")
+        .select("ticker", "end_date", "cik", "n_filings", "report.filing_date", "report.equity")
+    )
+    valued = asof_join(years, market_caps(details), "end_date", "cap_date").drop("cap_date")
+    return valued.withColumn("book_to_market", _ratio())
+
+
 def book_to_market_by_period(filings: DataFrame, details: DataFrame) -> DataFrame:
     """The ratio of each annual and quarterly period as last filed, at its end and its filing."""
     period = ("ticker", "timeframe", "end_date")

@@ -7,12 +7,17 @@ import pytest
 from barlake import cli, schemas
 from barlake.errors import EmptyUniverseError
 from barlake.lake.backfill import backfill, top_up
+from barlake.lake.fundamentals import Fundamentals
 from barlake.lake.store import Lake
+from barlake.operators.fundamentals import annual_book_to_market
+from barlake.plans.strategies import MOMENTUM_AGAINST_HOLDING, backtest_report
+from barlake.research.lake_backtest import backtest_lake
 from barlake.sources.responses import failed_requests
 from tests.fake_vendor import logged_calls
-from tests.support import bar, bars, data_files, day, rows, sample_tables, table
+from tests.support import assert_same, at, bar, bars, data_files, day, rows, sample_tables, table
 
 WINDOW = {"start": "2024-01-01", "end": "2024-02-01"}
+LIVE = ["--connect", "tests.fake_vendor:FakeTransport", "--parallel-calls", "1"]
 
 
 def test_the_dim_is_refreshed_and_its_tickers_loaded(spark, vendor, lake):
@@ -105,12 +110,60 @@ def test_a_stray_bar_after_the_last_day_does_not_replace_the_next_month(spark, v
     assert rows(lake.scan(), "month", "close") == [(1, 4.0), (1, 4.0), (2, 1.0)]
 
 
+@pytest.mark.parametrize("job", ["backfill", "top_up"])
+def test_a_stray_bar_at_new_year_counts_once_and_only_for_a_fetched_month(spark, vendor, lake, job):
+    tickers = ["SPILL", "SPILL_ONLY", "SPILL_THEN_CRASH"]
+    lake.write_dim(table(spark, schemas.DIM, [{"ticker": ticker} for ticker in tickers]))
+    lake.write_bars(bars(spark, *[bar(ticker, "2024-01-10", 1.0) for ticker in tickers]))
+    if job == "backfill":
+        backfill(spark, vendor, lake.root, start="2023-12-01", end="2024-01-31")
+    else:
+        sessions = [{"session_date": day(text)} for text in ("2023-12-01", "2024-01-31")]
+        top_up(lake, vendor, table(spark, schemas.MARKET_DAY, sessions))
+
+    fetched = [at("2024-01-01T15:00"), at("2024-01-31T15:00")]
+    assert rows(lake.scan().where("year = 2024"), "ticker", "timestamp") == [
+        *[(ticker, time) for ticker in tickers[:2] for time in fetched],
+        ("SPILL_THEN_CRASH", at("2024-01-10")),
+    ]
+
+
+def test_a_top_up_reports_every_failure_and_ends_like_a_full_backfill(spark, vendor, lake):
+    tickers = ["A", *(f"CRASH{number}" for number in range(150))]
+    lake.write_dim(table(spark, schemas.DIM, [{"ticker": ticker} for ticker in tickers]))
+    window = {"start": "2024-01-01", "end": "2024-01-31"}
+    full = backfill(spark, vendor, lake.root, tickers=["A"], env="dev", **window).lake
+    calendar = table(spark, schemas.MARKET_DAY, [{"session_date": day("2024-01-15")}])
+    for _ in range(2):
+        assert failed_requests(top_up(lake, vendor, calendar).report).count() == 150
+        assert rows(lake.scan()) == rows(full.scan())
+
+
+def test_fundamentals_are_stored_and_a_failed_ticker_keeps_what_it_had(spark, vendor, lake):
+    stored = Fundamentals(lake)
+    old_report = {"timeframe": "annual", "end_date": day("2020-12-31")}
+    earlier = [old_report | {"ticker": ticker} for ticker in ("A", "DOWN")]
+    stored.filings.replace(table(spark, schemas.FILING, earlier))
+    report = stored.backfill(vendor)
+    tables = [rows(stored.filings.read()), rows(stored.details.read())]
+
+    assert rows(failed_requests(report), "endpoint", "ticker") == [("filings", "DOWN")]
+    ratios = annual_book_to_market(lake.read_dim(), stored.filings.read(), stored.details.read())
+    ratios = ratios.where("ticker IN ('A', 'DOWN')")
+    assert rows(ratios, "ticker", "end_date", "book_to_market") == [
+        ("A", day("2022-12-31"), None),
+        ("A", day("2023-12-31"), 0.25),
+        ("DOWN", day("2020-12-31"), None),
+    ]
+    cli.main(["fundamentals", lake.root, *LIVE])
+    assert [rows(stored.filings.read()), rows(stored.details.read())] == tables
+
+
 def test_backfill_from_the_command_line(lake):
     command = ["backfill", lake.root, "--start", "2024-01-01", "--end", "2024-01-31"]
-    live = ["--connect", "tests.fake_vendor:FakeTransport", "--parallel-calls", "1"]
     with pytest.raises(SystemExit, match="no dim"):
-        cli.main([*command, *live])
-    cli.main([*command, *live, "--tickers", "A"])
+        cli.main([*command, *LIVE])
+    cli.main([*command, *LIVE, "--tickers", "A"])
     cli.main([*command, "--tables", sample_tables("sf0.001"), "--tickers", "ZAQO"])
     assert rows(lake.list_tickers()) == [("A",), ("ZAQO",)]
 
@@ -132,3 +185,15 @@ def test_jobs_from_the_command_line(spark, tmp_path, capsys):
     output = str(tmp_path / "coverage")
     cli.main(["run", "dim_cik_coverage", sample_tables("sf0.001"), "--output", output])
     assert spark.read.parquet(output).count() == 1
+
+
+def test_a_backtest_on_a_lake_equals_the_one_on_the_landed_tables(spark, lake, tmp_path):
+    data_dir, output = sample_tables("sf0.001"), str(tmp_path / "report")
+    cli.main(["backfill", lake.root, "--tables", data_dir, "--refresh-dim"])
+    files, expected = data_files(lake.root), backtest_report(spark, data_dir)
+    cli.main(["run", "backtest_report", lake.path(), "--output", output])
+
+    assert rows(spark.read.parquet(output)) == list(map(pytest.approx, rows(expected)))
+    result = backtest_lake(lake, "2000-01-01", "2030-01-01", MOMENTUM_AGAINST_HOLDING)
+    assert_same(result.summary, expected)
+    assert data_files(lake.root) == files
