@@ -29,7 +29,6 @@ UNDETERMINED = "und"
 MIN_MARGIN = 0.01
 
 _LETTER = r"\p{L}"
-_EXCERPT_CHARACTERS = 1024
 _PLAIN_BLANKS = bytes.maketrans(BLANKS, b" " * len(BLANKS))
 _IGNORED = (digits + punctuation).encode()
 
@@ -46,23 +45,26 @@ def fit_dictionaries(
     *,
     dictionary_bytes: int = 110_000,
     sample_docs: int = 500,
-    max_languages: int = 200,
+    excerpt_chars: int = 1024,
+    max_languages: int = 300,
 ) -> dict[str, bytes]:
     """A dictionary for each value of ``lang``, the most frequent language first.
 
-    A dictionary is filled with distinct excerpts of up to ``sample_docs`` documents, drawn by hash.
-    Rows without a language or without a letter teach nothing, so there may be no dictionary.
-    Only the ``max_languages`` most frequent languages are learned; ties go by name.
+    A dictionary is filled with the distinct first ``excerpt_chars`` of up to ``sample_docs``
+    documents, drawn by hash. Rows without a language or without a letter teach nothing, so there
+    may be no dictionary. Every worker holds them all, so more than ``max_languages`` are refused.
     """
     labelled = docs.select("doc_id", "lang", whole_text().alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)
     )
     by_frequency = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    excerpts = {row.lang: {} for row in by_frequency.limit(max_languages).collect()}
+    excerpts = {row.lang: {} for row in by_frequency.take(max_languages + 1)}
+    if len(excerpts) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values")
     candidates = labelled.where(F.col("lang").isin(list(excerpts))).select(
         "lang",
         F.xxhash64("doc_id", "text").alias("draw"),
-        F.left("text", F.lit(_EXCERPT_CHARACTERS)).alias("excerpt"),
+        F.left("text", F.lit(excerpt_chars)).alias("excerpt"),
     )
     drawn = top_per_group(candidates, ["lang"], ["draw"], sample_docs).toArrow().sort_by("draw")
     for language, excerpt in zip(drawn["lang"].to_pylist(), _normalised(drawn["excerpt"])):
