@@ -145,7 +145,7 @@ def _last_counted(similarity: Similarity) -> int:
 
 
 def _profile(similarity: Similarity) -> Column:
-    """A text's set: its ``digest``, its ``size``, and the ``leading`` shingles of the first order."""
+    """A set's ``digest`` and ``size``, and its ``leading`` shingles under the first order."""
     last_counted = _last_counted(similarity)
 
     def leading(shingles: np.ndarray) -> np.ndarray:
@@ -220,12 +220,11 @@ def _in_cells(open_sets: DataFrame, cell_shingles: int, stage: Stage) -> DataFra
     own_share = (F.col("n_own") / F.col("size")).alias("own_share")
     postings = open_sets.select("node", "size", own_share, F.explode("prefix").alias("shingle"))
     least = postings.groupBy("shingle").agg(F.min("node").alias("least"))
-    neighbours = join_lookup(postings, least, ["shingle"])
-    placed = stage(neighbours.groupBy("node", "size", "own_share").agg(F.min("least").alias("crowd")))
+    neighbours = join_lookup(postings, least, ["shingle"]).groupBy("node", "size", "own_share")
+    placed = stage(neighbours.agg(F.min("least").alias("crowd")))
+    cells_filled = F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / cell_shingles)
     crowds = placed.groupBy("crowd").agg(
-        F.least(F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / cell_shingles), F.count("*")).alias(
-            "n_parts"
-        ),
+        F.least(cells_filled, F.count("*")).alias("n_parts"),
         F.min(F.struct("own_share", "node")).node.alias("pivot"),
     )
     cells = join_lookup(placed.select("node", "crowd"), crowds, ["crowd"])

@@ -74,7 +74,7 @@ class Tile:
             self._prefixes.append(_Sets(Ragged.of_rows(firsts, np.uint64)))
 
     def candidates(self, row: int, others: np.ndarray) -> np.ndarray:
-        """Those of ``others`` whose size fits and whose prefix meets the row's under every order."""
+        """Those of ``others`` that fit in size and meet the row's prefix under every order."""
         sizes, reach = self._sizes, self._reach
         others = others[(sizes[others] <= reach[row]) & (reach[others] >= sizes[row])]
         for prefixes in self._prefixes:

@@ -2,7 +2,7 @@
 
 The method is that of Babenko and Lempitsky, "The Inverted Multi-Index" (2012). The two halves of
 each unit vector are quantised separately, and a pair of centroids is a cell. A query visits cells
-by ascending sum of its two distances until it has seen enough entries, which are then ranked exactly.
+by ascending sum of its two distances until it has seen enough entries, and ranks those exactly.
 
 The cells lie end to end and are cut into shards of equal size, so a crowded cell spreads over many.
 A task joins one shard with one block of the queries that visit it, and hands on only the best.
@@ -62,7 +62,7 @@ def cells_by_distance(to_left: np.ndarray, to_right: np.ndarray) -> Iterator[int
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """Stored ``entries`` of ``vec_id``, ``embedding`` and ``cell``. Make one with ``build_index``."""
+    """Stored ``entries`` of ``vec_id``, ``embedding`` and ``cell``, from ``build_index``."""
 
     entries: DataFrame
     quantiser: Quantiser

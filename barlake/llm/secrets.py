@@ -44,7 +44,7 @@ BASE_KINDS = (
     Kind("hex", r"[0-9a-f]{16,}", 16),
 )
 
-# Matches of these are reported only where nothing else matched and the corpus shows them to be live.
+# Matches of these are reported only where nothing else matched, and only if they are found live.
 SUSPECTED_KINDS = (
     Kind("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\r\n]+)", 32),
     Kind("url_password", r"://[A-Za-z0-9._~%-]{1,64}:([!-.0-?A-~]{1,128})@", 8),
@@ -76,9 +76,9 @@ def with_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     """Add ``secrets``, the findings in each text, by start and then in the order of the kinds.
 
     A finding has its ``kind``; the match's ``start`` and ``end`` and the value's, in code points;
-    ``value_hash``; the ``n_repositories`` and ``n_owners`` that have the value anywhere in ``docs``;
-    and a ``verdict``. That is ``example`` if both counts reach their limits, or else ``live`` if
-    the value looks random, or else ``placeholder``.
+    ``value_hash``; the ``n_repositories`` and ``n_owners`` that have the value anywhere in
+    ``docs``; and a ``verdict``. That is ``example`` if both counts reach their limits, or else
+    ``live`` if the value looks random, or else ``placeholder``.
 
     A null or empty text has no findings, and a long one is scanned whole. Null repositories and
     owners are not counted, so they never make an example. A repeated row counts once and is

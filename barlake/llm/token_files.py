@@ -104,7 +104,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
-    """The ids from position ``start`` up to ``stop`` of the stream, as rows of ``start`` and ``ids``.
+    """The stream from position ``start`` up to ``stop``, as rows of ``start`` and ``ids``.
 
     There is a row for each segment that the range touches. Only the blocks it touches are decoded.
     """

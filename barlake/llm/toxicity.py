@@ -39,7 +39,7 @@ _LEARNING_RATE = 0.1
 
 @dataclass(frozen=True)
 class CueMatrix:
-    """A sparse matrix with a row for each text: the ``cues`` that it has, and their ``strengths``."""
+    """A sparse matrix with a row for each text: its ``cues`` and their ``strengths``."""
 
     cues: Ragged
     strengths: np.ndarray
