@@ -12,7 +12,12 @@ from barlake.errors import EmptyUniverseError
 from barlake.plans.catalog import Job, all_jobs
 from tests.support import FAR_TIME_ZONE, TINY_GROUPS, assert_same, run_sql, sample_tables
 
-NEED_A_DIM = ("refresh_ticker_dim", "backfill_universe", "backfill_from_responses")
+NEED_A_DIM = (
+    "refresh_ticker_dim",
+    "backfill_universe",
+    "backfill_from_responses",
+    "backtest_from_lake",
+)
 
 
 def sql_of(job: Job) -> str | None:
