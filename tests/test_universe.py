@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barlake import schemas
-from barlake.lake import dim_history
+from barlake.lake import snapshots
 from barlake.lake.dim_history import DimHistory
 from barlake.operators import fundamentals, profile
 from barlake.operators.universe import Universe, build_dim, cik_coverage, sample_dim
@@ -91,7 +91,7 @@ def test_the_dim_history_grows_one_pull_at_a_time(spark, lake, monkeypatch):
 
     merge("2024-01-01", symbol("A", name=None), symbol("B", name="old"))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(dim_history, "write_marker", die)
+        patch.setattr(snapshots, "write_marker", die)
         merge("2024-02-01", symbol("LOST"))
     merge("2024-02-01", symbol("A", name=None), symbol("B", name="new"))
     files = data_files(lake.root)
