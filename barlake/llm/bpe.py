@@ -10,25 +10,26 @@ keys, reach them by a bounded broadcast, and all others by a shuffle.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from tokenizers import Tokenizer, decoders, pre_tokenizers
 
-from barlake.llm.ragged import Ragged, contiguous, slices
+from barlake.llm.ragged import Ragged, slices
 from barlake.llm.staging import staged, staged_in_buckets
 from barlake.llm.texts import over_texts, whole_text
-from barlake.llm.tokenizing import ID_COLUMNS, WORD_START, id_columns, load_tokenizer
+from barlake.llm.tokenizing import ID_COLUMNS, WORD, encode_words, id_columns, load_tokenizer
 from barlake.session import shuffle_partitions
 
 _BLOCK_WORDS = 3_000_000
 _OUTPUT_WORDS = 250_000
 _LONGEST_BROADCAST_WORD = 32
-_DECODED_RUN = 50_000
 
 
 def encode_texts(
@@ -59,12 +60,8 @@ def encode_texts(
     frequent = F.broadcast(words.where(is_frequent).select("word", "ids"))
     slots = blocks.select("block", F.posexplode("words").alias("slot", "word"))
     rare_slots = slots.join(frequent, "word", "left_anti").join(words.where(~is_frequent), "word")
-    answer = ("block", "slot", "ids")
-    answers = (
-        slots.join(frequent, "word")
-        .select(*answer)
-        .union(rare_slots.select(*answer).repartition(buckets, "block"))
-    )
+    common_answers = _by_block(slots.join(frequent, "word"), "common")
+    rare_answers = _by_block(rare_slots.repartition(buckets, "block"), "rare")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (row for batch in batches for row in batch.to_struct_array()):
@@ -75,10 +72,14 @@ def encode_texts(
                 ids = Ragged.from_binary(ids_by_slot.take(part.values), dtype).merged(part.bounds)
                 yield pa.record_batch({"kept": block["kept"].values[rows], **id_columns(ids)})
 
-    by_block = answers.groupBy("block").agg(F.collect_list(F.struct("slot", "ids")).alias("answers"))
     id_fields = StructType.fromDDL(ID_COLUMNS)
     schema = StructType().add("kept", blocks.schema["kept"].dataType.elementType)
-    answered = blocks.drop("words", "counts").join(by_block.hint("merge"), "block")
+    answers = F.flatten(F.array_compact(F.array("common", "rare"))).alias("answers")
+    answered = (
+        blocks.join(common_answers, "block", "left")
+        .join(rare_answers, "block", "left")
+        .select("kept", "sizes", "slots", answers)
+    )
     placed = answered.mapInArrow(place, StructType([*schema, *id_fields]))
     kept = [F.col("kept")[name].alias(name) for name in keep if name not in id_fields.names]
     return placed.select(*kept, *id_fields.names)
@@ -87,8 +88,9 @@ def encode_texts(
 def with_decoded_text(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``decoded``, the text that the array ``ids`` spells for a byte-level tokenizer.
 
-    Ids are exploded and joined to the broadcast table of pieces, which the vocabulary bounds. That
-    keeps them in order and in their task, so they are put together again without a shuffle.
+    A row's distinct ids are exploded behind it and joined to the broadcast table of pieces, which
+    the vocabulary bounds. That keeps them in their task, where the pieces are put in the positions
+    of their ids without a shuffle.
 
     Special tokens are spelled out. Null and unknown ids spell nothing, as does a null array. Bytes
     that are not UTF-8 become U+FFFD. Every row gives one row, however many ids it has.
@@ -96,21 +98,23 @@ def with_decoded_text(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
     spark, tokens = tokens.sparkSession, tokens.drop("decoded")
     pieces = _piece_table(spark, load_tokenizer(tokenizer_path))
 
-    # A row travels once, ahead of its ids, which are exploded in runs of bounded length.
-    def run(first: Column) -> Column:
-        ids = F.slice("ids", first, _DECODED_RUN)
-        return F.struct(F.lit(None).alias("row"), ids.alias("ids"))
+    def only_once(field: StructField) -> Column:
+        # Spark takes quadratic time to hand a run of null arrays to Python.
+        nothing = F.array() if isinstance(field.dataType, ArrayType) else None
+        return F.when(F.col("is_row"), F.col(field.name)).otherwise(nothing).alias(field.name)
 
-    head = F.struct(F.struct("*").alias("row"), F.lit(None).alias("ids"))
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(_DECODED_RUN))
+    names = [f"column_{number}" for number in range(len(tokens.columns))]
+    rows, ids = tokens.toDF(*names), names[tokens.columns.index("ids")]
+    distinct_ids = F.when(~F.col("is_row"), F.array_distinct(ids)).alias("distinct_ids")
     spelled = (
-        tokens.select(F.inline(F.concat(F.array(head), F.transform(firsts, run))))
-        .select("row", F.explode_outer("ids").alias("id"))
+        rows.withColumn("is_row", F.explode(F.lit([True, False])))
+        .select(*map(only_once, rows.schema), "is_row", distinct_ids)
+        .select(*names, "is_row", F.explode_outer("distinct_ids").alias("id"))
         .join(F.broadcast(pieces), "id", "left")
-        .select("row", "piece")
     )
-    schema = StructType([spelled.schema["row"]]).add("decoded", StringType())
-    return spelled.mapInArrow(_join_pieces, schema).select("row.*", "decoded")
+    schema = StructType([spelled.schema[name] for name in names]).add("decoded", StringType())
+    decoded = spelled.mapInArrow(partial(_put_pieces_in_place, names, ids), schema)
+    return decoded.toDF(*tokens.columns, "decoded")
 
 
 def _blocks(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -134,7 +138,7 @@ def _blocks(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
                     block[name] = pa.ListArray.from_arrays([0, len(values)], values)
                 yield pa.record_batch(block)
 
-    words = F.split(whole_text(), WORD_START)
+    words = F.regexp_extract_all(whole_text(), F.lit(WORD), 0)
     split = docs.select(F.struct(*keep).alias("kept"), words.alias("words"))
     schema = StructType.fromDDL(
         "slots binary, words array<string>, counts array<long>, sizes array<int>"
@@ -142,6 +146,12 @@ def _blocks(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     return split.mapInArrow(gather, schema).withColumn("block", F.monotonically_increasing_id())
 
 
+def _by_block(answers: DataFrame, name: str) -> DataFrame:
+    """Each block's slots with their ids. A merge join takes them to the block's bucket."""
+    listed = answers.groupBy("block").agg(F.collect_list(F.struct("slot", "ids")).alias(name))
+    return listed.hint("merge")
+
+
 def _packed(slots: np.ndarray) -> bytes:
     """Frequent words have low slots, so the slots compress well one byte plane at a time."""
     return zstandard.compress(slots.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
@@ -157,8 +167,8 @@ def _word_table(blocks: DataFrame, tokenizer: Tokenizer, dtype: np.dtype) -> Dat
     shared = blocks.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(words: pa.Array) -> pa.Array:
-        ids = [shared.value.encode(word, add_special_tokens=False).ids for word in words.to_pylist()]
-        return Ragged.from_lists(pa.array(ids, pa.list_(pa.from_numpy_dtype(dtype)))).to_binary()
+        tokens = encode_words(shared.value, words)
+        return Ragged(tokens.values["id"].astype(dtype), tokens.bounds).to_binary()
 
     uses = blocks.select(F.inline(F.arrays_zip("words", "counts")).alias("word", "n"))
     counted = uses.groupBy("word").agg(F.floor(8 * F.log2(F.sum("n"))).alias("level"))
@@ -193,23 +203,24 @@ def _piece_table(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:
     return spark.createDataFrame(pa.table({"id": ids, "piece": list(map(spelling, vocabulary))}))
 
 
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each ``row`` the pieces that follow it. The last row of a batch stays open."""
+def _put_pieces_in_place(
+    names: list[str], ids: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Spell each row's ``ids`` with the pieces that follow it, which may go on in the next batch."""
 
-    def finished(rows: list[pa.Array], spellings: list[bytes]) -> pa.RecordBatch:
-        texts = pa.array([text.decode(errors="replace") for text in spellings], pa.string())
-        return pa.record_batch({"row": contiguous(pa.chunked_array(rows)), "decoded": texts})
+    def spelled(joined: pa.RecordBatch) -> pa.RecordBatch:
+        rows = joined.select(names).filter(joined["is_row"])
+        pieces = joined["piece"].take(pc.index_in(rows[ids].flatten(), joined["id"]))
+        bounds = np.cumsum([0, *rows[ids].value_lengths().fill_null(0).to_pylist()])
+        texts = Ragged.from_binary(pieces).merged(bounds)
+        decoded = [text.tobytes().decode(errors="replace") for text in texts]
+        return rows.append_column("decoded", pa.array(decoded, pa.string()))
 
-    open_rows, open_texts = [], []
+    unfinished = []
     for batch in batches:
-        heads = np.flatnonzero(batch["row"].is_valid())
-        runs = Ragged.from_binary(batch["piece"]).merged(np.r_[0, heads, len(batch)])
-        rest, *begun = map(bytearray, runs)
-        if open_texts:
-            open_texts[0] += rest
-        if begun:
-            rows = batch["row"].take(heads)
-            yield finished([*open_rows, rows[:-1]], [*open_texts, *begun[:-1]])
-            open_rows, open_texts = [rows[-1:]], begun[-1:]
-    if open_rows:
-        yield finished(open_rows, open_texts)
+        if len(starts := np.flatnonzero(batch["is_row"])):
+            yield spelled(pa.concat_batches([*unfinished, batch[: starts[-1]]]))
+            unfinished, batch = [], batch[starts[-1] :]
+        unfinished.append(batch)
+    if unfinished:
+        yield spelled(pa.concat_batches(unfinished))

@@ -19,8 +19,10 @@ from barlake.llm.ragged import Ragged
 # The same ids twice: as an array, and as the little-endian unsigned 32-bit bytes a trainer reads.
 ID_COLUMNS = "n_tokens long, ids array<int>, id_bytes binary"
 
-# A word starts at a blank before a letter or digit, and at a mark that follows a letter.
-WORD_START = r"(?=[ \n][\p{L}\p{N}])|(?=[.,;:!?，。、])(?<=\p{L})"
+# A word starts at a blank before a letter or digit, and at a mark that follows a letter. The
+# empty text is one empty word.
+_WORD_START = r"[ \n][\p{L}\p{N}]|(?<=\p{L})[.,;:!?，。、]"
+WORD = rf"(?s).(?:\p{{L}}++|(?!{_WORD_START}).)*+|^"
 
 # The same rule for UTF-8 bytes. It leaves out the lead bytes that a Unicode blank may have.
 _LEAD_BYTES = set(range(0xC3, 0xF5)) - {0xE1, 0xE2, 0xE3}
