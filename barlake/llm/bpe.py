@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from tokenizers import Tokenizer, decoders, pre_tokenizers
 
-from barlake.llm.ragged import Ragged, slices
-from barlake.llm.staging import staged, staged_in_buckets
+from barlake.llm.ragged import Ragged, contiguous, slices
+from barlake.llm.staging import staged_in_buckets
 from barlake.llm.texts import over_texts, whole_text
 from barlake.llm.tokenizing import ID_COLUMNS, WORD, encode_words, id_columns, load_tokenizer
 from barlake.session import shuffle_partitions
 
 _BLOCK_WORDS = 3_000_000
-_OUTPUT_WORDS = 250_000
+_OUTPUT_WORDS = 100_000
 _LONGEST_BROADCAST_WORD = 32
 
 
@@ -54,18 +54,23 @@ def encode_texts(
         int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")),
     )
     blocks = staged_in_buckets(_blocks(docs, keep), "word-blocks", "block", buckets)
-    words = staged(_word_table(blocks, tokenizer, dtype), "word-table")
+    words = staged_in_buckets(_word_table(blocks, tokenizer, dtype), "word-table", "word", buckets)
 
     is_frequent = _most_frequent(words, broadcast_words)
-    frequent = F.broadcast(words.where(is_frequent).select("word", "ids"))
-    slots = blocks.select("block", F.posexplode("words").alias("slot", "word"))
-    rare_slots = slots.join(frequent, "word", "left_anti").join(words.where(~is_frequent), "word")
-    common_answers = _by_block(slots.join(frequent, "word"), "common")
-    rare_answers = _by_block(rare_slots.repartition(buckets, "block"), "rare")
+    frequent = words.where(is_frequent).select("word", "ids")
+    shared = spark.sparkContext.broadcast(frequent.toArrow().combine_chunks())
+    rare_answers = (
+        blocks.select("block", F.posexplode("words").alias("slot", "word"))
+        .join(F.broadcast(frequent), "word", "left_anti")
+        .join(words.where(~is_frequent), "word")
+        .repartition(buckets, "block")
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("slot", "ids")).alias("rare"))
+    )
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (row for batch in batches for row in batch.to_struct_array()):
-            ids_by_slot = block["answers"].values.sort(by="slot").field("ids")
+            ids_by_slot = _ids_by_slot(block, shared.value)
             texts = Ragged.of_sizes(_unpacked(block["slots"].as_py()), block["sizes"].values)
             for rows in slices(texts.sizes, _OUTPUT_WORDS):
                 part = texts.take(np.arange(rows.start, rows.stop))
@@ -74,12 +79,7 @@ def encode_texts(
 
     id_fields = StructType.fromDDL(ID_COLUMNS)
     schema = StructType().add("kept", blocks.schema["kept"].dataType.elementType)
-    answers = F.flatten(F.array_compact(F.array("common", "rare"))).alias("answers")
-    answered = (
-        blocks.join(common_answers, "block", "left")
-        .join(rare_answers, "block", "left")
-        .select("kept", "sizes", "slots", answers)
-    )
+    answered = blocks.drop("counts").join(rare_answers.hint("merge"), "block", "left")
     placed = answered.mapInArrow(place, StructType([*schema, *id_fields]))
     kept = [F.col("kept")[name].alias(name) for name in keep if name not in id_fields.names]
     return placed.select(*kept, *id_fields.names)
@@ -137,6 +137,7 @@ def _blocks(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
                 for name, values in lists.items():
                     block[name] = pa.ListArray.from_arrays([0, len(values)], values)
                 yield pa.record_batch(block)
+                pa.default_memory_pool().release_unused()
 
     words = F.regexp_extract_all(whole_text(), F.lit(WORD), 0)
     split = docs.select(F.struct(*keep).alias("kept"), words.alias("words"))
@@ -146,10 +147,14 @@ def _blocks(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     return split.mapInArrow(gather, schema).withColumn("block", F.monotonically_increasing_id())
 
 
-def _by_block(answers: DataFrame, name: str) -> DataFrame:
-    """Each block's slots with their ids. A merge join takes them to the block's bucket."""
-    listed = answers.groupBy("block").agg(F.collect_list(F.struct("slot", "ids")).alias(name))
-    return listed.hint("merge")
+def _ids_by_slot(block: pa.StructScalar, frequent: pa.Table) -> pa.Array:
+    """Join a block's words to the frequent ones, and fill the gaps with its ``rare`` answers."""
+    ids = contiguous(frequent["ids"].take(pc.index_in(block["words"].values, frequent["word"])))
+    if block["rare"].is_valid:
+        rare = block["rare"].values.sort(by="slot").field("ids")
+        ids = pc.replace_with_mask(ids, ids.is_null(), rare)
+    pa.default_memory_pool().release_unused()
+    return ids
 
 
 def _packed(slots: np.ndarray) -> bytes:
@@ -163,7 +168,7 @@ def _unpacked(packed: bytes) -> np.ndarray:
 
 
 def _word_table(blocks: DataFrame, tokenizer: Tokenizer, dtype: np.dtype) -> DataFrame:
-    """Each distinct ``word`` with its packed ``ids`` and its frequency as a logarithmic ``level``."""
+    """Each distinct ``word`` with its packed ``ids`` and a logarithmic frequency ``level``."""
     shared = blocks.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(words: pa.Array) -> pa.Array:
@@ -206,7 +211,7 @@ def _piece_table(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:
 def _put_pieces_in_place(
     names: list[str], ids: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Spell each row's ``ids`` with the pieces that follow it, which may go on in the next batch."""
+    """Spell each row's ``ids`` with the pieces that follow it, in its batch or later ones."""
 
     def spelled(joined: pa.RecordBatch) -> pa.RecordBatch:
         rows = joined.select(names).filter(joined["is_row"])

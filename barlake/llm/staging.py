@@ -44,7 +44,8 @@ def staged_in_buckets(rows: DataFrame, purpose: str, key: str, buckets: int) ->
     """
     spark, name = rows.sparkSession, f"barlake_{uuid.uuid4().hex}"
     writer = rows.write.bucketBy(buckets, key)
-    writer.saveAsTable(name, "parquet", path=new_folder(spark, purpose), compression="zstd")
+    with using_settings(spark, _DISCARD_SHUFFLES):
+        writer.saveAsTable(name, "parquet", path=new_folder(spark, purpose), compression="zstd")
     try:
         return spark.table(name)
     finally:

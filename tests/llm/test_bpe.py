@@ -72,7 +72,7 @@ def test_only_rare_words_are_shuffled(spark):
     with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = final_plan(with_decoded_text(encode_texts(docs, BYTES, broadcast_words=100), BYTES))
     shuffle_keys = re.findall(r"Exchange hashpartitioning\((\w+)", plan)
-    assert sorted(shuffle_keys) == ["block", "word", "word"]
+    assert sorted(shuffle_keys) == ["block", "word"]
 
 
 def test_the_job_digests_the_librarys_ids_and_the_texts(spark):
