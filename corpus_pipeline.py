@@ -57,13 +57,15 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids``, and whether decoding them gives its text back.
 
-    A null text is encoded as the empty one.
+    A null text is encoded as the empty one. The ids are stored before they are decoded, so that
+    a task needs one Python worker and not two.
     """
     tokenizer = tokenizer_file(BYTE_TOKENIZER)
     texts = docs.select("doc_id", "text", F.sha2(whole_text(), 256).alias("text_sha256"))
     encoded = encode_texts(texts, tokenizer, keep=("doc_id", "text_sha256")).drop("id_bytes")
     round_trips = (F.sha2("decoded", 256) == F.col("text_sha256")).alias("round_trips")
-    return with_decoded_text(encoded, tokenizer).select("doc_id", "n_tokens", "ids", round_trips)
+    decoded = with_decoded_text(staged(encoded, "token-ids"), tokenizer)
+    return decoded.select("doc_id", "n_tokens", "ids", round_trips)
 
 
 STAGES = [
