@@ -49,12 +49,12 @@ def encode_texts(
     """
     spark, tokenizer = docs.sparkSession, load_tokenizer(tokenizer_path)
     dtype = np.min_scalar_type(max(tokenizer.get_vocab().values()))
-    buckets = min(
-        max(shuffle_partitions(spark), len(docs.inputFiles())),
-        int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")),
-    )
+    most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    partitions = min(shuffle_partitions(spark), most_buckets)
+    buckets = min(max(partitions, len(docs.inputFiles())), most_buckets)
     blocks = staged_in_buckets(_blocks(docs, keep), "word-blocks", "block", buckets)
-    words = staged_in_buckets(_word_table(blocks, tokenizer, dtype), "word-table", "word", buckets)
+    # With any other number than the shuffle's, every task would write a file to every bucket.
+    words = staged_in_buckets(_word_table(blocks, tokenizer, dtype), "words", "word", partitions)
 
     is_frequent = _most_frequent(words, broadcast_words)
     frequent = words.where(is_frequent).select("word", "ids")

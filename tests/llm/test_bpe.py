@@ -13,7 +13,7 @@ from barlake.llm.bpe import encode_texts, with_decoded_text
 from barlake.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip
 from barlake.llm.tokenizing import load_tokenizer, tokenizer_file
 from barlake.schemas import INT, LONG, record
-from barlake.session import using_settings
+from barlake.session import shuffle_partitions, using_settings
 from tests.llm.support import ODD_TEXTS, corpus, documents, prose, sample_table, with_clashes
 from tests.support import final_plan, rows, sample_tables
 
@@ -75,6 +75,16 @@ def test_only_rare_words_are_shuffled(spark):
     assert sorted(shuffle_keys) == ["block", "word"]
 
 
+def test_many_input_files_do_not_multiply_the_working_files(spark, tmp_path):
+    texts, path = [prose(seed, 100) for seed in range(44)], str(tmp_path / "docs")
+    corpus(spark, texts).repartition(11).write.parquet(path)
+    encoded = encode_texts(spark.read.parquet(path), BYTES, broadcast_words=100)
+
+    assert len(encoded.inputFiles()) <= 11 + shuffle_partitions(spark)
+    expected = load_tokenizer(BYTES).encode_batch(texts)
+    assert rows(encoded, "doc_id", "ids") == list(enumerate(e.ids for e in expected))
+
+
 def test_the_job_digests_the_librarys_ids_and_the_texts(spark):
     docs = sample_table("documents").sort_by("doc_id").to_pylist()
     encodings = load_tokenizer(BYTES).encode_batch([doc["text"] for doc in docs])
