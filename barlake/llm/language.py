@@ -14,6 +14,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.functions.literals import array_literal
 from barlake.llm.texts import (
     over_texts,
     per_worker,
@@ -57,14 +58,18 @@ def fit_dictionaries(
     labelled = docs.select("doc_id", "lang", whole_text().alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)
     )
-    by_frequency = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    excerpts = {row.lang: {} for row in by_frequency.take(max_languages + 1)}
-    if len(excerpts) > max_languages:
+    draw = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct(draw))
+    languages = sizes.orderBy(F.desc("n"), "lang").take(max_languages + 1)
+    if len(languages) > max_languages:
         raise ValueError(f"lang has more than {max_languages} values")
-    candidates = labelled.where(F.col("lang").isin(list(excerpts))).select(
-        "lang",
-        F.xxhash64("doc_id", "text").alias("draw"),
-        F.left("text", F.lit(excerpt_chars)).alias("excerpt"),
+
+    # Only rows that have a chance of being drawn go to their language's task.
+    excerpts = {language: {} for language, *_ in languages}
+    shares = array_literal([(3 * sample_docs + 50) / n for *_, n in languages], "double")
+    share = F.map_from_arrays(array_literal(excerpts, "string"), shares)[F.col("lang")]
+    candidates = labelled.where(draw < share).select(
+        "lang", draw.alias("draw"), F.left("text", F.lit(excerpt_chars)).alias("excerpt")
     )
     drawn = top_per_group(candidates, ["lang"], ["draw"], sample_docs).toArrow().sort_by("draw")
     for language, excerpt in zip(drawn["lang"].to_pylist(), _normalised(drawn["excerpt"])):
