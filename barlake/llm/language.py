@@ -51,14 +51,17 @@ def fit_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary for each value of ``lang``, the most frequent language first.
 
-    A dictionary is filled with the distinct first ``excerpt_chars`` of up to ``sample_docs``
-    documents, drawn by hash. Rows without a language or without a letter teach nothing, so there
-    may be no dictionary. Every worker holds them all, so more than ``max_languages`` are refused.
+    A dictionary is filled from up to ``sample_docs`` distinct texts, drawn by hash, so a group of
+    copies has one chance. Each gives ``excerpt_chars`` from a place that is drawn too, so a header
+    that many texts share cannot fill it.
+
+    Rows without a language or without a letter teach nothing, so there may be no dictionary. Every
+    worker holds them all, so more than ``max_languages`` are refused.
     """
-    labelled = docs.select("doc_id", "lang", whole_text().alias("text")).where(
+    labelled = docs.select("lang", whole_text().alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)
     )
-    draw = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
+    draw = F.xxhash64("text") / 2.0**64 + 0.5
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct(draw))
     languages = sizes.orderBy(F.desc("n"), "lang").take(max_languages + 1)
     if len(languages) > max_languages:
@@ -68,9 +71,8 @@ def fit_dictionaries(
     excerpts = {language: {} for language, *_ in languages}
     shares = array_literal([(3 * sample_docs + 50) / n for *_, n in languages], "double")
     share = F.map_from_arrays(array_literal(excerpts, "string"), shares)[F.col("lang")]
-    candidates = labelled.where(draw < share).select(
-        "lang", draw.alias("draw"), F.left("text", F.lit(excerpt_chars)).alias("excerpt")
-    )
+    excerpt = _excerpt(F.col("text"), excerpt_chars).alias("excerpt")
+    candidates = labelled.where(draw < share).select("lang", draw.alias("draw"), excerpt).distinct()
     drawn = top_per_group(candidates, ["lang"], ["draw"], sample_docs).toArrow().sort_by("draw")
     for language, excerpt in zip(drawn["lang"].to_pylist(), _normalised(drawn["excerpt"])):
         excerpts[language][excerpt] = None
@@ -102,6 +104,12 @@ def keep_identified(
     return judged.where(~F.col(name).rejected).withColumn("lang", F.col(name).lang_pred).drop(name)
 
 
+def _excerpt(text: Column, n_chars: int) -> Column:
+    """``n_chars`` from a place that the text's hash picks, or all of a shorter text."""
+    n_places = F.greatest(F.length(text) - n_chars, F.lit(0)) + 1
+    return F.substring(text, F.pmod(F.hash(text), n_places) + 1, n_chars)
+
+
 def _identified(
     spark: SparkSession, dictionaries: Mapping[str, bytes], min_margin: float
 ) -> Column:

@@ -31,6 +31,28 @@ def test_dictionaries_are_bounded_and_hold_no_copies(dictionaries):
     assert dictionaries["bb"].count(spoken("bb", 0).encode()) <= 1
 
 
+def test_a_shared_header_does_not_fill_the_dictionaries(spark):
+    header = prose(1, 200, "vwxyz")
+    labelled = [(n, f"{header} {spoken(name, n, 900)}", name) for name in LETTERS for n in range(9)]
+    learned = fit_dictionaries(documents(spark, labelled))
+    found = with_language(corpus(spark, [spoken(name, 100) for name in LETTERS]), learned)
+    assert rows(found, *VERDICT) == [(n, name, False) for n, name in enumerate(LETTERS)]
+
+
+def test_copies_take_one_place_in_the_sample(spark):
+    texts = [spoken("aa", seed) for seed in range(20)]
+    labelled = [(n, text, "aa") for n, text in enumerate(texts + texts[:1] * 500)]
+    content = fit_dictionaries(documents(spark, labelled), sample_docs=15)["aa"]
+    assert sum(text.encode() in content for text in texts) == 15
+
+
+def test_an_excerpt_may_miss_the_only_letter_of_its_language(spark):
+    labelled = [(0, f"{'1' * 90_000}x", "dd"), (1, spoken("aa", 1, 400), "aa")]
+    learned = fit_dictionaries(documents(spark, labelled))
+    assert learned["dd"] == b""
+    assert rows(with_language(corpus(spark, [labelled[1][1]]), learned), "lang_pred") == [("aa",)]
+
+
 def test_the_whole_text_decides_whatever_its_case(spark, dictionaries):
     late_turn = f"{spoken('aa', 100, 100_000)} {spoken('bb', 101, 400_000)}"
     docs = corpus(spark, [spoken("aa", 100), spoken("cc", 100).upper() + "!!! 123", late_turn])
