@@ -10,7 +10,6 @@ keys, reach them by a bounded broadcast, and all others by a shuffle.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from tokenizers import Tokenizer, decoders, pre_tokenizers
 
 from barlake.llm.ragged import Ragged, contiguous, slices
 from barlake.llm.staging import staged_in_buckets
-from barlake.llm.texts import over_texts, whole_text
+from barlake.llm.texts import in_bursts, over_texts, whole_text
 from barlake.llm.tokenizing import ID_COLUMNS, WORD, encode_words, id_columns, load_tokenizer
 from barlake.session import shuffle_partitions
 
@@ -103,6 +102,9 @@ def with_decoded_text(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
         nothing = F.array() if isinstance(field.dataType, ArrayType) else None
         return F.when(F.col("is_row"), F.col(field.name)).otherwise(nothing).alias(field.name)
 
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return in_bursts(_put_pieces_in_place(names, ids, batches))
+
     names = [f"column_{number}" for number in range(len(tokens.columns))]
     rows, ids = tokens.toDF(*names), names[tokens.columns.index("ids")]
     distinct_ids = F.when(~F.col("is_row"), F.array_distinct(ids)).alias("distinct_ids")
@@ -113,8 +115,7 @@ def with_decoded_text(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
         .join(F.broadcast(pieces), "id", "left")
     )
     schema = StructType([spelled.schema[name] for name in names]).add("decoded", StringType())
-    decoded = spelled.mapInArrow(partial(_put_pieces_in_place, names, ids), schema)
-    return decoded.toDF(*tokens.columns, "decoded")
+    return spelled.mapInArrow(decode, schema).toDF(*tokens.columns, "decoded")
 
 
 def _blocks(docs: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pickle
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -40,6 +40,22 @@ def over_texts(
     return F.arrow_udf(apply, returns).asNondeterministic()(texts, *others)
 
 
+def in_bursts(batches: Iterable[pa.RecordBatch], limit: int = 64 << 20) -> Iterator[pa.RecordBatch]:
+    """The same batches, held back until they add up to ``limit`` bytes or end.
+
+    Spark reads a worker's output only when it can send no more input. A fast worker that answers
+    every batch with much data would keep their socket full in both directions, where it can stall.
+    """
+    held, n_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= limit:
+            yield from held
+            held, n_bytes = [], 0
+    yield from held
+
+
 def struct_array(**fields) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from barlake.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from barlake.llm.ragged import Ragged, slices
 from barlake.llm.staging import scratch
-from barlake.llm.texts import over_texts, replace_spans, whole_text
+from barlake.llm.texts import in_bursts, over_texts, replace_spans, whole_text
 from barlake.llm.tokenizing import CachingEncoder, load_tokenizer, tokenizer_file
 from barlake.llm.words import BLANKS, PUNCTUATION_AND_BLANKS, split_words
 from tests.llm.support import ODD_TEXTS, alphanumeric_words, blank_separated_words
@@ -98,3 +98,12 @@ def test_scratch_tables_are_removed_even_after_a_failure(spark):
         assert file.exists()
         raise OSError("the job failed")
     assert not file.parents[1].exists()
+
+
+def test_bursts_keep_every_batch_and_hold_back_a_bounded_amount():
+    batches = [pa.record_batch({"n": np.full(10, number)}) for number in range(7)]
+    source = iter(batches)
+    assert next(in_bursts(source, limit=200)) == batches[0]
+    assert list(source) == batches[3:]
+    assert list(in_bursts(batches, limit=200)) == batches
+    assert list(in_bursts([])) == []
