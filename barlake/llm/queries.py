@@ -139,7 +139,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_corpus_table(spark, data_dir, "labels").where(~_is_held_out())
     is_toxic = F.col("toxic") == 1
     prior = labels.agg(F.avg(is_toxic.cast("int"))).first()[0] or 0.0
-    model = fit_toxicity(docs.where(~_is_held_out()), labels.where(is_toxic), prior)
+    training = docs.where(~_is_held_out())
+    model = fit_toxicity(training, labels.where(is_toxic), prior, rated_ids=labels)
     held_out = _is_held_out().alias("held_out")
     return with_toxicity(docs, model).select("doc_id", held_out, "score", "predicted")
 

@@ -18,13 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.llm.jaccard_join import similarity_classes
 from barlake.llm.ragged import Ragged, contiguous
-from barlake.llm.staging import scratch
+from barlake.llm.staging import Stage, scratch
 from barlake.llm.texts import over_texts, struct_array, text_slices, whole_text
 from barlake.llm.words import PUNCTUATION_AND_BLANKS, split_words
 
 _STEM_LENGTHS = range(3, 10)
-_CANDIDATES_PER_CUE = 100
+_CANDIDATES = 100_000
 
 # The log-likelihood ratio from which a cue is taken not to be chance.
 _MIN_EVIDENCE = 5.0
@@ -69,15 +70,18 @@ def fit_toxicity(
     toxic_ids: DataFrame,
     prior: float,
     *,
+    rated_ids: DataFrame | None = None,
     max_positives: int = 10_000,
     max_unlabelled: int = 50_000,
-    max_cues: int = 1000,
 ) -> ToxicityModel:
     """Learn from the ``docs`` whose ``doc_id`` is in ``toxic_ids``, and from all as unlabelled.
 
-    ``prior`` is the share of toxic texts among ``docs``. Up to ``max_cues`` cues are chosen by
-    their counts in all documents. Their weights are fitted on samples, drawn by hash, of up to
-    ``max_positives`` and ``max_unlabelled`` rows.
+    ``prior`` is the share of toxic rows among ``docs``, or among those in ``rated_ids`` if it was
+    measured on them. A group of exact or near copies, as ``similarity_classes`` finds them, counts
+    as one text, which is confirmed if any copy is. The prior is converted to match.
+
+    Every cue is kept whose counts show that it is not chance. The weights are fitted on samples,
+    drawn by hash, of up to ``max_positives`` and ``max_unlabelled`` texts.
 
     Null and repeated ids in ``toxic_ids`` add nothing, and a null text is an empty one. Without a
     confirmed example, or with a prior of 0, the model scores every text 0.
@@ -85,14 +89,18 @@ def fit_toxicity(
     if not 0 <= prior <= 1:
         raise ValueError(f"prior must be a share, got {prior}")
     docs = docs.select("doc_id", whole_text().alias("text"))
-    confirmed = _drawn(toxic_ids.select("doc_id").dropna().distinct(), max_positives)
+    if prior == 0 or docs.join(toxic_ids.select("doc_id"), "doc_id", "semi").isEmpty():
+        return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -np.inf)
     with scratch(docs.sparkSession, "toxic-examples") as stage:
-        examples = stage(docs.join(F.broadcast(confirmed.limit(max_positives)), "doc_id", "semi"))
-        if prior == 0 or examples.isEmpty():
-            return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -np.inf)
-        cues = _telling_cues(examples, docs, prior, max_cues)
+        members = stage(_copy_members(docs))
+        groups = stage(_copy_groups(members, toxic_ids, rated_ids))
+        prior = _share_of_groups(groups, prior)
+        texts = _one_of_each(docs, members, groups, stage)
+        confirmed = _drawn(groups.where("is_confirmed").select("key"), max_positives)
+        examples = stage(_matching(texts, confirmed.limit(max_positives), "semi"))
+        cues = _telling_cues(examples, texts, prior)
         positives = _sample_matrix(examples, cues, max_positives)
-    unlabelled = _sample_matrix(docs, cues, max_unlabelled)
+        unlabelled = _sample_matrix(texts, cues, max_unlabelled)
     return ToxicityModel(cues, *minimise_risk(positives, unlabelled, prior, len(cues)))
 
 
@@ -141,6 +149,70 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
+def _row_key() -> Column:
+    """Finds a row again even if its id is null or shared."""
+    return F.struct("doc_id", F.xxhash64("text").alias("digest"))
+
+
+def _matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return docs.join(keys.select("key"), _row_key() == F.col("key"), how)
+
+
+def _copy_members(docs: DataFrame) -> DataFrame:
+    """Each row's ``key`` and its ``group`` of copies. Texts without words form the null group."""
+    classes = similarity_classes(docs.select(_row_key().alias("doc_id"), "text"))
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id"))
+    return classes.select(F.col("doc_id").alias("key"), group.alias("group"))
+
+
+def _copy_groups(
+    members: DataFrame, toxic_ids: DataFrame, rated_ids: DataFrame | None
+) -> DataFrame:
+    """For each group: the ``key`` of the row that stands for it, ``is_confirmed`` and ``n_rated``.
+
+    A confirmed row goes first, because its near copies may lack just the words that make it toxic.
+    """
+
+    def marked(rows: DataFrame, ids: DataFrame | None, name: str) -> DataFrame:
+        if ids is None:
+            return rows.withColumn(name, F.lit(True))
+        marks = ids.select("doc_id", F.lit(True).alias(name)).distinct()
+        return rows.join(marks, "doc_id", "left").fillna({name: False})
+
+    rows = marked(members.select("key", "key.doc_id", "group"), toxic_ids, "is_confirmed")
+    groups = marked(rows, rated_ids, "is_rated").groupBy("group")
+    return groups.agg(
+        F.min(F.struct(~F.col("is_confirmed"), "key"))["key"].alias("key"),
+        F.max("is_confirmed").alias("is_confirmed"),
+        F.count_if("is_rated").alias("n_rated"),
+    ).drop("group")
+
+
+def _share_of_groups(groups: DataFrame, share_of_rows: float) -> float:
+    """The share of toxic groups, from that of toxic rows among the rated ones.
+
+    The toxic rows that confirmed groups do not account for are spread evenly over the other groups.
+    """
+    is_confirmed, size = F.col("is_confirmed"), F.col("n_rated")
+    totals = groups.where(size > 0).agg(
+        F.count("*"),
+        F.count_if(is_confirmed),
+        F.sum(size * (share_of_rows - is_confirmed.cast("int"))),
+        F.avg(F.when(~is_confirmed, 1 / size)),
+    )
+    n_groups, n_confirmed, rows_left, groups_per_row = (total or 0 for total in totals.first())
+    n_toxic = n_confirmed + max(rows_left, 0) * groups_per_row
+    return min(n_toxic / n_groups, 1.0) if n_groups else share_of_rows
+
+
+def _one_of_each(docs: DataFrame, members: DataFrame, groups: DataFrame, stage: Stage) -> DataFrame:
+    """The row that stands for each group, without storing the corpus a second time."""
+    surplus = stage(members.select("key").exceptAll(groups.select("key")).distinct())
+    repeated = stage(groups.join(surplus, "key", "semi"))
+    once = stage(_matching(docs, repeated, "semi").distinct())
+    return _matching(docs, surplus, "anti").union(once)
+
+
 def _cue_matrix(texts: pa.Array, cues: pa.Array | None) -> tuple[pa.Array, CueMatrix]:
     """The given cues, or else all that occur, and their strengths: 1 plus the log of the count."""
     words = split_words(pc.utf8_lower(texts), PUNCTUATION_AND_BLANKS)
@@ -174,16 +246,12 @@ def _document_counts(docs: DataFrame, cues: pa.Array | None, name: str) -> DataF
     return tallies.groupBy("cue").agg(F.sum("n").alias(name))
 
 
-def _telling_cues(examples: DataFrame, docs: DataFrame, prior: float, limit: int) -> pa.Array:
-    """The cues that the examples have most clearly more often than the corpus does."""
-
-    def best(counts: DataFrame, merit: Column, n: int) -> pa.Table:
-        return counts.orderBy(merit.desc(), "cue").limit(n).toArrow()
-
+def _telling_cues(examples: DataFrame, docs: DataFrame, prior: float) -> pa.Array:
+    """All cues that the examples have clearly more often than the corpus does."""
     seen = F.col("in_examples")
     in_examples = _document_counts(examples, None, "in_examples")
     recurring = in_examples.where((seen > 1) & (F.length("cue") <= 64))
-    candidates = best(recurring, seen, limit * _CANDIDATES_PER_CUE)
+    candidates = recurring.orderBy(seen.desc(), "cue").limit(_CANDIDATES).toArrow()
     in_corpus = _document_counts(docs, contiguous(candidates["cue"]), "in_corpus")
     counts = in_corpus.join(F.broadcast(docs.sparkSession.createDataFrame(candidates)), "cue")
 
@@ -191,7 +259,7 @@ def _telling_cues(examples: DataFrame, docs: DataFrame, prior: float, limit: int
     expected = F.greatest(F.col("in_corpus") * (examples.count() / docs.count()), seen * prior)
     evidence = seen * F.log(seen / expected) - seen + expected
     telling = counts.where((seen > expected) & (evidence >= _MIN_EVIDENCE))
-    return contiguous(best(telling, evidence, limit)["cue"])
+    return contiguous(telling.select("cue").toArrow()["cue"]).sort()
 
 
 def _drawn(rows: DataFrame, limit: int) -> DataFrame:

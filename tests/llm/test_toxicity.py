@@ -33,6 +33,31 @@ def test_unseen_texts_are_judged_right_without_any_clean_example(spark, model):
     assert found == [(number, int(number % 7 == 0)) for number in range(2000, 3000)]
 
 
+def test_a_long_toxic_text_copied_over_a_third_of_the_rows_counts_once(spark):
+    rant = f"{prose(5000, 450, 'abcdefghiklmnoprstu')} qyvex"
+    copies = [(2000 + n, f"{rant} {prose(n, 2)}" if n % 2 else rant) for n in range(950)]
+    repeats = [copies[16]] * 50
+    docs = documents(spark, [*enumerate(map(text_number, range(2000))), *copies, *repeats])
+    confirmed = docs.where("doc_id % if(doc_id < 2000, 21, 3) = 0")
+    model = fit_toxicity(docs, confirmed, prior=(286 + 1000) / 3000)
+
+    unseen = [(number, text_number(number)) for number in range(3000, 4000)]
+    scored = with_toxicity(documents(spark, [*unseen, (4000, rant.removesuffix("qyvex"))]), model)
+    expected = [(number, int(number % 7 == 0)) for number in range(3000, 4001)]
+    assert rows(scored, "doc_id", "predicted") == expected
+    assert set(model.cues.to_pylist()) & set(rant.split()) == {"qyvex"}
+
+
+def test_every_telling_cue_is_kept(spark):
+    insults = [f"{number:03x}zwab" for number in range(300)]
+    toxic = [f"{prose(number, 10)} {insults[number % 300]}" for number in range(1800)]
+    docs = corpus(spark, [*toxic, *(prose(number, 10) for number in range(1800, 14_400))])
+    model = fit_toxicity(docs, docs.where("doc_id < 1800"), prior=1 / 8)
+
+    assert set(insults) <= set(model.cues.to_pylist())
+    assert rows(with_toxicity(corpus(spark, insults), model), "predicted") == [(1,)] * 300
+
+
 def test_odd_rows(spark, model):
     toxic = [(None, "ZWABBERS!"), (1, "qyvex"), (1, "qyvex"), (2, f"{prose(1, 400_000)} qyvex")]
     clean = [(3, text) for text in [*ODD_TEXTS, prose(1, 400_000)]]
