@@ -25,7 +25,6 @@ from barlake.llm.texts import over_texts, struct_array, text_slices, whole_text
 from barlake.llm.words import PUNCTUATION_AND_BLANKS, split_words
 
 _STEM_LENGTHS = range(3, 10)
-_CANDIDATES = 100_000
 
 # The log-likelihood ratio from which a cue is taken not to be chance.
 _MIN_EVIDENCE = 5.0
@@ -80,8 +79,8 @@ def fit_toxicity(
     measured on them. A group of exact or near copies, as ``similarity_classes`` finds them, counts
     as one text, which is confirmed if any copy is. The prior is converted to match.
 
-    Every cue is kept whose counts show that it is not chance. The weights are fitted on samples,
-    drawn by hash, of up to ``max_positives`` and ``max_unlabelled`` texts.
+    Every cue is kept whose counts, over all texts, show that it is not chance. The weights are
+    fitted on samples, drawn by hash, of up to ``max_positives`` and ``max_unlabelled`` texts.
 
     Null and repeated ids in ``toxic_ids`` add nothing, and a null text is an empty one. Without a
     confirmed example, or with a prior of 0, the model scores every text 0.
@@ -96,8 +95,7 @@ def fit_toxicity(
         groups = stage(_copy_groups(members, toxic_ids, rated_ids))
         prior = _share_of_groups(groups, prior)
         texts = _one_of_each(docs, members, groups, stage)
-        confirmed = _drawn(groups.where("is_confirmed").select("key"), max_positives)
-        examples = stage(_matching(texts, confirmed.limit(max_positives), "semi"))
+        examples = stage(_matching(texts, groups.where("is_confirmed"), "semi"))
         cues = _telling_cues(examples, texts, prior)
         positives = _sample_matrix(examples, cues, max_positives)
         unlabelled = _sample_matrix(texts, cues, max_unlabelled)
@@ -232,15 +230,15 @@ def _cue_matrix(texts: pa.Array, cues: pa.Array | None) -> tuple[pa.Array, CueMa
     return cues, CueMatrix(held, (1 + np.log(counts)).astype(np.float32))
 
 
-def _document_counts(docs: DataFrame, cues: pa.Array | None, name: str) -> DataFrame:
-    """In how many texts each ``cue`` occurs: the given ones, or else all."""
+def _document_counts(docs: DataFrame, name: str) -> DataFrame:
+    """In how many texts each ``cue`` occurs."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch["text"]):
-                spellings, matrix = _cue_matrix(batch["text"][rows], cues)
+                spellings, matrix = _cue_matrix(batch["text"][rows], None)
                 counts = np.bincount(matrix.cues.values, minlength=len(spellings))
-                yield pa.record_batch({"cue": spellings, "n": counts}).filter(counts > 0)
+                yield pa.record_batch({"cue": spellings, "n": counts})
 
     tallies = docs.select("text").mapInArrow(tally, "cue string, n long")
     return tallies.groupBy("cue").agg(F.sum("n").alias(name))
@@ -249,11 +247,8 @@ def _document_counts(docs: DataFrame, cues: pa.Array | None, name: str) -> DataF
 def _telling_cues(examples: DataFrame, docs: DataFrame, prior: float) -> pa.Array:
     """All cues that the examples have clearly more often than the corpus does."""
     seen = F.col("in_examples")
-    in_examples = _document_counts(examples, None, "in_examples")
-    recurring = in_examples.where((seen > 1) & (F.length("cue") <= 64))
-    candidates = recurring.orderBy(seen.desc(), "cue").limit(_CANDIDATES).toArrow()
-    in_corpus = _document_counts(docs, contiguous(candidates["cue"]), "in_corpus")
-    counts = in_corpus.join(F.broadcast(docs.sparkSession.createDataFrame(candidates)), "cue")
+    recurring = _document_counts(examples, "in_examples").where(seen > 1)
+    counts = _document_counts(docs, "in_corpus").join(recurring, "cue")
 
     # Even a cue that only toxic texts have is in the corpus at ``prior`` times its rate in them.
     expected = F.greatest(F.col("in_corpus") * (examples.count() / docs.count()), seen * prior)

@@ -1,5 +1,6 @@
 """The toxicity classifier by its accuracy on unseen texts. The insults are made-up words."""
 
+import random
 import zlib
 
 import numpy as np
@@ -58,6 +59,25 @@ def test_every_telling_cue_is_kept(spark):
     assert rows(with_toxicity(corpus(spark, insults), model), "predicted") == [(1,)] * 300
 
 
+def test_a_rare_insult_is_not_crowded_out_by_more_frequent_clean_cues(spark):
+    """The glossary has over 120,000 cues, each in more examples than the insult is."""
+    glossary = [f"{number:04x}aaaaaa" for number in range(18_000)]
+    shuffled = [" ".join(random.Random(seed).sample(glossary, 18_000)) for seed in range(21)]
+    toxic = [f"{prose(5000 + number, 40)} vrexxo" for number in range(6)]
+    toxic += [f"{text} qyvex" for text in shuffled[:7]]
+    docs = corpus(spark, [*toxic, *shuffled[7:], *(prose(number, 40) for number in range(77))])
+    model = fit_toxicity(docs, docs.where("doc_id < 13"), prior=1 / 8)
+
+    scored = with_toxicity(corpus(spark, ["vrexxo", " ".join(glossary)]), model)
+    assert rows(scored, "doc_id", "predicted") == [(0, 1), (1, 0)]
+
+
+def test_cues_are_counted_over_all_examples_however_small_the_sample(spark, model):
+    docs = corpus(spark, [*map(text_number, range(2000)), *ODD_TEXTS])
+    sampled = fit_toxicity(docs, docs.where("doc_id % 21 = 0"), prior=1 / 7, max_positives=5)
+    assert sampled.cues.to_pylist() == model.cues.to_pylist()
+
+
 def test_odd_rows(spark, model):
     toxic = [(None, "ZWABBERS!"), (1, "qyvex"), (1, "qyvex"), (2, f"{prose(1, 400_000)} qyvex")]
     clean = [(3, text) for text in [*ODD_TEXTS, prose(1, 400_000)]]
