@@ -1,17 +1,20 @@
 """Ready-made jobs that apply each corpus operator to a folder of tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``benchmark`` (item_id, text),
-``labels`` (doc_id, toxic) and ``embeddings`` (vec_id, embedding), each as ``NAME.parquet``.
+``labels`` (doc_id, toxic), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html),
+each as ``NAME.parquet``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.llm.alignment import align_tokens, with_link_counts
 from barlake.llm.bpe import encode_texts, with_decoded_text
 from barlake.llm.decontamination import with_benchmark_overlap
 from barlake.llm.jaccard_join import similarity_classes
 from barlake.llm.jaccard_tiles import Similarity
 from barlake.llm.language import fit_dictionaries, with_language
+from barlake.llm.lexical_search import build_search_index
 from barlake.llm.licenses import with_licenses
 from barlake.llm.neighbours import build_index
 from barlake.llm.secrets import BASE_KINDS, EXAMPLE, LIVE, with_secrets
@@ -19,10 +22,12 @@ from barlake.llm.token_counts import SENTENCE_END, with_section_tokens
 from barlake.llm.token_files import read_token_files, write_token_files
 from barlake.llm.tokenizing import tokenizer_file
 from barlake.llm.toxicity import fit_toxicity, with_toxicity
+from barlake.llm.warc import read_warc, write_warc
 from barlake.storage import new_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -151,3 +156,28 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     identified = with_language(docs, fit_dictionaries(docs.where(~_is_held_out())))
     held_out = _is_held_out().alias("held_out")
     return identified.select("doc_id", held_out, "lang_pred", "score", "rejected")
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all documents, and find the ten that match each benchmark item best by BM25."""
+    docs = read_corpus_table(spark, data_dir)
+    index = build_search_index(docs, new_folder(spark, "search-index"))
+    return index.search(read_corpus_table(spark, data_dir, "benchmark"), k=10)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align each document's tokens under two tokenizers, and tell how usual its links are."""
+    docs = read_corpus_table(spark, data_dir)
+    aligned = align_tokens(docs, tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_TOKENIZER))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, with repeated payloads as revisits, and describe the records read back."""
+    path = new_folder(spark, "warc")
+    write_warc(read_corpus_table(spark, data_dir, "pages"), path)
+    records = read_warc(spark, path)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -54,3 +54,34 @@ reached AS (
     SELECT r.doc_id, l.peer, r.n FROM reached r JOIN links l ON r.peer = l.doc_id)
 SELECT doc_id, coalesce(min(n), 0) AS n_shingles, coalesce(min(peer), doc_id) AS component_id
 FROM documents LEFT JOIN reached USING (doc_id) GROUP BY doc_id"""
+
+RANKED_SEARCH_SQL = f"""
+WITH terms AS (SELECT doc_id, unnest({_ALPHANUMERIC_WORDS}) AS term FROM documents),
+totals AS (SELECT count(DISTINCT doc_id) AS n_docs, count(*) AS n_terms FROM terms),
+postings AS (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM terms GROUP BY doc_id, term),
+asked AS (SELECT DISTINCT item_id, text, unnest({_ALPHANUMERIC_WORDS}) AS term FROM benchmark),
+impacts AS (
+    SELECT item_id, text, doc_id, tf, 10 + 90 * n * n_docs // n_terms AS m,
+           CAST(floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1))) AS BIGINT) AS w
+    FROM asked JOIN postings USING (term), totals),
+scores AS (
+    SELECT item_id, text, doc_id,
+           CAST(sum(w * (1000000000 * tf // (1000 * tf + 8 * m))) AS BIGINT) AS score
+    FROM impacts GROUP BY ALL HAVING score > 0)
+SELECT item_id, CAST(row_number() OVER best AS INT) AS rank, doc_id, score FROM scores
+WINDOW best AS (PARTITION BY item_id, text ORDER BY score DESC, doc_id) QUALIFY rank <= 10"""
+
+WARC_ROUND_TRIP_SQL = f"""
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, CAST(unhex(sha1(payload)) AS BIT)::TEXT AS bits,
+           min(page_id) OVER (PARTITION BY payload) AS first_id
+    FROM pages)
+SELECT page_id, strlen(payload) AS payload_bytes,
+       array_to_string(['{ascii_uppercase}234567'[CAST('0b' || bits[i:i + 4] AS INT) + 1]
+                        FOR i IN range(1, 160, 5)], '') AS payload_digest,
+       if(page_id = first_id, 'response', 'revisit') AS record_type,
+       nullif(first_id, page_id) AS refers_to
+FROM payloads"""

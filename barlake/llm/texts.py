@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
@@ -27,6 +28,24 @@ def text_slices(texts: pa.Array) -> list[slice]:
     return slices(pc.binary_length(texts).to_numpy(), _SLICE_BYTES)
 
 
+def in_runs(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, regrouped into batches of about ``limit`` bytes of a column without nulls.
+
+    Only a run's last row takes it over the limit. An empty value counts as a byte.
+    """
+    held, n_bytes = [], 0
+    for batch in batches:
+        sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + 1
+        ends, first, origin = np.cumsum(sizes), 0, -n_bytes
+        while (last := int(np.searchsorted(ends, origin + limit))) < len(ends):
+            yield pa.concat_batches([*held, batch[first : last + 1]])
+            held, first, origin = [], last + 1, ends[last]
+        held.append(batch[first:])
+        n_bytes = sizes.sum() - origin
+    if n_bytes:
+        yield pa.concat_batches(held)
+
+
 def over_texts(
     function: Callable[..., pa.Array], returns: str, texts: Column, *others: Column
 ) -> Column:

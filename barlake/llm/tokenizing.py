@@ -24,10 +24,13 @@ ID_COLUMNS = "n_tokens long, ids array<int>, id_bytes binary"
 _WORD_START = r"[ \n][\p{L}\p{N}]|(?<=\p{L})[.,;:!?，。、]"
 WORD = rf"(?s).(?:\p{{L}}++|(?!{_WORD_START}).)*+|^"
 
-# The same rule for UTF-8 bytes. It leaves out the lead bytes that a Unicode blank may have.
+# The same rule for UTF-8 bytes. It leaves out the lead bytes that a Unicode blank may have, and
+# knows the letters of up to two bytes that stay letters in lower case.
 _LEAD_BYTES = set(range(0xC3, 0xF5)) - {0xE1, 0xE2, 0xE3}
 _OPENS_WORD = np.isin(np.arange(256), [*(ascii_letters + digits).encode(), *_LEAD_BYTES])
 _IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_SHORT_LETTERS = "".join(c for c in map(chr, range(0x80, 0x800)) if c.lower().isalpha())
+_IS_LETTER_PAIR = np.isin(np.arange(1 << 16), np.frombuffer(_SHORT_LETTERS.encode(), ">u2"))
 _BLANKS, _MARKS = b" \n", b".,;:!?"
 _BLANK, _MARK = 1, 2
 _KINDS = bytes(_BLANK * (code in _BLANKS) + _MARK * (code in _MARKS) for code in range(256))
@@ -39,7 +42,7 @@ _WORDS_PER_CALL = 200
 _CACHED_WORDS = 650_000
 _LONGEST_CACHED_WORD = 40
 
-_PROBE = "It's  a probe,\n\nof 12 345 Cuts... \nand  naïve ΟΔΟΣ; blanks!? End.\n"
+PROBE = "It's  a probe,\n\nof 12 345 Cuts... \nand  naïve ΟΔΟΣ; blanks!? End.\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -57,7 +60,7 @@ def load_tokenizer(path: str) -> Tokenizer:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-    probe = "\n\n".join([_PROBE, *added, _PROBE])
+    probe = "\n\n".join([PROBE, *added, PROBE])
     by_word = CachingEncoder(tokenizer).ids(pa.array([probe])).values.tolist()
     if by_word != tokenizer.encode(probe, add_special_tokens=False).ids:
         raise ValueError(f"the tokenizer in {path} cannot encode a text word by word")
@@ -70,16 +73,26 @@ def id_columns(ids: Ragged) -> dict[str, pa.Array]:
     return {"n_tokens": pa.array(ids.sizes), "ids": ids.to_lists(), "id_bytes": ids.to_binary()}
 
 
-def _cut_into_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All words of the texts in order, and the index of each text's first word."""
+def cut_into_words(
+    texts: pa.Array, inseparable: np.ndarray | None = None
+) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words of the texts in order, and the index of each text's first word.
+
+    No text is cut between two bytes ``x`` and ``y`` for which ``inseparable[x, y]`` holds.
+    """
     raw = Ragged.from_binary(texts)
     kinds = np.frombuffer(raw.values.tobytes().translate(_KINDS), np.uint8)
     padded = np.append(raw.values, np.uint8(0))
     is_start = np.zeros(len(padded), bool)
     is_start[raw.bounds] = True
     blanks, marks = np.flatnonzero(kinds == _BLANK), np.flatnonzero(kinds == _MARK)
-    is_start[blanks[_OPENS_WORD[padded[blanks + 1]] & ~is_start[blanks + 1]]] = True
-    is_start[marks[_IS_LETTER[padded[marks - 1]]]] = True
+    blanks = blanks[_OPENS_WORD[padded[blanks + 1]] & ~is_start[blanks + 1]]
+    last = padded[marks - 1]
+    last_two = padded[marks - 2].astype(np.uint16) << 8 | last
+    cuts = np.append(blanks, marks[_IS_LETTER[last] | _IS_LETTER_PAIR[last_two]])
+    if inseparable is not None:
+        cuts = cuts[~inseparable[padded[cuts - 1], padded[cuts]]]
+    is_start[cuts] = True
     starts = np.flatnonzero(is_start)
     words = Ragged(raw.values, starts).to_binary().dictionary_encode()
     return words, np.searchsorted(starts, raw.bounds)
@@ -122,13 +135,13 @@ class CachingEncoder:
 
     def ids(self, texts: pa.Array) -> Ragged:
         """Each text's token ids, without special tokens around them."""
-        words, firsts = _cut_into_words(texts)
+        words, firsts = cut_into_words(texts)
         tokens = self._tokens(words)
         return Ragged(tokens.values["id"], tokens.bounds).merged(firsts)
 
     def spans(self, texts: pa.Array) -> Ragged:
         """The start and end of each token, in code points of the texts laid end to end."""
-        words, firsts = _cut_into_words(texts)
+        words, firsts = cut_into_words(texts)
         tokens = self._tokens(words)
         lengths = pc.utf8_length(words.dictionary.cast(pa.string())).take(words.indices).to_numpy()
         shifts = tokens.spread(np.cumsum(lengths) - lengths)

@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
@@ -15,7 +15,8 @@ from barlake.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from barlake.llm.ragged import Ragged, slices
 from barlake.llm.staging import scratch
 from barlake.llm.texts import in_bursts, over_texts, replace_spans, whole_text
-from barlake.llm.tokenizing import CachingEncoder, load_tokenizer, tokenizer_file
+from barlake.llm.token_ids import WordCache, WordEncoder
+from barlake.llm.tokenizing import CachingEncoder, cut_into_words, load_tokenizer, tokenizer_file
 from barlake.llm.words import BLANKS, PUNCTUATION_AND_BLANKS, split_words
 from tests.llm.support import ODD_TEXTS, alphanumeric_words, blank_separated_words
 from tests.support import rows
@@ -63,6 +64,28 @@ def test_cached_encoding_equals_the_librarys(name, monkeypatch):
     agrees()
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_ids_from_a_crowded_cache_and_the_bare_model_equal_the_librarys(name):
+    tokenizer = load_tokenizer(tokenizer_file(name))
+    encode = WordEncoder(tokenizer)
+    cache = WordCache(encode, encode.n_ids, n_slots=16)
+    letters = [chr(code) for code in range(0x2100) if chr(code).isalpha()]
+    every_letter = [f" {c}. a{c}b,\n{c}{c}!" for c in letters]
+    around_the_limits = [" " + unit * n + end for unit in "aß" for n in range(30) for end in "q\0"]
+
+    @settings(max_examples=500, deadline=None)
+    @given(TEXTS | st.just(ODD_TEXTS[1:]))
+    @example(every_letter)
+    @example(around_the_limits)
+    def agrees(texts):
+        words, firsts = cut_into_words(pa.array(texts, pa.string()))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        for _ in range(2):
+            assert [ids.tolist() for ids in cache.ids(words).merged(firsts)] == expected
+
+    agrees()
+
+
 def test_truncation_is_switched_off_and_a_prefix_blank_is_refused(tmp_path):
     tokenizer, path = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER)), str(tmp_path / "t.json")
     tokenizer.enable_truncation(2)
