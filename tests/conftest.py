@@ -1,3 +1,4 @@
+import uuid
 from collections.abc import Iterator
 from functools import partial
 
@@ -42,6 +43,15 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def remote_root(spark, tmp_path) -> str:
+    """A URI for ``tmp_path`` that Spark can open, but Python and Arrow cannot."""
+    mount = uuid.uuid4().hex
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set(f"fs.viewfs.mounttable.{mount}.link./data", tmp_path.as_uri())
+    return f"viewfs://{mount}/data"
+
+
 @pytest.fixture
 def vendor(spark, tmp_path) -> Vendor:
     """A fake vendor that logs its calls in ``tmp_path``."""
