@@ -24,7 +24,8 @@ from barlake.llm.huffman import HuffmanCode, code_lengths
 from barlake.llm.ragged import Ragged, slices
 from barlake.llm.staging import scratch
 from barlake.llm.texts import over_texts, per_worker, whole_text
-from barlake.llm.tokenizing import ID_COLUMNS, CachingEncoder, id_columns, load_tokenizer
+from barlake.llm.token_ids import IdEncoder
+from barlake.llm.tokenizing import ID_COLUMNS, id_columns, load_tokenizer
 from barlake.session import shuffle_partitions
 from barlake.storage import write_table
 
@@ -59,7 +60,7 @@ def write_token_files(
     spark, tokenizer = docs.sparkSession, load_tokenizer(tokenizer_path)
     n_ids = max(end_id, *tokenizer.get_vocab().values()) + 1
     dtype = np.min_scalar_type(n_ids - 1)
-    encoder = per_worker(spark, CachingEncoder, tokenizer)
+    encoder = per_worker(spark, IdEncoder, tokenizer)
 
     def encode(texts: pa.Array) -> pa.Array:
         ids = encoder.value.ids(texts)
