@@ -1,6 +1,10 @@
 """Failures that a caller may want to tell apart."""
 
 
+class ConcurrentWriteError(RuntimeError):
+    """A lake changed while a write to it was being prepared."""
+
+
 class ConvergenceError(RuntimeError):
     """A fit did not settle within the passes that it was allowed."""
 
@@ -9,6 +13,10 @@ class EmptyUniverseError(ValueError):
     """There are no tickers to store or to load."""
 
 
+class MismatchError(RuntimeError):
+    """Stored bars are not what their index, or the lake that they copy, says."""
+
+
 class RowCountError(RuntimeError):
     """A job stored more or fewer rows than it read."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barlake import schemas
 from barlake.errors import EmptyUniverseError
 from barlake.functions.dates import DayRange, When
-from barlake.lake.layout import BatchSize, list_files
+from barlake.lake.layout import BatchSize, month_start
 from barlake.lake.store import Lake
 from barlake.operators.joins import Tickers, distinct_names, ticker_table
 from barlake.operators.universe import US_COMMON_STOCKS, Universe, build_dim
@@ -67,7 +67,7 @@ def backfill(
         raise ValueError(f"resumable_waves must be positive, got {resumable_waves}")
     if refresh_dim:
         lake.write_dim(build_dim(source.listing(universe), universe))
-    wanted = _tickers_to_load(lake, tickers)
+    wanted = tickers_to_load(lake, tickers)
 
     progress_path = lake.path("backfill", "finished", f"{days.first}_{days.last}")
     report_path = new_report_path(lake)
@@ -79,7 +79,7 @@ def backfill(
     report = None
     for wave in waves:
         fetched = source.fetch_bars(wave, days)
-        written.append(lake.write_bars(fetched.rows))
+        written.append(lake.write_bars(fetched.rows, fetched_on=fetched.day))
         if fetched.report is not None:
             report = stored(fetched.report, report_path, mode="append")
         if resumable_waves:
@@ -99,7 +99,8 @@ def backfill(
     return result
 
 
-def _tickers_to_load(lake: Lake, tickers: Collection[str] | None) -> Tickers:
+def tickers_to_load(lake: Lake, tickers: Collection[str] | None) -> Tickers:
+    """The named tickers, or else those of the stored dim. Having none is an error."""
     if tickers is not None:
         if not tickers:
             raise EmptyUniverseError("the list of tickers is empty")
@@ -134,14 +135,14 @@ def new_report_path(lake: Lake) -> str:
 
 
 def top_up(lake: Lake, vendor: Vendor, market_days: DataFrame) -> BackfillResult:
-    """Fetch only the months that the dim's tickers still need, going by the lake's file listing.
+    """Fetch only the months that the dim's tickers still need, going by the lake's index.
 
     A month is replaced only if its request succeeded. The report names every one that failed.
     """
-    tickers = ticker_table(lake.spark, _tickers_to_load(lake, None))
-    requests = top_up_requests(tickers, list_files(lake.spark, lake.bars_path), market_days)
+    tickers = ticker_table(lake.spark, tickers_to_load(lake, None))
+    requests = top_up_requests(tickers, lake.months(), market_days)
     fetched = vendor.fetch_spans(requests, lake.width)
-    size = lake.write_bars(fetched.rows)
+    size = lake.write_bars(fetched.rows, fetched_on=fetched.day)
     report = stored(fetched.report, new_report_path(lake))
     log_failures(report)
     return BackfillResult(lake, size.n_rows, size.n_tickers, size.n_partitions, report)
@@ -149,12 +150,13 @@ def top_up(lake: Lake, vendor: Vendor, market_days: DataFrame) -> BackfillResult
 
 def requested_months(report: DataFrame) -> DataFrame:
     """Each ``ticker``, ``year`` and ``month`` that the requests of a report cover."""
-    months = F.explode(_months_between(F.trunc("from_date", "month"), F.col("to_date")))
+    months = F.explode(months_between(F.trunc("from_date", "month"), F.col("to_date")))
     starts = report.select("ticker", months.alias("start"))
     return starts.select("ticker", F.year("start").alias("year"), F.month("start").alias("month"))
 
 
-def _months_between(first: Column, last: Column) -> Column:
+def months_between(first: Column, last: Column) -> Column:
+    """An array of the first of every month from ``first``, itself such a day, to ``last``."""
     return F.sequence(first, last, F.make_ym_interval(months=F.lit(1)))
 
 
@@ -167,19 +169,23 @@ def top_up_requests(tickers: DataFrame, months: DataFrame, market_days: DataFram
     """
     first, last = market_days.agg(F.min("session_date"), F.max("session_date")).first()
     first_month, last_month = (F.trunc(F.lit(day), "month") for day in (first, last))
-    calendar = _months_between(first_month, last_month)
+    calendar = months_between(first_month, last_month)
     held = (
-        months.select("ticker", F.make_date("year", "month", F.lit(1)).alias("month"))
+        months.select("ticker", month_start().alias("month"))
         .where(F.col("month").between(first_month, last_month))
         .groupBy("ticker")
         .agg(F.array_except(F.collect_set("month"), F.array(F.max("month"))).alias("complete"))
     )
     needed = F.coalesce(F.array_except(calendar, "complete"), calendar)
+    wanted = tickers.join(held, "ticker", "left").select("ticker", F.explode(needed).alias("month"))
+    return runs_of_months(wanted)
+
+
+def runs_of_months(months: DataFrame) -> DataFrame:
+    """One request for each run of a ``ticker``'s consecutive ``month``s, given by first days."""
     place = F.row_number().over(Window.partitionBy("ticker").orderBy("month"))
     return (
-        tickers.join(held, "ticker", "left")
-        .select("ticker", F.explode(needed).alias("month"))
-        .withColumn("run", F.add_months("month", -place))
+        months.withColumn("run", F.add_months("month", -place))
         .groupBy("ticker", "run")
         .agg(
             F.min("month").alias("from_date"),

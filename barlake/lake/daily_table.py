@@ -73,7 +73,7 @@ class DailyTable:
         # An exchange date ends on the next UTC day.
         utc_days = touched.withColumn("day", F.explode(F.expr("array(trade_date, trade_date + 1)")))
         months = utc_days.withColumns({"year": F.year("day"), "month": F.month("day")})
-        closes = daily_closes(layout.scan_months(self.lake.bars_path, months))
+        closes = daily_closes(self.lake.scan_months(months))
         return touched.join(closes, _DAY, "left")
 
     def _history(self, since: DataFrame) -> DataFrame:

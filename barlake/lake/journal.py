@@ -1,4 +1,4 @@
-"""A safe copy of merged months, kept while they replace the stored ones.
+"""A safe copy of merged partitions, kept while they replace the stored ones.
 
 Spark replaces a partition by removing it and then moving the new one in. A plain write can simply
 be repeated after a crash between the two, but a merge would have lost the stored rows that it

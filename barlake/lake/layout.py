@@ -2,36 +2,32 @@
 
 A ticker-month is one file, and the unit that a write replaces. Repeats of a bar lie in the order of
 their arrival, so a row's place in its file, which reads return as ``revision``, tells the latest.
-
-Reads name the folders that they need, so their cost follows those and not the size of the lake.
 """
 
-from collections.abc import Collection, Iterable
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from datetime import date
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import StructType
 
 from barlake import schemas
 from barlake.functions.dates import utc_date
-from barlake.operators.bars import REVISION, arrival_order, has_key
-from barlake.operators.joins import Tickers, distinct_names, only_tickers, ticker_table
+from barlake.operators.bars import REVISION, has_key
+from barlake.operators.ranking import with_position
 from barlake.session import shuffle_partitions
-from barlake.storage import (
-    child_names,
-    child_names_of_each,
-    exists,
-    read_files,
-    read_partitions,
-    write_table,
-)
+from barlake.storage import child_names, child_names_of_each, exists, read_named, write_table
 
 PARTITION = ("ticker", "year", "month")
 MONTH_COLUMNS = schemas.record(year=schemas.INT, month=schemas.INT)
 
+# A bar with the ``seq`` of the update that it came from, which is null for any other bar.
+SEQUENCED_BAR = schemas.record(schemas.BAR, seq=schemas.LONG)
+
+# Jobs on a whole lake take this many months at a time, which bounds the names that Spark holds.
+WAVE_MONTHS = 100_000
+
 # The characters that Hive-style folder names hold as a percent sign and two hex digits.
 _ESCAPES = {code: f"%{code:02X}" for code in [*range(1, 32), *b"\"#%'*/:=?[\\]^{\x7f"]}
 
@@ -45,6 +41,13 @@ class BatchSize:
     n_partitions: int
     n_rejected: int
 
+    @classmethod
+    def of(cls, months: DataFrame, n_rejected: int) -> "BatchSize":
+        """From one row per month, with its ``n_bars``."""
+        held = months.where(F.col("n_bars") > 0)
+        totals = held.agg(F.zeroifnull(F.sum("n_bars")), F.count_distinct("ticker"), F.count("*"))
+        return cls(*totals.first(), n_rejected)
+
 
 def with_month(bars: DataFrame) -> DataFrame:
     """Add the UTC ``year`` and ``month`` (1 to 12) of each bar."""
@@ -52,44 +55,45 @@ def with_month(bars: DataFrame) -> DataFrame:
     return bars.withColumns({"year": F.year(day), "month": F.month(day)})
 
 
+def month_start() -> Column:
+    return F.make_date("year", "month", F.lit(1))
+
+
 def two_digit_month() -> Column:
     """The month as it stands in a path. ``month=1`` beside ``month=01`` would double the rows."""
     return F.lpad(F.col("month").cast("string"), 2, "0")
 
 
-def replace_months(bars: DataFrame, path: str, schema: StructType = schemas.BAR) -> BatchSize:
-    """Replace the ticker-months that ``bars`` touches, each with one file in time order.
+def in_waves(months: DataFrame, size: int = WAVE_MONTHS) -> Iterator[DataFrame]:
+    """Rows that are one per month, ``size`` at a time, in the order of their tickers."""
+    if size < 1:
+        raise ValueError(f"a wave must hold at least one month, got {size}")
+    numbered = with_position(months, PARTITION)
+    for wave in range(math.ceil(numbered.count() / size)):
+        yield numbered.where(F.floor((F.col("position") - 1) / size) == wave).drop("position")
 
-    ``bars`` is computed once and shuffled once, and the tasks that write also do the counting.
-    """
-    spark, written = bars.sparkSession, Observation()
-    columns = [F.col(field.name).cast(field.dataType) for field in schema]
-    rows = with_month(bars.select(*columns, arrival_order(bars).alias(REVISION)))
-    keyed = has_key()
+
+def by_month(rows: DataFrame) -> DataFrame:
+    """Bring each month's rows into one task. Rows without a key stay spread out."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    return rows.repartition(partitions, *PARTITION, F.when(~has_key(), F.col(REVISION)))
+
+
+def write_months(rows: DataFrame, path: str) -> None:
+    """Replace the folders of rows that are spread :func:`by_month`, each with one sorted file."""
     ordered = (
         rows.withColumn("month", two_digit_month())
-        .repartition(shuffle_partitions(spark), *PARTITION, F.when(~keyed, F.col(REVISION)))
-        .observe(
-            written,
-            F.count_if(keyed).alias("n_rows"),
-            F.size(F.collect_set(F.when(keyed, F.col("ticker")))).alias("n_tickers"),
-            F.size(F.collect_set(F.when(keyed, F.xxhash64(*PARTITION)))).alias("n_partitions"),
-            F.count_if(~keyed).alias("n_rejected"),
-        )
-        .where(keyed)
         .sortWithinPartitions(*PARTITION, "timestamp", REVISION)
         .drop(REVISION)
     )
     # A first load has nothing to replace, and is spared moving its partitions in one by one.
-    mode = "overwrite" if exists(spark, path) else "error"
+    mode = "overwrite" if exists(rows.sparkSession, path) else "error"
     write_table(ordered, path, mode=mode, partition_by=PARTITION)
-    return BatchSize(**written.get)
 
 
-def stored_tickers(spark: SparkSession, path: str) -> list[str]:
-    """The tickers that have a folder, from a listing of the first level alone."""
-    names = (name.partition("=") for name in child_names(spark, path))
-    return sorted(unquote(value) for key, _, value in names if key == "ticker")
+def ticker_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the tickers' folders, from a listing of the first level alone."""
+    return [name for name in child_names(spark, path) if name.startswith("ticker=")]
 
 
 def stored_years(spark: SparkSession, path: str, tickers: Iterable[str]) -> list[tuple[str, int]]:
@@ -112,66 +116,30 @@ def folder_of(ticker: str, year: int | None = None, month: int | None = None) ->
     return folder if month is None else f"{folder}/month={month:02}"
 
 
-def scan_bars(
-    spark: SparkSession,
-    path: str,
-    tickers: Tickers | None = None,
-    schema: StructType = schemas.BAR,
+def scan_files(
+    spark: SparkSession, path: str, files: Sequence[str], schema: StructType
 ) -> DataFrame:
-    """Stored bars with their ``year``, ``month`` and ``revision``; none if there is no such lake.
+    """The bars in the named files, with their ``year``, ``month`` and ``revision``.
 
-    The declared schema keeps a ticker such as ``00417`` from being read as a number.
+    No folder is listed. The declared schema keeps a ticker such as ``00417`` a text.
     """
-    return _scan_folders(spark, path, map(folder_of, _names(spark, path, tickers)), schema)
-
+    paths, schema = [f"{path}/{file}" for file in files], schemas.record(schema, MONTH_COLUMNS)
+    return read_named(spark, paths, schema, metadata={REVISION: "row_index"}, basePath=path)
 
-def scan_span(
-    spark: SparkSession, path: str, tickers: Tickers | None, first: date, last: date
-) -> DataFrame:
-    """Like :func:`scan_bars`, for the months from that of ``first`` to that of ``last``."""
-    span, folders = ((first.year, first.month), (last.year, last.month)), []
-    for ticker, year in stored_years(spark, path, _names(spark, path, tickers)):
-        months = [month for month in range(1, 13) if span[0] <= (year, month) <= span[1]]
-        whole_year_or_months = [None] if len(months) == 12 else months
-        folders += [folder_of(ticker, year, month) for month in whole_year_or_months]
-    return _scan_folders(spark, path, folders, schemas.BAR)
 
+def scan_folders(spark: SparkSession, path: str, months: DataFrame | None = None) -> DataFrame:
+    """The bars that a listing finds, in all folders or in those of ``months``, which must exist.
 
-def scan_months(path: str, months: DataFrame, schema: StructType = schemas.BAR) -> DataFrame:
-    """Like :func:`scan_bars`, for the ticker-months that occur in ``months``.
-
-    Their names are collected, as Spark needs the name of every file that it is to scan.
+    Each has its ``year`` and ``month``, and the name and ``n_bytes`` of its ``file``.
     """
-    wanted = months.select(*PARTITION).distinct().collect()
-    return _scan_folders(months.sparkSession, path, (folder_of(*row) for row in wanted), schema)
-
-
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per data file of a whole lake. None is opened unless its ``content`` is selected."""
-    schema = schemas.record(
-        path=schemas.STRING,
-        modificationTime=schemas.TIMESTAMP,
-        length=schemas.LONG,
-        content=BinaryType(),
-        ticker=schemas.STRING,
-        year=schemas.INT,
-        month=schemas.INT,
+    if months is None:
+        folders = ticker_folders(spark, path)
+    else:
+        folders = [folder_of(*month) for month in months.select(*PARTITION).collect()]
+    return read_named(
+        spark,
+        [f"{path}/{folder}" for folder in folders],
+        schemas.record(schemas.BAR, MONTH_COLUMNS),
+        metadata={"file": "file_name", "n_bytes": "file_size"},
+        basePath=path,
     )
-    return read_files(spark, path, "*.parquet", schema)
-
-
-def _names(spark: SparkSession, path: str, tickers: Tickers | None) -> list[str]:
-    """The tickers to look for. The stored ones bound what is collected from a table of tickers."""
-    if isinstance(tickers, Collection):
-        return distinct_names(tickers)
-    names = stored_tickers(spark, path)
-    if tickers is None:
-        return names
-    return [row.ticker for row in only_tickers(ticker_table(spark, names), tickers).collect()]
-
-
-def _scan_folders(
-    spark: SparkSession, path: str, folders: Iterable[str], schema: StructType
-) -> DataFrame:
-    schema = schemas.record(schema, MONTH_COLUMNS)
-    return read_partitions(spark, path, list(folders), schema, row_index=REVISION)

@@ -1,4 +1,4 @@
-"""Looking after a lake: inventories, comparisons and a compact copy for research."""
+"""Looking after a lake: inventories, audits, comparisons and a compact copy for research."""
 
 from collections.abc import Sequence
 
@@ -7,11 +7,20 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.errors import check_row_count
+from barlake.functions.literals import local_frame
 from barlake.functions.numbers import finite_or_null, sum_or_zero
 from barlake.lake import layout
+from barlake.lake.digests import merged_digest
 from barlake.lake.store import Lake
 from barlake.operators.bars import REVISION
-from barlake.storage import read_or_empty, write_table
+from barlake.operators.joins import join_lookup
+from barlake.session import shuffle_partitions
+from barlake.storage import percent_decoded, read_named, read_or_empty, write_table
+
+# About 200 MB of Parquet.
+COMPACT_FILE_ROWS = 5_000_000
+
+_AUDITED = ("n_bars", "first_bar", "last_bar", "n_bytes", "digest", "files")
 
 
 def inventory(bars: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
@@ -47,15 +56,57 @@ def compare_counts(written: DataFrame, read: DataFrame) -> DataFrame:
     )
 
 
+def lake_digest(lake: Lake) -> str:
+    """One digest of all a lake's bars, merged from those in its index."""
+    return lake.months().agg(merged_digest()).first()[0]
+
+
+def audit(lake: Lake) -> DataFrame:
+    """Read every month folder, and return those that are not what the index says.
+
+    The ``problem`` is ``missing`` if the files are gone, ``unrecorded`` if the index does not know
+    them, and ``changed`` if a name, count, time, size or any one value differs. Staged and emptied
+    months are left out, since no read uses their folders.
+    """
+    table, described = lake.table(), F.struct(*_AUDITED)
+    recorded = table.index.entries.select(*layout.PARTITION, described.alias("recorded"))
+    found = table.survey().select(*layout.PARTITION, described.alias("found"))
+    problem = (
+        F.when(F.isnull("recorded"), "unrecorded")
+        .when(F.isnull("recorded.files"), None)
+        .when(F.isnull("found"), "missing")
+        .when(F.col("recorded") != F.col("found"), "changed")
+    )
+    both = recorded.join(found, list(layout.PARTITION), "full")
+    counts = [F.col(f"{side}.n_bars").alias(f"n_{side}") for side in ("recorded", "found")]
+    judged = both.select(*layout.PARTITION, problem.alias("problem"), *counts)
+    return judged.dropna(subset="problem")
+
+
+def leftovers(lake: Lake) -> DataFrame:
+    """The ``path`` of each file or folder that no new read uses, for the storage's owner to remove.
+
+    These are unused stages, folded parts of the index, and the files of months that became empty.
+    Ask while no write is running, since the stage of one looks abandoned until it is published.
+    """
+    table, spark = lake.table(), lake.spark
+    folders = [f"{table.path}/{name}" for name in layout.ticker_folders(spark, table.path)]
+    schema = schemas.record(layout.MONTH_COLUMNS, ticker=schemas.STRING)
+    rows = read_named(spark, folders, schema, metadata={"path": "file_path"}, basePath=table.path)
+    emptied = table.index.entries.where(F.col("n_bars") == 0)
+    files = rows.distinct().join(emptied, list(layout.PARTITION), "left_semi")
+    paths = files.select(percent_decoded(F.col("path")).alias("path"))
+    return paths.union(local_frame(spark, [[path] for path in table.leftovers()], paths.schema))
+
+
 def preview_promotion(candidate: Lake, current: Lake) -> DataFrame:
     """Per ticker-month of ``candidate``, what writing it over ``current`` would do to the bars.
 
     Bars are matched by time, and a time that a lake holds repeatedly counts once.
     """
-    months = layout.list_files(candidate.spark, candidate.bars_path)
     values = F.struct(*schemas.BAR_VALUES.names)
     key = (*layout.PARTITION, "timestamp")
-    before = layout.scan_months(current.bars_path, months).select(*key, values.alias("old"))
+    before = current.scan_months(candidate.months()).select(*key, values.alias("old"))
     after = candidate.scan().select(*key, values.alias("new"))
     old, new = F.col("old"), F.col("new")
     return (
@@ -72,17 +123,21 @@ def preview_promotion(candidate: Lake, current: Lake) -> DataFrame:
     )
 
 
-def compact(lake: Lake, target: str) -> DataFrame:
+def compact(lake: Lake, target: str, file_rows: int = COMPACT_FILE_ROWS) -> DataFrame:
     """Copy the bars to a new folder, partitioned by year and month only, and return the copy.
 
-    Whole-market scans then open a few large files, each sorted by ticker and time. Spark cuts a
-    month into files of about ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, so the copy
-    stores each bar's ``revision``.
+    Whole-market scans then open a few large files, each sorted by ticker and time. The index tells
+    how many files of about ``file_rows`` a month needs, and each ticker goes to one of them.
+    The copy stores each bar's ``revision``.
     """
     source = lake.scan()
+    n_files = F.ceil(F.sum("n_bars") / file_rows).alias("n_files")
+    file_number = F.pmod(F.xxhash64("ticker"), "n_files")
     by_month = (
-        source.withColumn("month", layout.two_digit_month())
-        .hint("rebalance", "year", "month")
+        join_lookup(source, lake.months().groupBy("year", "month").agg(n_files), ["year", "month"])
+        .repartition(shuffle_partitions(lake.spark), "year", "month", file_number)
+        .drop("n_files")
+        .withColumn("month", layout.two_digit_month())
         .sortWithinPartitions("year", "month", "ticker", "timestamp", REVISION)
     )
     write_table(by_month, target, partition_by=("year", "month"))

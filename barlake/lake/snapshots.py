@@ -6,8 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from barlake.functions.literals import local_frame
-from barlake.storage import child_names, write_marker, write_table
+from barlake.storage import child_names, read_named, write_marker, write_table
 
 
 @dataclass(frozen=True)
@@ -28,9 +27,8 @@ class Snapshots:
     def read(self, version: str | None = None) -> DataFrame:
         """A version, by default the current one; no rows if there is none."""
         version = version or self.latest()
-        if version is None:
-            return local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/snapshots/{version}")
+        paths = [f"{self.folder}/snapshots/{version}"] if version else []
+        return read_named(self.spark, paths, self.schema)
 
     def prepare(self, rows: DataFrame, label: str | None = None) -> str:
         """Write a version that readers don't see yet. Labels must ascend, as the default does."""

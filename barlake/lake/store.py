@@ -1,33 +1,26 @@
 """The lake: one environment's ticker dim and bars under a root folder."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, time
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from barlake import schemas
 from barlake.errors import EmptyUniverseError
 from barlake.functions.dates import When, parse_instant
 from barlake.functions.widths import HOURLY, BarWidth
 from barlake.lake import layout
-from barlake.lake.journal import Journal
-from barlake.lake.layout import BatchSize
+from barlake.lake.layout import PARTITION, SEQUENCED_BAR, WAVE_MONTHS, BatchSize
 from barlake.lake.snapshots import Snapshots
+from barlake.lake.table import BarTable
 from barlake.operators.bars import BAR_KEY, REVISION, has_key, in_time_order, latest_bars
-from barlake.operators.joins import Tickers, only_tickers, ticker_table
+from barlake.operators.joins import Tickers, only_tickers
 from barlake.storage import checkpointed, read_or_empty, read_partitions, write_table
 
-logger = logging.getLogger(__name__)
-
 ENVIRONMENTS = ("prod", "dev")
 
-# A bar with the ``seq`` of the update that it came from, which is null for any other bar.
-SEQUENCED_BAR = schemas.record(schemas.BAR, seq=schemas.LONG)
-
 
 @dataclass(frozen=True)
 class Lake:
@@ -36,14 +29,21 @@ class Lake:
         {root}/{env}/dim/tickers/
         {root}/{env}/bars/hourly/ticker=T/year=YYYY/month=MM/
         {root}/{env}/bars/calendar/timespan=S/
+        {root}/{env}/index/hourly/
+        {root}/{env}/stages/hourly/
 
-    An environment must have one writer at a time. Every write can be repeated safely.
+    An environment must have one writer at a time. Every write can be repeated safely, and wherever
+    it stops, a read gives each month whole, either old or new.
+
+    A write ends with :meth:`tidy`, which fails any read that is still at work on the old files.
+    With ``defer_tidy`` those stay until you call it, so writes disturb no reader at all.
     """
 
     spark: SparkSession
     root: str
     env: str = "prod"
     width: BarWidth = HOURLY
+    defer_tidy: bool = False
 
     def __post_init__(self) -> None:
         if self.env not in ENVIRONMENTS:
@@ -74,14 +74,36 @@ class Lake:
             return self._dims.read(version)
         return read_or_empty(self.spark, f"{self.dim_path}.parquet", schemas.DIM)
 
-    def write_bars(self, bars: DataFrame) -> BatchSize:
-        """Replace, whole, every ticker-month that ``bars`` touches.
+    def table(self) -> BarTable:
+        """The bars as they stand now, for work that needs one state of them throughout."""
+        index, stages = (self.path(kind, self.width.folder) for kind in ("index", "stages"))
+        return BarTable(self.spark, self.bars_path, index, stages)
+
+    def months(self) -> DataFrame:
+        """The stored index: an ``index.ENTRY`` for each ticker-month with bars. No bar is read."""
+        return self.table().months()
+
+    def write_bars(
+        self, bars: DataFrame, *, fetched_on: date | None = None, covers: DataFrame | None = None
+    ) -> BatchSize:
+        """Replace, whole, every ticker-month that ``bars`` touches. ``bars`` is computed once.
 
         Repeated bars stay, in the order of their ``seq`` or ``revision``. To add to a month without
         losing the rest of it, use :meth:`upsert_bars`.
+
+        ``fetched_on`` records the day up to which the vendor has applied splits. Any month in
+        ``covers`` that the batch has no bar for is recorded as empty.
         """
-        self._journal.recover()
-        return self._replace_months(bars, schemas.BAR)
+        if covers is not None:
+            day = F.lit(fetched_on).cast("date").alias("fetched_on")
+            covers = covers.select(*PARTITION, day).distinct()
+        table = self.table()
+        n_rows, n_rejected = table.publish(bars, fetched_on=fetched_on, covers=covers)
+        size = BatchSize(0, 0, 0, n_rejected)
+        if n_rows:
+            size = BatchSize.of(table.index.last_changes(), n_rejected)
+        self._finish_write()
+        return size
 
     def upsert_bars(self, updates: DataFrame, *, remember_seq: bool = False) -> None:
         """Merge new and corrected bars, leaving one row per time in the months they touch.
@@ -90,24 +112,53 @@ class Lake:
         ``remember_seq`` that number is stored too, and only a higher one replaces the bar, so that
         batches may come in any order. A merge without it leaves the stored numbers in force.
         """
-        self._journal.recover()
         seq = F.col("seq") if remember_seq else F.lit(None)
         incoming = latest_bars(updates.where(has_key())).withColumn("seq", seq).to(SEQUENCED_BAR)
         incoming = checkpointed(layout.with_month(incoming))
-        current = layout.scan_months(self.bars_path, incoming, SEQUENCED_BAR)
-        both = current.unionByName(incoming, allowMissingColumns=True)
+        table = self.table()
+        touched = table.months(incoming)
+        both = table.read(touched, SEQUENCED_BAR).unionByName(incoming, allowMissingColumns=True)
         is_update = F.col(REVISION).isNull()
         precedence = F.struct("seq" if remember_seq else is_update, REVISION)
         winners = [F.max_by(name, precedence).alias(name) for name in schemas.BAR_VALUES.names]
-        self._journal.commit(both.groupBy(*BAR_KEY).agg(*winners, F.max("seq").alias("seq")))
+        merged = both.groupBy(*BAR_KEY).agg(*winners, F.max("seq").alias("seq"))
+        table.publish(merged, SEQUENCED_BAR, covers=touched)
+        self._finish_write()
+
+    def copy_months(
+        self, source: "Lake", months: DataFrame, wave_months: int = WAVE_MONTHS
+    ) -> None:
+        """Make these distinct months what they are in ``source``. One that it lacks becomes empty.
+
+        Each wave of ``wave_months`` is published by itself, so a stop loses one wave at most.
+        """
+        origin = source.table()
+        for wave in layout.in_waves(months.select(*PARTITION), wave_months):
+            entries = origin.months(wave)
+            covers = wave.join(entries, list(PARTITION), "left")
+            self.table().publish(origin.read(entries, SEQUENCED_BAR), SEQUENCED_BAR, covers=covers)
+            self._finish_write()
+
+    def tidy(self) -> None:
+        """Bring staged months into their folders, in place of the files that they superseded.
+
+        Then this run's stages go, abandoned ones too. No read gives other bars afterwards. What
+        other runs left is never removed; ``maintenance.leftovers`` names it.
+        """
+        self.table().tidy()
 
     def scan(self, tickers: Tickers | None = None, *, with_seq: bool = False) -> DataFrame:
         """Stored bars with their ``year``, ``month`` and ``revision``, in no order.
 
         ``None`` is all tickers.
         """
-        schema = SEQUENCED_BAR if with_seq else schemas.BAR
-        return layout.scan_bars(self.spark, self.bars_path, tickers, schema)
+        table, schema = self.table(), SEQUENCED_BAR if with_seq else schemas.BAR
+        return table.read(only_tickers(table.months(), tickers), schema)
+
+    def scan_months(self, months: DataFrame) -> DataFrame:
+        """Like :meth:`scan`, for the ticker-months that occur in ``months``."""
+        table = self.table()
+        return table.read(table.months(months))
 
     def read_bars(
         self,
@@ -121,14 +172,17 @@ class Lake:
         """The bars from ``start`` to ``end``, both included, by time and then ticker.
 
         A date means its midnight UTC, so the rest of the last day is read only with
-        ``end_of_day``. Only the folders of the months and tickers asked for are listed. Of a
+        ``end_of_day``. The index names the files to open, so no folder of bars is listed. Of a
         bar's repeats, the latest has the highest ``revision``, which all operators go by.
         No operator needs its input sorted, so pass ``ordered=False`` to save them a shuffle.
         """
         first, last = parse_instant(start), parse_instant(end)
         if end_of_day:
             last = datetime.combine(last.date(), time.max, last.tzinfo)
-        months = layout.scan_span(self.spark, self.bars_path, tickers, first, last)
+        table = self.table()
+        overlaps = layout.month_start().between(first.date().replace(day=1), last.date())
+        overlaps &= (F.col("first_bar") <= last) & (F.col("last_bar") >= first)
+        months = table.read(only_tickers(table.months().where(overlaps), tickers))
         bars = months.where(F.col("timestamp").between(first, last)).drop("year", "month")
         return in_time_order(bars) if ordered else bars
 
@@ -139,8 +193,8 @@ class Lake:
         return self.read_bars(start, end, [ticker], end_of_day=end_of_day)
 
     def list_tickers(self) -> DataFrame:
-        """The stored tickers in order, from the names of their folders."""
-        return ticker_table(self.spark, layout.stored_tickers(self.spark, self.bars_path))
+        """The stored tickers in order, from the index."""
+        return self.months().select("ticker").distinct().orderBy("ticker")
 
     def write_calendar_bars(self, bars: DataFrame) -> None:
         """Replace the bars of each ``timespan`` in ``bars``.
@@ -163,15 +217,6 @@ class Lake:
     def _dims(self) -> Snapshots:
         return Snapshots(self.spark, self.dim_path, schemas.DIM)
 
-    @property
-    def _journal(self) -> Journal:
-        return Journal(self.spark, self.path("journal", self.width.folder), self._publish_merge)
-
-    def _publish_merge(self, merged: DataFrame) -> None:
-        has_seq = "seq" in merged.columns and not merged.dropna(subset="seq").isEmpty()
-        self._replace_months(merged, SEQUENCED_BAR if has_seq else schemas.BAR)
-
-    def _replace_months(self, bars: DataFrame, schema: StructType) -> BatchSize:
-        size = layout.replace_months(bars, self.bars_path, schema)
-        logger.info("wrote %s to %s", size, self.bars_path)
-        return size
+    def _finish_write(self) -> None:
+        if not self.defer_tidy:
+            self.tidy()

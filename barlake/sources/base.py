@@ -1,6 +1,7 @@
 """What the backfill needs from a source of market data."""
 
 from dataclasses import dataclass
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -15,10 +16,12 @@ class Fetched:
     """The ``rows`` that were delivered, and a ``report`` with one row per request.
 
     The report has at least ``ticker`` and ``status``. A source that cannot fail gives none.
+    ``day`` is the UTC day up to which the source has adjusted prices for splits, if it knows.
     """
 
     rows: DataFrame
     report: DataFrame | None = None
+    day: date | None = None
 
 
 class MarketSource(Protocol):

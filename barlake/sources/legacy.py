@@ -1,72 +1,92 @@
 """Reading a lake whose files were written one by one, each with its own inferred types.
 
 Such files differ in time unit and in whether a column holds integers or doubles, and Spark's
-Parquet scan accepts only one physical type per column. So tasks read every file's footer, the files
-are grouped by their types, and each of the few groups gets one native scan.
+Parquet scan accepts only one physical type per column. So the files are grouped by the types in
+their footers, and each of the few groups gets one native scan.
 
-The footers are read by Arrow, which wrote such a lake and has to be able to reach it.
+Only Spark's readers touch the storage, so any path that a lake can use will do.
 """
 
-import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Sequence
 from functools import reduce
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, StructType
 
 from barlake import schemas
 from barlake.functions.literals import local_frame
-from barlake.lake.layout import list_files
+from barlake.lake.layout import ticker_folders
 from barlake.operators.bars import REVISION, bar_values
-from barlake.storage import literal_path
+from barlake.session import using_settings
+from barlake.storage import literal_scans, percent_decoded, read_named
 
-_READ_BAR = schemas.record(schemas.BAR, **{REVISION: schemas.LONG})
+# Spark hands a task a file only as a whole. It is asked for the types of a larger one by itself.
+WHOLE_FILE_BYTES = 64 << 20
 
+_READ_BAR = schemas.record(schemas.BAR, **{REVISION: schemas.LONG}, path=schemas.STRING)
+_FILE = schemas.record(
+    path=schemas.STRING,
+    modificationTime=schemas.TIMESTAMP,
+    length=schemas.LONG,
+    content=BinaryType(),
+)
+_NANOSECONDS_AS_INTEGERS = {"spark.sql.legacy.parquet.nanosAsLong": "true"}
 
-def read_legacy_bars(spark: SparkSession, bars_path: str) -> DataFrame:
-    """All bars under ``ticker=T/year=Y/month=M`` in the bar schema, with their ``revision``.
+
+def read_legacy_bars(
+    spark: SparkSession, bars_path: str, folders: Sequence[str] | None = None
+) -> DataFrame:
+    """The bars under ``ticker=T/year=Y/month=M``, each with its ``revision`` and file ``path``.
+
+    ``folders`` names some of the tickers' folders. The paths of all their files reach the driver,
+    so take a large lake in parts. A missing or empty lake gives no rows.
 
     The ticker in a file wins over the one in its path, and a column that it lacks is null. Numbers
     are cast like the vendor's, so a count loses its fraction.
     """
-    files = list_files(spark, bars_path).select("path")
-    typed = files.mapInArrow(_with_scan_schemas, "path string, schema string")
-    groups = typed.toArrow().group_by("schema").aggregate([("path", "list")]).to_pylist()
-    scans = [_scan(spark, group["schema"], group["path_list"]) for group in groups]
+    folders = ticker_folders(spark, bars_path) if folders is None else folders
+    options = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": "true"}
+    paths = [f"{bars_path}/{folder}" for folder in folders]
+    groups = _paths_by_schema(read_named(spark, paths, _FILE, "binaryFile", **options))
+    scans = [_scan(spark, StructType.fromDDL(schema), files) for schema, files in groups.items()]
     return reduce(DataFrame.unionByName, scans, local_frame(spark, [], _READ_BAR))
 
 
-def _scan(spark: SparkSession, schema: str, paths: list[str]) -> DataFrame:
-    rows = spark.read.schema(schema).parquet(*map(literal_path, paths))
-    in_nanoseconds = rows.schema["timestamp"].dataType == schemas.LONG
-    instant = "timestamp_micros(timestamp DIV 1000)" if in_nanoseconds else "timestamp"
-    # The name is escaped once in its folder and once more in the file's URI.
-    in_path = F.regexp_extract("_metadata.file_path", ".*/ticker=([^/]*)/", 1)
-    for _ in range(2):
-        in_path = F.try_url_decode(F.replace(in_path, F.lit("+"), F.lit("%2B")))
-    return rows.select(
-        F.coalesce("ticker", in_path).alias("ticker"),
-        F.expr(instant).alias("timestamp"),
-        *bar_values(),
-        F.col("_metadata.row_index").alias(REVISION),
+def _paths_by_schema(files: DataFrame) -> dict[str, list[str]]:
+    spark, groups = files.sparkSession, defaultdict(list)
+    is_small = F.col("length") <= WHOLE_FILE_BYTES
+    from_footer = F.arrow_udf(_scan_schemas, schemas.STRING)(_footer(F.col("content")))
+    small = files.where(is_small).select("path", from_footer)
+    large = files.where(~is_small).select("path", F.lit(None))
+    for path, schema in small.union(large).collect():
+        groups[schema or _inferred_schema(spark, path)].append(path)
+    return groups
+
+
+def _footer(content: Column) -> Column:
+    """A Parquet file ends with its footer, that one's size in four bytes, and four of magic."""
+    size_bytes = [F.hex(F.substring(content, place, 1)) for place in (-5, -6, -7, -8)]
+    size = F.least(F.conv(F.concat(*size_bytes), 16, 10).cast("long") + 8, F.length(content))
+    return F.substring(content, -size.cast("int"), size.cast("int"))
+
+
+def _scan_schemas(footers: pa.Array) -> pa.Array:
+    files = (
+        pq.ParquetFile(pa.BufferReader(footer), coerce_int96_timestamp_unit="us")
+        for footer in footers.to_pylist()
     )
+    return pa.array([_scan_schema(file.schema_arrow) for file in files], pa.string())
 
 
-def _with_scan_schemas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths, found = batch["path"].to_pylist(), []
-        first_uri = quote(re.sub("^s3[an]:", "s3:", paths[0]), safe=":/")
-        file_system, first_location = FileSystem.from_uri(first_uri)
-        authority = paths[0].removesuffix(first_location)
-        for path in paths:
-            with file_system.open_input_file(path.removeprefix(authority)) as file:
-                footer = pq.ParquetFile(file, coerce_int96_timestamp_unit="us")
-                found.append(_scan_schema(footer.schema_arrow))
-        yield batch.append_column("schema", pa.array(found))
+def _inferred_schema(spark: SparkSession, path: str) -> str:
+    with using_settings(spark, _NANOSECONDS_AS_INTEGERS):
+        (rows,) = literal_scans(spark, [path], "parquet")
+    return _scan_schema(to_arrow_schema(rows.schema))
 
 
 def _scan_schema(in_file: pa.Schema) -> str:
@@ -77,8 +97,23 @@ def _scan_schema(in_file: pa.Schema) -> str:
             continue
         if pa.types.is_floating(field.type):
             types[field.name] = "double"
-        elif pa.types.is_uint64(field.type):
+        elif pa.types.is_uint64(field.type) or field.type == pa.decimal128(20, 0):
             types[field.name] = "decimal(20,0)"
         elif pa.types.is_integer(field.type) or getattr(field.type, "unit", None) == "ns":
             types[field.name] = "bigint"
     return ", ".join(map(" ".join, types.items()))
+
+
+def _scan(spark: SparkSession, schema: StructType, paths: list[str]) -> DataFrame:
+    rows = read_named(spark, paths, schema, metadata={REVISION: "row_index", "uri": "file_path"})
+    in_nanoseconds = schema["timestamp"].dataType == schemas.LONG
+    instant = "timestamp_micros(timestamp DIV 1000)" if in_nanoseconds else "timestamp"
+    path = percent_decoded(F.col("uri"))
+    in_path = percent_decoded(F.regexp_extract(path, "(?s).*/ticker=([^/]*)/", 1))
+    return rows.select(
+        F.coalesce("ticker", in_path).alias("ticker"),
+        F.expr(instant).alias("timestamp"),
+        *bar_values(),
+        REVISION,
+        path.alias("path"),
+    )

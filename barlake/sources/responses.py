@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from barlake import schemas
 from barlake.functions.numbers import holds
-from barlake.operators.bars import normalise_bars
+from barlake.operators.bars import latest_bars, normalise_bars
 from barlake.operators.ranking import top_per_group
 from barlake.sources.base import Fetched
 from barlake.storage import checkpointed
@@ -128,6 +128,18 @@ def read_bar_responses(responses: DataFrame) -> Fetched:
     return Fetched(bars, bar_report(settled))
 
 
+def read_latest_bars(responses: DataFrame) -> Fetched:
+    """Each bar of the successful requests once, and the report on every request.
+
+    The highest ``answer_id`` wins, and becomes the bar's ``seq``. Within an answer, the last does.
+    """
+    settled = checkpointed(settle(responses, BAR_REQUEST, keep=["answer_id"]))
+    results = result_rows(settled, _BAR_NUMBERS, "ticker", "answer_id")
+    bars = normalise_bars(results.withColumnRenamed("answer_id", "seq"), ["seq", "result_index"])
+    latest = latest_bars(bars, F.struct("seq", "result_index")).drop("result_index")
+    return Fetched(latest, bar_report(settled))
+
+
 def report_by_ticker(report: DataFrame) -> DataFrame:
     """The requests for bars, their outcomes, and the calls and bars, added up per ticker."""
     return report.groupBy("ticker").agg(

@@ -9,12 +9,16 @@ and the credentials. The endpoints and their parameters are:
 - ``filings``: ticker, timeframe
 - ``details``: ticker, as_of
 
+A transport may add a third item, the vendor's own number for the answer, which is higher for a
+later one. Without it, the time of the call tells which of two answers is the later.
+
 All answers are stored before they are read, so later actions never call the vendor again.
 """
 
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from datetime import UTC, date, datetime
 from functools import partial
 from typing import Any
 
@@ -35,9 +39,16 @@ from barlake.sources import responses
 from barlake.sources.base import Fetched
 from barlake.storage import new_folder, stored
 
-Transport = Callable[[str, Mapping[str, Any]], tuple[str, str | None]]
+Answer = tuple[str, str | None] | tuple[str, str | None, int]
+Transport = Callable[[str, Mapping[str, Any]], Answer]
+
+CALL = schemas.record(
+    response_id=schemas.LONG, answer_id=schemas.LONG, outcome=schemas.STRING, body=schemas.STRING
+)
 
-_CALL = schemas.record(response_id=schemas.LONG, outcome=schemas.STRING, body=schemas.STRING)
+
+def _utc_today() -> date:
+    return datetime.now(UTC).date()
 
 
 @dataclass(frozen=True)
@@ -46,12 +57,14 @@ class Vendor:
 
     ``connect`` opens one transport for each of the ``parallel_calls`` tasks, which bounds the load
     on the vendor. A refused call is repeated after ``backoff_seconds``, then after twice that.
+    ``today`` gives the UTC day, up to which the vendor adjusts prices for splits.
     """
 
     spark: SparkSession
     connect: Callable[[], Transport]
     parallel_calls: int = 50
     backoff_seconds: float = 1.0
+    today: Callable[[], date] = _utc_today
 
     def bars(
         self,
@@ -78,8 +91,21 @@ class Vendor:
 
         There are bars only for the days of the requests that succeeded.
         """
+        day = self.today() if adjusted else None
         fetched = self._answers(spans, width, adjusted)
-        return replace(fetched, rows=_on_answered_days(fetched))
+        return replace(fetched, rows=_on_answered_days(fetched), day=day)
+
+    def call_for_bars(
+        self, requests: DataFrame, width: BarWidth = HOURLY, adjusted: bool = True
+    ) -> DataFrame:
+        """The response log for rows of ``ticker``, ``from_date`` and ``to_date``, as given."""
+        calls = requests.select(
+            *responses.BAR_REQUEST,
+            F.lit(width.timespan).alias("timespan"),
+            F.lit(width.multiplier).alias("multiplier"),
+            F.lit(adjusted).alias("adjusted"),
+        )
+        return self._call("bars", calls)
 
     def listing(self, universe: Universe = US_COMMON_STOCKS) -> DataFrame:
         """The listings of the universe's exchanges. Fails rather than leave one out."""
@@ -120,20 +146,15 @@ class Vendor:
         return ticker_table(self.spark, tickers).withColumns(ends)
 
     def _answers(self, spans: DataFrame, width: BarWidth, adjusted: bool) -> Fetched:
-        requests = _in_pieces(spans, width).select(
-            *responses.BAR_REQUEST,
-            F.lit(width.timespan).alias("timespan"),
-            F.lit(width.multiplier).alias("multiplier"),
-            F.lit(adjusted).alias("adjusted"),
-        )
-        return responses.read_bar_responses(self._call("bars", requests))
+        log = self.call_for_bars(in_pieces(spans, width), width, adjusted)
+        return responses.read_bar_responses(log)
 
     def _settled(self, endpoint: str, requests: DataFrame) -> DataFrame:
         return responses.settle(self._call(endpoint, requests), requests.columns)
 
     def _call(self, endpoint: str, requests: DataFrame) -> DataFrame:
         """Make each distinct request and return the stored response log."""
-        schema = schemas.record(requests.schema, _CALL)
+        schema = schemas.record(requests.schema, CALL)
         call = partial(
             _call_all, self.connect, endpoint, self.backoff_seconds, to_arrow_schema(schema)
         )
@@ -141,7 +162,7 @@ class Vendor:
         return stored(spread.mapInArrow(call, schema), new_folder(self.spark, f"{endpoint}-calls"))
 
 
-def _in_pieces(spans: DataFrame, width: BarWidth) -> DataFrame:
+def in_pieces(spans: DataFrame, width: BarWidth) -> DataFrame:
     """Cut spans into calendar years, or into months for bars under an hour.
 
     That bounds the size of an answer, and a failure never leaves a month half fetched. Bars of a
@@ -206,10 +227,11 @@ def _attempts(
     for number, pause in enumerate(pauses, start=1):
         time.sleep(pause)
         try:
-            outcome, body = transport(endpoint, request)
+            outcome, body, *own_id = transport(endpoint, request)
         except Exception as error:
             # Raising would make Spark repeat every other request of the task as well.
-            outcome, body = responses.ERROR, repr(error)
-        yield {"response_id": number, "outcome": outcome, "body": body}
+            outcome, body, own_id = responses.ERROR, repr(error), []
+        answer_id = own_id[0] if own_id else time.time_ns()
+        yield {"response_id": number, "answer_id": answer_id, "outcome": outcome, "body": body}
         if outcome != responses.REFUSED:
             return

@@ -1,12 +1,14 @@
 """Parquet tables, markers and working folders on any file system that Spark can reach."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,9 +29,22 @@ STANDARD_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICRO
 
 _SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_GLOB_PATHS = "__globPaths__"
+_HOST = re.compile("^[^/:]+:(//[^/]*)?")
 _LOOKUP_THREADS = 16
 _GLOB_ESCAPES = str.maketrans({character: f"\\{character}" for character in "\\{}[]*?"})
 
+# The fields of Spark's file metadata that reads can return, with their types.
+_METADATA_TYPES = {
+    "row_index": "long",
+    "file_size": "long",
+    "file_name": "string",
+    "file_path": "string",
+}
+
+# The folders that this run has made for itself, and so the only ones that it may remove.
+_own_folders: set[str] = set()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all machines share. Only a local session may leave it unset."""
@@ -49,6 +64,33 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/barlake/{purpose}-{uuid.uuid4().hex}"
 
 
+def own_folder(parent: str) -> str:
+    """An unused path in ``parent``, which :func:`remove_own_folders` will know as this run's."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    _own_folders.add(folder)
+    return folder
+
+
+def remove_own_folders(spark: SparkSession, parent: str) -> None:
+    """Remove what :func:`own_folder` gave out in ``parent``, and nothing else that lies there."""
+    for folder in _own_folders.copy():
+        if folder.rpartition("/")[0] == parent:
+            file_system, location = hadoop_path(spark, folder)
+            file_system.delete(location, True)
+            _own_folders.discard(folder)
+
+
+@contextmanager
+def hidden_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """An unused path in ``parent`` that Parquet readers skip. It is removed after the block."""
+    folder = f"{parent}/_{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        file_system, location = hadoop_path(spark, folder)
+        file_system.delete(location, True)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_root(rows.sparkSession)
@@ -76,28 +118,62 @@ def write_table(
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet table, or no rows if it was never written. Other storage errors are raised."""
-    return _read_existing(spark, [path], schema)
+    return read_named(spark, _existing(spark, [path]), schema)
 
 
 def read_partitions(
+    spark: SparkSession, path: str, partitions: Sequence[str], schema: StructType
+) -> DataFrame:
+    """Named folders of a table, without listing the rest. Missing ones give no rows."""
+    folders = [f"{path}/{partition}" for partition in partitions]
+    return read_named(spark, _existing(spark, folders), schema, basePath=path)
+
+
+def read_named(
     spark: SparkSession,
-    path: str,
-    partitions: Sequence[str],
+    paths: Sequence[str],
     schema: StructType,
-    *,
-    row_index: str | None = None,
+    source: str = "parquet",
+    metadata: Mapping[str, str] | None = None,
+    **options: str,
 ) -> DataFrame:
-    """Named folders of a table, without listing the rest. Missing ones give no rows.
+    """Exactly these files or folders, which must exist. No paths give no rows.
 
-    ``row_index`` names one more column, for each row's place in its file.
+    ``metadata`` adds columns, each from a field such as ``row_index``. Names are percent-encoded.
     """
-    folders = [f"{path}/{partition}" for partition in partitions]
-    return _read_existing(spark, folders, schema, row_index=row_index, basePath=path)
 
+    def selected(rows: DataFrame, value: str) -> DataFrame:
+        extra = [
+            F.expr(value.format(field)).cast(_METADATA_TYPES[field]).alias(name)
+            for name, field in (metadata or {}).items()
+        ]
+        return rows.select(*schema.names, *extra)
+
+    if not paths:
+        return selected(local_frame(spark, [], schema), "NULL")
+    scans = literal_scans(spark, paths, source, schema, **options)
+    return reduce(DataFrame.union, (selected(scan, "_metadata.{}") for scan in scans))
+
+
+def literal_scans(
+    spark: SparkSession,
+    paths: Sequence[str],
+    source: str,
+    schema: StructType | None = None,
+    **options: str,
+) -> list[DataFrame]:
+    """Scans, nearly always one, of paths in which no character is taken for a pattern.
 
-def read_files(spark: SparkSession, path: str, pattern: str, schema: StructType) -> DataFrame:
-    """One row for each file under ``path`` whose name matches; none if the folder is missing."""
-    return _read_existing(spark, [path], schema, "binaryFile", pathGlobFilter=pattern)
+    Hadoop cannot match a pattern, even an escaped one, that holds a colon. Such a path is read with
+    matching turned off, and by itself, since Spark would then read any other path twice.
+    """
+    apart = {path for path in paths if literal_path(path) != path and ":" in _HOST.sub("", path)}
+    reads = [([path], {_GLOB_PATHS: "false"}) for path in sorted(apart)]
+    if together := [literal_path(path) for path in paths if path not in apart]:
+        reads.append((together, {}))
+    # By default Spark lists each folder in a task of its own, which mostly costs its start-up.
+    with using_settings(spark, {_LISTING_TASKS: str(shuffle_partitions(spark))}):
+        return [spark.read.load(own, source, schema, **options, **more) for own, more in reads]
 
 
 def literal_path(path: str) -> str:
@@ -105,22 +181,9 @@ def literal_path(path: str) -> str:
     return path.translate(_GLOB_ESCAPES)
 
 
-def _read_existing(
-    spark: SparkSession,
-    paths: Sequence[str],
-    schema: StructType,
-    source: str = "parquet",
-    row_index: str | None = None,
-    **options: str,
-) -> DataFrame:
-    if found := list(map(literal_path, _existing(spark, paths))):
-        # By default Spark lists each folder in a task of its own, which mostly costs its start-up.
-        with using_settings(spark, {_LISTING_TASKS: str(shuffle_partitions(spark))}):
-            rows = spark.read.load(found, source, schema, **options)
-        place = F.col("_metadata.row_index")
-    else:
-        rows, place = local_frame(spark, [], schema), F.lit(0).cast("long")
-    return rows.select(*schema.names, *([place.alias(row_index)] if row_index else []))
+def percent_decoded(text: Column) -> Column:
+    """``text`` with each ``%XX`` resolved, or as it is if it is not encoded that way."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
 def stored(
@@ -174,6 +237,32 @@ def child_names_of_each(spark: SparkSession, folders: Sequence[str]) -> list[lis
     return _look_up(spark, folders, names)
 
 
+def put_in_place(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Move the one Parquet file of each folder to its target path, over any file that is there.
+
+    A rename never shows half a file. On POSIX and HDFS, it also leaves no moment without one.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    locate, option = hadoop.Path, getattr(hadoop, "Options$Rename")
+    overwriting = spark.sparkContext._gateway.new_array(option, 1)
+    overwriting[0] = option.OVERWRITE
+
+    def move(file_system, folder: str) -> None:
+        written = [entry.getPath() for entry in file_system.listStatus(locate(folder))]
+        (source,) = [path for path in written if path.getName().endswith(".parquet")]
+        target = locate(targets[folder])
+        if file_system.isDirectory(target):
+            raise IsADirectoryError(targets[folder])
+        file_system.mkdirs(target.getParent())
+        if not file_system.rename(source, target):
+            hadoop.FileUtil.rename(file_system, source, target, overwriting)
+
+    if targets:
+        file_system, _ = hadoop_path(spark, next(iter(targets)))
+        with ThreadPoolExecutor(_LOOKUP_THREADS) as pool:
+            list(pool.map(partial(move, file_system), targets))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file; empty if the file is missing."""
     file_system, location = hadoop_path(spark, path)

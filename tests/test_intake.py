@@ -9,7 +9,9 @@ import pytest
 from barlake import schemas
 from barlake.errors import RowCountError
 from barlake.lake import intake
+from barlake.lake.layout import BatchSize
 from barlake.operators.universe import build_dim
+from barlake.sources import legacy as legacy_reader
 from barlake.sources.json_files import read_listing_folders
 from tests.support import INF, NAN, at, bar, data_files, rows, symbol, table
 
@@ -84,7 +86,11 @@ def test_listing_folders_are_stacked_by_the_fields_they_have(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("far_time_zone")
-def test_a_lake_written_by_pandas_gets_one_schema(lake, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [legacy_reader.WHOLE_FILE_BYTES, 0])
+def test_a_lake_written_by_pandas_gets_one_schema(
+    lake, tmp_path, remote_root, monkeypatch, whole_file_bytes
+):
+    monkeypatch.setattr(legacy_reader, "WHOLE_FILE_BYTES", whole_file_bytes)
     legacy = tmp_path / "legacy"
 
     def write_month(ticker: str, time: str, unit: str, zone: str | None, /, **columns) -> None:
@@ -99,7 +105,7 @@ def test_a_lake_written_by_pandas_gets_one_schema(lake, tmp_path):
     write_month("Y%3AA+B C", "2024-02-03T00:00", "us", "UTC", volume=np.uint64(9))
     source_files = data_files(legacy)
 
-    assert intake.import_legacy(lake, str(legacy)).n_rows == 4
+    assert intake.import_legacy(lake, f"{remote_root}/legacy").n_rows == 4
     assert rows(lake.scan(), "ticker", "timestamp", "volume", "transactions") == [
         ("0700", at("2024-02-02"), None, None),
         ("X:BTC", at("2024-01-31T23:00"), 7.0, 2),
@@ -107,3 +113,20 @@ def test_a_lake_written_by_pandas_gets_one_schema(lake, tmp_path):
         ("Y:A+B C", at("2024-02-03"), 9.0, None),
     ]
     assert data_files(legacy) == source_files
+
+
+def test_an_import_in_waves_keeps_a_month_that_lies_in_two_folders(lake, tmp_path):
+    for folder, ticker, close in (("A", "A", 1.0), ("B", "B", 2.0), ("C", "A", 3.0)):
+        month = tmp_path / f"legacy/ticker={folder}/year=2024/month=01"
+        month.mkdir(parents=True)
+        found = {"ticker": [ticker], "timestamp": [at("2024-01-02")], "close": [close]}
+        pd.DataFrame(found).to_parquet(month / "data.parquet")
+
+    size = intake.import_legacy(lake, str(tmp_path / "legacy"), wave_tickers=2)
+    assert size == BatchSize(3, n_tickers=2, n_partitions=2, n_rejected=0)
+    assert rows(lake.scan(), "ticker", "close") == [("A", 1.0), ("A", 3.0), ("B", 2.0)]
+
+
+def test_an_empty_or_missing_old_lake_imports_as_nothing(lake, tmp_path):
+    for folder in (tmp_path, tmp_path / "missing"):
+        assert intake.import_legacy(lake, str(folder)) == BatchSize(0, 0, 0, 0)

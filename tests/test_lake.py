@@ -189,9 +189,9 @@ def test_no_other_month_is_even_listed_however_many_are_needed(spark, lake):
     trap.mkdir()
     (trap / "made-up.parquet").write_bytes(b"this is not Parquet")
     with pytest.raises(PySparkException, match="CONFLICTING"):
-        lake.scan()
+        lake.table().survey()
 
-    assert lake.list_tickers().count() == 2
+    assert (lake.scan().count(), lake.list_tickers().count()) == (4, 2)
     assert lake.read_bars("2023-01-01", "2024-01-31", ticker_table(spark, names)).count() == 2
     lake.upsert_bars(bars(spark, *[bar(name, "2024-01-06") for name in names]))
     assert lake.read_bars("2024-01-01", "2024-01-31").count() == 503
@@ -228,7 +228,7 @@ def test_a_merge_keeps_the_rest_of_the_month_and_can_be_repeated(spark, lake):
         lake.upsert_bars(updates)
         assert closes(lake) == [("A", None), ("A", 1.0), ("A", 3.0)]
     assert months(lake) == ["ticker=A/year=2024/month=01"]
-    assert data_files(lake.path("journal")) == []
+    assert data_files(lake.path("stages")) == []
 
 
 def test_a_merge_that_dies_while_replacing_a_month_loses_nothing(spark, lake, monkeypatch):
@@ -303,6 +303,16 @@ def test_the_compact_copy_is_sorted_and_overwrites_nothing(spark, lake, tmp_path
     assert data_files(lake.bars_path) == source_files
 
 
+def test_compaction_cuts_a_large_month_only_between_tickers(spark, lake, tmp_path):
+    alone = [bar("A", f"2024-01-{day:02}") for day in range(1, 31)]
+    lake.write_bars(bars(spark, *alone, *[bar(f"T{n}", "2024-02-02") for n in range(30)]))
+    with using_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1"}):
+        maintenance.compact(lake, str(tmp_path / "compact"), file_rows=5)
+
+    january, february = (data_files(tmp_path / f"compact/year=2024/month=0{n}") for n in (1, 2))
+    assert len(january) == 1 and 1 < len(february) <= 6
+
+
 def test_the_compact_copy_holds_the_same_bars(spark, odd_tables, empty_tables):
     copy = lake_compact(spark, odd_tables).toArrow()
     assert_same(copy.drop_columns("n_files"), run_sql(odd_tables, COMPACT_MONTHS_SQL))
