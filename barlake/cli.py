@@ -9,11 +9,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from barlake import schemas
-from barlake.errors import EmptyUniverseError, VendorError
+from barlake.errors import ConcurrentWriteError, EmptyUniverseError, MismatchError, VendorError
 from barlake.functions.dates import parse_day
-from barlake.lake import intake, maintenance
+from barlake.lake import intake, maintenance, promotion
 from barlake.lake.backfill import DEFAULT_END, DEFAULT_START, backfill, top_up
+from barlake.lake.export import export_plain
 from barlake.lake.fundamentals import Fundamentals
+from barlake.lake.mirror import sync_mirror
+from barlake.lake.share_basis import top_up_across_splits
 from barlake.lake.store import ENVIRONMENTS, Lake
 from barlake.operators.bars import normalise_bars
 from barlake.plans.catalog import AREAS, all_jobs, jobs_in
@@ -21,6 +24,7 @@ from barlake.session import session_builder
 from barlake.sources.tables import LandedTables
 from barlake.sources.vendor import Vendor
 from barlake.storage import write_table
+from barlake.streaming.request_queue import BATCH_SIZE, RequestQueue
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -29,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("barlake").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (EmptyUniverseError, VendorError) as error:
+    except (ConcurrentWriteError, EmptyUniverseError, MismatchError, VendorError) as error:
         raise SystemExit(f"barlake: {error}") from error
 
 
@@ -58,13 +62,33 @@ def _parser() -> ArgumentParser:
 
     fill = add("top-up", _top_up, on_lake)
     fill.add_argument("calendar", help="Parquet of the market days that the lake should cover")
-    for live in (fill, add("fundamentals", _fundamentals, on_lake)):
+    adjust = add("keep-adjusted", _keep_adjusted, on_lake)
+    adjust.add_argument("splits", help="Parquet of the stock splits")
+    adjust.add_argument("--start", type=parse_day, default=DEFAULT_START, help="first UTC day")
+    adjust.add_argument("--tickers", nargs="+", help="load these instead of the dim's tickers")
+    work = add("queue", _work_off_queue, on_lake)
+    work.add_argument("--add", metavar="REQUESTS", help="Parquet of ticker, from_date, to_date")
+    work.add_argument("--batch-size", type=int, default=BATCH_SIZE)
+    for live in (fill, adjust, work, add("fundamentals", _fundamentals, on_lake)):
         live.add_argument("--connect", metavar="MODULE:FUNCTION", required=True)
         live.add_argument("--parallel-calls", type=int, default=Vendor.parallel_calls)
 
     add("upsert", _upsert, on_lake).add_argument("updates", help="Parquet of landed vendor bars")
     add("import", _import, on_lake).add_argument("source", help="folder of ticker=T folders")
     add("compact", _compact, on_lake).add_argument("target", help="new folder for the copy")
+    add("tidy", _tidy, on_lake).add_argument("--leftovers", help="new folder for a list of them")
+    add("audit", _audit, on_lake)
+    add("reindex", _reindex, on_lake)
+
+    publish = add("promote", _promote)
+    publish.add_argument("root", help="folder or URI of the lake")
+    publish.add_argument("--dry-run", action="store_true", help="only count what would happen")
+    sync = add("mirror", _mirror, on_lake)
+    sync.add_argument("target", help="root of the mirror")
+    sync.add_argument("--reread", action="store_true", help="take the mirror's digests anew first")
+    plain = add("export", _export, on_lake)
+    plain.add_argument("target", help="root of the plain copy")
+    plain.add_argument("--after-write", type=int, help="what the last export printed")
 
     run = add("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="see the jobs command")
@@ -110,6 +134,21 @@ def _top_up(options: Namespace) -> None:
     top_up(_lake(options), _vendor(options), calendar)
 
 
+def _keep_adjusted(options: Namespace) -> None:
+    """Fetch new months, and those that a split has made stale."""
+    splits = _session().read.schema(schemas.SPLIT).parquet(options.splits)
+    wanted = {"tickers": options.tickers, "start": options.start}
+    top_up_across_splits(_lake(options), _vendor(options), splits, **wanted)
+
+
+def _work_off_queue(options: Namespace) -> None:
+    """Make the queued requests for bars, going on from where the last run stopped."""
+    queue = RequestQueue(_lake(options))
+    if options.add:
+        queue.add(_session().read.parquet(options.add), options.batch_size)
+    queue.drain(_vendor(options))
+
+
 def _fundamentals(options: Namespace) -> None:
     """Fetch the dim, its annual reports and their market caps into a lake."""
     Fundamentals(_lake(options)).backfill(_vendor(options))
@@ -131,6 +170,42 @@ def _compact(options: Namespace) -> None:
     maintenance.compact(_lake(options), options.target)
 
 
+def _tidy(options: Namespace) -> None:
+    """Replace superseded files, once the reads that began before a promotion have ended."""
+    _lake(options).tidy()
+    if options.leftovers:
+        maintenance.leftovers(_lake(options)).write.text(options.leftovers)
+
+
+def _audit(options: Namespace) -> None:
+    """Read all of a lake, and fail if any month is not what its index says."""
+    if problems := maintenance.audit(_lake(options)).groupBy("problem").count().collect():
+        raise MismatchError(", ".join(f"months {name}: {n}" for name, n in sorted(problems)))
+
+
+def _reindex(options: Namespace) -> None:
+    """Rebuild a lake's index from its files."""
+    _lake(options).table().reindex()
+
+
+def _promote(options: Namespace) -> None:
+    """Publish the months of dev that lose no bar of production."""
+    dev, prod = (Lake(_session(), options.root, env) for env in ("dev", "prod"))
+    step = promotion.plan_promotion if options.dry_run else promotion.promote
+    step(dev, prod).groupBy("action", "needs_copy").count().show()
+
+
+def _mirror(options: Namespace) -> None:
+    """Make a second lake equal to this one, copying only the months that differ."""
+    mirror = Lake(_session(), options.target, options.env)
+    sync_mirror(_lake(options), mirror, reread=options.reread)
+
+
+def _export(options: Namespace) -> None:
+    """Write the dim and every month as a single Parquet file at a fixed path."""
+    print(export_plain(_lake(options), options.target, after_write=options.after_write))
+
+
 def _run(options: Namespace) -> None:
     """Run a ready-made job on landed vendor tables, or on the bars and the dim of a lake."""
     result = all_jobs()[options.job](_session(), options.tables)

@@ -10,17 +10,17 @@ from barlake import schemas
 from barlake.functions.dates import DayRange
 from barlake.functions.literals import local_frame
 from barlake.functions.widths import BarWidth
-from barlake.lake import layout, maintenance
+from barlake.lake import export, layout, maintenance, mirror
 from barlake.lake.daily_table import DailyTable
-from barlake.operators.bars import REVISION, has_key, latest_bars
-from barlake.operators.joins import only_tickers
+from barlake.operators.bars import BAR_KEY, REVISION, has_key, latest_bars
+from barlake.operators.joins import join_lookup, only_tickers
 from barlake.operators.ranking import with_position
 from barlake.operators.resample import build_bars
 from barlake.operators.universe import with_membership
 from barlake.plans import inputs
 from barlake.plans.ingestion import WATCH_LIST
 from barlake.sources.tables import LandedTables, landed_bars, read_table
-from barlake.storage import checkpointed
+from barlake.storage import checkpointed, new_folder
 
 
 def lake_write_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +126,25 @@ def lake_compare_envs(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.preview_promotion(dev, prod)
 
 
+def lake_sync_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find by digests the months in which a mirror has missed the updates, and repair them."""
+    history = landed_bars(spark, data_dir)
+    updates = latest_bars(landed_bars(spark, data_dir, "bar_updates"))
+    untouched = join_lookup(history, updates.select(*BAR_KEY), BAR_KEY, "left_anti")
+    primary = inputs.lake_of(untouched.unionByName(updates))
+    return mirror.sync_mirror(primary, inputs.lake_of(history)).months
+
+
+def lake_export_plain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export a stored dim and lake as single files at fixed paths, and describe each file."""
+    lake, dim = inputs.lake_of(landed_bars(spark, data_dir)), inputs.dim(spark, data_dir)
+    if not dim.isEmpty():
+        lake.write_dim(dim)
+    root = new_folder(spark, "export")
+    export.export_plain(lake, root)
+    return export.exported_files(lake, root)
+
+
 def refresh_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update a stored table of daily features for the night's bars, and show each earlier close."""
     table = DailyTable(inputs.lake_of(latest_bars(landed_bars(spark, data_dir))))

@@ -3,6 +3,7 @@
 from barlake.plans.inputs_sql import (
     BAR_COLUMNS,
     BY_DAY,
+    DIM,
     LATEST_STORED_BARS,
     LATEST_UPDATES,
     MERGED_BARS,
@@ -84,3 +85,31 @@ WITH rebuilt AS (
     FROM {daily_closes(MERGED_BARS)} WINDOW days AS ({BY_DAY}))
 SELECT rebuilt.*, earlier.close AS old_close
 FROM rebuilt LEFT JOIN {daily_closes(LATEST_STORED_BARS)} earlier USING (ticker, trade_date)"""
+
+# Everything but the digests, whose form is the library's own.
+MIRROR_STATUS_SQL = f"""
+WITH copies AS (
+    SELECT {BAR_COLUMNS}, true AS in_primary FROM {LATEST_UPDATES}
+    UNION ALL
+    SELECT {BAR_COLUMNS}, true FROM {STORED_BARS}
+    ANTI JOIN {LATEST_UPDATES} USING (ticker, timestamp)
+    UNION ALL
+    SELECT {BAR_COLUMNS}, false FROM {STORED_BARS}),
+counted AS (
+    SELECT {BAR_COLUMNS}, count(*) FILTER (in_primary) AS ours, count(*) - ours AS theirs
+    FROM copies GROUP BY {BAR_COLUMNS})
+SELECT ticker, {MONTH_COLUMNS},
+       if(sum(theirs) = 0, 'missing', if(bool_and(ours = theirs), 'same', 'changed')) AS status,
+       CAST(sum(ours) AS BIGINT) AS n_primary, CAST(sum(theirs) AS BIGINT) AS n_mirror
+FROM counted GROUP BY ALL"""
+
+LAKE_EXPORT_PLAIN_SQL = f"""
+SELECT 'prod/bars/hourly/ticker=' || array_to_string([
+           if(c IN ('%', '/') OR ord(c) < 32 OR ord(c) = 127, printf('%%%02X', ord(c)), c)
+           FOR c IN string_split(ticker, '')], '')
+       || strftime(timestamp, '/year=%Y/month=%m/data.parquet') AS path,
+       count(*) AS n_rows, min(timestamp) AS first_bar, max(timestamp) AS last_bar,
+       coalesce(sum(volume) FILTER (isfinite(volume)), 0) AS volume
+FROM {STORED_BARS} GROUP BY path
+UNION ALL
+SELECT 'prod/dim/tickers.parquet', count(*), NULL, NULL, NULL FROM {DIM} HAVING count(*) > 0"""

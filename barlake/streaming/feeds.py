@@ -8,14 +8,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from barlake.session import shuffle_partitions, using_settings
-from barlake.storage import STANDARD_TIMESTAMPS, hadoop_path, new_folder, write_table
+from barlake.storage import STANDARD_TIMESTAMPS, hadoop_path, literal_path, new_folder, write_table
 
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The Parquet files that land in ``folder`` or below it."""
-    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+def file_stream(spark: SparkSession, folder: str, schema: StructType, **options) -> DataFrame:
+    """The Parquet files that land in ``folder`` or below it, with options of the file source."""
+    reader = spark.readStream.schema(schema).options(**options)
+    return reader.parquet(literal_path(folder), recursiveFileLookup=True)
 
 
 def catch_up(stream: DataFrame, jobs: Sequence[StreamJob]) -> None:
