@@ -3,11 +3,11 @@
 Price features have far outliers, so one random start often ends in a poor optimum. MLlib's
 estimator takes no starting centres, which would make every further start cost its own passes over
 all rows, and its draws depend on how the rows are partitioned. Here all starts of all models share
-their passes. Each is seeded by k-means++ over all rows, and ranked by its cost on all rows.
+their passes. Each is seeded from a summary of all rows, and ranked by its cost on all rows.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from barlake.errors import ConvergenceError
 from barlake.functions.literals import array_literal
 from barlake.learning.lloyd import SAME_POINT, Partition, partitions, with_next_seeds
+from barlake.learning.seeding import starting_centres, summarise
 
 _VECTOR = "array<double>"
 
@@ -55,9 +56,12 @@ Models = Mapping[int, Clustering]
 
 def nearest_centre(models: Models, model: Column, point: Column) -> Column:
     """Each row's nearest centre in its own model; null if there is no such model."""
-    distances = _squared_distances(models, model, point)
-    numbered = F.transform(distances, lambda x, i: F.struct(x.alias("distance"), i.alias("number")))
-    return F.array_min(numbered)["number"]
+    return F.array_min(_numbered_distances(models, model, point))["number"]
+
+
+def by_distance(models: Models, model: Column, point: Column) -> Column:
+    """The squared ``distance`` and ``number`` of each centre of a row's model, nearest first."""
+    return F.sort_array(_numbered_distances(models, model, point))
 
 
 def fit_kmeans(
@@ -88,32 +92,90 @@ def fit_kmeans_each(
     A model is done when the cheapest of its ``starts`` has converged. If one is not within
     ``max_passes``, this raises ``ConvergenceError``.
     """
-    lot = F.xxhash64(*identity)
-    points = rows.select(model.alias("model"), lot.alias("lot"), point.alias("point"))
-    scales = _scales(points, standardise)
+    points, scales = _scaled_points(rows, model, point, identity, standardise)
     if not scales:
         return {}
-    points = points.withColumn("point", _scaled(scales, F.col("model"), F.col("point")))
-    runs = {(key, n): np.empty((0, len(scales[key]))) for key in scales for n in range(starts)}
-    for _ in range(k):
-        runs = with_next_seeds(points, runs)
+    summaries = summarise(points, {key: len(scale) for key, scale in scales.items()}, k)
+    fits = _refined(points, summaries, [k], starts, max_passes)
+    return {key: _in_own_units(fit, scales[key]) for (key, _), fit in fits.items()}
+
 
-    previous, fitted = {}, {}
-    for n_passes in range(1, max_passes + 1):
+def fit_kmeans_for_counts(
+    rows: DataFrame,
+    point: Column,
+    counts: Collection[int],
+    *,
+    identity: Sequence[str],
+    standardise: bool,
+    starts: int = 8,
+    max_passes: int = 300,
+) -> dict[int, Clustering]:
+    """:func:`fit_kmeans` for each of the ``counts`` that is below the number of distinct points.
+
+    All share one seeding and every pass after it, so more counts add no pass.
+    """
+    points, scales = _scaled_points(rows, F.lit(0), point, identity, standardise)
+    if not scales or not counts:
+        return {}
+    summaries = summarise(points, {0: len(scales[0])}, max(counts))
+    supported = sorted({k for k in counts if k < len(summaries[0].sizes)})
+    fits = _refined(points, summaries, supported, starts, max_passes)
+    return {k: _in_own_units(fit, scales[0]) for (_, k), fit in fits.items()}
+
+
+def _scaled_points(
+    rows: DataFrame, model: Column, point: Column, identity: Sequence[str], standardise: bool
+) -> tuple[DataFrame, dict[int, np.ndarray]]:
+    lot = F.xxhash64(*identity)
+    points = rows.select(model.alias("model"), lot.alias("lot"), point.alias("point"))
+    scales = _scales(points, standardise)
+    return points.withColumn("point", _scaled(scales, F.col("model"), F.col("point"))), scales
+
+
+def _refined(
+    points: DataFrame,
+    summaries: Mapping[int, Partition],
+    counts: Sequence[int],
+    starts: int,
+    max_passes: int,
+) -> dict[tuple[int, int], Partition]:
+    """Lloyd's passes over all rows, for every model and count, until its best start has settled."""
+    if min(counts, default=1) < 1:
+        raise ValueError(f"a clustering needs at least one centre, got {min(counts)}")
+    rivals = {
+        (model, k): [(model, k * starts + n) for n in range(starts)]
+        for model in summaries
+        for k in counts
+    }
+    runs, sizes = {}, {}
+    for (model, k), own in rivals.items():
+        runs |= {run: starting_centres(summaries[model], k, n) for n, run in enumerate(own)}
+        sizes |= dict.fromkeys(own, min(k, len(summaries[model].sizes)))
+
+    previous, fitted, n_passes = {}, {}, 0
+    while runs:
+        if (n_passes := n_passes + 1) > max_passes:
+            raise ConvergenceError(f"k-means has not converged after {max_passes} passes")
         found = partitions(points, runs, previous)
-        emptied = {run for run in runs if len(found[run].centres) < len(runs[run])}
-        for key in scales.keys() - fitted.keys():
-            best = key, _cheapest([found[key, n].cost for n in range(starts)])
-            if n_passes >= _LEAST_PASSES and best not in emptied and _has_converged(found[best]):
-                fit, scale = found[best], scales[key]
-                fitted[key] = Clustering(scale, fit.centres * scale, fit.sizes, fit.means * scale)
-        if len(fitted) == len(scales):
-            return fitted
-        previous = {run: fit.centres for run, fit in found.items() if run[0] not in fitted}
-        runs = {run: found[run].means for run in previous}
-        if short := emptied & runs.keys():
-            runs |= with_next_seeds(points, {run: runs[run] for run in short})
-    raise ConvergenceError(f"k-means has not converged after {max_passes} passes")
+        previous = {run: fit.centres for run, fit in found.items()}
+        runs = {run: fit.means for run, fit in found.items()}
+        if short := {run: centres for run, centres in runs.items() if len(centres) < sizes[run]}:
+            runs |= with_next_seeds(points, short)
+        for key in rivals.keys() - fitted.keys() if n_passes >= _LEAST_PASSES else ():
+            best = rivals[key][_cheapest([found[run].cost for run in rivals[key]])]
+            if len(runs[best]) == len(previous[best]) and _has_converged(found[best]):
+                fitted[key] = found[best]
+                runs = {run: centres for run, centres in runs.items() if run not in rivals[key]}
+    return fitted
+
+
+def _in_own_units(fit: Partition, scale: np.ndarray) -> Clustering:
+    return Clustering(scale, fit.centres * scale, fit.sizes, fit.means * scale)
+
+
+def _numbered_distances(models: Models, model: Column, point: Column) -> Column:
+    distances = _squared_distances(models, model, point)
+    return F.transform(distances, lambda x, i: F.struct(x.alias("distance"), i.alias("number")))
 
 
 def _per_model(values: Mapping[int, object], model: Column, element_type: str) -> Column:

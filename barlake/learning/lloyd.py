@@ -14,9 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.operators.ranking import top_per_group
+
 # Points this close differ only by floating-point noise.
 SAME_POINT = 1e-9
 
+_MATRIX_CELLS = 1 << 19
+
 Run = tuple[int, int]
 Centres = Mapping[Run, np.ndarray]
 
@@ -37,29 +41,49 @@ def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(axis=1)[:, None] - 2 * a @ b.T + (b * b).sum(axis=1), 0)
 
 
-def with_next_seeds(points: DataFrame, runs: Centres) -> dict[Run, np.ndarray]:
-    """Give every run one more centre by k-means++, unless all its points lie on a centre.
+def with_next_seeds(points: DataFrame, runs: Centres, n: int = 1) -> dict[Run, np.ndarray]:
+    """Give every run ``n`` more distinct centres, or all its points that lie on none yet.
 
-    Rows race with exponential times at the rate of their squared distance, so the winner is drawn
-    in proportion to it, however the rows are partitioned.
+    Rows race with exponential times at the rate of their squared distance, so the winners are
+    drawn in proportion to it, however the rows are partitioned.
     """
 
     def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = []
-        for (model, start), lots, values in _rows_of_runs(batches, runs):
-            centres = runs[model, start]
-            gaps = _nearest(values, centres)[1] if len(centres) else np.ones(len(values))
-            luck = pd.util.hash_array(lots ^ (start << 32 | len(centres)))
-            apart = np.flatnonzero(gaps > SAME_POINT**2)
-            if len(apart):
-                times = -np.log((luck[apart] + 0.5) / 2.0**64) / gaps[apart]
-                entries.append((model, start, times.min(), values[apart[times.argmin()]].tolist()))
+        leaders = {}
+        for run, lots, values in _rows_of_runs(batches, runs):
+            centres = runs[run]
+            gaps = nearest(values, centres)[1] if len(centres) else np.ones(len(values))
+            luck = pd.util.hash_array(lots ^ (run[1] << 32 | len(centres)))
+            apart = gaps > SAME_POINT**2
+            times = -np.log((luck[apart] + 0.5) / 2.0**64) / gaps[apart]
+            field = np.column_stack([times, values[apart]])
+            leaders[run] = _fastest(np.vstack([leaders.get(run, field[:0]), field]), n)
+        entries = [(*run, row[0], row[1:]) for run in leaders for row in leaders[run].tolist()]
         if entries:
             yield pa.record_batch(list(zip(*entries)), ["model", "start", "time", "point"])
 
     entries = points.mapInArrow(race, "model long, start long, time double, point array<double>")
-    winners = entries.groupBy("model", "start").agg(F.min_by("point", "time")).collect()
-    return dict(runs) | {(m, s): np.vstack([runs[m, s], point]) for m, s, point in winners}
+    place = F.transform("point", lambda x: F.floor(x / SAME_POINT + 0.5))
+    distinct = entries.groupBy("model", "start", place).agg(
+        F.min("time").alias("time"), F.min_by("point", "time").alias("point")
+    )
+    winners = top_per_group(distinct, ["model", "start"], ["time", "point"], n)
+    drawn = sorted(winners.select("model", "start", "position", "point").collect())
+    return dict(runs) | {
+        run: np.vstack([runs[run], *(winner.point for winner in own)])
+        for run, own in groupby(drawn, key=lambda winner: winner[:2])
+    }
+
+
+def _fastest(field: np.ndarray, n: int) -> np.ndarray:
+    """Of rows of a time and a point, the first ``n`` in time whose points differ."""
+    field, looked_at = field[np.argsort(field[:, 0])], n
+    while True:
+        places = np.floor(field[:looked_at, 1:] / SAME_POINT + 0.5)
+        firsts = np.sort(np.unique(places, axis=0, return_index=True)[1])
+        if len(firsts) >= n or looked_at >= len(field):
+            return field[firsts[:n]]
+        looked_at *= 4
 
 
 def partitions(points: DataFrame, runs: Centres, previous: Centres) -> dict[Run, Partition]:
@@ -68,11 +92,11 @@ def partitions(points: DataFrame, runs: Centres, previous: Centres) -> dict[Run,
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
         for run, _, values in _rows_of_runs(batches, runs):
-            labels, gaps = _nearest(values, runs[run])
-            moved = labels != (_nearest(values, previous[run])[0] if run in previous else -1)
-            figures = np.column_stack([np.ones(len(values)), moved, gaps, values])
-            members = np.arange(len(runs[run]))[:, None] == labels
-            totals[run] = totals.get(run, 0) + members @ figures
+            labels, gaps = nearest(values, runs[run])
+            moved = labels != (nearest(values, previous[run])[0] if run in previous else -1)
+            figures = [np.ones(len(values)), moved, gaps, *values.T]
+            sums = [np.bincount(labels, figure, len(runs[run])) for figure in figures]
+            totals[run] = totals.get(run, 0) + np.column_stack(sums)
         cells = [(*run, *cell) for run, table in totals.items() for cell in enumerate(table.flat)]
         if cells:
             yield pa.record_batch(list(zip(*cells)), ["model", "start", "cell", "total"])
@@ -100,8 +124,10 @@ def _rows_of_runs(batches: Iterator[pa.RecordBatch], runs: Centres) -> Iterator[
             yield from ((run, *own) for run in runs if run[0] == model)
 
 
-def _nearest(values: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def nearest(values: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centre, and its squared distance without the error of a product."""
-    labels = ((centres**2).sum(axis=1) / 2 - values @ centres.T).argmin(axis=1)
+    halves = (centres**2).sum(axis=1) / 2
+    parts = np.array_split(values, 1 + len(values) * len(centres) // _MATRIX_CELLS)
+    labels = np.concatenate([(halves - part @ centres.T).argmin(axis=1) for part in parts])
     offsets = values - centres[labels]
     return labels, np.einsum("ij,ij->i", offsets, offsets)

@@ -13,12 +13,12 @@ from barlake.storage import checkpointed, write_table
 
 FEATURES = ("trend", "volatility")
 _VOLATILITY = FEATURES.index("volatility")
-_TICKER_DAY = ("ticker", "trade_date")
+TICKER_DAY = ("ticker", "trade_date")
 
 # Added to the size of daily moves, which keeps a frozen price near the quiet ones on a log scale.
 _LEAST_MOVE = 0.005
 
-_STORED_MODEL = record(
+STORED_MODEL = record(
     regime=INT,
     centre_trend=DOUBLE,
     centre_volatility=DOUBLE,
@@ -69,7 +69,7 @@ def with_robust_features(closes: DataFrame, n: int = 20, largest_move: float = 4
 def regime_features(closes: DataFrame, n: int = 20, *, robust: bool = False) -> DataFrame:
     """The ticker-days that have features, checkpointed for the passes of a fit."""
     days = with_robust_features(closes, n) if robust else with_features(closes, n)
-    return checkpointed(days.select(*_TICKER_DAY, *FEATURES).dropna())
+    return checkpointed(days.select(*TICKER_DAY, *FEATURES).dropna())
 
 
 def cluster_regimes(features: DataFrame, k: int = 3) -> DataFrame:
@@ -87,7 +87,7 @@ def fit_regimes(features: DataFrame, k: int = 3) -> Clustering | None:
 def fit_regimes_each(features: DataFrame, model: Column, k: int) -> Models:
     """:func:`fit_regimes` for each of a short range of ``model`` numbers."""
     point = feature_point()
-    fits = fit_kmeans_each(features, model, point, k, identity=_TICKER_DAY, standardise=True)
+    fits = fit_kmeans_each(features, model, point, k, identity=TICKER_DAY, standardise=True)
     return {key: fit.numbered_by(fit.centres[:, _VOLATILITY]) for key, fit in fits.items()}
 
 
@@ -106,11 +106,11 @@ def label_regimes(features: DataFrame, model: Clustering | None) -> DataFrame:
 def save_regimes(spark: SparkSession, model: Clustering, path: str) -> None:
     """Store the centres and the scaling as a table with one row per regime."""
     rows = [(regime, *centre, *model.scale) for regime, centre in enumerate(model.centres)]
-    write_table(local_frame(spark, rows, _STORED_MODEL), path)
+    write_table(local_frame(spark, rows, STORED_MODEL), path)
 
 
 def load_regimes(spark: SparkSession, path: str) -> Clustering:
-    rows = sorted(spark.read.schema(_STORED_MODEL).parquet(path).collect())
+    rows = sorted(spark.read.schema(STORED_MODEL).parquet(path).collect())
     centres = [[row[f"centre_{name}"] for name in FEATURES] for row in rows]
     scale = [rows[0][f"{name}_scale"] for name in FEATURES]
     return Clustering(np.array(scale), np.array(centres))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barlake.functions.widths import HOURLY, BarWidth
 from barlake.operators import profile, resample, splits
 from barlake.operators.bars import first_bars
+from barlake.operators.marks import mark_trades
 from barlake.operators.sessions import forward_fill
 from barlake.plans import inputs
 from barlake.sources.tables import landed_bars, read_table
@@ -34,6 +35,12 @@ def rebase_stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.rebase_bars(landed_bars(spark, data_dir), read_table(spark, data_dir, "splits"))
 
 
+def mark_trades_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade against the close of the last finished hourly bar, on its own share basis."""
+    trades, stock_splits = (read_table(spark, data_dir, name) for name in ("trades", "splits"))
+    return mark_trades(trades, landed_bars(spark, data_dir), stock_splits)
+
+
 def resample_bars_fixed(
     spark: SparkSession, data_dir: str, timespan: str = "hour", multiplier: int = 4
 ) -> DataFrame:

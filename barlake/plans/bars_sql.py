@@ -3,6 +3,7 @@
 from barlake.plans.inputs_sql import (
     BAR_COLUMNS,
     DAILY_CLOSES,
+    HOURLY_CLOSES,
     MONTH_START,
     RANGED_BARS,
     SPLITS,
@@ -14,6 +15,7 @@ from barlake.plans.inputs_sql import (
     exchange_time,
     latest,
     positive,
+    split_factor,
 )
 
 _WEIGHTED = f"FILTER ({positive('b.volume')} AND isfinite(b.vwap))"
@@ -110,3 +112,15 @@ periods AS (
 SELECT grain, period_start, count(*) AS n_rows, count(DISTINCT ticker) AS n_tickers,
        count(DISTINCT trade_id) AS n_trades
 FROM periods GROUP BY ALL"""
+
+MARK_TRADES_TO_BARS_SQL = f"""
+WITH marked AS (
+    SELECT t.*, b.timestamp AS bar_time, close, fetched_on, {exchange_date("traded_at")} AS day
+    FROM {TRADES} t ASOF LEFT JOIN {HOURLY_CLOSES} b
+      ON t.ticker = b.ticker AND t.traded_at - INTERVAL 1 HOUR >= b.timestamp),
+restated AS (
+    SELECT trade_id, ticker, traded_at AS timestamp, price, bar_time,
+           close * {split_factor("m.ticker", "m.day")}
+                 / {split_factor("m.ticker", "m.fetched_on")} AS reference_price
+    FROM marked m)
+SELECT *, price / reference_price AS price_ratio FROM restated"""

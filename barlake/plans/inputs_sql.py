@@ -105,3 +105,9 @@ SPLITS = """(
     SELECT ticker, ex_date, CAST(split_from AS DOUBLE) / split_to AS ratio
     FROM (SELECT DISTINCT * FROM splits)
     WHERE ex_date IS NOT NULL AND split_from > 0 AND split_to > 0)"""
+
+
+def split_factor(ticker: str, day: str) -> str:
+    """The product of a ticker's split ratios up to a day."""
+    splits_so_far = f"{SPLITS} s WHERE s.ticker = {ticker} AND s.ex_date <= {day}"
+    return f"coalesce((SELECT product(ratio) FROM {splits_so_far}), 1)"

@@ -1,12 +1,13 @@
 """Jobs that learn regimes and forecasts from the daily closes."""
 
 import logging
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.learning import direction, regimes, switching
+from barlake.learning import direction, regime_counts, regimes, switching
 from barlake.learning.market_states import market_states
 from barlake.plans import inputs
 from barlake.research.signals import Hold, Momentum, MovingAverageCrossover
@@ -51,6 +52,17 @@ def regime_scoring(
     return regimes.label_regimes(features, regimes.load_regimes(spark, path))
 
 
+def regime_count_selection(
+    spark: SparkSession, data_dir: str, counts: Collection[int] = (2, 3, 4, 6, 8, 16, 32)
+) -> DataFrame:
+    """Fit and store regimes for each count, and score how well each stored model separates."""
+    features = regimes.regime_features(inputs.daily_closes(spark, data_dir))
+    path = new_folder(spark, "regime-models")
+    regime_counts.save_models(spark, regime_counts.fit_regime_counts(features, counts), path)
+    logger.info("regime models stored at %s", path)
+    return regime_counts.score_models(features, regime_counts.load_models(spark, path))
+
+
 def regime_transitions(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """How likely each regime is to follow another, and how long each lasts."""
     features = regimes.regime_features(inputs.daily_closes(spark, data_dir), robust=True)

@@ -11,8 +11,10 @@ from barlake.operators.joins import only_tickers
 from barlake.operators.pulls import dim_versions, with_past_membership
 from barlake.plans import inputs
 from barlake.research import backtest, performance
+from barlake.research.bootstrap import Resampling, bootstrap_ranges, rule_earnings
 from barlake.research.ema import ema_crossover
 from barlake.research.lake_backtest import backtest_lake
+from barlake.research.pairs import PairsRule, backtest_pairs
 from barlake.research.portfolio import momentum_portfolio
 from barlake.research.signals import (
     Breakout,
@@ -143,6 +145,27 @@ def walk_forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.walk_forward(inputs.daily_closes(spark, data_dir))
 
 
+def pairs_trading_backtest(
+    spark: SparkSession, data_dir: str, formation_quarters: int = 2, entry: float = 2.0
+) -> DataFrame:
+    """Each quarter, pair the tickers whose prices kept closest together and trade their spread."""
+    rule = PairsRule(formation_quarters, entry)
+    return backtest_pairs(inputs.daily_closes(spark, data_dir), rule)
+
+
+def backtest_bootstrap(
+    spark: SparkSession,
+    data_dir: str,
+    rule: SignalRule = MOMENTUM,
+    block_days: int = 10,
+    n_resamples: int = 2_000,
+    seed: int = 0,
+) -> DataFrame:
+    """Each ticker's Sharpe ratio under a rule, its range by chance, and a bad case of drawdown."""
+    earnings = rule_earnings(inputs.daily_closes(spark, data_dir), rule)
+    return bootstrap_ranges(earnings, Resampling(block_days, n_resamples, seed))
+
+
 def sharpe_ratios(spark: SparkSession, data_dir: str, risk_free_rate: float = 0.04) -> DataFrame:
     """Each ticker's annualised Sharpe ratio per calendar year."""
     return performance.yearly_sharpe(inputs.daily_returns(spark, data_dir), risk_free_rate)

@@ -268,3 +268,43 @@ SELECT period, q AS "percent", n AS n_returns,
        sorted[greatest(CAST(floor(n * (q / 100 - 0.002)) AS BIGINT), 1)] AS lowest,
        sorted[least(CAST(ceil(1 + n * (q / 100 + 0.002)) AS BIGINT), n)] AS highest
 FROM periods, unnest([1, 5, 50, 95, 99]) percents(q)"""
+
+PAIRS_TRADING_BACKTEST_SQL = f"""
+WITH RECURSIVE closes AS MATERIALIZED (
+    SELECT *, CAST(date_trunc('quarter', trade_date) AS DATE) AS q FROM {DAILY_CLOSES}),
+shared AS MATERIALIZED (
+    SELECT x.ticker AS ticker_a, y.ticker AS ticker_b, trade_date, x.q, x.close AS a, y.close AS b
+    FROM closes x JOIN closes y USING (trade_date) WHERE x.ticker <> y.ticker),
+formed AS (
+    SELECT quarter_start, ticker_a, ticker_b, avg(ln(a / b)) AS mean,
+           stddev_samp(ln(a / b)) AS deviation
+    FROM shared JOIN (SELECT DISTINCT q AS quarter_start FROM closes)
+      ON q < quarter_start AND q >= quarter_start - INTERVAL 6 MONTH
+    GROUP BY ALL HAVING count(*) >= 60 AND round(deviation, 9) > 1e-6),
+chosen AS MATERIALIZED (
+    SELECT * FROM formed QUALIFY row_number() OVER (
+        PARTITION BY quarter_start, ticker_a ORDER BY round(deviation, 9), ticker_b) = 1),
+pairs AS MATERIALIZED (
+    SELECT x.*, row_number() OVER (ORDER BY x.quarter_start, x.ticker_a) AS pair
+    FROM chosen x SEMI JOIN chosen y
+      ON x.quarter_start = y.quarter_start AND x.ticker_a = y.ticker_b AND x.ticker_b = y.ticker_a
+    WHERE x.ticker_a < x.ticker_b),
+days AS MATERIALIZED (
+    SELECT pair, row_number() OVER w AS n, round((ln(a / b) - mean) / deviation, 9) AS z,
+           coalesce(a / lag(a) OVER w - b / lag(b) OVER w, 0) / 2 AS gap
+    FROM pairs JOIN shared USING (ticker_a, ticker_b) WHERE q = quarter_start
+    WINDOW w AS (PARTITION BY pair ORDER BY trade_date)),
+walk(pair, n, side, n_trades, growth) AS (
+    SELECT pair, 0::BIGINT, 0, 0::BIGINT, 1::DOUBLE FROM pairs
+    UNION ALL
+    SELECT w.pair, d.n, if(side * z < 0, side, if(abs(z) > 2, -sign(z), 0)),
+           n_trades + if(side * z >= 0 AND abs(z) > 2, 1, 0), growth * greatest(1 + side * gap, 0)
+    FROM walk w JOIN days d ON d.pair = w.pair AND d.n = w.n + 1)
+SELECT quarter_start, ticker_a, ticker_b, deviation, n AS n_days, n_trades, growth
+FROM pairs JOIN walk USING (pair) QUALIFY n = max(n) OVER (PARTITION BY pair)"""
+
+# What the bootstrap resamples. Its estimates are random, and have no SQL form.
+MOMENTUM_EARNINGS_SQL = f"""
+SELECT ticker, trade_date, sign(lag(close) OVER days - lag(close, 21) OVER days)
+       * (close / lag(close) OVER days - 1) AS earning
+FROM {DAILY_CLOSES} WINDOW days AS ({BY_DAY}) QUALIFY earning IS NOT NULL"""

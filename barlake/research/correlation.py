@@ -94,6 +94,16 @@ class _Tile:
             yield _Tile(self.peers, self.tickers, self.correlations.T, self.shared_days.T)
 
 
+def in_tiles(vectors: DataFrame, n_tickers: int, block_tickers: int) -> DataFrame:
+    """Each row with its ``block``, once for every tile, ``left`` and ``right``, that this is in."""
+    n_blocks = max(_LEAST_BLOCKS, math.ceil(n_tickers / block_tickers))
+    return vectors.select(
+        "*",
+        F.pmod(F.xxhash64("ticker"), n_blocks).alias("block"),
+        F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("other"),
+    ).withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
+
+
 def _map_tiles(
     returns: DataFrame,
     reduce_tile: Callable[[_Tile], pd.DataFrame],
@@ -102,12 +112,7 @@ def _map_tiles(
     block_tickers: int,
 ) -> DataFrame:
     vectors = checkpointed(return_vectors(returns, min_days))
-    n_blocks = max(_LEAST_BLOCKS, math.ceil(vectors.count() / block_tickers))
-    placed = vectors.select(
-        "*",
-        F.pmod(F.xxhash64("ticker"), n_blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("other"),
-    ).withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
+    placed = in_tiles(vectors, vectors.count(), block_tickers)
 
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("ticker")
@@ -119,10 +124,10 @@ def _map_tiles(
     return placed.groupBy("left", "right").applyInPandas(run, schema)
 
 
-def dense_returns(vectors: pd.DataFrame, calendar: np.ndarray) -> np.ndarray:
+def dense_returns(vectors: pd.DataFrame, calendar: np.ndarray, name: str = "returns") -> np.ndarray:
     """A row per ticker and a column per day of the sorted calendar; NaN where it has no return."""
     matrix = np.full((len(vectors), len(calendar)), np.nan)
-    for row, days, returns in zip(matrix, vectors["days"], vectors["returns"], strict=True):
+    for row, days, returns in zip(matrix, vectors["days"], vectors[name], strict=True):
         row[calendar.searchsorted(days)] = returns
     return matrix
 

@@ -16,7 +16,7 @@ TRADING_DAYS_PER_YEAR = 252
 DAYS_PER_YEAR = 365.25
 
 # Any smaller deviation is floating-point noise on equal returns.
-_LEAST_DEVIATION = 1e-12
+LEAST_DEVIATION = 1e-12
 
 
 def sharpe_ratio(
@@ -28,7 +28,7 @@ def sharpe_ratio(
     excess = F.avg(daily_return) - risk_free_rate / periods_per_year
     deviation = F.stddev_samp(daily_return)
     ratio = F.try_divide(excess, deviation) * F.sqrt(F.lit(periods_per_year))
-    return F.when(deviation >= _LEAST_DEVIATION, ratio)
+    return F.when(deviation >= LEAST_DEVIATION, ratio)
 
 
 def annual_growth(growth: Column, days: Column) -> Column:
