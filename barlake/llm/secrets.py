@@ -46,8 +46,8 @@ BASE_KINDS = (
 
 # Matches of these are reported only where nothing else matched, and only if they are found live.
 SUSPECTED_KINDS = (
-    Kind("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\r\n]+)", 32),
-    Kind("url_password", r"://[A-Za-z0-9._~%-]{1,64}:([!-.0-?A-~]{1,128})@", 8),
+    Kind("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\r\n]+)", 32),
+    Kind("url_password", r"://[A-Za-z0-9._~%-]+:([!-.0-?A-~]+)@", 8),
     Kind("opaque", r"[A-Za-z0-9_]{32,}", 32),
 )
 
