@@ -3,7 +3,8 @@
 from dataclasses import dataclass
 
 # What a licence allows a user of the text, from the most to the least.
-TERMS = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", "reserved")
+RESERVED = "reserved"
+TERMS = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", RESERVED)
 
 
 @dataclass(frozen=True)
@@ -63,12 +64,10 @@ _CREATIVE_COMMONS = (
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "non_commercial"),
 )
 
-TEMPLATES = (
+_WORDINGS = (
     Template("MIT", "permissive", "under the MIT License"),
-    Template("MIT", "permissive", "SPDX-License-Identifier: MIT"),
     Template("MIT", "permissive", _MIT),
     Template("Apache-2.0", "permissive", "Apache License, Version 2.0"),
-    Template("Apache-2.0", "permissive", "License-Identifier: Apache-2.0"),
     Template("Apache-2.0", "permissive", _APACHE),
     Template("BSD-2-Clause", "permissive", "BSD 2-Clause"),
     Template("BSD-2-Clause", "permissive", _BSD),
@@ -80,7 +79,7 @@ TEMPLATES = (
     Template("MPL-2.0", "copyleft", _MOZILLA),
     Template("Unlicense", "public_domain", _UNLICENSE),
     Template("CC0-1.0", "public_domain", "CC0 1.0"),
-    Template("LicenseRef-All-Rights-Reserved", "reserved", "All rights reserved"),
+    Template("LicenseRef-All-Rights-Reserved", RESERVED, "All rights reserved"),
     *(
         Template(name, "copyleft", wording.format(title=title, version=version))
         for name, title, version in _GNU_LICENSES
@@ -93,3 +92,9 @@ TEMPLATES = (
         for wording in (f"CC {code}", f"Creative Commons {title}")
     ),
 )
+
+# Every licence can also be named in a tag, which an ending such as "-or-later" may follow.
+TEMPLATES = _WORDINGS + tuple(
+    Template(name, terms, f"SPDX-License-Identifier: {name}")
+    for name, terms in {wording.license: wording.terms for wording in _WORDINGS}.items()
+)

@@ -17,12 +17,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from barlake.llm.license_templates import TEMPLATES, TERMS, Template
+from barlake.llm.license_templates import RESERVED, TEMPLATES, TERMS, Template
 from barlake.llm.ragged import Ragged, ranges, slices
 from barlake.llm.texts import over_texts, per_worker, whole_text
 from barlake.llm.words import PUNCTUATION_AND_BLANKS, Words, scrambled, split_words
@@ -34,6 +34,9 @@ ROWS_PER_BAND = 2
 # A match may be this much longer than its template, for names and numbering put in.
 STRETCH = Fraction(5, 4)
 
+# Notices with no more code points than this between them belong to one header.
+HEADER_GAP = 1_000
+
 _SHINGLES_SIGNED_AT_ONCE = 2048
 _MATCHES = "array<struct<start long, end long, license string, terms string, containment double>>"
 
@@ -53,6 +56,9 @@ def with_licenses(
     the earlier, and then the first template. A match has its ``start`` and ``end`` in code points,
     ``license``, ``terms`` and ``containment``.
 
+    Many licence headers say "All rights reserved" and then grant some. So that phrase sets the
+    terms only if no licence stands within ``HEADER_GAP`` of it.
+
     A text without a match, as a null or empty one is, gets empty arrays and null terms. Every row
     is scanned by itself and in full, whatever its id, and no rows give no rows.
     """
@@ -74,7 +80,7 @@ def with_licenses(
         return pa.array(results, result_type)
 
     matches = F.col("license_matches")
-    terms_found = F.array_intersect(F.lit(list(TERMS)), matches.terms)
+    terms_found = F.array_intersect(F.lit(list(TERMS)), _in_force(matches).terms)
     return docs.withColumn("license_matches", over_texts(scan, _MATCHES, whole_text())).withColumns(
         {
             "licenses": F.array_sort(F.array_distinct(matches.license)),
@@ -83,6 +89,17 @@ def with_licenses(
     )
 
 
+def _in_force(matches: Column) -> Column:
+    def is_outranked(match: Column) -> Column:
+        def grants_beside_it(other: Column) -> Column:
+            gap = F.greatest(other.start - match.end, match.start - other.end)
+            return (other.terms != RESERVED) & (gap <= HEADER_GAP)
+
+        return (match.terms == RESERVED) & F.exists(matches, grants_beside_it)
+
+    return F.filter(matches, lambda match: ~is_outranked(match))
+
+
 def bands_needed(similarity: float, miss_probability: float) -> int:
     """The fewest bands that all fail for two sets of this Jaccard similarity so seldom."""
     collision = similarity**ROWS_PER_BAND

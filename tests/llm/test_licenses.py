@@ -71,6 +71,18 @@ def test_every_template_is_told_apart_from_its_relatives(spark):
     ]
 
 
+def test_tags_are_found_and_a_grant_outranks_the_reservation_in_its_header(spark):
+    bsd = max((t.text for t in TEMPLATES if t.license == "BSD-3-Clause"), key=len)
+    tags = ["GPL-2.0", "GPL-3.0-or-later", "AGPL-3.0-only", "MPL-2.0"]
+    texts = [f"// SPDX-License-Identifier: {tag}\nint x;" for tag in tags]
+    texts.append(f"Copyright (c) 2020, Made-Up Authors\nAll rights reserved.\n\n{bsd}")
+    found = rows(with_licenses(corpus(spark, texts)), "doc_id", "licenses", "license_terms")
+    assert [(licenses[0], terms) for _, licenses, terms in found] == [
+        *[(name, "copyleft") for name in ("GPL-2.0", "GPL-3.0", "AGPL-3.0", "MPL-2.0")],
+        ("BSD-3-Clause", "permissive"),
+    ]
+
+
 def test_notices_are_found_at_the_end_of_a_very_long_text(spark):
     text = f"é👩 Under the MIT license; {prose(1, 400_000)} ALL RIGHTS\nRESERVED"
     (found,) = with_licenses(corpus(spark, [text])).drop("text").collect()
