@@ -1,6 +1,7 @@
 """Language identification by its accuracy on unseen texts, and by what it rejects."""
 
 import pytest
+import zstandard
 
 from barlake.llm.language import fit_dictionaries, keep_identified, with_language
 from barlake.llm.queries import language_predictions, read_corpus_table
@@ -31,6 +32,32 @@ def test_dictionaries_are_bounded_and_hold_no_copies(dictionaries):
     assert dictionaries["bb"].count(spoken("bb", 0).encode()) <= 1
 
 
+def test_the_winner_and_its_margin_are_those_of_direct_compression(spark, dictionaries):
+    def compressed_bytes(text: str, content: bytes) -> int:
+        settings = zstandard.ZstdCompressionParameters.from_level(
+            5, strategy=zstandard.STRATEGY_GREEDY, min_match=4, search_log=3, hash_log=17
+        )
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        compress, raw = zstandard.ZstdCompressor(dict_data=dictionary).compress, text.encode()
+        chunks = [raw[start : start + 4096] for start in range(0, len(raw), 4096)]
+        return sum(len(compress(b" " + chunk + b" " + bytes(64))) for chunk in chunks)
+
+    texts = [spoken(name, 500, n_words) for name in LETTERS for n_words in (2, 30, 3000)]
+    texts.append(f"{spoken('aa', 501)} {spoken('cc', 502)}")
+    found = with_language(corpus(spark, [f"{text.upper()}42!" for text in texts]), dictionaries)
+    for text, (_, winner, margin) in zip(texts, rows(found, "doc_id", "lang_pred", "score")):
+        sizes = {name: compressed_bytes(text, content) for name, content in dictionaries.items()}
+        least, second, _ = sorted(sizes.values())
+        assert (winner, margin) == (min(sizes, key=sizes.get), pytest.approx(1 - least / second))
+
+
+def test_more_languages_than_fit_a_worker_are_refused(spark):
+    labelled = documents(spark, [(0, spoken(name, 0), name) for name in LETTERS])
+    with pytest.raises(ValueError, match="more than 2"):
+        fit_dictionaries(labelled, max_languages=2)
+
+
 def test_a_shared_header_does_not_fill_the_dictionaries(spark):
     header = prose(1, 200, "vwxyz")
     labelled = [(n, f"{header} {spoken(name, n, 900)}", name) for name in LETTERS for n in range(9)]

@@ -1,5 +1,7 @@
 """Token counts against a plain walk over the tokenizer's offsets."""
 
+from itertools import accumulate, pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,3 +78,16 @@ def test_the_job_counts_what_the_tokenizer_counts(spark):
     counted = sentence_token_counts(spark, sample_tables("sf0.001"))
     found = rows(counted, "doc_id", "n_tokens", "section_tokens")
     assert [(n, sum(parts)) for _, n, parts in found] == [(len(e), len(e)) for e in expected]
+
+
+def test_the_job_ends_sentences_after_marks_and_line_breaks(spark, tmp_path):
+    sentences = ["é👩 One.  ", "Two, 3.5 or?! ", "a line\n\n  ", "Done.\n", "no.end"]
+    text = "".join(sentences)
+    corpus(spark, [text]).write.parquet(f"{tmp_path}/documents.parquet")
+    (found,) = sentence_token_counts(spark, str(tmp_path)).collect()
+
+    ends = list(accumulate(map(len, sentences)))
+    sections, tokenizer = list(pairwise([0, *ends])), load_tokenizer(BYTES)
+    n_tokens, n_crossing, _, counts = brute_force(tokenizer, text, sections, "largest")
+    assert (found.section_ends, found.section_tokens) == (ends, counts)
+    assert (found.n_tokens, found.n_crossing) == (n_tokens, n_crossing)
