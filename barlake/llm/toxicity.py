@@ -6,50 +6,36 @@ loss on unlabelled text less the toxic share of it. A flexible model drives that
 by memorising; Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017),
 stop it there.
 
-The model is linear in cues: words, and beginnings of longer words, which catch inflected forms.
+The model is linear in the cues of a passage, and a text is as toxic as its worst passage. The cues
+of all training texts are stored once. In each step of the fit, tasks add up the scores and their
+gradient over all of them, and only those sums reach the driver.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.jaccard_join import similarity_classes
-from barlake.llm.ragged import Ragged, contiguous
-from barlake.llm.staging import Stage, scratch
-from barlake.llm.texts import over_texts, struct_array, text_slices, whole_text
-from barlake.llm.words import PUNCTUATION_AND_BLANKS, split_words
-
-_STEM_LENGTHS = range(3, 10)
-
-# The log-likelihood ratio from which a cue is taken not to be chance.
-_MIN_EVIDENCE = 5.0
+from barlake.llm import training_copies as copies
+from barlake.llm.cues import STORED_ROW, CueMatrix, telling_cues
+from barlake.llm.staging import scratch
+from barlake.llm.texts import over_texts, whole_text
 
 # What a weight costs, in missed examples. The first drops cues that explain little, and the second
 # spreads the weight over cues that occur together.
 _LINEAR_PENALTY, _SQUARE_PENALTY = 0.03, 0.04
 
-_STEPS = 400
-_LEARNING_RATE = 0.1
-
-
-@dataclass(frozen=True)
-class CueMatrix:
-    """A sparse matrix with a row for each text: its ``cues`` and their ``strengths``."""
-
-    cues: Ragged
-    strengths: np.ndarray
+# Every step is a pass and its gradient is exact, so the steps are few and long, with short memory.
+_STEPS = 30
+_LEARNING_RATE = 0.4
+_MOMENTUM, _MEMORY = 0.5, 0.7
 
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        rows = self.cues.spread(np.arange(len(self.cues)))
-        return np.bincount(rows, self.strengths * weights[self.cues.values], len(self.cues))
-
-    def transposed_times(self, per_row: np.ndarray, n_cues: int) -> np.ndarray:
-        return np.bincount(self.cues.values, self.strengths * self.cues.spread(per_row), n_cues)
+# From the weights followed by the bias, the ``score_totals`` of the examples and of all texts.
+Totals = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -61,7 +47,9 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return _sigmoid(_cue_matrix(texts, self.cues)[1].times(self.weights) + self.bias)
+        is_used = self.weights > 0
+        matrix = CueMatrix.of(texts, self.cues.filter(is_used))
+        return _sigmoid(matrix.strongest_passages(self.weights[is_used])[0] + self.bias)
 
 
 def fit_toxicity(
@@ -70,17 +58,18 @@ def fit_toxicity(
     prior: float,
     *,
     rated_ids: DataFrame | None = None,
-    max_positives: int = 10_000,
-    max_unlabelled: int = 50_000,
+    max_positives: int | None = None,
+    max_model_bytes: int = 256 << 20,
 ) -> ToxicityModel:
     """Learn from the ``docs`` whose ``doc_id`` is in ``toxic_ids``, and from all as unlabelled.
 
     ``prior`` is the share of toxic rows among ``docs``, or among those in ``rated_ids`` if it was
-    measured on them. A group of exact or near copies, as ``similarity_classes`` finds them, counts
-    as one text, which is confirmed if any copy is. The prior is converted to match.
+    measured on them. A group of exact or near copies counts as one text, which is confirmed if any
+    copy is. The prior is converted to match.
 
-    Every cue is kept whose counts, over all texts, show that it is not chance. The weights are
-    fitted on samples, drawn by hash, of up to ``max_positives`` and ``max_unlabelled`` texts.
+    Every cue is kept whose counts, over all texts, show that it is not chance; if they would take
+    more than ``max_model_bytes``, this raises. The weights are fitted on all texts too. To see what
+    more confirmations are worth, ``max_positives`` fits them on that many examples, drawn by hash.
 
     Null and repeated ids in ``toxic_ids`` add nothing, and a null text is an empty one. Without a
     confirmed example, or with a prior of 0, the model scores every text 0.
@@ -91,186 +80,95 @@ def fit_toxicity(
     if prior == 0 or docs.join(toxic_ids.select("doc_id"), "doc_id", "semi").isEmpty():
         return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -np.inf)
     with scratch(docs.sparkSession, "toxic-examples") as stage:
-        members = stage(_copy_members(docs))
-        groups = stage(_copy_groups(members, toxic_ids, rated_ids))
-        prior = _share_of_groups(groups, prior)
-        texts = _one_of_each(docs, members, groups, stage)
-        examples = stage(_matching(texts, groups.where("is_confirmed"), "semi"))
-        cues = _telling_cues(examples, texts, prior)
-        positives = _sample_matrix(examples, cues, max_positives)
-        unlabelled = _sample_matrix(texts, cues, max_unlabelled)
-    return ToxicityModel(cues, *minimise_risk(positives, unlabelled, prior, len(cues)))
+        members = stage(copies.copy_members(docs, stage))
+        groups = stage(copies.copy_groups(members, toxic_ids, rated_ids))
+        prior = copies.share_of_groups(groups, prior)
+        texts = copies.one_of_each(docs, members, groups, stage)
+        examples = stage(copies.matching(texts, groups.where("is_confirmed"), "semi"))
+        share = groups.agg(F.avg(F.col("is_confirmed").cast("int"))).first()[0]
+        cues = telling_cues(examples, texts, share, prior, max_model_bytes)
+        if max_positives is not None:
+            examples = examples.orderBy(F.xxhash64("doc_id", "text")).limit(max_positives)
+        rows = stage(cue_rows(examples, texts, cues))
+        return ToxicityModel(cues, *minimise_risk(partial(stored_totals, rows), prior, len(cues)))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5 on.
 
-    The score depends on all of ``text`` and on nothing else. Cues add up, so clean text around a
-    toxic passage does not hide it. A null or empty text has no cues and the lowest score. Repeated
-    rows get equal scores, and no rows give no rows.
+    The score depends on all of ``text`` and on nothing else. It is that of the worst passage, so
+    clean text neither hides a toxic passage nor adds up to one. A null or empty text has no cues
+    and the lowest score. Repeated rows get equal scores, and no rows give no rows.
     """
     score = over_texts(lambda texts: pa.array(model.scores(texts)), "double", whole_text())
     return docs.withColumn("score", score).withColumn("predicted", F.expr("int(score >= 0.5)"))
 
 
-def minimise_risk(
-    positives: CueMatrix, unlabelled: CueMatrix, prior: float, n_cues: int
-) -> tuple[np.ndarray, float]:
-    """The weights, none negative, and the bias that minimise the non-negative risk, by Adam.
-
-    With the sigmoid loss, the risk is ``prior * mean(1 - p)`` for missing toxic texts plus
-    ``max(0, mean(u) - prior * mean(p))`` for flagging clean ones, where ``p`` and ``u`` are the
-    scores of the two samples. While the second estimate is negative, a step only raises it.
-    """
-
-    def mean_score(rows: CueMatrix) -> tuple[float, np.ndarray]:
-        scores = _sigmoid(rows.times(parameters[:-1]) + parameters[-1])
-        slopes = scores * (1 - scores) / len(scores)
-        return scores.mean(), np.append(rows.transposed_times(slopes, n_cues), slopes.sum())
-
+def minimise_risk(totals: Totals, prior: float, n_cues: int) -> tuple[np.ndarray, float]:
+    """The weights, none negative, and the bias that minimise the non-negative risk, by Adam."""
     parameters, momentum, variance = np.zeros((3, n_cues + 1))
-    one_example = np.append(np.full(n_cues, prior / len(positives.cues)), 0)
     for step in range(1, _STEPS + 1):
-        (p, p_slope), (u, u_slope) = mean_score(positives), mean_score(unlabelled)
-        clean_risk, clean_slope = u - prior * p, u_slope - prior * p_slope
-        penalty = one_example * (_LINEAR_PENALTY + _SQUARE_PENALTY * parameters)
-        gradient = penalty + (clean_slope - prior * p_slope if clean_risk >= 0 else -clean_slope)
-        momentum += 0.1 * (gradient - momentum)
-        variance += 0.01 * (gradient**2 - variance)
-        direction = momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-12)
-        parameters -= _LEARNING_RATE * min(1, 4 * (1 - step / _STEPS)) * direction
+        gradient = risk_gradient(totals(parameters), parameters, prior)
+        momentum = _MOMENTUM * momentum + (1 - _MOMENTUM) * gradient
+        variance = _MEMORY * variance + (1 - _MEMORY) * gradient**2
+        spread = np.sqrt(variance / (1 - _MEMORY**step)) + 1e-12
+        rate = _LEARNING_RATE * min(1, 3 * (1 - step / (_STEPS + 1)))
+        parameters = parameters - rate * momentum / (1 - _MOMENTUM**step) / spread
         np.maximum(parameters[:-1], 0, out=parameters[:-1])
     return parameters[:-1], float(parameters[-1])
 
 
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(margins / 2)
-
-
-def _row_key() -> Column:
-    """Finds a row again even if its id is null or shared."""
-    return F.struct("doc_id", F.xxhash64("text").alias("digest"))
+def risk_gradient(totals: np.ndarray, parameters: np.ndarray, prior: float) -> np.ndarray:
+    """The slope of the risk and of the penalties on the weights.
 
-
-def _matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    return docs.join(keys.select("key"), _row_key() == F.col("key"), how)
-
-
-def _copy_members(docs: DataFrame) -> DataFrame:
-    """Each row's ``key`` and its ``group`` of copies. Texts without words form the null group."""
-    classes = similarity_classes(docs.select(_row_key().alias("doc_id"), "text"))
-    group = F.when(F.col("n_shingles") > 0, F.col("component_id"))
-    return classes.select(F.col("doc_id").alias("key"), group.alias("group"))
-
-
-def _copy_groups(
-    members: DataFrame, toxic_ids: DataFrame, rated_ids: DataFrame | None
-) -> DataFrame:
-    """For each group: the ``key`` of the row that stands for it, ``is_confirmed`` and ``n_rated``.
-
-    A confirmed row goes first, because its near copies may lack just the words that make it toxic.
+    With the sigmoid loss, the risk is ``prior * mean(1 - p)`` for missing toxic texts plus
+    ``max(0, mean(u) - prior * mean(p))`` for flagging clean ones, where ``p`` are the scores of the
+    examples and ``u`` those of all texts. While the second estimate is negative, a step raises it.
     """
+    p, u = totals[:, 1:] / totals[:, :1]
+    clean = u - prior * p
+    slope = (clean - prior * p if clean[0] >= 0 else -clean)[1:]
+    penalty = prior / totals[0, 0] * (_LINEAR_PENALTY + _SQUARE_PENALTY * parameters[:-1])
+    return slope + np.append(penalty, 0)
 
-    def marked(rows: DataFrame, ids: DataFrame | None, name: str) -> DataFrame:
-        if ids is None:
-            return rows.withColumn(name, F.lit(True))
-        marks = ids.select("doc_id", F.lit(True).alias(name)).distinct()
-        return rows.join(marks, "doc_id", "left").fillna({name: False})
-
-    rows = marked(members.select("key", "key.doc_id", "group"), toxic_ids, "is_confirmed")
-    groups = marked(rows, rated_ids, "is_rated").groupBy("group")
-    return groups.agg(
-        F.min(F.struct(~F.col("is_confirmed"), "key"))["key"].alias("key"),
-        F.max("is_confirmed").alias("is_confirmed"),
-        F.count_if("is_rated").alias("n_rated"),
-    ).drop("group")
 
+def score_totals(matrix: CueMatrix, parameters: np.ndarray) -> np.ndarray:
+    """The number of texts, the sum of their scores, and its slope in each weight and the bias."""
+    sums, parts = matrix.strongest_passages(parameters[:-1])
+    scores = _sigmoid(sums + parameters[-1])
+    slopes = scores * (1 - scores)
+    per_segment = parts * np.repeat(slopes, np.diff(matrix.texts))
+    in_weights = matrix.transposed_times(per_segment, len(parameters) - 1)
+    return np.concatenate([[len(scores), scores.sum()], in_weights, [slopes.sum()]])
 
-def _share_of_groups(groups: DataFrame, share_of_rows: float) -> float:
-    """The share of toxic groups, from that of toxic rows among the rated ones.
-
-    The toxic rows that confirmed groups do not account for are spread evenly over the other groups.
-    """
-    is_confirmed, size = F.col("is_confirmed"), F.col("n_rated")
-    totals = groups.where(size > 0).agg(
-        F.count("*"),
-        F.count_if(is_confirmed),
-        F.sum(size * (share_of_rows - is_confirmed.cast("int"))),
-        F.avg(F.when(~is_confirmed, 1 / size)),
-    )
-    n_groups, n_confirmed, rows_left, groups_per_row = (total or 0 for total in totals.first())
-    n_toxic = n_confirmed + max(rows_left, 0) * groups_per_row
-    return min(n_toxic / n_groups, 1.0) if n_groups else share_of_rows
-
-
-def _one_of_each(docs: DataFrame, members: DataFrame, groups: DataFrame, stage: Stage) -> DataFrame:
-    """The row that stands for each group, without storing the corpus a second time."""
-    surplus = stage(members.select("key").exceptAll(groups.select("key")).distinct())
-    repeated = stage(groups.join(surplus, "key", "semi"))
-    once = stage(_matching(docs, repeated, "semi").distinct())
-    return _matching(docs, surplus, "anti").union(once)
-
-
-def _cue_matrix(texts: pa.Array, cues: pa.Array | None) -> tuple[pa.Array, CueMatrix]:
-    """The given cues, or else all that occur, and their strengths: 1 plus the log of the count."""
-    words = split_words(pc.utf8_lower(texts), PUNCTUATION_AND_BLANKS)
-    lengths, forms = pc.utf8_length(words.vocabulary), [words.vocabulary]
-    for size in _STEM_LENGTHS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(forms[0], 0, size), "", "*")
-        forms.append(pc.if_else(pc.greater(lengths, size), stems, None))
-    spellings = pa.concat_arrays(forms)
-    cues = spellings.drop_null().unique() if cues is None else cues
-    found = pc.index_in(spellings, cues).fill_null(-1).to_numpy().reshape(len(forms), -1).T
-    of_word = Ragged.of_sizes(found[found >= 0], (found >= 0).sum(axis=1))
-    of_text = of_word.take(words.codes.values).merged(words.codes.bounds)
-
-    firsts = np.arange(len(texts) + 1) << 32
-    pairs, counts = np.unique(of_text.spread(firsts[:-1]) | of_text.values, return_counts=True)
-    held = Ragged(pairs.astype(np.int32), np.searchsorted(pairs, firsts))
-    return cues, CueMatrix(held, (1 + np.log(counts)).astype(np.float32))
-
-
-def _document_counts(docs: DataFrame, name: str) -> DataFrame:
-    """In how many texts each ``cue`` occurs."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch["text"]):
-                spellings, matrix = _cue_matrix(batch["text"][rows], None)
-                counts = np.bincount(matrix.cues.values, minlength=len(spellings))
-                yield pa.record_batch({"cue": spellings, "n": counts})
-
-    tallies = docs.select("text").mapInArrow(tally, "cue string, n long")
-    return tallies.groupBy("cue").agg(F.sum("n").alias(name))
 
+def cue_rows(examples: DataFrame, texts: DataFrame, cues: pa.Array) -> DataFrame:
+    """A sparse row for each example, as ``side`` 0, and for each text, as ``side`` 1."""
+    both = examples.withColumn("side", F.lit(0)).union(texts.withColumn("side", F.lit(1)))
+    row = over_texts(lambda texts: CueMatrix.of(texts, cues).to_rows(), STORED_ROW, F.col("text"))
+    return both.select("side", row.alias("row")).select("side", "row.*")
 
-def _telling_cues(examples: DataFrame, docs: DataFrame, prior: float) -> pa.Array:
-    """All cues that the examples have clearly more often than the corpus does."""
-    seen = F.col("in_examples")
-    recurring = _document_counts(examples, "in_examples").where(seen > 1)
-    counts = _document_counts(docs, "in_corpus").join(recurring, "cue")
 
-    # Even a cue that only toxic texts have is in the corpus at ``prior`` times its rate in them.
-    expected = F.greatest(F.col("in_corpus") * (examples.count() / docs.count()), seen * prior)
-    evidence = seen * F.log(seen / expected) - seen + expected
-    telling = counts.where((seen > expected) & (evidence >= _MIN_EVIDENCE))
-    return contiguous(telling.select("cue").toArrow()["cue"]).sort()
+def stored_totals(rows: DataFrame, parameters: np.ndarray) -> np.ndarray:
+    """The ``score_totals`` of both sides of all ``cue_rows``, from one pass."""
+    shape = 2, len(parameters) + 2
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            sides = batch["side"].to_numpy()
+            for side in np.unique(sides):
+                matrix = CueMatrix.from_rows(batch.filter(sides == side))
+                sums[side] += score_totals(matrix, parameters)
+        cells = np.flatnonzero(sums)
+        yield pa.record_batch({"cell": cells, "total": sums.flat[cells]})
 
-def _drawn(rows: DataFrame, limit: int) -> DataFrame:
-    """All rows if they are within ``limit``, and else a few less than that, by hash."""
-    n_rows = rows.count()
-    draw = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
-    return rows if n_rows <= limit else rows.where(draw < 0.95 * limit / n_rows)
-
+    partial_sums = rows.mapInArrow(add_up, "cell long, total double")
+    cells, sums = partial_sums.groupBy("cell").sum("total").toArrow().columns
+    totals = np.zeros(shape)
+    totals.flat[cells.to_numpy()] = sums.to_numpy()
+    return totals
 
-def _sample_matrix(docs: DataFrame, cues: pa.Array, limit: int) -> CueMatrix:
-    def vectorise(texts: pa.Array) -> pa.Array:
-        matrix = _cue_matrix(texts, cues)[1]
-        strengths = Ragged(matrix.strengths, matrix.cues.bounds)
-        return struct_array(cues=matrix.cues.to_lists(), strengths=strengths.to_lists())
 
-    row = over_texts(vectorise, "cues array<int>, strengths array<float>", F.col("text"))
-    sample = _drawn(docs, limit).select(F.hash("doc_id", "text").alias("order"), row.alias("row"))
-    rows = sample.orderBy("order").limit(limit).select("row.*").toArrow()
-    return CueMatrix(Ragged.from_lists(rows["cues"]), Ragged.from_lists(rows["strengths"]).values)
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(margins / 2)

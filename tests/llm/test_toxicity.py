@@ -2,15 +2,27 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from barlake.llm.cues import SEGMENT_WORDS, CueMatrix
 from barlake.llm.queries import read_corpus_table, toxicity_scores
 from barlake.llm.ragged import Ragged
-from barlake.llm.toxicity import CueMatrix, fit_toxicity, minimise_risk, with_toxicity
-from tests.llm.support import ODD_TEXTS, corpus, documents, prose, with_clashes
+from barlake.llm.toxicity import (
+    ToxicityModel,
+    cue_rows,
+    fit_toxicity,
+    minimise_risk,
+    risk_gradient,
+    score_totals,
+    stored_totals,
+    with_toxicity,
+)
+from tests.llm.support import ODD_TEXTS, alphanumeric_words, corpus, documents, prose, with_clashes
 from tests.support import rows, sample_tables
 
 INSULTS = ("zwabby", "zwabbed", "zwabbing", "qyvex", "Fjäcce")
@@ -98,22 +110,82 @@ def test_with_nothing_to_learn_from_nothing_is_flagged(spark, texts, n_confirmed
 
 def test_the_risk_on_clean_text_does_not_go_negative_by_memorising():
     """Each example has a cue of its own, with which an unbounded estimate would fall to -0.4."""
-    positives = CueMatrix(Ragged.of_sizes(np.arange(50), [1] * 50), np.ones(50))
-    unlabelled = CueMatrix(Ragged.of_sizes(np.arange(0), [0] * 500), np.ones(0))
-    weights, bias = minimise_risk(positives, unlabelled, prior=0.4, n_cues=50)
-    p, u = (np.mean(1 / (1 + np.exp(-x.times(weights) - bias))) for x in (positives, unlabelled))
+
+    def totals(parameters: np.ndarray) -> np.ndarray:
+        return np.array([score_totals(matrix, parameters) for matrix in (positives, unlabelled)])
+
+    def with_own_cues(sizes: list[int]) -> CueMatrix:
+        cues = Ragged.of_sizes(np.arange(sum(sizes)), sizes)
+        return CueMatrix(cues, np.ones(sum(sizes), np.uint8), np.arange(len(sizes) + 1))
+
+    positives, unlabelled = with_own_cues([1] * 50), with_own_cues([0] * 500)
+    found = totals(np.append(*minimise_risk(totals, prior=0.4, n_cues=50)))
+    p, u = found[:, 1] / found[:, 0]
     assert u - 0.4 * p > -0.02
 
 
-def test_the_job_is_accurate_on_held_out_labels(spark):
+def test_scores_risk_and_gradient_equal_a_dense_version(spark):
+    def dense(text: str) -> np.ndarray:
+        words, segments = alphanumeric_words(text.lower()), []
+        for start in range(0, max(len(words), 1), SEGMENT_WORDS):
+            own = words[start : start + SEGMENT_WORDS]
+            counts = Counter(own + [f"{w[:n]}*" for w in own for n in range(3, min(len(w), 10))])
+            segments.append([1 + np.log(counts[cue]) if counts[cue] else 0 for cue in cues])
+        return np.add(segments[:-1], segments[1:]) if len(segments) > 1 else np.array(segments)
+
+    def scores(parameters: np.ndarray) -> np.ndarray:
+        margins = [(passages @ parameters[:-1]).max() + parameters[-1] for passages in matrices]
+        return 1 / (1 + np.exp(-np.array(margins)))
+
+    def objective(parameters: np.ndarray, prior: float) -> float:
+        p, u, w = scores(parameters)[:10].mean(), scores(parameters).mean(), parameters[:-1]
+        risk = prior * (1 - p) + u - prior * p if u >= prior * p else prior * p - u
+        return risk + prior / 10 * (0.03 * w + 0.02 * w**2).sum()
+
+    texts = [prose(n, 900 if n < 10 else n % 7 * n, "aBc") for n in range(60)] + ["", "x"]
+    cues = ["aaa*", "abca", "abca*", "bb", "cabcab*", "never"]
+    matrices, point = list(map(dense, texts)), np.array([0.3, 0.5, 0.1, 0.2, 0.9, 0.4, -4])
+    docs = corpus(spark, texts).select("doc_id", "text")
+    totals = stored_totals(cue_rows(docs.where("doc_id < 10"), docs, pa.array(cues)), point)
+
+    model = ToxicityModel(pa.array(cues), point[:-1], point[-1])
+    assert model.scores(pa.array(texts)) == pytest.approx(scores(point))
+    sums = [[10, scores(point)[:10].sum()], [62, scores(point).sum()]]
+    assert totals[:, :2] == pytest.approx(np.array(sums))
+    assert 0.1 < scores(point).mean() / scores(point)[:10].mean() < 0.9
+    for prior in (0.1, 0.9):
+        rises = [objective(point + h, prior) - objective(point - h, prior) for h in np.eye(7) / 1e6]
+        assert risk_gradient(totals, point, prior) == pytest.approx(np.array(rises) * 5e5, abs=1e-7)
+
+
+def test_weak_cues_far_apart_do_not_add_up_but_neighbours_do():
+    model = ToxicityModel(pa.array(["qyvex", "zwab"]), np.array([3.0, 3.0]), -5.0)
+    apart = f"qyvex {prose(1, 600)} zwab {prose(2, 600)} " * 20
+    together = [f"{prose(3, n)} qyvex {prose(4, 200)} zwab" for n in range(0, 700, 50)]
+    assert list(model.scores(pa.array([apart, *together])) > 0.5) == [False] + [True] * 14
+
+
+def test_the_job_is_accurate_on_held_out_labels_and_leaves_long_clean_texts_alone(spark, tmp_path):
     data_dir = sample_tables("sf0.1")
-    scored = toxicity_scores(spark, data_dir).where("held_out")
-    labelled = scored.join(read_corpus_table(spark, data_dir, "labels"), "doc_id")
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    clean = docs.join(labels, "doc_id").where("toxic = 0 AND crc32(string(doc_id)) % 5 = 0")
+    parts = rows(clean, "doc_id", "text")
+    spare_ids = (n for n in range(-1, -999, -1) if zlib.crc32(str(n).encode()) % 5 == 0)
+    joins = {next(spare_ids): dict(parts[start : start + 50]) for start in range(0, 700, 50)}
+    joined = documents(spark, [(n, " ".join(own.values())) for n, own in joins.items()])
+    docs.unionByName(joined).write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+
+    scored = toxicity_scores(spark, str(tmp_path)).where("held_out")
+    labelled = scored.join(labels, "doc_id")
     doc_ids, toxic, predicted = np.array(rows(labelled, "doc_id", "toxic", "predicted")).T
-
     assert all(zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in doc_ids)
     assert predicted[toxic == 1].mean() > 0.85 and toxic[predicted == 1].mean() > 0.9
 
+    flags = dict(rows(scored, "doc_id", "predicted"))
+    of_clean_parts = [flags[n] for n, own in joins.items() if not any(map(flags.get, own))]
+    assert len(of_clean_parts) >= 10 and not any(of_clean_parts)
+
 
 def test_held_out_labels_teach_the_job_nothing(spark, tmp_path):
     docs = corpus(spark, map(text_number, range(700)))
