@@ -1,7 +1,7 @@
 """Token counts of documents, attributed to their sections or fields.
 
 Encoding sections one by one gives counts that don't add up to the document's, because tokens form
-across their borders. So the tokens are those of the whole document, put together from a cache of its
+across their borders. So the tokens are those of the whole document, put together from a cache of
 encoded words, and the character span of each is interval-joined to the sections. Both lists are
 sorted and belong to one row, so the join is a merge inside the task and nothing is shuffled.
 """

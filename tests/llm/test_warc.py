@@ -81,7 +81,8 @@ def test_odd_rows_come_back_whole(spark, tmp_path):
 
 
 def test_the_files_are_plain_gzip_and_small_payloads_are_not_revisited(spark, tmp_path):
-    given, moment = numbered(spark, ["abc", "abc", "abcd", "abcd"]), datetime(2024, 5, 6, tzinfo=UTC)
+    given = numbered(spark, ["abc", "abc", "abcd", "abcd"])
+    moment = datetime(2024, 5, 6, tzinfo=UTC)
     write_warc(given, str(tmp_path / "warc"), min_revisit_bytes=4, captured_at=moment)
     files = sorted(Path(tmp_path, "warc").glob("*.warc.gz"))
     content = b"".join(gzip.decompress(file.read_bytes()) for file in files)
