@@ -127,7 +127,9 @@ def scan_files(
     return read_named(spark, paths, schema, metadata={REVISION: "row_index"}, basePath=path)
 
 
-def scan_folders(spark: SparkSession, path: str, months: DataFrame | None = None) -> DataFrame:
+def scan_folders(
+    spark: SparkSession, path: str, months: DataFrame | None, skip_unreadable: bool
+) -> DataFrame:
     """The bars that a listing finds, in all folders or in those of ``months``, which must exist.
 
     Each has its ``year`` and ``month``, and the name and ``n_bytes`` of its ``file``.
@@ -142,4 +144,5 @@ def scan_folders(spark: SparkSession, path: str, months: DataFrame | None = None
         schemas.record(schemas.BAR, MONTH_COLUMNS),
         metadata={"file": "file_name", "n_bytes": "file_size"},
         basePath=path,
+        ignoreCorruptFiles=str(skip_unreadable),
     )

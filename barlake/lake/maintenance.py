@@ -64,13 +64,13 @@ def lake_digest(lake: Lake) -> str:
 def audit(lake: Lake) -> DataFrame:
     """Read every month folder, and return those that are not what the index says.
 
-    The ``problem`` is ``missing`` if the files are gone, ``unrecorded`` if the index does not know
-    them, and ``changed`` if a name, count, time, size or any one value differs. Staged and emptied
-    months are left out, since no read uses their folders.
+    The ``problem`` is ``missing`` if the files are gone or unreadable, ``unrecorded`` if the index
+    does not know them, and ``changed`` if a name, count, time, size or any one value differs.
+    Staged and emptied months are left out, since no read uses their folders.
     """
     table, described = lake.table(), F.struct(*_AUDITED)
     recorded = table.index.entries.select(*layout.PARTITION, described.alias("recorded"))
-    found = table.survey().select(*layout.PARTITION, described.alias("found"))
+    found = table.survey(skip_unreadable=True).select(*layout.PARTITION, described.alias("found"))
     problem = (
         F.when(F.isnull("recorded"), "unrecorded")
         .when(F.isnull("recorded.files"), None)
@@ -86,8 +86,9 @@ def audit(lake: Lake) -> DataFrame:
 def leftovers(lake: Lake) -> DataFrame:
     """The ``path`` of each file or folder that no new read uses, for the storage's owner to remove.
 
-    These are unused stages, folded parts of the index, and the files of months that became empty.
-    Ask while no write is running, since the stage of one looks abandoned until it is published.
+    These are unused stages, folded parts of the index, old versions of the dim, and the files of
+    months that became empty. Ask while no write is running, since what one has written looks
+    abandoned until it is published.
     """
     table, spark = lake.table(), lake.spark
     folders = [f"{table.path}/{name}" for name in layout.ticker_folders(spark, table.path)]
@@ -96,7 +97,8 @@ def leftovers(lake: Lake) -> DataFrame:
     emptied = table.index.entries.where(F.col("n_bars") == 0)
     files = rows.distinct().join(emptied, list(layout.PARTITION), "left_semi")
     paths = files.select(percent_decoded(F.col("path")).alias("path"))
-    return paths.union(local_frame(spark, [[path] for path in table.leftovers()], paths.schema))
+    unused = [[path] for path in table.leftovers() + lake.dims.unused_versions()]
+    return paths.union(local_frame(spark, unused, paths.schema))
 
 
 def preview_promotion(candidate: Lake, current: Lake) -> DataFrame:

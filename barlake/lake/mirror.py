@@ -54,12 +54,12 @@ def sync_mirror(
     """Copy the missing and changed months to ``mirror``, and empty its surplus ones.
 
     A digest is taken from a month's file when that is written. With ``reread``, all the mirror's
-    are taken again first, which also finds files that were altered or lost since then.
+    are taken again first, which also finds files that were altered, damaged or lost since then.
 
     The primary is only read. If the two whole lakes differ afterwards, this raises.
     """
     if reread:
-        mirror.table().reindex()
+        mirror.table().reindex(skip_unreadable=True)
     before = checkpointed(compare_months(primary, mirror))
     differing = before.where(F.col("status") != SAME)
     if n_repaired := differing.count():

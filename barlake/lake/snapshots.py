@@ -42,5 +42,10 @@ class Snapshots:
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         self.publish(self.prepare(rows, label))
 
+    def unused_versions(self) -> list[str]:
+        """The paths of all versions but the current one."""
+        names = set(child_names(self.spark, f"{self.folder}/snapshots")) - {self.latest()}
+        return [f"{self.folder}/snapshots/{name}" for name in sorted(names)]
+
     def _completed(self) -> list[str]:
         return child_names(self.spark, f"{self.folder}/completed")

@@ -61,17 +61,21 @@ class Lake:
     def bars_path(self) -> str:
         return self.path("bars", self.width.folder)
 
+    @property
+    def dims(self) -> Snapshots:
+        return Snapshots(self.spark, self.dim_path, schemas.DIM)
+
     def write_dim(self, dim: DataFrame) -> None:
         """Replace the dim. Readers see the old one until the new one is complete."""
-        version = self._dims.prepare(dim)
-        if self._dims.read(version).isEmpty():
+        version = self.dims.prepare(dim)
+        if self.dims.read(version).isEmpty():
             raise EmptyUniverseError(f"refusing to replace {self.dim_path} with an empty dim")
-        self._dims.publish(version)
+        self.dims.publish(version)
 
     def read_dim(self) -> DataFrame:
         """The stored dim, or else the single ``tickers.parquet`` of an older lake, or no rows."""
-        if version := self._dims.latest():
-            return self._dims.read(version)
+        if version := self.dims.latest():
+            return self.dims.read(version)
         return read_or_empty(self.spark, f"{self.dim_path}.parquet", schemas.DIM)
 
     def table(self) -> BarTable:
@@ -213,10 +217,6 @@ class Lake:
         bars = read_partitions(self.spark, self.path("bars", "calendar"), folders, schema)
         return only_tickers(bars, tickers)
 
-    @property
-    def _dims(self) -> Snapshots:
-        return Snapshots(self.spark, self.dim_path, schemas.DIM)
-
     def _finish_write(self) -> None:
         if not self.defer_tidy:
             self.tidy()

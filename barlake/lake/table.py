@@ -82,9 +82,9 @@ class BarTable:
             return bars
         return bars.unionByName(self._staged_bars(sorted(stages), entries).select(*bars.columns))
 
-    def survey(self, months: DataFrame | None = None) -> DataFrame:
+    def survey(self, months: DataFrame | None = None, skip_unreadable: bool = False) -> DataFrame:
         """Describe all month folders, or those of ``months``, by listing and reading them."""
-        bars = layout.scan_folders(self.spark, self.path, months)
+        bars = layout.scan_folders(self.spark, self.path, months, skip_unreadable)
         files = bars.groupBy(*PARTITION, "file", "n_bytes").agg(*_contents())
         return files.groupBy(*PARTITION).agg(
             F.sum("n_bars").alias("n_bars"),
@@ -142,12 +142,12 @@ class BarTable:
         unused = set(child_names(self.spark, self.stages_path)) - set(self._stages_in_use())
         return sorted(f"{self.stages_path}/{name}" for name in unused) + self.index.unused_parts()
 
-    def reindex(self) -> None:
+    def reindex(self, *, skip_unreadable: bool = False) -> None:
         """Describe the month folders anew from their files. Staged and emptied months stay so."""
         known = self.index.entries
         elsewhere = known.where(F.col("files").isNull())
         found = (
-            self.survey()
+            self.survey(skip_unreadable=skip_unreadable)
             .join(elsewhere, _MONTH, "left_anti")
             .join(known.select(*PARTITION, *_HISTORY), _MONTH, "left")
             .fillna({"last_write": 0})

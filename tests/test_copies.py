@@ -70,20 +70,21 @@ def test_a_sync_copies_only_what_differs_and_then_nothing(spark, lake, tmp_path)
     assert sync_mirror(lake, mirror).n_repaired == 0 and data_files(mirror.root) == mirror_files
 
 
-def test_one_altered_price_and_one_lost_file_are_located_and_repaired(spark, lake, tmp_path):
+def test_one_altered_price_and_lost_files_are_located_and_repaired(spark, lake, tmp_path):
     mirror = replace(lake, root=str(tmp_path / "mirror"))
-    lake.write_bars(bars(spark, *[bar(t, f"2024-01-0{n}") for t in "ABC" for n in (2, 3)]))
+    lake.write_bars(bars(spark, *[bar(t, f"2024-01-0{n}") for t in "ABCD" for n in (2, 3)]))
     sync_mirror(lake, mirror)
 
     # Made-up damage that the index knows nothing of.
-    _, altered, lost = (Path(mirror.bars_path, file) for file in data_files(mirror.bars_path))
+    _, altered, lost, broken = (Path(mirror.bars_path, f) for f in data_files(mirror.bars_path))
     month = pq.ParquetFile(altered).read()
     closes = pa.array([10.0, 10.01])
     pq.write_table(month.set_column(month.column_names.index("close"), "close", closes), altered)
     lost.unlink()
+    broken.write_bytes(b"this is not Parquet")
     problems = rows(maintenance.audit(mirror), "ticker", "problem")
-    assert problems == [("B", "changed"), ("C", "missing")]
-    with pytest.raises(SystemExit, match="months changed: 1, months missing: 1"):
+    assert problems == [("B", "changed"), ("C", "missing"), ("D", "missing")]
+    with pytest.raises(SystemExit, match="months changed: 1, months missing: 2"):
         cli.main(["audit", mirror.root])
 
     cli.main(["mirror", lake.root, mirror.root, "--reread"])
