@@ -22,7 +22,7 @@ from barlake.learning.seeding import starting_centres, summarise
 _VECTOR = "array<double>"
 
 # Every start gets this many passes before the cheapest may end the fit.
-_LEAST_PASSES = 4
+_LEAST_PASSES = 3
 
 # A fit is done once a pass moves at most this share of the rows, and no centre by more than this
 # root mean square of its scaled features.

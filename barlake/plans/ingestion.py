@@ -29,7 +29,7 @@ def backfill_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the dim, load all its tickers into production, and list the stored months."""
     source = LandedTables(spark, data_dir)
     result = backfill(spark, source, new_folder(spark, "lake"), refresh_dim=True)
-    return maintenance.inventory(result.lake.scan(), layout.PARTITION)
+    return result.lake.months().select(*layout.PARTITION, "n_bars", "first_bar", "last_bar")
 
 
 def backfill_named_tickers(
