@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns that they were given. An empty table passes through every stage, and a
-text of any length is handled whole.
+text of any length is handled whole. Extra columns may have any name: those stages hand them on
+unchanged, and the last one ignores them.
 """
 
 from collections.abc import Callable
@@ -24,7 +25,7 @@ from barlake.llm.tokenizing import tokenizer_file
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or fit no language clearly, and set ``lang``.
 
-    The languages are learned from the rows that have one.
+    The languages are learned from the rows that have one. Repeated rows stay or go together.
     """
     return keep_identified(docs, fit_dictionaries(docs))
 
@@ -57,8 +58,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids``, and whether decoding them gives its text back.
 
-    A null text is encoded as the empty one. The ids are stored before they are decoded, so that
-    a task needs one Python worker and not two.
+    A null text is encoded as the empty one, and a repeated row gives a row each time. The ids are
+    stored before they are decoded, so that a task needs one Python worker and not two.
     """
     tokenizer = tokenizer_file(BYTE_TOKENIZER)
     texts = docs.select("doc_id", "text", F.sha2(whole_text(), 256).alias("text_sha256"))
