@@ -9,9 +9,11 @@ they are verified. No pair ever becomes a row unless it links:
 2. The first order puts rare shingles first. A set whose prefix no other set touches drops out.
 3. The others are gathered in cells of bounded size, by the least set that shares their prefix.
 4. Each cell is compared with itself. The cells of one crowd all hold the same pivot set.
-5. Cells whose prefixes meet are compared, unless both are connected to the same pivot. So a crowd
-   of near copies that hang together costs linear time, and any other is dealt over many tasks.
-6. The links found are closed into components.
+5. Cells whose prefixes meet are paired, unless both are connected to the same pivot. So a crowd of
+   near copies that hang together costs linear time, and any other is dealt over many tasks.
+6. Two cells first meet with prefixes and small bitmaps alone. Only the sets that have a candidate
+   there, under every order, are then sent whole, to be verified.
+7. The links found are closed into components.
 
 Shingles are compared by 63-bit hashes, and whole sets and rows by 128-bit digests.
 """
@@ -25,19 +27,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
-from barlake.llm.jaccard_tiles import Similarity, Tile
+from barlake.llm.jaccard_tiles import Outlines, Similarity, Tile, further_prefixes, parities
 from barlake.llm.ragged import Ragged
 from barlake.llm.staging import Stage, scratch, staged
 from barlake.llm.texts import over_texts, spare_name, struct_array, whole_text
 from barlake.llm.words import BLANKS, split_words
 from barlake.operators.components import with_leader
 from barlake.operators.joins import join_lookup
+from barlake.session import shuffle_partitions
 
 DEFAULT_CELL_SHINGLES = 150_000
 
 # What a set weighs in a cell besides its shingles. This bounds the number of small sets.
 _SET_WEIGHT = 100
 
+# A shingle that brings more pairs of cells together than this is dealt over several lanes.
+_PAIRS_PER_LANE = 1_000_000
+
 
 def similarity_classes(
     docs: DataFrame,
@@ -99,7 +105,7 @@ def _classes(
         open_sets = stage(_with_shared_prefix(sets, similarity, stage))
         members = _with_shingles(_in_cells(open_sets, cell_shingles, stage), docs, similarity)
         members = stage(_compare_within_cells(members, similarity, count_links))
-        across = stage(_compare_across_cells(members, similarity, count_links))
+        across = stage(_compare_across_cells(members, similarity, count_links, stage))
 
         links = members.select(*across.columns).union(across)
         classes = with_leader(sets.select("digest", "first", "n_copies"), links, "first")
@@ -269,27 +275,75 @@ def _compare_within_cells(
     return compared.where(F.col("seat") == F.col("part")).select(cell, *kept)
 
 
-def _meeting_cells(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of ``cells`` between which a link may still be missing."""
+def _contested_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``cell`` that has a ``shingle`` in a prefix, if a cell of another ``party`` has it too.
+
+    The cells that follow one pivot are one party, and any other cell is a party of its own.
+    """
     postings = members.select(
         "cell", "size", "n_own", F.posexplode("prefix").alias("position", "shingle")
     )
-    reach = _reach(similarity, F.col("n_own") + F.col("position"))
-    buckets = postings.groupBy("shingle", "cell").agg(
-        F.min("size").alias("size"), F.max(reach).alias("reach")
+    cell, reach = F.col("cell"), _reach(similarity, F.col("n_own") + F.col("position"))
+    party = F.struct(cell.crowd, F.when(cell.follows_pivot, -1).otherwise(cell.part))
+    buckets = (
+        postings.groupBy("shingle", "cell")
+        .agg(F.min("size").alias("size"), F.max(reach).alias("reach"))
+        .withColumn("party", party)
     )
-    one, other = F.col("one.cell"), F.col("other.cell")
-    is_known = (one.crowd == other.crowd) & (
-        (one.part == other.part) | (one.follows_pivot & other.follows_pivot)
+    n_pairs = (F.sum("count") ** 2 - F.sum(F.col("count") ** 2)) / 2
+    n_lanes = F.least(F.ceil(n_pairs / _PAIRS_PER_LANE), F.sum("count")).alias("n_lanes")
+    lanes = buckets.groupBy("shingle", "party").count().groupBy("shingle").agg(n_lanes)
+    return join_lookup(buckets, lanes.where("n_lanes > 0"), ["shingle"], "inner")
+
+
+def _meeting_cells(buckets: DataFrame) -> DataFrame:
+    """The pairs of ``cells`` between which a link may still be missing.
+
+    A cell is joined to the later parties of its shingle, and only then to their cells. So no pair
+    within a party is ever formed. Each cell keeps to one lane, where it finds all the others.
+    """
+    lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)).alias("lane")
+    renamed = [F.col(name).alias(f"other_{name}") for name in ("party", "cell", "size", "reach")]
+    others, place = buckets.select("shingle", lane, *renamed), ["shingle", "lane"]
+    one, other = F.col("cell"), F.col("other_cell")
+    fits = (F.col("size") <= F.col("other_reach")) & (F.col("other_size") <= F.col("reach"))
+    were_compared = (one.crowd == other.crowd) & (one.part == other.part)
+    return (
+        buckets.withColumn("lane", F.pmod(F.xxhash64("cell"), "n_lanes"))
+        .repartition(shuffle_partitions(buckets.sparkSession), *place)
+        .join(others.select(*place, "other_party").distinct(), place)
+        .where(F.col("party") < F.col("other_party"))
+        .join(others, [*place, "other_party"])
+        .where(fits & ~were_compared)
+        .select(F.array(one, other).alias("cells"))
+        .distinct()
     )
-    fits = (F.col("one.size") <= F.col("other.reach")) & (F.col("other.size") <= F.col("one.reach"))
-    meetings = buckets.alias("one").join(buckets.alias("other"), "shingle")
-    open_meetings = meetings.where((one < other) & fits & ~is_known)
-    return open_meetings.select(F.array(one, other).alias("cells")).distinct()
+
+
+def _candidates(members: DataFrame, meetings: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each pair of ``cells``, the sets, by ``first`` and ``side``, that pass every order."""
+
+    def outline(shingles: pa.Array) -> pa.Array:
+        sets = Ragged.from_binary(shingles, np.uint64)
+        further = further_prefixes(sets, similarity)
+        return struct_array(further=further.to_binary(), parities=parities(sets).to_binary())
+
+    def shortlist(tile: pa.Table) -> pa.Table:
+        sides = sorted((np.flatnonzero(tile["side"].to_numpy() == n) for n in (0, 1)), key=len)
+        return tile.select(kept).filter(Outlines(tile, similarity).has_candidate(*sides))
+
+    kept = ["cells", "side", "first"]
+    outlined = over_texts(outline, "further binary, parities binary", F.col("shingles"))
+    outlines = members.withColumn("outline", outlined).select(
+        "cell", "first", "size", "reach", "prefix", "outline.*"
+    )
+    seats = meetings.select("cells", F.posexplode("cells").alias("side", "cell"))
+    seated = seats.join(outlines, "cell")
+    return seated.groupBy("cells").applyInArrow(shortlist, seated.select(kept).schema)
 
 
 def _compare_across_cells(
-    members: DataFrame, similarity: Similarity, count_links: bool
+    members: DataFrame, similarity: Similarity, count_links: bool, stage: Stage
 ) -> DataFrame:
     """``first``, ``peer`` and ``n_links`` for the sets that link with one in another cell."""
 
@@ -301,7 +355,7 @@ def _compare_across_cells(
         links = {"first": tile["first"], "peer": tile["first"].take(roots), "n_links": n_links}
         return pa.table(links).filter(n_links > 0)
 
-    meetings = _meeting_cells(members, similarity)
-    seats = meetings.select("cells", F.posexplode("cells").alias("side", "cell"))
-    tiles = seats.join(members.drop("peer", "n_links"), "cell").groupBy("cells")
+    meetings = _meeting_cells(stage(_contested_buckets(members, similarity)))
+    seats = stage(_candidates(members, meetings, similarity))
+    tiles = seats.join(members.drop("peer", "n_links"), "first").groupBy("cells")
     return tiles.applyInArrow(compare, members.select("first", "peer", "n_links").schema)

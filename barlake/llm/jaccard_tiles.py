@@ -10,6 +10,8 @@ import pyarrow as pa
 from barlake.llm.ragged import Ragged
 from barlake.llm.words import scrambled
 
+_LEAST_PARITY_BITS = 256
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -57,21 +59,48 @@ class _Sets:
         return shared
 
 
-class Tile:
-    """Sets with their ``shingles``, rarest-first ``prefix``, ``reach`` and ``n_copies``.
+def further_prefixes(shingles: Ragged, similarity: Similarity) -> Ragged:
+    """Each set's prefixes under all orders but the first, one after the other.
 
-    ``reach`` is the size of the largest set that one can still link with.
+    Half the bits of each shingle are enough: a chance match only leaves a candidate to verify.
     """
+    orders = range(1, similarity.n_orders)
+    ranked = [Ragged(scrambled(shingles.values + order), shingles.bounds) for order in orders]
+    sizes = similarity.prefix_size(shingles.sizes)
+    firsts = [np.sort(ranks[row])[:size] for row, size in enumerate(sizes) for ranks in ranked]
+    values = Ragged.of_rows(firsts, np.uint64).values.astype(np.uint32)
+    return Ragged.of_sizes(values, sizes * len(orders))
 
-    def __init__(self, members: pa.Table, similarity: Similarity):
-        shingles = Ragged.from_binary(members["shingles"], np.uint64)
-        self._similarity, self._sets, self._sizes = similarity, _Sets(shingles), shingles.sizes
-        self._reach, self._copies = members["reach"].to_numpy(), members["n_copies"].to_numpy()
-        self._prefixes = [_Sets(Ragged.from_lists(members["prefix"]))]
-        for order in range(1, similarity.n_orders):
-            ranks = Ragged(scrambled(shingles.values + order), shingles.bounds)
-            firsts = [np.sort(row)[: similarity.prefix_size(len(row))] for row in ranks]
-            self._prefixes.append(_Sets(Ragged.of_rows(firsts, np.uint64)))
+
+def parities(shingles: Ragged) -> Ragged:
+    """For each set, a few bits a shingle: whether it has an odd number in each bucket of hashes.
+
+    Two sets differ in at least as many shingles as bits (Sandes et al., "Bitmap Filter", 2017).
+    That tells filled-in forms apart, which share so much that their prefixes meet under any order.
+    """
+
+    def bitmap(row: np.ndarray) -> np.ndarray:
+        width = max(2 << len(row).bit_length(), _LEAST_PARITY_BITS)
+        return np.packbits(np.bincount((row % width).astype(np.int64), minlength=width) & 1)
+
+    return Ragged.of_rows(list(map(bitmap, shingles)), np.uint8)
+
+
+class Prefixes:
+    """What it takes to filter pairs of sets, which is far less than the sets.
+
+    ``members`` has the rarest-first ``prefix``, and ``reach``, the size of the largest set that one
+    can still link with. ``further`` is from ``further_prefixes``.
+    """
+
+    def __init__(
+        self, members: pa.Table, sizes: np.ndarray, further: Ragged, similarity: Similarity
+    ):
+        self._sizes, self._reach = sizes, members["reach"].to_numpy()
+        n = similarity.n_orders - 1
+        apart = Ragged.of_sizes(further.values, np.repeat(similarity.prefix_size(sizes), n))
+        by_order = [apart.take(np.arange(order, len(apart), n)) for order in range(n)]
+        self._prefixes = list(map(_Sets, [Ragged.from_lists(members["prefix"]), *by_order]))
 
     def candidates(self, row: int, others: np.ndarray) -> np.ndarray:
         """Those of ``others`` that fit in size and meet the row's prefix under every order."""
@@ -81,6 +110,38 @@ class Tile:
             others = others[prefixes.overlaps(row, others) > 0]
         return others
 
+
+class Outlines(Prefixes):
+    """Sets that are known only by their ``size``, their prefixes and their ``parities``."""
+
+    def __init__(self, members: pa.Table, similarity: Similarity):
+        further = Ragged.from_binary(members["further"], np.uint32)
+        super().__init__(members, members["size"].to_numpy(), further, similarity)
+        bitmaps = Ragged.from_binary(members["parities"], np.uint64)
+        width, self._ratio = bitmaps.sizes.min(), similarity.ratio
+        self._bitmaps = np.array([np.bitwise_xor.reduce(row.reshape(-1, width)) for row in bitmaps])
+
+    def has_candidate(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For each set, whether it is in a pair between ``rows`` and ``others`` that may link."""
+        (above, below), found = self._ratio, np.zeros(len(self._sizes), bool)
+        for row in rows:
+            passed = self.candidates(row, others)
+            apart = np.bitwise_count(self._bitmaps[passed] ^ self._bitmaps[row]).sum(axis=1)
+            together = self._sizes[passed] + self._sizes[row]
+            if len(passed := passed[apart * (below + above) <= together * (below - above)]):
+                found[row] = found[passed] = True
+        return found
+
+
+class Tile(Prefixes):
+    """Whole sets, with their ``shingles``, ``prefix``, ``reach`` and ``n_copies``."""
+
+    def __init__(self, members: pa.Table, similarity: Similarity):
+        sets = Ragged.from_binary(members["shingles"], np.uint64)
+        super().__init__(members, sets.sizes, further_prefixes(sets, similarity), similarity)
+        self._similarity, self._sets = similarity, _Sets(sets)
+        self._copies = members["n_copies"].to_numpy()
+
     def partners(self, row: int, others: np.ndarray) -> np.ndarray:
         """Those of ``others`` that link with the row."""
         above, below = self._similarity.ratio

@@ -64,7 +64,8 @@ def families(seed: int) -> list[str | None]:
         (Similarity(1, 0.3, n_orders=4), True, 20_000),
     ],
 )
-def test_no_link_is_lost_or_invented(spark, similarity, count_links, cell_shingles):
+def test_no_link_is_lost_or_invented(spark, monkeypatch, similarity, count_links, cell_shingles):
+    monkeypatch.setattr(jaccard_join, "_PAIRS_PER_LANE", 5)
     texts = families(cell_shingles)
     found = similarity_classes(
         corpus(spark, texts), similarity, count_links=count_links, cell_shingles=cell_shingles
@@ -84,21 +85,42 @@ def test_further_orders_filter_candidates_before_they_are_verified():
     assert one.partners(0, others).tolist() == three.partners(0, others).tolist() == [1]
 
 
-def test_a_crowd_of_near_copies_is_split_and_its_cells_never_meet(spark, monkeypatch):
-    meeting_cells, seen = jaccard_join._meeting_cells, {}
+@pytest.fixture
+def seen(monkeypatch) -> dict[str, int]:
+    """Counts cells, their meetings, and the sets that those seat with prefixes and then whole."""
+    counts, candidates = {}, jaccard_join._candidates
 
-    def watched(members, similarity):
-        meetings = meeting_cells(members, similarity)
-        seen.update(cells=members.select("cell").distinct().count(), meetings=meetings.count())
-        return meetings
+    def watched(members, meetings, similarity):
+        shortlisted = candidates(members, meetings, similarity)
+        counts.update(
+            cells=members.select("cell").distinct().count(),
+            buckets=jaccard_join._contested_buckets(members, similarity).count(),
+            meetings=meetings.count(),
+            seated=meetings.selectExpr("explode(cells) AS cell").join(members, "cell").count(),
+            sent_whole=shortlisted.count(),
+        )
+        return shortlisted
 
-    monkeypatch.setattr(jaccard_join, "_meeting_cells", watched)
+    monkeypatch.setattr(jaccard_join, "_candidates", watched)
+    return counts
+
+
+def test_filled_in_forms_are_sent_whole_only_where_they_have_a_candidate(spark, seen):
+    draw, form = random.Random(0), [prose(number, 12) for number in range(4)]
+    texts = [" ".join(f"{part} {draw.randrange(40)}" for part in form) for _ in range(400)]
+    found = similarity_classes(corpus(spark, texts), cell_shingles=2000)
+
+    assert rows(found) == [row[:3] for row in brute_force(texts, Similarity())]
+    assert 0 < seen["sent_whole"] < seen["seated"] / 2
+
+
+def test_a_crowd_of_near_copies_is_split_and_its_cells_never_meet(spark, seen):
     original = prose(1, 100)
     docs = corpus(spark, [f"{original} {number}" for number in range(2000)])
     found = similarity_classes(docs, cell_shingles=20_000)
 
     assert rows(found.groupBy("component_id").count()) == [(0, 2000)]
-    assert seen == {"cells": 20, "meetings": 0}
+    assert seen == {"cells": 20, "buckets": 0, "meetings": 0, "seated": 0, "sent_whole": 0}
 
 
 def test_odd_rows(spark):
