@@ -1,22 +1,30 @@
 """Finding and removing the text of benchmark items in training documents.
 
 The items' words form a generalised suffix automaton. Each document's words stream through it once,
-which gives the longest stretch of any item that ends at each word. The corpus is never shuffled.
+which gives the longest stretch of any item that ends at each word. A large benchmark is dealt over
+several automata, which tasks build side by side, and each batch of documents streams through all of
+them. So the corpus is read once, and is neither shuffled nor stored.
 """
 
 import math
+import pickle
 from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from barlake.llm.suffix_automaton import ROOT, SuffixAutomaton
+from barlake.llm.ragged import ranges
+from barlake.llm.staging import scratch, staged
+from barlake.llm.suffix_automaton import UNKNOWN, FlatAutomaton, SuffixAutomaton
 from barlake.llm.texts import (
     over_texts,
     per_worker,
@@ -26,7 +34,7 @@ from barlake.llm.texts import (
     with_fields,
 )
 from barlake.llm.words import PUNCTUATION_AND_BLANKS, split_words
-from barlake.storage import checkpointed
+from barlake.operators.joins import join_lookup
 
 # It counts as a word, so the words on either side of a cut cannot join into a new match.
 CUT_MARK = " … "
@@ -41,13 +49,16 @@ _OVERLAP = (
 class Limits:
     """When a stretch of an item is a leak: from ``min_words`` on, or ``min_coverage`` of the item.
 
-    An automaton takes about 130 bytes of each Python worker for a byte of items. A benchmark above
-    ``automaton_bytes`` is dealt over several automata, at the price of a pass for each.
+    The two sizes, in bytes of items, bound memory and never change the result. One automaton holds
+    about ``automaton_bytes``, and takes 130 times that in the task that builds it. A scan uses the
+    automata of ``scan_bytes``, which take 8 times that in each Python worker. A benchmark that is
+    larger still needs further scans, which store only their hits.
     """
 
     min_words: int = 10
     min_coverage: float = 1.0
-    automaton_bytes: int = 1_500_000
+    automaton_bytes: int = 3_000_000
+    scan_bytes: int = 60_000_000
 
     def __post_init__(self):
         if self.min_words < 1 or not 0 < self.min_coverage <= 1:
@@ -92,82 +103,159 @@ def _scanned(docs: DataFrame, items: DataFrame, limits: Limits) -> tuple[DataFra
     """The documents with an ``_OVERLAP`` column, and its name."""
     items = items.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     item_bytes = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    n_automata, name = math.ceil(item_bytes / limits.automaton_bytes), spare_name()
-    scanned = docs.withColumn(name, F.expr("struct(0, 0, array(), array(), null)").cast(_OVERLAP))
-    for number in range(n_automata):
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), n_automata) == number).toArrow()
-        index = per_worker(docs.sparkSession, _ItemIndex, share, limits)
-        scanned = checkpointed(scanned) if number else scanned
-        scanned = scanned.withColumn(name, _overlap(index, F.col(name)))
-    return scanned, name
+    numbers = range(math.ceil(item_bytes / limits.automaton_bytes))
+    at_once = max(limits.scan_bytes // limits.automaton_bytes, 1)
+    *earlier, last = (numbers[first : first + at_once] for first in numbers[::at_once])
+    name, digest = spare_name(), spare_name()
+    with scratch(docs.sparkSession, "automata") as stage:
+        automata = stage(_built_automata(items, len(numbers), limits))
+        hits = [staged(_hits(docs, _loaded(automata, scan)), "benchmark-hits") for scan in earlier]
+        indexes = _loaded(automata, last)
+    if not hits:
+        return docs.withColumn(name, _overlap(indexes)), name
+
+    found = reduce(DataFrame.union, hits).groupBy(F.col("digest").alias(digest))
+    so_far = found.agg(F.collect_list("overlap").alias(name))
+    joined = join_lookup(docs.withColumn(digest, _text_digest()), so_far, [digest])
+    return joined.withColumn(name, _overlap(indexes, F.col(name))).drop(digest), name
+
+
+def _built_automata(items: DataFrame, n_automata: int, limits: Limits) -> DataFrame:
+    """A pickled ``index`` for each ``number`` that gets any of the items."""
+
+    def build(share: pa.Table) -> pa.Table:
+        index = cloudpickle.dumps(_ItemIndex(share, limits))
+        return pa.table({"number": share["number"][:1], "index": [index]})
+
+    dealt = items.withColumn("number", F.pmod(F.xxhash64("item_id", "text"), n_automata))
+    shares = dealt.repartition(n_automata, "number").groupBy("number")
+    return shares.applyInArrow(build, "number long, index binary")
+
+
+def _loaded(automata: DataFrame, numbers: Sequence[int]) -> list[Broadcast]:
+    """The indexes for the workers. They pass through the driver one at a time."""
+    return [
+        per_worker(automata.sparkSession, pickle.loads, index.as_py())
+        for number in numbers
+        for index in automata.where(F.col("number") == number).toArrow()["index"]
+    ]
+
+
+def _text_digest() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
+def _hits(docs: DataFrame, indexes: Sequence[Broadcast]) -> DataFrame:
+    """The ``digest`` and the ``overlap`` of each distinct text with a leak, but not the text."""
+    scanned = docs.select(_text_digest().alias("digest"), _overlap(indexes).alias("overlap"))
+    hits = scanned.where("overlap.n_hit > 0")
+    kept = F.col("overlap").dropFields("cut_text")
+    return hits.withColumn("overlap", kept).dropDuplicates(["digest"])
 
 
 class _ItemIndex:
-    """An automaton whose states know the windows, or shortest leaks, that they stand for."""
+    """An automaton, and the windows, or shortest leaks, that its states stand for."""
 
     def __init__(self, items: pa.Table, limits: Limits):
         words = split_words(items["text"], PUNCTUATION_AND_BLANKS)
-        sequences = [codes.tolist() for codes in words.codes]
-        self.vocabulary, self._automaton = words.vocabulary, SuffixAutomaton(sequences)
-        self._shortest = limits.min_words
-        self._windows: dict[int, dict[int, list]] = defaultdict(dict)
-        for item_id, sequence in zip(items["item_id"].to_pylist(), sequences):
-            size = limits.window(len(sequence))
-            for state in set(self._automaton.window_states(sequence, size)):
-                self._windows[state].setdefault(size, []).append(item_id)
-                self._shortest = min(self._shortest, size)
-
-        # For each state, the nearest one along its suffix links that has windows.
-        links, lengths = self._automaton.links, self._automaton.lengths
-        self._next_with_windows = [ROOT] * len(links)
-        for state in sorted(range(1, len(links)), key=lengths.__getitem__):
-            link = links[state]
-            nearest = link if link in self._windows else self._next_with_windows[link]
-            self._next_with_windows[state] = nearest
-
-    def leaks(self, tokens: list[int]) -> tuple[list[tuple[int, int]], set]:
-        """The word ranges of all windows that occur in ``tokens``, and the ids of their items."""
-        ranges, windows = [], set()
-        for end, state, length in self._automaton.longest_matches(tokens, self._shortest):
-            while state != ROOT:
-                for size in self._windows.get(state, ()):
-                    if size <= length:
-                        ranges.append((end - size, end))
-                        windows.add((state, size))
-                state = self._next_with_windows[state]
-        return ranges, {item for state, size in windows for item in self._windows[state][size]}
-
-
-def _overlap(index: Broadcast, so_far: Column) -> Column:
-    """Add the leaks that one automaton finds to those of the passes before."""
+        automaton = SuffixAutomaton(codes.tolist() for codes in words.codes)
+        sizes = [limits.window(n_words) for n_words in words.codes.sizes.tolist()]
+        windows = [
+            np.unique(np.fromiter(automaton.window_states(codes.tolist(), size), np.int64))
+            for codes, size in zip(words.codes, sizes)
+        ]
+        owners = np.repeat(np.arange(len(windows), dtype=np.int32), list(map(len, windows)))
+        keys = np.concatenate(windows) << 32 | np.array(sizes)[owners]
+        order = np.argsort(keys)
+        self._windows, self._owners = keys[order], owners[order]
+        self._sizes = sorted(set(sizes) - {0})
+        self._item_ids = items["item_id"].combine_chunks()
+        self._automaton = FlatAutomaton(automaton, len(words.vocabulary))
+        self.vocabulary = words.vocabulary
+
+    def leaks(self, stream: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each size of window: that size, the places where one ends, and which one it is."""
+        states, lengths = self._automaton.longest_matches(stream, max(self._sizes, default=1))
+        for size in self._sizes:
+            ends = np.flatnonzero(lengths >= size)
+            keys = self._automaton.shortened(states[ends], size).astype(np.int64) << 32 | size
+            windows = self._windows.searchsorted(keys)
+            is_window = self._windows.take(windows, mode="clip") == keys
+            yield size, ends[is_window], windows[is_window]
+
+    def items_of(self, rows: np.ndarray, windows: np.ndarray) -> Iterator[tuple[int, str | None]]:
+        """Each row with the id of each item that has one of the row's windows."""
+        rows, firsts = np.divmod(np.unique(rows << 32 | windows), 1 << 32)
+        n_owners = self._windows.searchsorted(self._windows[firsts], side="right") - firsts
+        owned = np.repeat(rows, n_owners) << 32 | self._owners[ranges(firsts, n_owners)]
+        rows, owners = np.divmod(np.unique(owned), 1 << 32)
+        return zip(rows.tolist(), self._item_ids.take(owners).to_pylist())
+
+
+class _Findings:
+    """What a batch of texts has leaked. Their words lie in one stream, with a gap after each."""
+
+    def __init__(self, texts: pa.Array):
+        self._texts, self._words = texts, split_words(texts, PUNCTUATION_AND_BLANKS)
+        self._starts = self._words.codes.bounds + np.arange(len(texts) + 1)
+        self._depth_changes = np.zeros(self._starts[-1] + 1, np.int32)
+        self._item_ids = defaultdict(set)
+
+    def search(self, index: _ItemIndex) -> None:
+        tokens = self._words.indices_in(index.vocabulary)
+        stream = np.insert(tokens.values, tokens.bounds[1:], UNKNOWN)
+        for size, ends, windows in index.leaks(stream):
+            self._cover(ends + 1 - size, ends + 1)
+            for row, item_id in index.items_of(self._row_of(ends), windows):
+                self._item_ids[row].add(item_id)
+
+    def add(self, row: int, overlap: dict) -> None:
+        """Take over what an earlier scan found."""
+        self._item_ids[row].update(overlap["item_ids"])
+        for span in overlap["spans"]:
+            self._cover(*(self._starts[row] + span[end] for end in ("first_word", "end_word")))
+
+    def overlaps(self) -> list[tuple]:
+        """An ``_OVERLAP`` for each text. Leaks that overlap or touch make one span."""
+        n_words = self._words.codes.sizes.tolist()
+        edges = np.flatnonzero(np.diff(self._depth_changes.cumsum() > 0, prepend=False))
+        runs = defaultdict(list)
+        for row, run in zip(self._row_of(edges[::2]).tolist(), edges.reshape(-1, 2)):
+            runs[row].append((run - self._starts[row]).tolist())
+
+        results = [(n, 0, [], [], None) for n in n_words]
+        for row, own in runs.items():
+            places = self._words.spans(row)
+            cuts = [(int(places[first, 0]), int(places[end - 1, 1])) for first, end in own]
+            results[row] = (
+                n_words[row],
+                sum(end - first for first, end in own),
+                sorted(self._item_ids[row] - {None}),
+                [(*run, *cut) for run, cut in zip(own, cuts)],
+                replace_spans(self._texts[row].as_py(), cuts, CUT_MARK),
+            )
+        return results
+
+    def _cover(self, firsts: np.ndarray, ends: np.ndarray) -> None:
+        self._depth_changes[firsts] += 1
+        self._depth_changes[ends] -= 1
+
+    def _row_of(self, places: np.ndarray) -> np.ndarray:
+        return self._starts.searchsorted(places, side="right") - 1
+
+
+def _overlap(indexes: Sequence[Broadcast], *earlier_overlaps: Column) -> Column:
+    """The leaks that the automata find, together with any in an array of earlier overlaps."""
     result_type = to_arrow_type(DataType.fromDDL(_OVERLAP))
 
-    def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        words, results = split_words(texts, PUNCTUATION_AND_BLANKS), []
-        streams = words.indices_in(index.value.vocabulary)
-        for row, (tokens, before) in enumerate(zip(streams, earlier.to_pylist())):
-            ranges, item_ids = index.value.leaks(tokens.tolist())
-            ranges += [(span["first_word"], span["end_word"]) for span in before["spans"]]
-            item_ids.update(before["item_ids"])
-            spans, cut_text = [], None
-            if runs := _runs(ranges):
-                places = words.spans(row)
-                cuts = [(int(places[first, 0]), int(places[end - 1, 1])) for first, end in runs]
-                spans = [(*run, *cut) for run, cut in zip(runs, cuts)]
-                cut_text = replace_spans(texts[row].as_py(), cuts, CUT_MARK)
-            n_hit = sum(end - first for first, end in runs)
-            results.append((len(tokens), n_hit, sorted(item_ids - {None}), spans, cut_text))
-        return pa.array(results, result_type)
-
-    return over_texts(scan, _OVERLAP, whole_text(), so_far)
-
-
-def _runs(ranges: list[tuple[int, int]]) -> list[list[int]]:
-    """Merge the ranges that overlap or touch."""
-    runs = []
-    for first, end in sorted(ranges):
-        if runs and first <= runs[-1][1]:
-            runs[-1][1] = max(runs[-1][1], end)
-        else:
-            runs.append([first, end])
-    return runs
+    def scan(texts: pa.Array, *earlier: pa.Array) -> pa.Array:
+        findings = _Findings(texts)
+        for index in indexes:
+            findings.search(index.value)
+        for column in earlier:
+            for row, overlaps in enumerate(column.to_pylist()):
+                for overlap in overlaps or ():
+                    findings.add(row, overlap)
+        return pa.array(findings.overlaps(), result_type)
+
+    return over_texts(scan, _OVERLAP, whole_text(), *earlier_overlaps)

@@ -1,9 +1,18 @@
 """The smallest automaton that accepts every stretch of several sequences (Blumer et al., 1987)."""
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
+
+import numpy as np
 
 ROOT = 0
 
+# A token that no sequence has. It also separates one stream from the next.
+UNKNOWN = -1
+
+# A lane is at least this many times as long as the run-up that it shares with the one before.
+_RUN_UPS_PER_LANE = 8
+
 
 class SuffixAutomaton:
     """A state stands for the stretches that end at the same places of the sequences.
@@ -21,19 +30,6 @@ class SuffixAutomaton:
             for token in sequence:
                 state = self._extend(state, token)
 
-    def longest_matches(self, tokens: Iterable[int], at_least: int) -> Iterator[tuple]:
-        """The end, state and length of each longest match that has ``at_least`` tokens."""
-        moves, links, lengths = self.moves, self.links, self.lengths
-        state = length = 0
-        for end, token in enumerate(tokens, start=1):
-            while state and token not in moves[state]:
-                state = links[state]
-                length = lengths[state]
-            if state := moves[state].get(token, ROOT):
-                length += 1
-                if length >= at_least:
-                    yield end, state, length
-
     def window_states(self, sequence: Iterable[int], size: int) -> Iterator[int]:
         """The state of each stretch of ``size`` tokens of one of the sequences."""
         state = ROOT
@@ -72,3 +68,63 @@ class SuffixAutomaton:
             self.moves[state][token] = shorter
             state = self.links[state]
         return shorter
+
+
+class FlatAutomaton:
+    """A finished automaton over the tokens from 0, in arrays, which take far less memory."""
+
+    def __init__(self, automaton: SuffixAutomaton, n_tokens: int):
+        self.links = np.array(automaton.links, np.int32)
+        self.lengths = np.array(automaton.lengths, np.int32)
+        from_root, *moves = automaton.moves
+        self._from_root = np.full(n_tokens + 1, ROOT, np.int32)
+        self._from_root[list(from_root)] = list(from_root.values())
+
+        sources = np.repeat(np.arange(1, len(moves) + 1), list(map(len, moves)))
+        keys = sources << 32 | np.fromiter(chain.from_iterable(moves), np.int64)
+        targets = np.fromiter(chain.from_iterable(map(dict.values, moves)), np.int32)
+        order = np.argsort(keys)
+        self._keys, self._targets = np.append(keys[order], np.iinfo(np.int64).max), targets[order]
+
+    def longest_matches(self, tokens: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+        """The state and the length of the longest match, up to ``limit``, that ends at each token.
+
+        Such a match depends only on the last ``limit`` tokens. So the stream is cut into lanes,
+        each with a run-up of that many, and all lanes take their next token at once.
+        """
+        run_up, width = limit - 1, max(min(_RUN_UPS_PER_LANE * limit, len(tokens)), 1)
+        n_lanes = -(-len(tokens) // width)
+        padded = np.pad(tokens, (run_up, width), constant_values=UNKNOWN)
+        states, lengths = np.zeros((2, run_up + width + 1, n_lanes), np.int32)
+        for step in range(run_up + width):
+            arriving = padded[step::width][:n_lanes]
+            state, length = self._advance(states[step], lengths[step], arriving)
+            state[length > limit] = self.shortened(state[length > limit], limit)
+            states[step + 1], lengths[step + 1] = state, np.minimum(length, limit)
+        return tuple(lanes[limit:].T.ravel()[: len(tokens)] for lanes in (states, lengths))
+
+    def shortened(self, states: np.ndarray, size: int) -> np.ndarray:
+        """The states of the last ``size`` tokens of matches that have at least as many."""
+        while (is_longer := self.lengths[self.links[states]] >= size).any():
+            states = np.where(is_longer, self.links[states], states)
+        return states
+
+    def _advance(
+        self, states: np.ndarray, lengths: np.ndarray, tokens: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Extend each match by its token, after falling back along the links until that works."""
+        reached = self._from_root[tokens]
+        matched = (reached != ROOT).astype(np.int32)
+        lanes = np.flatnonzero((states != ROOT) & (reached != ROOT))
+        states, lengths = states[lanes], lengths[lanes]
+        while len(lanes):
+            keys = states.astype(np.int64) << 32 | tokens[lanes]
+            places = self._keys.searchsorted(keys)
+            moves = self._keys[places] == keys
+            reached[lanes[moves]] = self._targets[places[moves]]
+            matched[lanes[moves]] = lengths[moves] + 1
+            states = self.links[states]
+            falls_back = ~moves & (states != ROOT)
+            lanes, states = lanes[falls_back], states[falls_back]
+            lengths = self.lengths[states]
+        return reached, matched

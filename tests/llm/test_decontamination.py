@@ -3,14 +3,15 @@
 import math
 import random
 
+import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barlake.llm.decontamination import Limits, decontaminate, with_benchmark_overlap
 from barlake.llm.queries import benchmark_overlap
 from barlake.llm.queries_sql import BENCHMARK_OVERLAP_SQL
-from barlake.llm.suffix_automaton import SuffixAutomaton
+from barlake.llm.suffix_automaton import FlatAutomaton, SuffixAutomaton
 from tests.llm.support import (
     ODD_TEXTS,
     alphanumeric_words,
@@ -39,19 +40,32 @@ def brute_force(text: str | None, items: list[str | None], limits: Limits) -> tu
     return len(words), len(hit), sorted(found)
 
 
-@given(st.lists(SEQUENCES, max_size=4), st.text("abcd", max_size=20))
-def test_the_automaton_tracks_the_longest_match(sequences, stream):
-    found = SuffixAutomaton(sequences).longest_matches(stream, at_least=1)
+@given(st.lists(SEQUENCES, max_size=4), st.text("abcd", max_size=60), st.integers(1, 12))
+@settings(deadline=None)
+def test_the_automaton_tracks_the_longest_match(sequences, stream, limit):
+    def coded(text: str) -> list[int]:
+        return ["abc".find(letter) for letter in text]
+
+    automaton = FlatAutomaton(SuffixAutomaton(map(coded, sequences)), n_tokens=3)
+    _, lengths = automaton.longest_matches(np.array(coded(stream), np.int32), limit)
     expected = {
-        end: end - first
+        end: min(end - first, limit)
         for end in range(1, len(stream) + 1)
         for first in reversed(range(end))
         if any(stream[first:end] in sequence for sequence in sequences)
     }
-    assert {end: length for end, _, length in found} == expected
+    assert {end: length for end, length in enumerate(lengths, start=1) if length} == expected
 
 
-@pytest.mark.parametrize("limits", [Limits(5), Limits(6, 0.75), Limits(5, automaton_bytes=300)])
+@pytest.mark.parametrize(
+    "limits",
+    [
+        Limits(5),
+        Limits(6, 0.75),
+        Limits(5, automaton_bytes=300),
+        Limits(5, automaton_bytes=200, scan_bytes=400),
+    ],
+)
 def test_every_window_is_found_whatever_the_limits(spark, limits):
     draw = random.Random(0)
 
@@ -87,6 +101,22 @@ def test_spans_are_cut_and_mostly_leaked_documents_dropped(spark):
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
 
 
+def test_many_automata_read_the_corpus_once(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    items = [prose(number, 40) for number in range(20)]
+    docs = corpus(spark, [" ".join(items), prose(99, 50)])
+    limits, counted = Limits(automaton_bytes=1000), docs.mapInArrow(count_rows, docs.schema)
+    found = with_benchmark_overlap(counted, benchmark(spark, enumerate(items)), limits)
+    assert rows(found.selectExpr("n_hit", "size(item_ids)")) == [(0, 0), (800, 20)]
+    assert rows_read.value == 2
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [(None, "a b c"), (1, "c"), (1, "c")])
     docs = with_clashes(docs, "n_hit", "spans", "item_id", "cut_text")
