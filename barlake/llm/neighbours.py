@@ -6,12 +6,14 @@ by ascending sum of its two distances until it has seen enough entries, and rank
 
 The cells lie end to end and are cut into shards of equal size, so a crowded cell spreads over many.
 A task joins one shard with one block of the queries that visit it, and hands on only the best.
+So a shard is copied only as often as its own visitors fill blocks, and not at all without any.
 """
 
 import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +23,14 @@ from pyspark.sql import functions as F
 from barlake.llm.ragged import Ragged, ranges
 from barlake.llm.staging import staged
 from barlake.llm.texts import per_worker
+from barlake.operators.joins import join_lookup
 from barlake.operators.ranking import top_per_group
+from barlake.session import shuffle_partitions
 
 _ENTRIES_PER_CELL = 16
 _KMEANS_PASSES = 12
 _RECALL_PROBES = 250
+_LEAST_QUERIES_PER_TASK = 32
 _VISIT = "query_id long, query array<double>, query_shard long, cells array<int>"
 _NEIGHBOUR = "query_id long, vec_id long, score double, cell int"
 
@@ -75,8 +80,9 @@ class MultiIndex:
         """Each query's ``k`` nearest among at least ``candidates`` entries, or among all if fewer.
 
         ``queries`` has ``vec_id`` and ``embedding`` and is cleaned as in ``build_index``. A query
-        never finds the entry with its own id. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
-        ``score``, the cosine in double precision. Ties go to the smaller ``vec_id``.
+        never finds the entry with its own id, and one of another length is refused. Returns
+        ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine in double precision.
+        Ties go to the smaller ``vec_id``.
         """
         found = self._nearest(queries, k, candidates, block_rows)
         return found.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
@@ -101,18 +107,36 @@ class MultiIndex:
         return int(np.quantile(needs, recall, method="higher"))
 
     def _nearest(self, queries: DataFrame, k: int, candidates: int, block_rows: int) -> DataFrame:
-        queries = _usable(queries, self.quantiser.left.shape[1] + self.quantiser.right.shape[1])
-        n_blocks = max(1, math.ceil(queries.count() / block_rows))
-        block = F.pmod(F.xxhash64("query_id"), n_blocks).cast("int")
-        visits = self._visits(queries, max(candidates, k + 1)).withColumn("query_block", block)
-        every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-        shards = self._sharded().withColumn("block", every_block)
+        visits, shards = self._in_blocks(queries, max(candidates, k + 1), block_rows)
         meetings = visits.groupBy("query_shard", "query_block").cogroup(
             shards.groupBy("shard", "block")
         )
         found = meetings.applyInArrow(lambda asking, held: _rerank(asking, held, k), _NEIGHBOUR)
         return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
 
+    def _in_blocks(
+        self, queries: DataFrame, candidates: int, block_rows: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The visits with their ``query_block``, and each visited shard once per ``block``."""
+        visits = staged(self._visits(self._spread(queries), candidates), "visits")
+        n_blocks = F.ceil(F.count("*") / block_rows).alias("n_blocks")
+        loads = staged(visits.groupBy("query_shard").agg(n_blocks), "shard-loads")
+        block = F.pmod(F.xxhash64("query_id"), "n_blocks").alias("query_block")
+        asking = join_lookup(visits, loads, ["query_shard"]).select(*visits.columns, block)
+        every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
+        copies = loads.select(F.col("query_shard").alias("shard"), every_block)
+        return asking, self._sharded().join(copies, "shard")
+
+    def _spread(self, queries: DataFrame) -> DataFrame:
+        """The usable queries over many tasks, since routing costs far more than their bytes."""
+        counts = _counts_by_length(queries)
+        length = self.quantiser.left.shape[1] + self.quantiser.right.shape[1]
+        if self.cell_sizes.any() and counts.keys() - {length}:
+            raise ValueError(f"the index has vectors of length {length}, not {sorted(counts)}")
+        n_tasks = 1 + counts.get(length, 0) // _LEAST_QUERIES_PER_TASK
+        most_tasks = shuffle_partitions(queries.sparkSession)
+        return _usable(queries, length).repartition(min(n_tasks, most_tasks))
+
     def _sharded(self) -> DataFrame:
         """The entries with their ``shard``. An entry's place within its cell is drawn by hash."""
         sizes, filled = self.cell_sizes, np.flatnonzero(self.cell_sizes)
@@ -140,6 +164,20 @@ class MultiIndex:
         return queries.mapInArrow(route, _VISIT)
 
 
+def find_neighbours(vectors: DataFrame, queries: DataFrame, k: int, recall: float) -> DataFrame:
+    """Index ``vectors`` and ``search`` them for ``queries``, deep enough for a measured ``recall``.
+
+    Vectors of different lengths have no cosine, so each length is searched among its own.
+    """
+    lengths = _counts_by_length(vectors).keys() & _counts_by_length(queries).keys()
+    found = []
+    for length in sorted(lengths) or [0]:
+        has_length = F.size("embedding") == length
+        index = build_index(vectors.where(has_length))
+        found.append(index.search(queries.where(has_length), k, index.candidates_for(recall, k)))
+    return reduce(DataFrame.union, found)
+
+
 def build_index(
     vectors: DataFrame,
     *,
@@ -153,13 +191,15 @@ def build_index(
     about 16 entries a cell, up to ``max_centroids`` for each half, whose square bounds the table
     of cells that is collected and broadcast.
 
-    A row takes no part if its id is null, or if its vector is null or zero, holds a null or
-    non-finite number, or has another length than most. Of rows that share an id, the one with the
-    least vector counts. Other columns are ignored. An empty index finds nothing.
+    A row takes no part if its id is null, or if its vector is null or zero or holds a null or
+    non-finite number. The others must have one length; ``find_neighbours`` takes several. Of rows
+    that share an id, the one with the least vector counts. Other columns are ignored. An empty
+    index finds nothing.
     """
-    lengths = vectors.where(_has_direction()).groupBy(F.size("embedding").alias("length")).count()
-    usual = lengths.orderBy(F.desc("count"), "length").first()
-    usable = staged(_usable(vectors, usual.length if usual else 0), "vectors")
+    lengths = sorted(_counts_by_length(vectors))
+    if len(lengths) > 1:
+        raise ValueError(f"an index holds vectors of one length, got {lengths}")
+    usable = staged(_usable(vectors, max(lengths, default=0)), "vectors")
     n_rows = usable.count()
     sample = _matrix(_drawn(usable, n_rows, sample_rows)["embedding"]) if n_rows else np.eye(1)
     n_centroids = min(math.ceil(math.sqrt((n_rows + 1) / _ENTRIES_PER_CELL)), max_centroids)
@@ -224,6 +264,10 @@ def _has_direction() -> Column:
     return F.col("vec_id").isNotNull() & is_complete & (largest > 0) & (largest < math.inf)
 
 
+def _counts_by_length(vectors: DataFrame) -> dict[int, int]:
+    return dict(vectors.where(_has_direction()).groupBy(F.size("embedding")).count().collect())
+
+
 def _usable(vectors: DataFrame, length: int) -> DataFrame:
     sound = vectors.where(_has_direction() & (F.size("embedding") == length))
     least = F.min("embedding").cast("array<double>").alias("embedding")

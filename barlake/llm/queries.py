@@ -16,7 +16,7 @@ from barlake.llm.jaccard_tiles import Similarity
 from barlake.llm.language import fit_dictionaries, with_language
 from barlake.llm.lexical_search import build_search_index
 from barlake.llm.licenses import with_licenses
-from barlake.llm.neighbours import build_index
+from barlake.llm.neighbours import find_neighbours
 from barlake.llm.secrets import BASE_KINDS, EXAMPLE, LIVE, with_secrets
 from barlake.llm.token_counts import SENTENCE_END, with_section_tokens
 from barlake.llm.token_files import read_token_files, write_token_files
@@ -56,9 +56,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors by cosine for every fiftieth id, at a measured recall of 0.98."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    index = build_index(vectors)
-    queries = vectors.where(F.col("vec_id") % 50 == 0)
-    return index.search(queries, k=5, candidates=index.candidates_for(recall=0.98, k=5))
+    return find_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5, recall=0.98)
 
 
 def sentence_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql.types import ArrayType
 
 from barlake.functions.literals import local_frame
-from barlake.llm.neighbours import build_index, cells_by_distance
+from barlake.llm.neighbours import build_index, cells_by_distance, find_neighbours
 from barlake.llm.queries import nearest_neighbours
 from barlake.schemas import DOUBLE, LONG, record
 from tests.llm.support import sample_table, with_clashes
@@ -72,7 +72,7 @@ def test_a_crowded_cell_is_split_and_ties_go_to_the_smaller_id(spark):
 
 def test_odd_rows_take_no_part(spark):
     sound = [(0, [1.0, 0.0]), (1, [1e200, 1e200]), (2, [-1e-200, 0.0]), (2, [-1e-200, 0.0])]
-    faulty = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [-INF, 1.0], [1.0, 1.0, 1.0]]
+    faulty = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [-INF, 1.0]]
     records = [*sound, (None, [1.0, 0.0]), *enumerate(faulty, start=3)]
     table = with_clashes(vector_table(spark, records), "cell", "score", "count", "length")
     index = build_index(table)
@@ -84,6 +84,30 @@ def test_odd_rows_take_no_part(spark):
     assert [score for *_, score in found[:2]] == pytest.approx([0.5**0.5, -1])
 
 
+def test_each_length_is_searched_among_its_own(spark):
+    vectors = [[1.0, 0.0], [1.0, 1.0], [0.0, 1.0], [1.0, 2.0, 3.0], [3.0, 2.0, 1.0]]
+    table = vector_table(spark, enumerate(vectors))
+    found = rows(find_neighbours(table, table, k=2, recall=0.9), "query_id", "vec_id")
+    assert found == [(0, 1), (0, 2), (1, 0), (1, 2), (2, 0), (2, 1), (3, 4), (4, 3)]
+    with pytest.raises(ValueError, match="one length"):
+        build_index(table)
+    with pytest.raises(ValueError, match="length 2"):
+        build_index(table.where("vec_id < 3")).search(table, 1, 10)
+
+
+def test_four_times_the_clustered_rows_shuffle_about_four_times_the_entries(spark):
+    def entries_shuffled(n: int) -> int:
+        random = np.random.default_rng(1)
+        vectors = random.normal(size=(n // 20, 16)).repeat(20, axis=0)
+        table = vector_table(spark, enumerate(random.normal(vectors, 0.01).tolist()))
+        index = build_index(table, shard_rows=100)
+        return index._in_blocks(table.where("vec_id % 10 = 0"), 20, block_rows=16)[1].count()
+
+    few, many = entries_shuffled(2000), entries_shuffled(8000)
+    assert many < 5 * few and many < 2 * 8000
+
+
 def test_an_empty_index_finds_nothing(spark):
     index, queries = build_index(vector_table(spark, [])), vector_table(spark, [(0, [1.0])])
     assert rows(index.search(queries, 5, index.candidates_for(0.9, 5))) == []
+    assert find_neighbours(vector_table(spark, []), queries, 5, 0.9).isEmpty()
