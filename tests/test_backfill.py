@@ -61,9 +61,9 @@ def test_a_restart_loads_only_what_is_missing(spark, vendor, lake, tmp_path, mon
     options = {"tickers": list("ABCDEF"), "resumable_waves": 2, **WINDOW}
     write_bars, waves = Lake.write_bars, []
 
-    def die_in_second_wave(self, bars):
+    def die_in_second_wave(self, bars, **named):
         waves.append({ticker for (ticker,) in rows(bars, "ticker")})
-        size = write_bars(self, bars if len(waves) == 1 else bars.limit(1))
+        size = write_bars(self, bars if len(waves) == 1 else bars.limit(1), **named)
         if len(waves) == 2:
             raise OSError("the machine went away")
         return size
