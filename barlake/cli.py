@@ -8,11 +8,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from barlake import schemas
-from barlake.errors import ConcurrentWriteError, EmptyUniverseError, MismatchError, VendorError
+from barlake import errors, schemas
 from barlake.functions.dates import parse_day
-from barlake.lake import intake, maintenance, promotion
+from barlake.lake import history, intake, maintenance, promotion, rebasing
 from barlake.lake.backfill import DEFAULT_END, DEFAULT_START, backfill, top_up
+from barlake.lake.differences import differing_bars
 from barlake.lake.export import export_plain
 from barlake.lake.fundamentals import Fundamentals
 from barlake.lake.mirror import sync_mirror
@@ -26,6 +26,16 @@ from barlake.sources.vendor import Vendor
 from barlake.storage import write_table
 from barlake.streaming.request_queue import BATCH_SIZE, RequestQueue
 
+# These end a command with their message, and no traceback.
+_EXPECTED_ERRORS = (
+    errors.ConcurrentWriteError,
+    errors.EmptyUniverseError,
+    errors.HistoryGoneError,
+    errors.MismatchError,
+    errors.UnknownBasisError,
+    errors.VendorError,
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -33,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("barlake").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (ConcurrentWriteError, EmptyUniverseError, MismatchError, VendorError) as error:
+    except _EXPECTED_ERRORS as error:
         raise SystemExit(f"barlake: {error}") from error
 
 
@@ -80,6 +90,16 @@ def _parser() -> ArgumentParser:
     add("audit", _audit, on_lake)
     add("reindex", _reindex, on_lake)
 
+    restate = add("rebase", _rebase, on_lake)
+    restate.add_argument("splits", help="Parquet of the stock splits")
+    restate.add_argument("day", type=parse_day, help="the day whose shares the prices are for")
+    restate.add_argument("--merge", metavar="UPDATES", help="Parquet of landed vendor bars to add")
+    add("log", _log, on_lake).add_argument("--after-write", type=int, default=0)
+    add("roll-back", _roll_back, on_lake).add_argument("write", type=int, help="the last to keep")
+    compare = add("diff", _diff, on_lake)
+    compare.add_argument("target", help="root of the mirror")
+    compare.add_argument("output", help="new folder for the differences")
+
     publish = add("promote", _promote)
     publish.add_argument("root", help="folder or URI of the lake")
     publish.add_argument("--dry-run", action="store_true", help="only count what would happen")
@@ -180,7 +200,7 @@ def _tidy(options: Namespace) -> None:
 def _audit(options: Namespace) -> None:
     """Read all of a lake, and fail if any month is not what its index says."""
     if problems := maintenance.audit(_lake(options)).groupBy("problem").count().collect():
-        raise MismatchError(", ".join(f"months {name}: {n}" for name, n in sorted(problems)))
+        raise errors.MismatchError(", ".join(f"months {name}: {n}" for name, n in sorted(problems)))
 
 
 def _reindex(options: Namespace) -> None:
@@ -188,6 +208,37 @@ def _reindex(options: Namespace) -> None:
     _lake(options).table().reindex()
 
 
+def _rebase(options: Namespace) -> None:
+    """Bring a lake into the shares of one day, without asking the vendor."""
+    spark, lake = _session(), _lake(options)
+    splits = spark.read.schema(schemas.SPLIT).parquet(options.splits)
+    if options.merge:
+        landed = spark.read.schema(schemas.LANDED_BAR).parquet(options.merge)
+        updates = normalise_bars(landed, keep=["seq", "fetched_at"])
+        n_months = rebasing.merge_across_splits(lake, updates, splits, options.day)
+    else:
+        n_months = rebasing.rebase_lake(lake, splits, options.day)
+    print(f"months restated: {n_months}")
+
+
+def _log(options: Namespace) -> None:
+    """Count the months that each write added, changed or emptied."""
+    changes = history.change_log(_lake(options), options.after_write)
+    for write, change, n_months in sorted(changes.groupBy("write", "change").count().collect()):
+        print(f"write {write}, months {change}: {n_months}")
+
+
+def _roll_back(options: Namespace) -> None:
+    """Undo the writes after a given one, such as a promotion that is not yet tidied."""
+    print(f"months restored: {history.roll_back(_lake(options), options.write)}")
+
+
+def _diff(options: Namespace) -> None:
+    """Store the bars and the columns in which a mirror differs from a lake."""
+    mirror = Lake(_session(), options.target, options.env)
+    write_table(differing_bars(_lake(options), mirror), options.output)
+
+
 def _promote(options: Namespace) -> None:
     """Publish the months of dev that lose no bar of production."""
     dev, prod = (Lake(_session(), options.root, env) for env in ("dev", "prod"))

@@ -13,6 +13,10 @@ class EmptyUniverseError(ValueError):
     """There are no tickers to store or to load."""
 
 
+class HistoryGoneError(RuntimeError):
+    """The files of an earlier state of a lake have been replaced or removed."""
+
+
 class MismatchError(RuntimeError):
     """Stored bars are not what their index, or the lake that they copy, says."""
 
@@ -21,6 +25,10 @@ class RowCountError(RuntimeError):
     """A job stored more or fewer rows than it read."""
 
 
+class UnknownBasisError(ValueError):
+    """Bars cannot be restated, because nothing says which splits they already reflect."""
+
+
 class VendorError(RuntimeError):
     """The vendor failed on a call that the job cannot do without."""
 

@@ -5,8 +5,11 @@ A sum ignores the order of the rows and how they lie in files, counts repeats, a
 the digest of a lake follows from those of its months. It shows accidents, not forgery.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from barlake import schemas
 from barlake.functions.numbers import nan_to_null
@@ -16,10 +19,10 @@ _LANE_BITS, _LANE_DIGITS = 32, 8
 _LANE_MASK = (1 << _LANE_BITS) - 1
 
 
-def digest_of_bars() -> Column:
-    """An aggregate over bars. NaN counts as null, and minus zero as zero."""
+def digest_of_bars(columns: Iterable[StructField] = schemas.BAR) -> Column:
+    """An aggregate over bars, or some of their columns. NaN counts as null, minus zero as zero."""
     fields = []
-    for field in schemas.BAR:
+    for field in columns:
         is_double = field.dataType == schemas.DOUBLE
         value = nan_to_null(field.name) + 0.0 if is_double else F.col(field.name)
         # Spark's hash skips nulls, so without the flag a value could move to a null column unseen.

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from barlake.errors import ConcurrentWriteError
+from barlake.errors import ConcurrentWriteError, HistoryGoneError
 from barlake.lake.layout import PARTITION
 from barlake.schemas import DATE, INT, LONG, STRING, TIMESTAMP, record
 from barlake.storage import child_names, read_named, write_marker, write_table
 
 # A month's bars are in the ``files`` of its folder, or else in a ``stage``. A month that is known
-# to have no bars has neither. ``fetched_on`` is the day up to which splits are applied, if known.
+# to have no bars has neither. ``fetched_on`` is the day on which the vendor served it, if known.
+# Splits are applied up to that day, or up to ``rebased_on`` if the lake has restated the month.
 ENTRY = record(
     ticker=STRING,
     year=INT,
@@ -33,6 +34,7 @@ ENTRY = record(
     n_bytes=LONG,
     digest=STRING,
     fetched_on=DATE,
+    rebased_on=DATE,
     files=ArrayType(STRING),
     stage=STRING,
 )
@@ -71,9 +73,7 @@ class MonthIndex:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self:
-        log = [Commit.parse(name) for name in child_names(spark, f"{folder}/published")]
-        start = max((i for i, commit in enumerate(log) if commit.kind == _WHOLE), default=0)
-        return cls(spark, folder, tuple(log[start:]))
+        return cls(spark, folder, _since_last_whole(_log(spark, folder)))
 
     @property
     def head(self) -> Commit:
@@ -93,6 +93,20 @@ class MonthIndex:
         """The entries that the last commit brought."""
         return self._read(self.commits[-1:]).drop("version")
 
+    def as_of(self, write: int) -> Self:
+        """The index as it stood before the write after this one. Write 0 is the start."""
+        if not 0 <= write <= self.head.write:
+            raise ValueError(f"write must be from 0 to {self.head.write}, got {write}")
+        log = [commit for commit in self._whole_log() if commit.write <= write]
+        return replace(self, commits=self._still_stored(_since_last_whole(log)))
+
+    def written_after(self, write: int) -> DataFrame:
+        """An ``ENTRY`` for each later write and each month that it brought, superseded ones too."""
+        log = [c for c in self._whole_log() if c.write > write and c.kind == _CHANGES]
+        rows = self._read(self._still_stored(tuple(log))).where(F.col("last_write") > write)
+        latest = F.max_by(F.struct(*ENTRY.names), "version").alias("entry")
+        return rows.groupBy(*PARTITION, "last_write").agg(latest).select("entry.*")
+
     def after_write(self, entries: DataFrame, batch_digest: str) -> Self:
         """Publish the months of a batch, with its number from 1 as their ``last_write``.
 
@@ -119,6 +133,15 @@ class MonthIndex:
     def _folded(self) -> Self:
         return self if len(self.commits) < _MAX_PARTS else self.replaced_by(self.entries)
 
+    def _whole_log(self) -> list[Commit]:
+        return [c for c in _log(self.spark, self.folder) if c.version <= self.head.version]
+
+    def _still_stored(self, commits: tuple[Commit, ...]) -> tuple[Commit, ...]:
+        stored = set(child_names(self.spark, f"{self.folder}/parts"))
+        if lost := [commit.write for commit in commits if commit.name not in stored]:
+            raise HistoryGoneError(f"{self.folder} no longer has the entries of write {lost[-1]}")
+        return commits
+
     def _read(self, commits: tuple[Commit, ...]) -> DataFrame:
         parts = [f"{self.folder}/parts/{commit.name}" for commit in commits]
         return read_named(self.spark, parts, _VERSIONED_ENTRY)
@@ -132,3 +155,12 @@ class MonthIndex:
         write_marker(self.spark, f"{self.folder}/published/{commit.name}")
         earlier = () if commit.kind == _WHOLE else self.commits
         return replace(self, commits=(*earlier, commit))
+
+
+def _log(spark: SparkSession, folder: str) -> list[Commit]:
+    return [Commit.parse(name) for name in child_names(spark, f"{folder}/published")]
+
+
+def _since_last_whole(log: list[Commit]) -> tuple[Commit, ...]:
+    start = max((i for i, commit in enumerate(log) if commit.kind == _WHOLE), default=0)
+    return tuple(log[start:])

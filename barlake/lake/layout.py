@@ -73,6 +73,16 @@ def in_waves(months: DataFrame, size: int = WAVE_MONTHS) -> Iterator[DataFrame]:
         yield numbered.where(F.floor((F.col("position") - 1) / size) == wave).drop("position")
 
 
+def in_ticker_waves(months: DataFrame, size: int = WAVE_MONTHS) -> Iterator[DataFrame]:
+    """Like :func:`in_waves`, but all of a ticker's months go with its first."""
+    first = F.min(F.struct("year", "month")).alias("first")
+    firsts = months.groupBy("ticker").agg(first).select("ticker", "first.*")
+    for wave in in_waves(months, size):
+        starting = wave.join(firsts, list(PARTITION), "left_semi").select("ticker")
+        if not starting.isEmpty():
+            yield months.join(starting, "ticker", "left_semi")
+
+
 def by_month(rows: DataFrame) -> DataFrame:
     """Bring each month's rows into one task. Rows without a key stay spread out."""
     partitions = shuffle_partitions(rows.sparkSession)

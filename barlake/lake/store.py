@@ -109,12 +109,17 @@ class Lake:
         self._finish_write()
         return size
 
-    def upsert_bars(self, updates: DataFrame, *, remember_seq: bool = False) -> None:
+    def upsert_bars(
+        self, updates: DataFrame, *, remember_seq: bool = False, rebased_on: date | None = None
+    ) -> None:
         """Merge new and corrected bars, leaving one row per time in the months they touch.
 
         An update replaces the stored bar whole, and among updates the highest ``seq`` wins. With
         ``remember_seq`` that number is stored too, and only a higher one replaces the bar, so that
         batches may come in any order. A merge without it leaves the stored numbers in force.
+
+        Values are stored as they come. ``rebasing.merge_across_splits`` first brings both sides
+        into the shares of one day, and passes that as ``rebased_on`` to be recorded.
         """
         seq = F.col("seq") if remember_seq else F.lit(None)
         incoming = latest_bars(updates.where(has_key())).withColumn("seq", seq).to(SEQUENCED_BAR)
@@ -126,6 +131,9 @@ class Lake:
         precedence = F.struct("seq" if remember_seq else is_update, REVISION)
         winners = [F.max_by(name, precedence).alias(name) for name in schemas.BAR_VALUES.names]
         merged = both.groupBy(*BAR_KEY).agg(*winners, F.max("seq").alias("seq"))
+        if rebased_on is not None:
+            months = incoming.select(*PARTITION).distinct().join(touched, list(PARTITION), "left")
+            touched = months.withColumn("rebased_on", F.lit(rebased_on))
         table.publish(merged, SEQUENCED_BAR, covers=touched)
         self._finish_write()
 

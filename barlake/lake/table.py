@@ -29,6 +29,7 @@ from barlake.operators.bars import REVISION, arrival_order, has_key
 from barlake.operators.joins import join_lookup
 from barlake.storage import (
     child_names,
+    missing_paths,
     own_folder,
     percent_decoded,
     read_named,
@@ -44,7 +45,8 @@ _STAGED_BAR = schemas.record(
 )
 
 # What the index knows of a month that its bars cannot tell.
-_HISTORY = ("last_write", "fetched_on")
+_HISTORY = ("last_write", "fetched_on", "rebased_on")
+_COVERED_MONTH = StructType([ENTRY[name] for name in (*PARTITION, "fetched_on", "rebased_on")])
 
 
 class BarTable:
@@ -73,14 +75,17 @@ class BarTable:
 
         The entries' file names are collected, since Spark needs the name of every file it scans.
         """
-        files, stages = [], set()
-        for *month, names, stage in entries.select(*PARTITION, "files", "stage").collect():
-            files += [f"{layout.folder_of(*month)}/{name}" for name in names or ()]
-            stages |= {stage} - {None}
+        files, stages = _files_and_stages(entries)
         bars = layout.scan_files(self.spark, self.path, files, schema)
         if not stages:
             return bars
-        return bars.unionByName(self._staged_bars(sorted(stages), entries).select(*bars.columns))
+        return bars.unionByName(self._staged_bars(stages, entries).select(*bars.columns))
+
+    def lost_paths(self, entries: DataFrame) -> list[str]:
+        """The files and stages that these entries name, but that are no longer there."""
+        files, stages = _files_and_stages(entries)
+        paths = [f"{self.path}/{file}" for file in files]
+        return missing_paths(self.spark, paths + [f"{self.stages_path}/{name}" for name in stages])
 
     def survey(self, months: DataFrame | None = None, skip_unreadable: bool = False) -> DataFrame:
         """Describe all month folders, or those of ``months``, by listing and reading them."""
@@ -105,8 +110,8 @@ class BarTable:
     ) -> tuple[int, int]:
         """Replace the months that ``bars`` touches, and count the stored and the rejected rows.
 
-        ``covers`` has distinct months, each with a ``fetched_on`` of its own. Those of them for
-        which the batch brings no bar become empty.
+        ``covers`` has distinct months, each with any ``fetched_on`` and ``rebased_on`` of its own.
+        Those of them for which the batch brings no bar become empty.
         """
         if self._lacks_its_index():
             self.reindex()
@@ -193,6 +198,14 @@ class BarTable:
         return sorted(row.stage for row in stages.collect())
 
 
+def _files_and_stages(entries: DataFrame) -> tuple[list[str], list[str]]:
+    files, stages = [], set()
+    for *month, names, stage in entries.select(*PARTITION, "files", "stage").collect():
+        files += [f"{layout.folder_of(*month)}/{name}" for name in names or ()]
+        stages |= {stage} - {None}
+    return files, sorted(stages)
+
+
 def _contents() -> list[Column]:
     return [
         F.count("*").alias("n_bars"),
@@ -217,5 +230,5 @@ def _with_coverage(entries: DataFrame, day: date | None, covers: DataFrame | Non
     fetched_on = F.lit(day).cast("date")
     if covers is None:
         return entries.withColumn("fetched_on", fetched_on)
-    both = entries.join(covers.select(*PARTITION, "fetched_on"), _MONTH, "full")
+    both = entries.join(covers.to(_COVERED_MONTH), _MONTH, "full")
     return both.withColumn("fetched_on", F.coalesce("fetched_on", fetched_on)).fillna({"n_bars": 0})

@@ -54,11 +54,23 @@ def rebase_bars(bars: DataFrame, splits: DataFrame) -> DataFrame:
     return _rescaled(with_split_factor(latest_bars(bars), splits, after=utc_date("fetched_at")))
 
 
+def restate_bars(bars: DataFrame, splits: DataFrame, basis: Column, target: Column) -> DataFrame:
+    """Turn bars in the shares of the day ``basis`` into those of an earlier or later ``target``.
+
+    A bar without a basis stays as it is. Other columns are kept.
+    """
+    days = {"after": F.least(basis, target), "through": F.greatest(basis, target)}
+    factor = F.when(basis > target, F.try_divide(F.lit(1.0), "factor")).otherwise(F.col("factor"))
+    return with_split_factor(bars, splits, **days).withColumns(_scaled(factor)).drop("factor")
+
+
 def _rescaled(bars: DataFrame) -> DataFrame:
-    factor = F.col("factor")
+    return bars.withColumns(_scaled(F.col("factor"))).select(*schemas.BAR.names, "factor")
+
+
+def _scaled(factor: Column) -> dict[str, Column]:
     prices = {name: F.col(name) * factor for name in (*schemas.PRICE_COLUMNS, "vwap")}
-    rescaled = bars.withColumns({**prices, "volume": F.try_divide("volume", factor)})
-    return rescaled.select(*schemas.BAR.names, "factor")
+    return {**prices, "volume": F.try_divide("volume", factor)}
 
 
 def split_jumps(closes: DataFrame, splits: DataFrame) -> DataFrame:

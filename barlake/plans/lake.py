@@ -10,8 +10,9 @@ from barlake import schemas
 from barlake.functions.dates import DayRange
 from barlake.functions.literals import local_frame
 from barlake.functions.widths import BarWidth
-from barlake.lake import export, layout, maintenance, mirror
+from barlake.lake import differences, export, history, layout, maintenance, mirror, rebasing
 from barlake.lake.daily_table import DailyTable
+from barlake.lake.store import Lake
 from barlake.operators.bars import BAR_KEY, REVISION, has_key, latest_bars
 from barlake.operators.joins import join_lookup, only_tickers
 from barlake.operators.ranking import with_position
@@ -128,11 +129,59 @@ def lake_compare_envs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_sync_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find by digests the months in which a mirror has missed the updates, and repair them."""
-    history = landed_bars(spark, data_dir)
+    return mirror.sync_mirror(*_lake_and_stale_mirror(spark, data_dir)).months
+
+
+def lake_locate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Narrow down, from months to days to bars and columns, what a stale mirror has wrong."""
+    return differences.differing_bars(*_lake_and_stale_mirror(spark, data_dir))
+
+
+def _lake_and_stale_mirror(spark: SparkSession, data_dir: str) -> tuple[Lake, Lake]:
+    earlier = landed_bars(spark, data_dir)
     updates = latest_bars(landed_bars(spark, data_dir, "bar_updates"))
-    untouched = join_lookup(history, updates.select(*BAR_KEY), BAR_KEY, "left_anti")
-    primary = inputs.lake_of(untouched.unionByName(updates))
-    return mirror.sync_mirror(primary, inputs.lake_of(history)).months
+    untouched = join_lookup(earlier, updates.select(*BAR_KEY), BAR_KEY, "left_anti")
+    return inputs.lake_of(untouched.unionByName(updates)), inputs.lake_of(earlier)
+
+
+def lake_merge_across_splits(
+    spark: SparkSession, data_dir: str, loaded_on: str = "2024-02-15", merged_on: str = "2024-07-08"
+) -> DataFrame:
+    """Store the history in one day's shares, merge the updates in a later day's, and read it all.
+
+    The months of tickers that split in between are restated in the lake, with no vendor call.
+    """
+    lake, splits = inputs.new_lake(spark), read_table(spark, data_dir, "splits")
+    for name, day in (("raw_bars", loaded_on), ("bar_updates", merged_on)):
+        rebasing.merge_across_splits(lake, landed_bars(spark, data_dir, name), splits, day)
+    return lake.scan().select(*schemas.BAR.names)
+
+
+def lake_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a lake, merge the updates, and tell from its index what each write did to each month."""
+    lake = inputs.lake_of(latest_bars(landed_bars(spark, data_dir)))
+    lake.upsert_bars(landed_bars(spark, data_dir, "bar_updates"))
+    return history.change_log(lake)
+
+
+def lake_roll_back(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overwrite whole months with the updates' fragments, undo that, and count each month's bars.
+
+    Both counts come from ordinary reads, the second after a tidy.
+    """
+    lake = replace(inputs.lake_of(landed_bars(spark, data_dir)), defer_tidy=True)
+    sound = history.last_write(lake)
+    lake.write_bars(landed_bars(spark, data_dir, "bar_updates"))
+    overwritten = checkpointed(lake.scan().groupBy(*layout.PARTITION).count())
+    history.roll_back(lake, sound)
+    lake.tidy()
+    restored = maintenance.inventory(lake.scan(), layout.PARTITION, maintenance.total_volume())
+    return overwritten.join(restored, list(layout.PARTITION), "full").select(
+        *layout.PARTITION,
+        F.zeroifnull("count").alias("n_overwritten"),
+        F.zeroifnull("n_bars").alias("n_restored"),
+        F.zeroifnull("volume").alias("volume_restored"),
+    )
 
 
 def lake_export_plain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The results of the lake jobs in DuckDB SQL."""
 
+from barlake import schemas
 from barlake.plans.inputs_sql import (
     BAR_COLUMNS,
     BY_DAY,
@@ -15,6 +16,7 @@ from barlake.plans.inputs_sql import (
     VALUE_COLUMNS,
     daily_closes,
     normalised,
+    split_factor,
 )
 
 LAKE_WRITE_BARS_SQL = f"""
@@ -86,18 +88,19 @@ WITH rebuilt AS (
 SELECT rebuilt.*, earlier.close AS old_close
 FROM rebuilt LEFT JOIN {daily_closes(LATEST_STORED_BARS)} earlier USING (ticker, trade_date)"""
 
-# Everything but the digests, whose form is the library's own.
-MIRROR_STATUS_SQL = f"""
-WITH copies AS (
+_LAKE_AND_STALE_MIRROR = f"""(
     SELECT {BAR_COLUMNS}, true AS in_primary FROM {LATEST_UPDATES}
     UNION ALL
     SELECT {BAR_COLUMNS}, true FROM {STORED_BARS}
     ANTI JOIN {LATEST_UPDATES} USING (ticker, timestamp)
     UNION ALL
-    SELECT {BAR_COLUMNS}, false FROM {STORED_BARS}),
-counted AS (
+    SELECT {BAR_COLUMNS}, false FROM {STORED_BARS})"""
+
+# Everything but the digests, whose form is the library's own.
+MIRROR_STATUS_SQL = f"""
+WITH counted AS (
     SELECT {BAR_COLUMNS}, count(*) FILTER (in_primary) AS ours, count(*) - ours AS theirs
-    FROM copies GROUP BY {BAR_COLUMNS})
+    FROM {_LAKE_AND_STALE_MIRROR} GROUP BY {BAR_COLUMNS})
 SELECT ticker, {MONTH_COLUMNS},
        if(sum(theirs) = 0, 'missing', if(bool_and(ours = theirs), 'same', 'changed')) AS status,
        CAST(sum(ours) AS BIGINT) AS n_primary, CAST(sum(theirs) AS BIGINT) AS n_mirror
@@ -113,3 +116,55 @@ SELECT 'prod/bars/hourly/ticker=' || array_to_string([
 FROM {STORED_BARS} GROUP BY path
 UNION ALL
 SELECT 'prod/dim/tickers.parquet', count(*), NULL, NULL, NULL FROM {DIM} HAVING count(*) > 0"""
+
+
+def _sides_differ(value: str) -> str:
+    values = f"list({value} ORDER BY {value})"
+    return f"{values} FILTER (in_primary) IS DISTINCT FROM {values} FILTER (NOT in_primary)"
+
+
+_DIFFERING_FIELDS = ", ".join(
+    f"if({_sides_differ(name)}, '{name}', NULL)" for name in schemas.BAR_VALUES.names
+)
+
+LAKE_LOCATE_CHANGES_SQL = f"""
+SELECT ticker, timestamp,
+       if(bool_and(in_primary), 'missing', if(bool_or(in_primary), 'changed', 'surplus')) AS status,
+       count(*) FILTER (in_primary) AS n_primary, count(*) - n_primary AS n_mirror,
+       if(n_primary = n_mirror, concat_ws(',', {_DIFFERING_FIELDS}), NULL) AS fields
+FROM {_LAKE_AND_STALE_MIRROR} GROUP BY ticker, timestamp
+HAVING {_sides_differ(f"struct_pack({VALUE_COLUMNS})")}"""
+
+LAKE_MERGE_ACROSS_SPLITS_SQL = f"""
+WITH factored AS (
+    SELECT *, {split_factor("b.ticker", "DATE '2024-07-08'")}
+              / {split_factor("b.ticker", "b.fetched_on")} AS f
+    FROM {MERGED_BARS} b)
+SELECT ticker, timestamp, open * f AS open, high * f AS high, low * f AS low, close * f AS close,
+       volume / f AS volume, vwap * f AS vwap, transactions
+FROM factored"""
+
+LAKE_CHANGE_LOG_SQL = f"""
+WITH stored AS (SELECT ticker, timestamp, row({VALUE_COLUMNS}) AS was FROM {LATEST_STORED_BARS}),
+updates AS (SELECT ticker, timestamp, row({VALUE_COLUMNS}) AS becomes FROM {LATEST_UPDATES}),
+months AS (
+    SELECT ticker, {MONTH_COLUMNS}, count(stored.ticker) AS n_stored, count(*) AS n_merged,
+           bool_or(was IS DISTINCT FROM becomes) FILTER (updates.ticker IS NOT NULL) AS differs
+    FROM stored FULL JOIN updates USING (ticker, timestamp) GROUP BY 1, 2, 3)
+SELECT 1 AS write, ticker, year, month, 'added' AS change, 0 AS n_before, n_stored AS n_after
+FROM months WHERE n_stored > 0
+UNION ALL
+SELECT 1 + CAST(EXISTS (FROM stored) AS INT), ticker, year, month,
+       if(n_stored = 0, 'added', if(differs, 'changed', 'same')), n_stored, n_merged
+FROM months WHERE differs IS NOT NULL"""
+
+LAKE_ROLL_BACK_SQL = f"""
+WITH earlier AS (
+    SELECT ticker, {MONTH_COLUMNS}, count(*) AS n, sum(volume) FILTER (isfinite(volume)) AS total
+    FROM {STORED_BARS} GROUP BY ALL),
+later AS (
+    SELECT ticker, {MONTH_COLUMNS}, count(*) AS n
+    FROM {normalised("bar_updates")} WHERE timestamp IS NOT NULL AND ticker <> '' GROUP BY ALL)
+SELECT ticker, year, month, coalesce(later.n, earlier.n) AS n_overwritten,
+       coalesce(earlier.n, 0) AS n_restored, coalesce(total, 0) AS volume_restored
+FROM earlier FULL JOIN later USING (ticker, year, month)"""

@@ -204,6 +204,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(_existing(spark, [path]))
 
 
+def missing_paths(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    return sorted(set(paths) - set(_existing(spark, paths)))
+
+
 def _look_up(spark: SparkSession, paths: Sequence[str], ask: Callable) -> list:
     """``ask(file_system, location)`` for paths on one file system, several at a time.
 
