@@ -40,15 +40,17 @@ def needed_months(
     The ``reason`` is one of:
 
     - ``unfetched``: no fetch of the month is recorded. One that gave no bars does count.
-    - ``stale``: the ticker has split after the month's fetch day, and not after today.
+    - ``stale``: the ticker has split after the month's fetch day, and not after today. So is a
+      month that the lake restated for a day before that split, or for one that is yet to come.
     - ``incomplete``: it was fetched on an earlier day, and had not ended then or is the ticker's
       last, which a backfill may have cut short.
     """
     days = DayRange.of(start, today)
     calendar = months_between(F.lit(days.first.replace(day=1)), F.lit(days.last))
     wanted = tickers.select("ticker").distinct().withColumn("month", F.explode(calendar))
-    recorded = lake.table().entries().select("ticker", month_start().alias("month"), "fetched_on")
-    month, fetched_on = F.col("month"), F.col("fetched_on")
+    month, fetched_on, rebased_on = F.col("month"), F.col("fetched_on"), F.col("rebased_on")
+    entries = lake.table().entries()
+    recorded = entries.select("ticker", month_start().alias("month"), fetched_on, rebased_on)
     is_last = month == F.max(month).over(Window.partitionBy("ticker"))
     last_splits = (
         split_ratios(splits)
@@ -59,7 +61,7 @@ def needed_months(
     was_open = (fetched_on <= F.last_day(month)) | F.col("is_last")
     reason = (
         F.when(fetched_on.isNull(), UNFETCHED)
-        .when(F.col("last_split") > fetched_on, STALE)
+        .when((F.col("last_split") > F.least(fetched_on, rebased_on)) | (rebased_on > today), STALE)
         .when(was_open & (fetched_on < today), INCOMPLETE)
     )
     return (

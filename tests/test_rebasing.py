@@ -67,6 +67,17 @@ def test_a_crash_leaves_no_ticker_half_restated_and_no_split_applied_twice(
     assert rows(wanted, "reason") == [("stale",), ("stale",), ("unfetched",)]
 
 
+def test_a_top_up_knows_months_that_were_restated_for_another_day(spark, filled, splits):
+    def reasons(ticker: str) -> set[tuple]:
+        tickers = ticker_table(spark, [ticker])
+        return set(rows(needed_months(filled, tickers, splits, "2024-01-01", FETCHED_ON), "reason"))
+
+    assert reasons("PLAIN") == reasons("A") == {("unfetched",)}
+    for ticker, basis in (("PLAIN", "2024-02-29"), ("A", "2024-03-05")):
+        rebase_lake(replace(filled, defer_tidy=True), splits, basis)
+        assert reasons(ticker) == {("stale",), ("unfetched",)}
+
+
 def test_a_merge_brings_both_sides_onto_one_basis_which_a_mirror_keeps(
     spark, filled, splits, tmp_path, capsys
 ):
