@@ -4,10 +4,11 @@ splits files of any size over tasks.
 
 import base64
 import hashlib
+import logging
 import math
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from urllib.parse import quote
 
@@ -32,6 +33,11 @@ from barlake.operators.joins import join_lookup
 from barlake.schemas import INT, LONG, STRING, record
 from barlake.storage import hadoop_path, literal_path
 
+logger = logging.getLogger(__name__)
+
+# Opens a file for reading in ranges, given its URI as Spark lists it. It is called in tasks.
+Opener = Callable[[str], pa.NativeFile]
+
 RESPONSE, REVISIT, DAMAGED = "response", "revisit", "damaged"
 
 RECORD = record(
@@ -64,6 +70,7 @@ _BATCH_BYTES = 4 << 20
 
 # The schemes that Arrow can read in ranges, and what it calls them.
 _ARROW_SCHEMES = {"file": "file", "s3": "s3", "s3a": "s3", "gs": "gs", "hdfs": "hdfs"}
+_CANNOT_OPEN = (OSError, pa.ArrowException)
 
 
 def write_warc(
@@ -114,14 +121,29 @@ def write_warc(
     _name_as_archives(spark, path)
 
 
+def open_with_arrow(path: str) -> pa.NativeFile:
+    """The default :data:`Opener`. Arrow finds its own credentials, and not those of the session."""
+    scheme, _, rest = path.partition(":")
+    if scheme not in _ARROW_SCHEMES:
+        raise OSError(f"Arrow has no file system for {scheme}")
+    file_system, location = FileSystem.from_uri(f"{_ARROW_SCHEMES[scheme]}:{quote(rest, ':/@')}")
+    return file_system.open_input_file(location)
+
+
 def read_warc(
-    spark: SparkSession, path: str, *, range_bytes: int | None = None, strict: bool = True
+    spark: SparkSession,
+    path: str,
+    *,
+    range_bytes: int | None = None,
+    strict: bool = True,
+    opener: Opener = open_with_arrow,
 ) -> DataFrame:
     """A ``RECORD`` for each record of the ``.warc.gz`` files in and below a folder.
 
     Files are cut into ranges of ``range_bytes``, by default Spark's split size, and a task owns the
-    records that start in its ranges. Tasks open the files through Arrow. On a file system that it
-    does not know, Spark reads each file whole instead, which limits files to 2 GB.
+    records that start in its ranges. Tasks open the files with ``opener``, so any storage that can
+    seek can be split. One task tries it first. If that fails, as for want of a client or of
+    credentials, a warning says why and Spark reads each file whole, which limits files to 2 GB.
 
     The payload of an HTTP message is its body as transferred. ``payload_bytes`` and
     ``payload_digest``, a SHA-1 in base 32, are computed from it. A revisit has no payload, and
@@ -131,15 +153,19 @@ def read_warc(
     """
     options = {"pathGlobFilter": f"*{_SUFFIX}", "recursiveFileLookup": True}
     files = spark.read.load(literal_path(path), "binaryFile", **options)
-    range_bytes = range_bytes or spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    if hadoop_path(spark, path)[0].getUri().getScheme() in _ARROW_SCHEMES:
-        pieces = _byte_ranges(files, range_bytes)
-    else:
+    if range_bytes is None:
+        range_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if range_bytes < 1:
+        raise ValueError(f"range_bytes must be positive, got {range_bytes}")
+    if obstacle := _obstacle_to_ranges(files, opener):
+        logger.warning("the archives in %s are read whole: %s", path, obstacle)
         pieces = files.selectExpr("path", "0 AS start", "length AS end", "content")
+    else:
+        pieces = _byte_ranges(files, range_bytes)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owned = (piece for batch in batches for piece in batch.to_pylist())
-        return in_bursts(_batched(row for piece in owned for row in _rows(strict, **piece)))
+        owned = (piece for batch in batches for piece in batch.to_struct_array())
+        return in_bursts(_batched(row for piece in owned for row in _rows(piece, opener, strict)))
 
     return pieces.mapInArrow(read, RECORD)
 
@@ -237,16 +263,26 @@ def _byte_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
     return ranges.repartition(max(n_ranges, files.sparkSession.sparkContext.defaultParallelism))
 
 
-def _open(path: str) -> pa.NativeFile:
-    scheme, _, rest = path.partition(":")
-    file_system, location = FileSystem.from_uri(f"{_ARROW_SCHEMES[scheme]}:{quote(rest, ':/@')}")
-    return file_system.open_input_file(location)
+def _obstacle_to_ranges(files: DataFrame, opener: Opener) -> str | None:
+    """Why a task cannot read from one of the files. The driver's own access would prove nothing."""
+
+    def attempt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            try:
+                with opener(path) as file:
+                    file.read_at(1, 0)
+            except _CANNOT_OPEN as error:
+                yield pa.record_batch({"obstacle": [repr(error)]})
+
+    one_file = files.where("length > 0").select("path").limit(1)
+    failure = one_file.mapInArrow(attempt, "obstacle string").first()
+    return failure and failure.obstacle
 
 
-def _rows(
-    strict: bool, path: str, start: int, end: int, content: bytes | None = None
-) -> Iterator[dict]:
-    with _open(path) if content is None else pa.BufferReader(content) as file:
+def _rows(piece: pa.StructScalar, opener: Opener, strict: bool) -> Iterator[dict]:
+    path, start, end = (piece[name].as_py() for name in ("path", "start", "end"))
+    content = piece.get("content")
+    with opener(path) if content is None else pa.BufferReader(content.as_buffer()) as file:
         for found in Archive(file).records(start, end):
             place = {"file": path, "offset": found.offset, "length": found.end - found.offset}
             if found.block is not None:

@@ -107,6 +107,30 @@ def test_a_file_system_that_only_spark_knows(spark, remote_root):
     assert found == [(0, b"a", 1), (1, b"b", 1), (2, None, 1)]
 
 
+def test_an_opener_splits_files_on_storage_that_arrow_does_not_know(spark, remote_root, tmp_path):
+    def opener(path: str) -> pa.NativeFile:
+        return pa.PythonFile(open(path.replace(remote_root, str(tmp_path)), "rb"))
+
+    blocks = [prose(n, 300).encode() for n in range(100)]
+    (tmp_path / "one.warc.gz").write_bytes(b"".join(map(resource, blocks)))
+    records = read_warc(spark, remote_root, range_bytes=5_000, opener=opener)
+    assert [block for _, block in rows(records, "offset", "payload")] == blocks
+    assert records.selectExpr("spark_partition_id()").distinct().count() > 4
+    with pytest.raises(ValueError, match="range_bytes must be positive"):
+        read_warc(spark, remote_root, range_bytes=0)
+
+
+def test_files_that_tasks_may_not_open_are_read_by_spark(spark, tmp_path, caplog):
+    def opener(_path: str) -> pa.NativeFile:
+        raise PermissionError("only the session has the credentials")
+
+    (tmp_path / "one.warc.gz").write_bytes(resource(b"first") + resource(b"second"))
+    (tmp_path / "empty.warc.gz").touch()
+    records = read_warc(spark, str(tmp_path), opener=opener)
+    assert rows(records, "payload") == [(b"first",), (b"second",)]
+    assert "are read whole: PermissionError" in caplog.text
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_warc(pages(spark, []), str(tmp_path / "warc"))
     assert read_warc(spark, str(tmp_path / "warc")).isEmpty()
