@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import exchange_date
-from barlake.lake import layout
+from barlake.lake import history, layout
 from barlake.lake.journal import Journal
 from barlake.lake.store import Lake
 from barlake.operators.bars import by_day, daily_closes, has_key, return_since
@@ -52,24 +52,44 @@ class DailyTable:
 
         After a stop at any point, or after none, another call with the same updates is safe.
         """
+        self.lake.upsert_bars(updates)
+        trade_date = exchange_date("timestamp").alias("trade_date")
+        self._update(updates.where(has_key()).select("ticker", trade_date))
+
+    def catch_up(self, after_write: int) -> int:
+        """Follow all that happened to the lake after a write, and return the number of its last.
+
+        The lake's log names the months, so top-ups, promotions, restatements and rollbacks all
+        count, and no other month is read. Pass the result next time; a lower number is safe too.
+        """
+        last = history.last_write(self.lake)
+        changes = history.change_log(self.lake, after_write).where(F.col("change") != history.SAME)
+        first = layout.month_start()
+        # A UTC month starts on the evening of the exchange date before it.
+        offsets = F.sequence(F.lit(-1), F.day(F.last_day(first)) - 1)
+        days = F.explode(F.transform(offsets, lambda offset: F.date_add(first, offset)))
+        self._update(changes.select("ticker", days.alias("trade_date")))
+        return last
+
+    def _update(self, touched: DataFrame) -> None:
+        """Take the closes of these tickers and dates anew, with the features that they reach."""
         journal = Journal(self.lake.spark, f"{self.path}_journal", self._write)
         journal.recover()
-        self.lake.upsert_bars(updates)
-        news = checkpointed(self._touched_closes(updates))
+        news = checkpointed(self._closes_of(touched.distinct()))
         since = news.groupBy("ticker").agg(F.min("trade_date").alias("since"))
         old = self._history(since)
 
-        closes = old.select(*news.columns).join(news, _DAY, "left_anti").unionByName(news)
+        kept = old.select(*news.columns).join(news, _DAY, "left_anti")
+        lost = news.where(F.isnull("close")).join(old, _DAY, "left_semi")
+        closes = kept.unionByName(news.dropna(subset="close")).unionByName(lost)
         is_reached = F.col("trade_date") >= F.col("since")
         reached = self._with_features(closes).join(since, "ticker").where(is_reached)
         earlier = old.join(since, "ticker").where(~is_reached)
         new = checkpointed(earlier.unionByName(reached).select(*old.columns))
         journal.commit(new.join(new.subtract(old), _PARTITION, "left_semi"))
 
-    def _touched_closes(self, updates: DataFrame) -> DataFrame:
-        """The lake's close, or null, of each date that has an update."""
-        trade_date = exchange_date("timestamp").alias("trade_date")
-        touched = updates.where(has_key()).select("ticker", trade_date).distinct()
+    def _closes_of(self, touched: DataFrame) -> DataFrame:
+        """The lake's close, or null, for each ticker and date."""
         # An exchange date ends on the next UTC day.
         utc_days = touched.withColumn("day", F.explode(F.expr("array(trade_date, trade_date + 1)")))
         months = utc_days.withColumns({"year": F.year("day"), "month": F.month("day")})

@@ -4,7 +4,8 @@ Both sides are merged in the order of ticker and time, and each left row takes t
 before it, so no pairs of rows are formed. To keep a busy ticker out of a single task, a sample of
 both sides cuts that order into shared ranges of about equal size. A range that starts within a
 ticker is also handed the ticker's last right row from the ranges before it. Each row is shuffled
-once, and only the cuts, a few for each shuffle partition, pass through the driver.
+once, and only the cuts, a few for each shuffle partition, pass through the driver. A forward join
+is the same with time reversed.
 """
 
 from datetime import timedelta
@@ -31,19 +32,22 @@ def asof_join_by_time(
     left_time: str,
     right_time: str,
     *,
+    forward: bool = False,
     strict: bool = False,
     tolerance: timedelta | None = None,
 ) -> DataFrame:
     """Add to each left row its ticker's latest right row at or before its time.
 
-    With ``strict``, the right row must be earlier. With a ``tolerance``, it must be no older than
-    that. The row is taken whole, nulls included. A left row without a match, a time or a ticker
-    gets nulls. ``right`` must have one row per ticker and time, and share no other column name.
+    With ``forward``, it is the earliest at or after that time instead. With ``strict``, the two
+    times must differ, and with a ``tolerance`` by no more than that. The row is taken whole, nulls
+    included. A left row without a match, a time or a ticker gets nulls. ``right`` must have one
+    row per ticker and time, and share no other column name.
     """
     if shared := set(left.columns) & set(right.columns) - {"ticker"}:
         raise ValueError(f"both sides have the columns {sorted(shared)}")
-    questions = _keyed(left, "left", left_time, not strict, F.xxhash64(*left.columns))
-    answers = _keyed(right.dropna(subset=["ticker", right_time]), "right", right_time, strict)
+    sign, timed = -1 if forward else 1, right.dropna(subset=["ticker", right_time])
+    questions = _keyed(left, "left", left_time, not strict, F.xxhash64(*left.columns), sign=sign)
+    answers = _keyed(timed, "right", right_time, strict, sign=sign)
     cuts = range_cuts(questions.select("key").union(answers.select("key")))
     questions, answers = (side.withColumn("range", range_of(cuts)) for side in (questions, answers))
 
@@ -54,7 +58,7 @@ def asof_join_by_time(
         .where(F.col("left").isNotNull())
     )
     if tolerance is not None:
-        age = F.col("key.time") - F.unix_micros(F.col("match")[right_time])
+        age = F.col("key.time") - sign * F.unix_micros(F.col("match")[right_time])
         is_recent = age <= tolerance // timedelta(microseconds=1)
         matched = matched.withColumn("match", F.when(is_recent, F.col("match")))
     return matched.select("key.ticker", "left.*", "match.*")
@@ -83,9 +87,9 @@ def range_of(cuts: list[dict]) -> Column:
 
 
 def _keyed(
-    rows: DataFrame, side: str, time: str, comes_last: bool, tie: Column | int = 0
+    rows: DataFrame, side: str, time: str, comes_last: bool, tie: Column | int = 0, sign: int = 1
 ) -> DataFrame:
-    key = F.struct("ticker", F.unix_micros(time), F.lit(comes_last), F.lit(tie)).cast(_KEY)
+    key = F.struct("ticker", sign * F.unix_micros(time), F.lit(comes_last), F.lit(tie)).cast(_KEY)
     return rows.select(key.alias("key"), F.struct(*rows.drop("ticker").columns).alias(side))
 
 

@@ -1,8 +1,8 @@
-"""Marking fills against the prices that a signal could have seen before them."""
+"""Marking fills against the prices that a signal could have seen, and those that followed."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import exchange_date, utc_date
@@ -29,24 +29,56 @@ def mark_trades(
     trade's own day. ``price_ratio`` is the price over that. All three are null if there is no such
     bar, or if it ended more than ``max_age`` before the trade.
     """
-    end = F.timestamp_micros(F.unix_micros("timestamp") + bar_length // timedelta(microseconds=1))
-    closes = latest_bars(priced_bars(bars)).select(
+    closes = _closes(bars, bar_length)
+    marked = asof_join_by_time(_counted(trades), closes, "timestamp", "bar_end", tolerance=max_age)
+    priced = _with_reference_price(marked, splits)
+    return priced.withColumn("price_ratio", F.try_divide("price", "reference_price"))
+
+
+def mark_out_trades(
+    trades: DataFrame,
+    bars: DataFrame,
+    splits: DataFrame,
+    horizon: timedelta,
+    *,
+    bar_length: timedelta = timedelta(hours=1),
+    max_wait: timedelta | None = None,
+) -> DataFrame:
+    """Each counted trade with the first usable close that comes ``horizon`` or more after it.
+
+    ``bar_time`` and ``reference_price`` are as in :func:`mark_trades`, so a split within the
+    horizon is no gain or loss. ``markout`` is what a buyer had made by then, as a share of the
+    price. All three are null if no such close comes, or none within a further ``max_wait``.
+    """
+    due = _counted(trades).withColumn("due", _later_by(horizon))
+    closes = _closes(bars, bar_length)
+    marked = asof_join_by_time(due, closes, "due", "bar_end", forward=True, tolerance=max_wait)
+    priced = _with_reference_price(marked, splits)
+    return priced.withColumn("markout", F.col("reference_price") / F.col("price") - 1)
+
+
+def _counted(trades: DataFrame) -> DataFrame:
+    return valid_trades(trades).select(*_TRADE).distinct()
+
+
+def _later_by(span: timedelta) -> Column:
+    return F.timestamp_micros(F.unix_micros("timestamp") + span // timedelta(microseconds=1))
+
+
+def _closes(bars: DataFrame, bar_length: timedelta) -> DataFrame:
+    return latest_bars(priced_bars(bars)).select(
         "ticker",
         F.col("timestamp").alias("bar_time"),
-        end.alias("bar_end"),
+        _later_by(bar_length).alias("bar_end"),
         "close",
         utc_date("fetched_at").alias("fetched_on"),
     )
-    counted = valid_trades(trades).select(*_TRADE).distinct()
-    marked = asof_join_by_time(counted, closes, "timestamp", "bar_end", tolerance=max_age)
 
+
+def _with_reference_price(marked: DataFrame, splits: DataFrame) -> DataFrame:
     traded_on, fetched_on, factor = exchange_date("timestamp"), F.col("fetched_on"), F.col("factor")
     days = {"after": F.least(traded_on, fetched_on), "through": F.greatest(traded_on, fetched_on)}
     close = F.col("close")
     reference = F.when(traded_on >= fetched_on, close * factor).otherwise(close / factor)
-    return with_split_factor(marked, splits, **days).select(
-        *_TRADE,
-        "bar_time",
-        reference.alias("reference_price"),
-        F.try_divide("price", reference).alias("price_ratio"),
-    )
+    factored = with_split_factor(marked, splits, **days)
+    return factored.select(*_TRADE, "bar_time", reference.alias("reference_price"))

@@ -1,13 +1,14 @@
 """Jobs that build, widen, adjust and summarise bars."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.functions.widths import HOURLY, BarWidth
 from barlake.operators import profile, resample, splits
 from barlake.operators.bars import first_bars
-from barlake.operators.marks import mark_trades
+from barlake.operators.marks import mark_out_trades, mark_trades
 from barlake.operators.sessions import forward_fill
 from barlake.plans import inputs
 from barlake.sources.tables import landed_bars, read_table
@@ -41,6 +42,15 @@ def mark_trades_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_trades(trades, landed_bars(spark, data_dir), stock_splits)
 
 
+def trade_markouts(
+    spark: SparkSession, data_dir: str, hours: int = 24, max_wait_days: int = 4
+) -> DataFrame:
+    """How far the price had moved a day after each trade, by the next close and net of splits."""
+    trades, stock_splits = (read_table(spark, data_dir, name) for name in ("trades", "splits"))
+    spans = {"horizon": timedelta(hours=hours), "max_wait": timedelta(days=max_wait_days)}
+    return mark_out_trades(trades, landed_bars(spark, data_dir), stock_splits, **spans)
+
+
 def resample_bars_fixed(
     spark: SparkSession, data_dir: str, timespan: str = "hour", multiplier: int = 4
 ) -> DataFrame:

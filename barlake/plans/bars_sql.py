@@ -124,3 +124,16 @@ restated AS (
                  / {split_factor("m.ticker", "m.fetched_on")} AS reference_price
     FROM marked m)
 SELECT *, price / reference_price AS price_ratio FROM restated"""
+
+TRADE_MARKOUTS_SQL = f"""
+WITH marked AS (
+    SELECT t.*, if(b.timestamp <= traded_at + INTERVAL '4 days 23 hours', b.timestamp, NULL) AS bar,
+           if(bar IS NULL, NULL, b.close) AS close, fetched_on, {exchange_date("traded_at")} AS day
+    FROM {TRADES} t ASOF LEFT JOIN {HOURLY_CLOSES} b
+      ON t.ticker = b.ticker AND t.traded_at + INTERVAL 23 HOUR <= b.timestamp),
+restated AS (
+    SELECT trade_id, ticker, traded_at AS timestamp, price, bar AS bar_time,
+           close * {split_factor("m.ticker", "m.day")}
+                 / {split_factor("m.ticker", "m.fetched_on")} AS reference_price
+    FROM marked m)
+SELECT *, reference_price / price - 1 AS markout FROM restated"""

@@ -202,3 +202,13 @@ def refresh_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     old = checkpointed(table.read().select("ticker", "trade_date", old_close))
     table.refresh(landed_bars(spark, data_dir, "bar_updates"))
     return table.read().join(old, ["ticker", "trade_date"], "left")
+
+
+def catch_up_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace months under a stored table of daily features, which then follows the lake's log."""
+    table = DailyTable(inputs.lake_of(latest_bars(landed_bars(spark, data_dir))))
+    seen = history.last_write(table.lake)
+    table.build()
+    table.lake.write_bars(latest_bars(landed_bars(spark, data_dir, "bar_updates")))
+    table.catch_up(seen)
+    return table.read()

@@ -168,3 +168,13 @@ later AS (
 SELECT ticker, year, month, coalesce(later.n, earlier.n) AS n_overwritten,
        coalesce(earlier.n, 0) AS n_restored, coalesce(total, 0) AS volume_restored
 FROM earlier FULL JOIN later USING (ticker, year, month)"""
+
+_OVERWRITTEN_BARS = f"""(
+    SELECT * FROM (
+        SELECT *, 1 AS write FROM {LATEST_STORED_BARS} UNION ALL SELECT *, 2 FROM {LATEST_UPDATES})
+    QUALIFY write = max(write) OVER (PARTITION BY ticker, {MONTH_START}))"""
+
+CATCH_UP_DAILY_FEATURES_SQL = f"""
+SELECT *, close / lag(close) OVER days - 1 AS daily_return,
+       close / lag(close, 20) OVER days - 1 AS momentum
+FROM {daily_closes(_OVERWRITTEN_BARS)} WINDOW days AS ({BY_DAY})"""

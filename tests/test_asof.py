@@ -34,16 +34,18 @@ def sides() -> tuple[list[tuple], list[tuple]]:
 
 @pytest.mark.usefixtures("tiny_groups", "far_time_zone")
 @pytest.mark.parametrize("options", [{}, {"strict": True}, {"tolerance": timedelta(minutes=5)}])
-def test_every_row_gets_what_a_full_search_finds(spark, options):
+@pytest.mark.parametrize("forward", [False, True])
+def test_every_row_gets_what_a_full_search_finds(spark, options, forward):
     def latest(ticker, time) -> tuple:
         ages = {time - k: (k, v) for t, k, v in right if t == ticker and None not in (t, k, time)}
+        ages = {-age if forward else age: row for age, row in ages.items()}
         least = timedelta(microseconds=options.get("strict", 0))
         fitting = [age for age in ages if least <= age <= options.get("tolerance", age)]
         return ages[min(fitting)] if fitting else (None, None)
 
     left, right = sides()
     frames = local_frame(spark, left, LEFT), local_frame(spark, right, RIGHT)
-    joined = asof_join_by_time(*frames, "asked", "known", **options)
+    joined = asof_join_by_time(*frames, "asked", "known", forward=forward, **options)
     expected = [(number, ticker, *latest(ticker, time)) for ticker, time, number in left]
     assert rows(joined, "number", "ticker", "known", "value") == expected
 

@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from barlake.lake import daily_table
+from barlake.lake import daily_table, history
 from barlake.lake.daily_table import DailyTable
-from tests.support import assert_same, bar, bars, data_files
+from tests.support import assert_same, bar, bars, data_files, rows
 
 HISTORY = [
     *[bar("THIN", f"{year}-06-01T15:00", year - 2000.0) for year in (2017, 2018, 2021, 2024)],
@@ -76,3 +76,14 @@ def test_a_refresh_that_dies_while_replacing_a_year_loses_nothing(spark, table,
         table.refresh(bars(spark, *UPDATES))
     table.refresh(bars(spark, *UPDATES))
     assert_equals_a_rebuild(table)
+
+
+def test_the_table_catches_up_with_replaced_months_and_with_their_rollback(spark, table):
+    before, seen = rows(table.read()), history.last_write(table.lake)
+    replace(table.lake, defer_tidy=True).write_bars(bars(spark, *UPDATES))
+    seen = table.catch_up(seen)
+    assert seen == 2 and rows(table.read()) != before
+    assert_equals_a_rebuild(table)
+
+    history.roll_back(table.lake, 1)
+    assert table.catch_up(seen) == 3 and rows(table.read()) == before
