@@ -7,6 +7,7 @@ plain letters go straight to the tokenizer's model, which takes a fraction of th
 import re
 from collections.abc import Callable
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +78,8 @@ class WordEncoder:
     """Encodes words as the tokenizer does, sparing plain ones its normalizer and pre-tokenizer.
 
     A plain word is a blank and letters that have a case. Such letters never combine, so the
-    tokenizer is asked once how it spells each for its model.
+    tokenizer is asked once how it spells each for its model. Where a symbol that ends a run of
+    letters follows a plain word, the rest is a *tail*, and equal tails are encoded once.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -99,14 +101,39 @@ class WordEncoder:
         blanks = {blank: spelling for blank, spelling in blanks.items() if spelling is not None}
         self._spellings = str.maketrans(letters | blanks)
         is_usable = letters and blanks and all(added)
-        self._plain = f"^[{''.join(blanks)}][{''.join(letters)}]+$" if is_usable else _NOTHING
+        word = f"[{''.join(blanks)}][{''.join(letters)}]+" if is_usable else _NOTHING
+        symbols = "".join(rf"\x{ord(c):02x}" for c in self._symbols_that_end_letters())
+        tail = f"[{symbols}].*" if symbols else _NOTHING
+        self._plain, self._tailed = f"^{word}$", f"(?s)^(?P<head>{word})(?P<tail>{tail})$"
 
     def __call__(self, words: pa.StringArray) -> Ragged:
         is_plain = pc.match_substring_regex(words, self._plain).to_numpy(zero_copy_only=False)
-        others = encode_words(self._tokenizer, words.filter(~is_plain))
-        other_ids = Ragged(np.ascontiguousarray(others.values["id"]), others.bounds)
+        other_ids = self._other_ids(words.filter(~is_plain))
         return _interleaved(is_plain, self._plain_ids(words.filter(is_plain)), other_ids)
 
+    def _other_ids(self, words: pa.StringArray) -> Ragged:
+        parts = pc.extract_regex(words, self._tailed)
+        has_tail = parts.is_valid().to_numpy(zero_copy_only=False)
+        heads, tails = parts.drop_null().flatten()
+        tails = tails.dictionary_encode()
+        tail_ids = self._library_ids(tails.dictionary).take(tails.indices.to_numpy())
+        both = _interleaved(np.tile([True, False], len(heads)), self._plain_ids(heads), tail_ids)
+        tailed = both.merged(np.arange(len(heads) + 1) * 2)
+        return _interleaved(has_tail, tailed, self._library_ids(words.filter(~has_tail)))
+
+    def _library_ids(self, words: pa.StringArray) -> Ragged:
+        tokens = encode_words(self._tokenizer, words)
+        return Ragged(np.ascontiguousarray(tokens.values["id"]), tokens.bounds)
+
+    def _symbols_that_end_letters(self) -> list[str]:
+        """None if an added token could reach into the letters. An apostrophe may join them too."""
+        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder()
+        reaching = (x.single_word or x.content.lstrip()[:1].isalpha() for x in added.values())
+        if splitter is None or any(reaching):
+            return []
+        symbols = f" {punctuation}".replace("'", "")
+        return [c for c in symbols if splitter.pre_tokenize_str(f"a{c}a")[0][0] == "a"]
+
     def _plain_ids(self, words: pa.StringArray) -> Ragged:
         pieces = [word.translate(self._spellings) for word in words.to_numpy(zero_copy_only=False)]
         calls = (

@@ -32,8 +32,11 @@ _IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 _SHORT_LETTERS = "".join(c for c in map(chr, range(0x80, 0x800)) if c.lower().isalpha())
 _IS_LETTER_PAIR = np.isin(np.arange(1 << 16), np.frombuffer(_SHORT_LETTERS.encode(), ">u2"))
 _BLANKS, _MARKS = b" \n", b".,;:!?"
-_BLANK, _MARK = 1, 2
-_KINDS = bytes(_BLANK * (code in _BLANKS) + _MARK * (code in _MARKS) for code in range(256))
+_BLANK, _MARK, _OPENER = 1, 2, 3
+_KINDS = bytes(
+    _BLANK * (code in _BLANKS) + _MARK * (code in _MARKS) + _OPENER * int(_OPENS_WORD[code])
+    for code in range(256)
+)
 
 _TOKEN = np.dtype([("id", np.int32), ("start", np.int32), ("end", np.int32)])
 _WORDS_PER_CALL = 200
@@ -81,18 +84,19 @@ def cut_into_words(
     No text is cut between two bytes ``x`` and ``y`` for which ``inseparable[x, y]`` holds.
     """
     raw = Ragged.from_binary(texts)
-    kinds = np.frombuffer(raw.values.tobytes().translate(_KINDS), np.uint8)
     padded = np.append(raw.values, np.uint8(0))
-    is_start = np.zeros(len(padded), bool)
-    is_start[raw.bounds] = True
-    blanks, marks = np.flatnonzero(kinds == _BLANK), np.flatnonzero(kinds == _MARK)
-    blanks = blanks[_OPENS_WORD[padded[blanks + 1]] & ~is_start[blanks + 1]]
+    kinds = np.frombuffer(padded.tobytes().translate(_KINDS), np.uint8)
+    is_start = kinds == _BLANK
+    is_start[:-1] &= kinds[1:] == _OPENER
+    is_start[raw.bounds - 1] = False
+    marks = np.flatnonzero(kinds == _MARK)
     last = padded[marks - 1]
     last_two = padded[marks - 2].astype(np.uint16) << 8 | last
-    cuts = np.append(blanks, marks[_IS_LETTER[last] | _IS_LETTER_PAIR[last_two]])
+    is_start[marks] = _IS_LETTER[last] | _IS_LETTER_PAIR[last_two]
     if inseparable is not None:
-        cuts = cuts[~inseparable[padded[cuts - 1], padded[cuts]]]
-    is_start[cuts] = True
+        cuts = np.flatnonzero(is_start)
+        is_start[cuts] = ~inseparable[padded[cuts - 1], padded[cuts]]
+    is_start[raw.bounds] = True
     starts = np.flatnonzero(is_start)
     words = Ragged(raw.values, starts).to_binary().dictionary_encode()
     return words, np.searchsorted(starts, raw.bounds)

@@ -2,8 +2,10 @@
 
 import zlib
 from itertools import combinations_with_replacement
+from string import punctuation
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -11,8 +13,9 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from barlake.llm.huffman import HuffmanCode, code_lengths
-from barlake.llm.queries import WORD_TOKENIZER, huffman_token_files
+from barlake.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, huffman_token_files
 from barlake.llm.token_files import read_token_files, read_token_range, write_token_files
+from barlake.llm.token_ids import IdEncoder
 from barlake.llm.tokenizing import load_tokenizer, tokenizer_file
 from tests.llm.support import ODD_TEXTS, corpus, documents, prose, sample_table, with_clashes
 from tests.support import rows, sample_tables
@@ -99,3 +102,17 @@ def test_the_job_reads_back_what_the_tokenizer_gives(spark):
     assert rows(huffman_token_files(spark, sample_tables("sf0.001"))) == list(
         zip(docs["doc_id"].to_pylist(), starts, map(len, ids), checksums)
     )
+
+
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_words_with_tails_of_symbols_get_the_ids_of_the_library(name):
+    tokenizer = load_tokenizer(tokenizer_file(name))
+    ends = ["", "s", "'s", " ", "\n\n", "\u0338", "1", "|", "<|endoftext|>", "|endoftext|>x"]
+    texts = [
+        f"So{word}{symbol}{end}"
+        for word in (" the", "\nÉté", " ΟΔΟΣ")
+        for symbol in f" {punctuation}"
+        for end in ends
+    ]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert IdEncoder(tokenizer).ids(pa.array(texts)).to_lists().to_pylist() == expected
