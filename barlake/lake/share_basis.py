@@ -22,12 +22,13 @@ from barlake.lake.backfill import (
     tickers_to_load,
 )
 from barlake.lake.layout import month_start
+from barlake.lake.price_shifts import forget_basis, unexplained_shifts
 from barlake.lake.store import Lake
 from barlake.operators.joins import ticker_table
 from barlake.operators.splits import split_ratios
 from barlake.sources.responses import log_failures
 from barlake.sources.vendor import Vendor
-from barlake.storage import stored
+from barlake.storage import checkpointed, stored
 
 UNFETCHED, STALE, INCOMPLETE = "unfetched", "stale", "incomplete"
 
@@ -79,19 +80,34 @@ def top_up_across_splits(
     *,
     tickers: Collection[str] | DataFrame | None = None,
     start: When = DEFAULT_START,
+    check_prices: bool = False,
 ) -> BackfillResult:
     """Fetch and replace the :func:`needed_months` of ``tickers``, by default those of the dim.
 
     The lake then equals a single backfill made today, and on an empty lake this is that backfill.
     Bars and fetch days are published in one step. A month whose request failed keeps both, so it
     is in the report, and the next run plans it again. A second run on one day makes no other call.
+
+    ``check_prices`` also catches splits that ``splits`` lacks. A ticker's last month is fetched
+    again anyway. If its closes have shifted, as ``price_shifts`` defines it, the ticker's other
+    months are fetched too and published with it. A last month of under three bars shows nothing.
     """
     if not isinstance(tickers, DataFrame):
         tickers = ticker_table(lake.spark, tickers_to_load(lake, tickers))
     needed = needed_months(lake, tickers, splits, start, vendor.today())
     fetched = vendor.fetch_spans(runs_of_months(needed), lake.width)
-    report = stored(fetched.report, new_report_path(lake))
+    bars, report = fetched.rows, fetched.report
+    if check_prices:
+        shifted = checkpointed(unexplained_shifts(lake, bars, splits, F.lit(fetched.day)))
+        if not shifted.isEmpty():
+            # The write below replaces the evidence, and a month that fails must be planned again.
+            forget_basis(lake, shifted)
+            history = needed_months(lake, shifted, splits, start, fetched.day)
+            rest = history.join(needed, ["ticker", "month"], "left_anti")
+            more = vendor.fetch_spans(runs_of_months(rest), lake.width)
+            bars, report = bars.unionByName(more.rows), report.unionByName(more.report)
+    report = stored(report, new_report_path(lake))
     answered = requested_months(report.where(F.col("status") != "failed"))
-    size = lake.write_bars(fetched.rows, fetched_on=fetched.day, covers=answered)
+    size = lake.write_bars(bars, fetched_on=fetched.day, covers=answered)
     log_failures(report)
     return BackfillResult(lake, size.n_rows, size.n_tickers, size.n_partitions, report)

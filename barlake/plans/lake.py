@@ -12,6 +12,7 @@ from barlake.functions.literals import local_frame
 from barlake.functions.widths import BarWidth
 from barlake.lake import differences, export, history, layout, maintenance, mirror, rebasing
 from barlake.lake.daily_table import DailyTable
+from barlake.lake.price_shifts import price_shifts
 from barlake.lake.store import Lake
 from barlake.operators.bars import BAR_KEY, REVISION, has_key, latest_bars
 from barlake.operators.joins import join_lookup, only_tickers
@@ -157,6 +158,12 @@ def lake_merge_across_splits(
     return lake.scan().select(*schemas.BAR.names)
 
 
+def lake_price_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell from prices alone which stored months the updates bring on another share basis."""
+    lake = inputs.lake_of(landed_bars(spark, data_dir))
+    return price_shifts(lake, landed_bars(spark, data_dir, "bar_updates"))
+
+
 def lake_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a lake, merge the updates, and tell from its index what each write did to each month."""
     lake = inputs.lake_of(latest_bars(landed_bars(spark, data_dir)))

@@ -16,6 +16,7 @@ from barlake.plans.inputs_sql import (
     VALUE_COLUMNS,
     daily_closes,
     normalised,
+    positive,
     split_factor,
 )
 
@@ -144,6 +145,24 @@ SELECT ticker, timestamp, open * f AS open, high * f AS high, low * f AS low, cl
        volume / f AS volume, vwap * f AS vwap, transactions
 FROM factored"""
 
+LAKE_PRICE_SHIFTS_SQL = f"""
+WITH moves AS (
+    SELECT ticker, {MONTH_COLUMNS}, ln(later.close) - ln(earlier.close) AS move,
+           floor(move / 0.005 + 0.5) AS step
+    FROM {LATEST_STORED_BARS} earlier JOIN {LATEST_UPDATES} later USING (ticker, timestamp)
+    WHERE {positive("earlier.close")} AND {positive("later.close")}),
+candidates AS (
+    SELECT ticker, year, month, centre, count(*) AS n_compared,
+           count(*) FILTER (abs(step - centre) <= 1) AS n_agreeing,
+           avg(move) FILTER (abs(step - centre) <= 1) AS shift
+    FROM (SELECT DISTINCT ticker, year, month, step AS centre FROM moves)
+    JOIN moves USING (ticker, year, month) GROUP BY ALL)
+SELECT ticker, year, month, n_compared, n_agreeing, exp(shift) AS ratio,
+       n_agreeing >= 3 AND 2 * n_agreeing > n_compared AND abs(shift) >= 0.015 AS is_shifted
+FROM candidates
+QUALIFY row_number() OVER (
+    PARTITION BY ticker, year, month ORDER BY n_agreeing DESC, abs(centre), centre) = 1"""
+
 LAKE_CHANGE_LOG_SQL = f"""
 WITH stored AS (SELECT ticker, timestamp, row({VALUE_COLUMNS}) AS was FROM {LATEST_STORED_BARS}),
 updates AS (SELECT ticker, timestamp, row({VALUE_COLUMNS}) AS becomes FROM {LATEST_UPDATES}),
