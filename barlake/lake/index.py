@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType
 from barlake.errors import ConcurrentWriteError, HistoryGoneError
 from barlake.lake.layout import PARTITION
 from barlake.schemas import DATE, INT, LONG, STRING, TIMESTAMP, record
-from barlake.storage import child_names, read_named, write_marker, write_table
+from barlake.storage import child_names, hadoop_path, read_named, write_marker, write_table
 
 # A month's bars are in the ``files`` of its folder, or else in a ``stage``. A month that is known
 # to have no bars has neither. ``fetched_on`` is the day on which the vendor served it, if known.
@@ -150,12 +150,25 @@ class MonthIndex:
         commit = self.head._replace(version=self.head.version + 1, token=uuid.uuid4().hex, **fields)
         part = entries.withColumn("version", F.lit(commit.version)).to(_VERSIONED_ENTRY)
         write_table(part.sortWithinPartitions(*PARTITION), f"{self.folder}/parts/{commit.name}")
-        if self.open(self.spark, self.folder).head != self.head:
+        if self.open(self.spark, self.folder).head != self.head or not self._claim(commit):
             raise ConcurrentWriteError(f"another writer has changed {self.folder}; run again")
-        write_marker(self.spark, f"{self.folder}/published/{commit.name}")
         earlier = () if commit.kind == _WHOLE else self.commits
         return replace(self, commits=(*earlier, commit))
 
+    def _claim(self, commit: Commit) -> bool:
+        """Create the commit's marker, and take it back if another has the same version.
+
+        Each of two writers looks after it has written, so at least one sees the other.
+        """
+        marker = f"{self.folder}/published/{commit.name}"
+        write_marker(self.spark, marker)
+        log = _log(self.spark, self.folder)
+        has_rival = any(other.version == commit.version and other != commit for other in log)
+        if has_rival:
+            file_system, location = hadoop_path(self.spark, marker)
+            file_system.delete(location, False)
+        return not has_rival
+
 
 def _log(spark: SparkSession, folder: str) -> list[Commit]:
     return [Commit.parse(name) for name in child_names(spark, f"{folder}/published")]

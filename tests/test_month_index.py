@@ -97,6 +97,21 @@ def test_a_write_that_another_has_overtaken_is_refused(spark, lake):
     assert rows(lake.scan(), "close") == [(2.0,)]
 
 
+def test_of_two_writes_that_publish_at_once_the_later_withdraws(spark, lake, monkeypatch):
+    def let_the_other_in_first(*marker) -> None:
+        monkeypatch.undo()
+        fast.publish(bars(spark, bar("A", "2024-01-02", 2.0)))
+        index.write_marker(*marker)
+
+    lake.write_bars(bars(spark, bar("A", "2024-01-02", 1.0)))
+    slow, fast = lake.table(), lake.table()
+    monkeypatch.setattr(index, "write_marker", let_the_other_in_first)
+    with pytest.raises(ConcurrentWriteError):
+        slow.publish(bars(spark, bar("A", "2024-01-02", 3.0)))
+    assert lake.table().index.commits == fast.index.commits
+    assert rows(lake.scan(), "close") == [(2.0,)]
+
+
 def test_folders_without_an_index_are_read_and_taken_over(spark, lake):
     dev = replace(lake, env="dev")
     dev.write_bars(bars(spark, bar("A", "2024-01-02", 1.0)))
