@@ -76,6 +76,7 @@ def _parser() -> ArgumentParser:
     adjust.add_argument("splits", help="Parquet of the stock splits")
     adjust.add_argument("--start", type=parse_day, default=DEFAULT_START, help="first UTC day")
     adjust.add_argument("--tickers", nargs="+", help="load these instead of the dim's tickers")
+    adjust.add_argument("--check-prices", action="store_true", help="also find unlisted splits")
     work = add("queue", _work_off_queue, on_lake)
     work.add_argument("--add", metavar="REQUESTS", help="Parquet of ticker, from_date, to_date")
     work.add_argument("--batch-size", type=int, default=BATCH_SIZE)
@@ -157,7 +158,7 @@ def _top_up(options: Namespace) -> None:
 def _keep_adjusted(options: Namespace) -> None:
     """Fetch new months, and those that a split has made stale."""
     splits = _session().read.schema(schemas.SPLIT).parquet(options.splits)
-    wanted = {"tickers": options.tickers, "start": options.start}
+    wanted = {name: getattr(options, name) for name in ("tickers", "start", "check_prices")}
     top_up_across_splits(_lake(options), _vendor(options), splits, **wanted)
 
 
