@@ -6,14 +6,17 @@ into *segments* of equal length, and every two neighbouring segments are a *pass
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.llm.bloom import BloomFilter
 from barlake.llm.ragged import Ragged, contiguous, ranges
 from barlake.llm.staging import scratch
 from barlake.llm.texts import struct_array, text_slices
@@ -104,20 +107,31 @@ def telling_cues(
     Every worker will hold the result, so this raises rather than collect more than ``max_bytes``.
     """
     seen = F.col("in_examples")
-    recurring = _document_counts(examples, "in_examples").where(seen > 1)
-    counts = _document_counts(docs, "in_corpus").join(recurring, "cue")
 
     # Even a cue that only toxic texts have is in the corpus at ``prior`` times its rate in them.
     expected = F.greatest(F.col("in_corpus") * example_share, seen * prior)
     evidence = seen * F.log(seen / expected) - seen + expected
     with scratch(docs.sparkSession, "cues") as stage:
+        recurring = stage(document_counts(examples, "in_examples").where(seen > 1))
+        wanted = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(recurring, "cue"))
+        counts = document_counts(docs, "in_corpus", wanted).join(recurring, "cue")
         telling = stage(counts.where((seen > expected) & (evidence >= _MIN_EVIDENCE)).select("cue"))
+        wanted.destroy()
         n_bytes = telling.agg(F.sum(F.octet_length("cue") + _BYTES_BESIDE_A_CUE)).first()[0] or 0
         if n_bytes > max_bytes:
             raise ValueError(f"the model would take {n_bytes} bytes, more than {max_bytes}")
         return contiguous(telling.toArrow()["cue"]).sort()
 
 
+def document_counts(docs: DataFrame, name: str, wanted: Broadcast | None = None) -> DataFrame:
+    """In how many texts each ``cue`` occurs.
+
+    Cues that the ``BloomFilter`` in ``wanted`` rules out never leave their task.
+    """
+    tallies = docs.select("text").mapInArrow(partial(_tallies, wanted), "cue string, n long")
+    return tallies.groupBy("cue").agg(F.sum("n").alias(name))
+
+
 def _words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), PUNCTUATION_AND_BLANKS)
 
@@ -146,16 +160,13 @@ def _distinct_cues(words: Ragged, cues_of_word: Ragged) -> tuple[Ragged, np.ndar
     return Ragged(pairs.astype(np.int32), np.searchsorted(pairs, firsts)), counts
 
 
-def _document_counts(docs: DataFrame, name: str) -> DataFrame:
-    """In how many texts each ``cue`` occurs."""
-    tallies = docs.select("text").mapInArrow(_tallies, "cue string, n long")
-    return tallies.groupBy("cue").agg(F.sum("n").alias(name))
-
-
-def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def merged(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+def _tallies(
+    wanted: Broadcast | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def merged(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_cue = pa.Table.from_batches(parts).group_by("cue", use_threads=False)
-        return by_cue.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches()
+        for sums in by_cue.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches():
+            yield sums if wanted is None else sums.filter(wanted.value.may_hold(sums["cue"]))
 
     held = []
     for batch in batches:
