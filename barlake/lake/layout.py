@@ -5,6 +5,7 @@ their arrival, so a row's place in its file, which reads return as ``revision``,
 """
 
 import math
+import os
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -12,12 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake import schemas
+from barlake import schemas, small_files
 from barlake.functions.dates import utc_date
+from barlake.functions.literals import local_frame
 from barlake.operators.bars import REVISION, has_key
 from barlake.operators.ranking import with_position
 from barlake.session import shuffle_partitions
-from barlake.storage import child_names, child_names_of_each, exists, read_named, write_table
+from barlake.storage import (
+    child_names,
+    child_names_of_each,
+    exists,
+    mounted_path,
+    percent_decoded,
+    read_named,
+    write_table,
+)
 
 PARTITION = ("ticker", "year", "month")
 MONTH_COLUMNS = schemas.record(year=schemas.INT, month=schemas.INT)
@@ -28,9 +38,6 @@ SEQUENCED_BAR = schemas.record(schemas.BAR, seq=schemas.LONG)
 # Jobs on a whole lake take this many months at a time, which bounds the names that Spark holds.
 WAVE_MONTHS = 100_000
 
-# The characters that Hive-style folder names hold as a percent sign and two hex digits.
-_ESCAPES = {code: f"%{code:02X}" for code in [*range(1, 32), *b"\"#%'*/:=?[\\]^{\x7f"]}
-
 
 @dataclass(frozen=True)
 class BatchSize:
@@ -98,12 +105,14 @@ def write_months(rows: DataFrame, path: str) -> None:
     )
     # A first load has nothing to replace, and is spared moving its partitions in one by one.
     mode = "overwrite" if exists(rows.sparkSession, path) else "error"
-    write_table(ordered, path, mode=mode, partition_by=PARTITION)
+    write_table(ordered, path, mode=mode, partition_by=PARTITION, grouped=True)
 
 
 def ticker_folders(spark: SparkSession, path: str) -> list[str]:
     """The names of the tickers' folders, from a listing of the first level alone."""
-    return [name for name in child_names(spark, path) if name.startswith("ticker=")]
+    root = mounted_path(spark, path)
+    names = sorted(os.listdir(root)) if root and os.path.isdir(root) else child_names(spark, path)
+    return [name for name in names if name.startswith("ticker=")]
 
 
 def stored_years(spark: SparkSession, path: str, tickers: Iterable[str]) -> list[tuple[str, int]]:
@@ -120,10 +129,17 @@ def stored_years(spark: SparkSession, path: str, tickers: Iterable[str]) -> list
 
 def folder_of(ticker: str, year: int | None = None, month: int | None = None) -> str:
     """The folder that Spark's writer gives a ticker, year or month: ``X:BTC`` is ``X%3ABTC``."""
-    folder = f"ticker={ticker.translate(_ESCAPES)}"
-    if year is not None:
-        folder += f"/year={year}"
-    return folder if month is None else f"{folder}/month={month:02}"
+    values = [ticker, year, None if month is None else f"{month:02}"]
+    return small_files.partition_folder(PARTITION, [x for x in values if x is not None])
+
+
+def folder_column(*key: str) -> Column:
+    """:func:`folder_of` each row's ticker, and of its year and month if those are named too."""
+    return F.udf(folder_of, schemas.STRING, useArrow=False)(*key).alias("folder")
+
+
+def folder_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    return local_frame(spark, [[name] for name in names], schemas.record(folder=schemas.STRING))
 
 
 def scan_files(
@@ -137,6 +153,18 @@ def scan_files(
     return read_named(spark, paths, schema, metadata={REVISION: "row_index"}, basePath=path)
 
 
+def scan_small_files(root: str, months: DataFrame, schema: StructType) -> DataFrame:
+    """Like :func:`scan_files`, for the ``files`` of ``months`` in a mounted folder.
+
+    Each name goes straight to the task that reads the file.
+    """
+    names = months.select(*PARTITION, F.explode("files").alias("file"))
+    path = F.concat_ws("/", F.lit(root), folder_column(*PARTITION), "file").alias("path")
+    files = small_files.dealt_out(names.select(*PARTITION, path), "path")
+    bars = small_files.read_files(files, schemas.record(schema, MONTH_COLUMNS))
+    return bars.withColumnRenamed("row_index", REVISION)
+
+
 def scan_folders(
     spark: SparkSession, path: str, months: DataFrame | None, skip_unreadable: bool
 ) -> DataFrame:
@@ -144,15 +172,29 @@ def scan_folders(
 
     Each has its ``year`` and ``month``, and the name and ``n_bytes`` of its ``file``.
     """
+    root, schema = mounted_path(spark, path), schemas.record(schemas.BAR, MONTH_COLUMNS)
     if months is None:
-        folders = ticker_folders(spark, path)
+        names = ticker_folders(spark, path)
     else:
-        folders = [folder_of(*month) for month in months.select(*PARTITION).collect()]
-    return read_named(
+        keys = months.select(*PARTITION)
+        known = keys.take(small_files.FEW_PATHS + 1) if root else keys.collect()
+        names = [folder_of(*month) for month in known]
+
+    if root and len(names) > small_files.FEW_PATHS:
+        if months is None:
+            folders = folder_table(spark, names)
+        else:
+            folders = months.select(folder_column(*PARTITION))
+        files = small_files.list_files(folders, root, PARTITION)
+        named = files.withColumn("file", F.substring_index("path", "/", -1))
+        described = schemas.record(schema, file=schemas.STRING, n_bytes=schemas.LONG)
+        return small_files.read_files(named, described, skip_unreadable).drop("row_index")
+    bars = read_named(
         spark,
-        [f"{path}/{folder}" for folder in folders],
-        schemas.record(schemas.BAR, MONTH_COLUMNS),
+        [f"{path}/{name}" for name in names],
+        schema,
         metadata={"file": "file_name", "n_bytes": "file_size"},
         basePath=path,
         ignoreCorruptFiles=str(skip_unreadable),
     )
+    return bars.withColumn("file", percent_decoded(F.col("file")))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake import schemas
+from barlake import schemas, small_files
 from barlake.lake import layout
 from barlake.lake.digests import digest_of_bars, merged_digest
 from barlake.lake.index import ENTRY, MonthIndex
@@ -30,8 +30,8 @@ from barlake.operators.joins import join_lookup
 from barlake.storage import (
     child_names,
     missing_paths,
+    mounted_path,
     own_folder,
-    percent_decoded,
     read_named,
     remove_own_folders,
     write_table,
@@ -73,10 +73,20 @@ class BarTable:
     def read(self, entries: DataFrame, schema: StructType = schemas.BAR) -> DataFrame:
         """The bars of some entries, with their ``year``, ``month`` and ``revision``.
 
-        The entries' file names are collected, since Spark needs the name of every file it scans.
+        Spark needs the name of every file that it scans, so those are collected. Many small files
+        on a mounted file system are left to the tasks instead.
         """
-        files, stages = _files_and_stages(entries)
+        root, has_files = mounted_path(self.spark, self.path), F.col("files").isNotNull()
+        is_small = has_files & (F.col("n_bytes") < small_files.LARGE_FILE_BYTES)
+        counts = F.count_if(has_files), F.count_if(is_small)
+        n_named, n_small, stages = entries.agg(*counts, F.collect_set("stage")).first()
+        if root is None or n_small <= small_files.FEW_PATHS:
+            is_small, n_small = F.lit(False), 0
+        named = entries.where(has_files & ~is_small)
+        files = _files_and_stages(named)[0] if n_named > n_small else []
         bars = layout.scan_files(self.spark, self.path, files, schema)
+        if n_small:
+            bars = bars.unionByName(layout.scan_small_files(root, entries.where(is_small), schema))
         if not stages:
             return bars
         return bars.unionByName(self._staged_bars(stages, entries).select(*bars.columns))
@@ -97,7 +107,7 @@ class BarTable:
             F.max("last_bar").alias("last_bar"),
             F.sum("n_bytes").alias("n_bytes"),
             merged_digest().alias("digest"),
-            F.sort_array(F.collect_list(percent_decoded(F.col("file")))).alias("files"),
+            F.sort_array(F.collect_list("file")).alias("files"),
         )
 
     def publish(

@@ -1,5 +1,6 @@
 """Parquet tables, markers and working folders on any file system that Spark can reach."""
 
+import os
 import re
 import tempfile
 import uuid
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from barlake.functions.literals import local_frame
 from barlake.session import is_local, shuffle_partitions, using_settings
+from barlake.small_files import write_new_partitions
 
 _PARQUET_OPTIONS = {
     "compression": "snappy",
@@ -108,9 +110,34 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def write_table(
-    rows: DataFrame, path: str, *, mode: str = "error", partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    *,
+    mode: str = "error",
+    partition_by: Sequence[str] = (),
+    grouped: bool = False,
 ) -> None:
-    """Write snappy Parquet. Overwriting a partitioned table replaces only the given partitions."""
+    """Write snappy Parquet. Overwriting a partitioned table replaces only the given partitions.
+
+    ``grouped`` promises that each partition's rows are consecutive in one task. On a mounted file
+    system, new partitions then cost a fraction of what Spark's writer takes for a small file.
+    """
+    spark = rows.sparkSession
+    root = mounted_path(spark, path) if grouped else None
+    if root is None:
+        _write_parquet(rows, path, mode, partition_by)
+    elif os.path.exists(root):
+        _write_parquet(write_new_partitions(rows, root, partition_by), path, mode, partition_by)
+    else:
+        # A new table appears whole or not at all.
+        with hidden_folder(spark, f"file://{os.path.dirname(root)}") as working:
+            draft = mounted_path(spark, working)
+            rest = write_new_partitions(rows, draft, partition_by)
+            _write_parquet(rest, working, "error", partition_by)
+            os.rename(draft, root)
+
+
+def _write_parquet(rows: DataFrame, path: str, mode: str, partition_by: Sequence[str]) -> None:
     with using_settings(rows.sparkSession, STANDARD_TIMESTAMPS):
         writer = rows.write.options(**_PARQUET_OPTIONS).option(_SUCCESS_FILE, not partition_by)
         writer.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
@@ -200,6 +227,13 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """``path`` as the operating system knows it, or ``None`` if only Hadoop can open it."""
+    file_system, location = hadoop_path(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     return bool(_existing(spark, [path]))
 
