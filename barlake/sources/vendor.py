@@ -158,7 +158,8 @@ class Vendor:
         call = partial(
             _call_all, self.connect, endpoint, self.backoff_seconds, to_arrow_schema(schema)
         )
-        spread = requests.distinct().repartition(self.parallel_calls, *requests.columns)
+        # By the bare columns, Spark may reuse the shuffle of distinct and merge it into one task.
+        spread = requests.distinct().repartition(self.parallel_calls, F.xxhash64(*requests.columns))
         return stored(spread.mapInArrow(call, schema), new_folder(self.spark, f"{endpoint}-calls"))
 
 

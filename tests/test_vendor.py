@@ -1,8 +1,10 @@
 """Calling the vendor, and reading what it answered."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 
 from barlake import schemas
 from barlake.errors import VendorError
@@ -10,6 +12,7 @@ from barlake.functions.dates import DayRange
 from barlake.functions.widths import BarWidth
 from barlake.operators.fundamentals import latest_book_to_market
 from barlake.operators.universe import Universe
+from barlake.session import shuffle_partitions
 from barlake.sources import vendor as vendor_module
 from barlake.sources.responses import read_bar_responses
 from tests.fake_vendor import FakeTransport, logged_calls
@@ -41,6 +44,17 @@ def test_only_refusals_are_retried_and_no_failure_stops_the_others(vendor, tmp_p
     assert calls == {"A": 1, "BUSY": 3, "CRASH": 1, "DOWN": 3, "QUIET": 1}
 
 
+def test_calls_are_shared_among_as_many_tasks_as_were_asked_for(spark, vendor):
+    def connect():
+        return lambda *_: ("ok", "{}", TaskContext.get().partitionId())
+
+    n_tasks = shuffle_partitions(spark)
+    days = ["DATE '2024-01-01' AS from_date", "DATE '2024-01-31' AS to_date"]
+    requests = spark.range(400).selectExpr("string(id) AS ticker", *days)
+    log = replace(vendor, connect=connect, parallel_calls=n_tasks).call_for_bars(requests)
+    assert (log.count(), len(set(rows(log, "answer_id")))) == (400, n_tasks)
+
+
 def test_the_wait_doubles_between_attempts(monkeypatch):
     waits = []
     monkeypatch.setattr(vendor_module.time, "sleep", waits.append)
