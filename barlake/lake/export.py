@@ -4,7 +4,8 @@
     {root}/{env}/bars/hourly/ticker=T/year=YYYY/month=MM/data.parquet
 
 Spark cannot name the files that it writes. So its tasks write them to a hidden folder on the same
-storage, and each finished file is then renamed to its path.
+storage, and each finished file is then renamed to its path. On a mounted file system, the tasks
+write and rename the months themselves, so that no name passes through the driver.
 """
 
 from dataclasses import replace
@@ -17,8 +18,9 @@ from barlake.lake import layout, maintenance
 from barlake.lake.layout import PARTITION, WAVE_MONTHS
 from barlake.lake.store import Lake
 from barlake.operators.bars import REVISION
+from barlake.small_files import write_files
 from barlake.sources.legacy import read_legacy_bars
-from barlake.storage import hidden_folder, put_in_place, read_or_empty, write_table
+from barlake.storage import hidden_folder, mounted_path, put_in_place, read_or_empty, write_table
 
 # A ticker stays as it is in a path, but for percent signs, slashes and control characters.
 _ESCAPES = {code: f"%{code:02X}" for code in [*range(32), *b"%/\x7f"]}
@@ -40,12 +42,16 @@ def export_plain(
     if after_write is not None:
         months = months.where(F.col("last_write") > after_write)
 
+    mounted = mounted_path(spark, target.bars_path)
     with hidden_folder(spark, target.path()) as working:
         if not (dim := lake.read_dim()).isEmpty():
             write_table(dim.repartition(1).sortWithinPartitions("ticker"), f"{working}/dim")
             put_in_place(spark, {f"{working}/dim": f"{target.dim_path}.parquet"})
         for number, wave in enumerate(layout.in_waves(months, wave_months)):
-            _export_months(table.read(wave), wave, f"{working}/{number}", target.bars_path)
+            if mounted is None:
+                _export_months(table.read(wave), wave, f"{working}/{number}", target.bars_path)
+            else:
+                _export_in_tasks(table.read(wave), mounted)
     return table.index.head.write
 
 
@@ -69,6 +75,14 @@ def exported_files(lake: Lake, root: str) -> DataFrame:
     return described.unionByName(counted, allowMissingColumns=True)
 
 
+def _export_in_tasks(bars: DataFrame, folder: str) -> None:
+    def path_of(*month) -> str:
+        return f"{folder}/{_plain_path(*month)}"
+
+    ordered = layout.by_month(bars).sortWithinPartitions(*PARTITION, "timestamp", REVISION)
+    write_files(ordered, PARTITION, schemas.BAR.names, path_of)
+
+
 def _export_months(bars: DataFrame, months: DataFrame, working: str, bars_path: str) -> None:
     """A ``slot`` stands for the month in the working folder, so the ticker stays in the file."""
     slot = F.md5(F.concat_ws("/", *PARTITION))

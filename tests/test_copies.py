@@ -172,3 +172,18 @@ def test_an_export_is_plain_files_that_a_later_one_replaces(spark, lake, tmp_pat
     assert (tmp_path / "plain" / paths[1]).stat().st_ino == untouched.st_ino
     with pytest.raises(ValueError, match="holds a lake"):
         export_plain(lake, lake.root)
+
+
+def test_tasks_put_a_mounted_export_in_place(spark, lake, tmp_path, remote_root, monkeypatch):
+    revised = [("2024-01-03", 1.0), ("2024-01-02", 3.0), ("2024-01-02", 2.0), ("2024-02-01", None)]
+    lake.write_bars(bars(spark, *[bar(t, *row) for t in ("X:BTC", "a/%b\t") for row in revised]))
+    export_plain(lake, f"{remote_root}/remote")
+    monkeypatch.setattr("barlake.lake.export.put_in_place", None)
+    for _ in range(2):
+        export_plain(lake, str(tmp_path / "mounted"))
+
+    paths = data_files(tmp_path / "remote")
+    assert len(paths) == 4 and data_files(tmp_path / "mounted") == paths
+    for path in paths:
+        found, expected = (pq.ParquetFile(tmp_path / x / path) for x in ("mounted", "remote"))
+        assert found.read().equals(expected.read())
