@@ -9,7 +9,7 @@ Blocks are stored in buckets and stay where they are. The most frequent words, w
 keys, reach them by a bounded broadcast, and all others by a shuffle.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,9 @@ _BLOCK_WORDS = 3_000_000
 _OUTPUT_WORDS = 100_000
 _LONGEST_BROADCAST_WORD = 32
 
+# A task that encodes and decodes runs two Python workers, so each may hold only a little.
+_BURST_BYTES = 8 << 20
+
 
 def encode_texts(
     docs: DataFrame,
@@ -70,16 +73,14 @@ def encode_texts(
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (row for batch in batches for row in batch.to_struct_array()):
             ids_by_slot = _ids_by_slot(block, shared.value)
-            texts = Ragged.of_sizes(_unpacked(block["slots"].as_py()), block["sizes"].values)
-            for rows in slices(texts.sizes, _OUTPUT_WORDS):
-                part = texts.take(np.arange(rows.start, rows.stop))
+            for rows, part in _unpacked(block["slots"].as_buffer(), block["sizes"].values):
                 ids = Ragged.from_binary(ids_by_slot.take(part.values), dtype).merged(part.bounds)
                 yield pa.record_batch({"kept": block["kept"].values[rows], **id_columns(ids)})
 
     id_fields = StructType.fromDDL(ID_COLUMNS)
     schema = StructType().add("kept", blocks.schema["kept"].dataType.elementType)
     answered = blocks.drop("counts").join(rare_answers.hint("merge"), "block", "left")
-    placed = answered.mapInArrow(place, StructType([*schema, *id_fields]))
+    placed = answered.mapInArrow(_releasing(place), StructType([*schema, *id_fields]))
     kept = [F.col("kept")[name].alias(name) for name in keep if name not in id_fields.names]
     return placed.select(*kept, *id_fields.names)
 
@@ -103,7 +104,7 @@ def with_decoded_text(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
         return F.when(F.col("is_row"), F.col(field.name)).otherwise(nothing).alias(field.name)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return in_bursts(_put_pieces_in_place(names, ids, batches))
+        return in_bursts(_put_pieces_in_place(names, ids, batches), _BURST_BYTES)
 
     names = [f"column_{number}" for number in range(len(tokens.columns))]
     rows, ids = tokens.toDF(*names), names[tokens.columns.index("ids")]
@@ -115,7 +116,7 @@ def with_decoded_text(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
         .join(F.broadcast(pieces), "id", "left")
     )
     schema = StructType([spelled.schema[name] for name in names]).add("decoded", StringType())
-    return spelled.mapInArrow(decode, schema).toDF(*tokens.columns, "decoded")
+    return spelled.mapInArrow(_releasing(decode), schema).toDF(*tokens.columns, "decoded")
 
 
 def _blocks(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -145,7 +146,19 @@ def _blocks(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     schema = StructType.fromDDL(
         "slots binary, words array<string>, counts array<long>, sizes array<int>"
     ).add("kept", ArrayType(split.schema["kept"].dataType))
-    return split.mapInArrow(gather, schema).withColumn("block", F.monotonically_increasing_id())
+    blocks = split.mapInArrow(_releasing(gather), schema)
+    return blocks.withColumn("block", F.monotonically_increasing_id())
+
+
+def _releasing(step: Callable) -> Callable:
+    """``step`` for a worker that is reused, and would keep the Arrow memory of its largest task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
 
 
 def _ids_by_slot(block: pa.StructScalar, frequent: pa.Table) -> pa.Array:
@@ -163,9 +176,13 @@ def _packed(slots: np.ndarray) -> bytes:
     return zstandard.compress(slots.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
-def _unpacked(packed: bytes) -> np.ndarray:
+def _unpacked(packed: pa.Buffer, sizes: pa.Array) -> Iterator[tuple[slice, Ragged]]:
+    """Runs of a block's documents with their slots, which are put together one run at a time."""
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return planes.T.ravel().view("<u4")
+    n_words, end = sizes.to_numpy(), 0
+    for rows in slices(n_words, _OUTPUT_WORDS):
+        start, end = end, end + int(n_words[rows].sum())
+        yield rows, Ragged.of_sizes(planes[:, start:end].T.ravel().view("<u4"), n_words[rows])
 
 
 def _word_table(blocks: DataFrame, tokenizer: Tokenizer, dtype: np.dtype) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -67,6 +68,21 @@ def test_odd_rows(spark):
     assert spark.catalog.listTables() == []
 
 
+def test_decoding_holds_back_only_a_few_megabytes(spark, monkeypatch):
+    tokens, steps = local_frame(spark, [(0, [7])], TOKENS), []
+    run = type(tokens).mapInArrow
+    monkeypatch.setattr(type(tokens), "mapInArrow", lambda *a: steps.append(a[1]) or run(*a))
+    with_decoded_text(tokens, BYTES)
+
+    # A row and its one piece, which is made up for the test and spells a megabyte.
+    row = {"column_0": [0, None], "column_1": [[7] * 1024, []], "is_row": [True, False]}
+    batch = pa.record_batch({**row, "id": [None, 7], "piece": [None, b"x" * 1024]})
+    waiting = iter([batch] * 100)
+    answers = steps[0](waiting)
+    assert next(filter(len, answers))["decoded"].to_pylist() == ["x" * 2**20]
+    assert len(list(waiting)) >= 90
+
+
 def test_only_rare_words_are_shuffled(spark):
     docs = corpus(spark, [prose(seed, 200, "abcd") for seed in range(20)])
     with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
