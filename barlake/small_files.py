@@ -116,23 +116,28 @@ def opened(path: str) -> Iterator[pq.ParquetFile]:
         raise OSError(f"cannot read {path}: {error}") from error
 
 
-def write_new_partitions(rows: DataFrame, root: str, partition_by: Sequence[str]) -> DataFrame:
+def write_new_partitions(
+    rows: DataFrame, root: str, partition_by: Sequence[str], own_names: set[str] | None = None
+) -> DataFrame:
     """Write one file for each partition that ``root`` lacks, and pass on the other rows in order.
 
     A partition's rows must be consecutive in one task. The files are written as the result is
-    computed, and a task that is repeated writes over its own. No other file is touched.
-    """
-    name = f"part-{uuid.uuid4()}.snappy.parquet"
+    computed, and a task that is repeated writes over its own.
 
-    def is_new(folder: str) -> bool:
-        held = os.listdir(folder) if os.path.isdir(folder) else []
-        return all(name in other for other in held)
+    ``own_names`` collects the names of the files that this run's calls write in ``root``. A
+    partition that holds only such files is replaced here too. No other file is touched.
+    """
+    name, earlier = f"part-{uuid.uuid4()}.snappy.parquet", frozenset(own_names or ())
+    if own_names is not None:
+        own_names.add(name)
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, pieces in _groups(batches, partition_by):
             folder = f"{root}/{partition_folder(partition_by, key)}"
-            if None not in key and "" not in key and is_new(folder):
-                _write_file(f"{folder}/{name}", pieces, columns)
+            held = os.listdir(folder) if os.path.isdir(folder) else []
+            superseded = [other for other in held if name not in other]
+            if None not in key and "" not in key and earlier.issuperset(superseded):
+                _write_file(f"{folder}/{name}", pieces, columns, superseded)
             else:
                 yield from pieces
 
@@ -222,8 +227,16 @@ def _groups(
         yield values, map(itemgetter(1), group)
 
 
-def _write_file(path: str, pieces: Iterable[pa.RecordBatch], columns: Sequence[str]) -> None:
-    """The file is written under a hidden name first, so that ``path`` never shows half of it."""
+def _write_file(
+    path: str,
+    pieces: Iterable[pa.RecordBatch],
+    columns: Sequence[str],
+    superseded: Sequence[str] = (),
+) -> None:
+    """The file is written under a hidden name first, so that ``path`` never shows half of it.
+
+    The ``superseded`` files beside it go only once it is complete, and never show together with it.
+    """
     folder, name = os.path.split(path)
     os.makedirs(folder, exist_ok=True)
     row_groups = (pa.Table.from_batches(run).select(columns) for run in _in_runs(pieces, len))
@@ -242,6 +255,10 @@ def _write_file(path: str, pieces: Iterable[pa.RecordBatch], columns: Sequence[s
             with pq.ParquetWriter(stream, first.schema, **options) as writer:
                 for row_group in itertools.chain([first], row_groups):
                     writer.write_table(row_group)
+        for old in superseded:
+            # Another attempt of this task may have been faster.
+            with contextlib.suppress(FileNotFoundError):
+                os.remove(f"{folder}/{old}")
         os.replace(hidden, path)
     except BaseException:
         os.remove(hidden)

@@ -84,3 +84,20 @@ def test_a_new_table_that_fails_midway_leaves_nothing(spark, tmp_path):
     with pytest.raises(Exception, match="the machine went away"):
         write_table(dying, str(tmp_path / "table"), partition_by=["part"], grouped=True)
     assert not (tmp_path / "table").exists()
+
+
+def test_tasks_replace_this_runs_files_and_leave_all_others_to_spark(spark, tmp_path):
+    def write(factor: int, mode: str) -> list[str]:
+        numbers = spark.range(0, 3, 1, 1).selectExpr(f"id * {factor} AS n", "id AS part")
+        write_table(numbers, str(root), mode=mode, partition_by=["part"], grouped=True)
+        return data_files(root)
+
+    root = tmp_path / "table"
+    first = write(1, "error")
+    (root / first[1]).rename(root / "part=1" / "from-another-run.parquet")
+    second = write(10, "overwrite")
+    writers = [pq.read_metadata(root / file).created_by.split()[0] for file in second]
+    assert writers == ["parquet-cpp-arrow", "parquet-mr", "parquet-cpp-arrow"]
+    assert not set(first) & set(second)
+    assert len(write(100, "append")) == 6
+    assert rows(spark.read.parquet(str(root)), "n") == [(n,) for n in (0, 0, 10, 20, 100, 200)]
