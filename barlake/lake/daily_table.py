@@ -16,10 +16,11 @@ from barlake.lake.journal import Journal
 from barlake.lake.store import Lake
 from barlake.operators.bars import by_day, daily_closes, has_key, return_since
 from barlake.schemas import DATE, DOUBLE, INT, STRING, record
-from barlake.storage import checkpointed, read_or_empty, read_partitions, write_table
+from barlake.session import shuffle_partitions
+from barlake.storage import checkpointed, write_table
 
 _DAY = ["ticker", "trade_date"]
-_PARTITION = ["ticker", "year"]
+_PARTITION = list(layout.YEAR_PARTITION)
 
 # A date that lost its close keeps a row with a null one, so that no partition has to be removed.
 _STORED_DAY = record(
@@ -40,8 +41,7 @@ class DailyTable:
 
     def read(self) -> DataFrame:
         """``ticker``, ``trade_date``, ``close``, ``daily_return`` and ``momentum``."""
-        rows = read_or_empty(self.lake.spark, self.path, _STORED_DAY)
-        return rows.dropna(subset="close").drop("year")
+        return self._read().dropna(subset="close").drop("year")
 
     def build(self) -> None:
         """Derive the table from the whole lake, for the first time."""
@@ -76,7 +76,7 @@ class DailyTable:
         journal = Journal(self.lake.spark, f"{self.path}_journal", self._write)
         journal.recover()
         news = checkpointed(self._closes_of(touched.distinct()))
-        since = news.groupBy("ticker").agg(F.min("trade_date").alias("since"))
+        since = checkpointed(news.groupBy("ticker").agg(F.min("trade_date").alias("since")))
         old = self._history(since)
 
         kept = old.select(*news.columns).join(news, _DAY, "left_anti")
@@ -98,19 +98,17 @@ class DailyTable:
 
     def _history(self, since: DataFrame) -> DataFrame:
         """Each ticker's rows from the year before ``since`` on, or all if those are too few."""
-        spark = self.lake.spark
-
-        def read(years: list[tuple[str, int]]) -> DataFrame:
-            folders = [layout.folder_of(*year) for year in years]
-            return read_partitions(spark, self.path, folders, _STORED_DAY)
-
-        first_years = {ticker: day.year - 1 for ticker, day in since.collect()}
-        years = layout.stored_years(spark, self.path, first_years)
-        recent = read([(ticker, year) for ticker, year in years if year >= first_years[ticker]])
+        years = layout.stored_years(self.lake.spark, self.path, since).join(since, "ticker")
+        is_recent = F.col("year") >= F.year("since") - 1
+        recent = checkpointed(self._read(years.where(is_recent)))
         before = recent.join(since, "ticker").where(F.col("trade_date") < F.col("since"))
-        counts = before.groupBy("ticker").agg(F.count("close")).collect()
-        covered = {ticker: first_years[ticker] for ticker, n in counts if n >= self.lookback}
-        return read([(ticker, year) for ticker, year in years if year >= covered.get(ticker, year)])
+        counts = before.groupBy("ticker").agg(F.count("close").alias("n_closes"))
+        covered = counts.where(F.col("n_closes") >= self.lookback)
+        older = years.where(~is_recent).join(covered, "ticker", "left_anti")
+        return recent.unionByName(checkpointed(self._read(older)))
+
+    def _read(self, years: DataFrame | None = None) -> DataFrame:
+        return layout.scan_years(self.lake.spark, self.path, _STORED_DAY, years)
 
     def _with_features(self, closes: DataFrame) -> DataFrame:
         features = {
@@ -122,5 +120,6 @@ class DailyTable:
         return days.withColumn("year", F.year("trade_date"))
 
     def _write(self, days: DataFrame, mode: str = "overwrite") -> None:
-        ordered = days.repartition(*_PARTITION).sortWithinPartitions(*_PARTITION, "trade_date")
-        write_table(ordered, self.path, mode=mode, partition_by=_PARTITION)
+        spread = days.repartition(shuffle_partitions(self.lake.spark), *_PARTITION)
+        ordered = spread.sortWithinPartitions(*_PARTITION, "trade_date")
+        write_table(ordered, self.path, mode=mode, partition_by=_PARTITION, grouped=True)

@@ -6,7 +6,7 @@ their arrival, so a row's place in its file, which reads return as ``revision``,
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,16 +20,20 @@ from barlake.operators.bars import REVISION, has_key
 from barlake.operators.ranking import with_position
 from barlake.session import shuffle_partitions
 from barlake.storage import (
+    checkpointed,
     child_names,
     child_names_of_each,
     exists,
     mounted_path,
     percent_decoded,
     read_named,
+    read_or_empty,
+    read_partitions,
     write_table,
 )
 
 PARTITION = ("ticker", "year", "month")
+YEAR_PARTITION = PARTITION[:2]
 MONTH_COLUMNS = schemas.record(year=schemas.INT, month=schemas.INT)
 
 # A bar with the ``seq`` of the update that it came from, which is null for any other bar.
@@ -115,16 +119,43 @@ def ticker_folders(spark: SparkSession, path: str) -> list[str]:
     return [name for name in names if name.startswith("ticker=")]
 
 
-def stored_years(spark: SparkSession, path: str, tickers: Iterable[str]) -> list[tuple[str, int]]:
-    """Each of the tickers with each year that has a folder."""
-    tickers = list(tickers)
-    listings = child_names_of_each(spark, [f"{path}/{folder_of(name)}" for name in tickers])
-    return [
+def stored_years(spark: SparkSession, path: str, tickers: DataFrame) -> DataFrame:
+    """Each of these distinct tickers with each ``year`` that a table by ticker and year holds."""
+    if root := mounted_path(spark, path):
+        folders = tickers.select(folder_column("ticker"))
+        files = small_files.list_files(folders, root, YEAR_PARTITION)
+        return checkpointed(files.select("ticker", F.col("year").cast("int")).distinct())
+    wanted = [row.ticker for row in tickers.select("ticker").collect()]
+    listings = child_names_of_each(spark, [f"{path}/{folder_of(name)}" for name in wanted])
+    years = [
         (ticker, int(name.removeprefix("year=")))
-        for ticker, names in zip(tickers, listings, strict=True)
+        for ticker, names in zip(wanted, listings, strict=True)
         for name in names
         if name.startswith("year=")
     ]
+    return local_frame(spark, years, schemas.record(ticker=schemas.STRING, year=schemas.INT))
+
+
+def scan_years(
+    spark: SparkSession, path: str, schema: StructType, years: DataFrame | None = None
+) -> DataFrame:
+    """The rows of a table by ticker and year: all, or those of these distinct ``years``.
+
+    Its files are small, so on a mounted file system the tasks list and read them. Either way, they
+    are listed now and not when the rows are used.
+    """
+    root = mounted_path(spark, path)
+    if root is None and years is None:
+        return read_or_empty(spark, path, schema)
+    if root is None:
+        names = [folder_of(*year) for year in years.select(*YEAR_PARTITION).collect()]
+        return read_partitions(spark, path, names, schema)
+    if years is None:
+        folders = folder_table(spark, ticker_folders(spark, path))
+    else:
+        folders = years.select(folder_column(*YEAR_PARTITION))
+    files = checkpointed(small_files.list_files(folders, root, YEAR_PARTITION))
+    return small_files.read_files(files, schema).drop("row_index")
 
 
 def folder_of(ticker: str, year: int | None = None, month: int | None = None) -> str:

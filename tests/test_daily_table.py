@@ -3,10 +3,12 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from barlake.lake import daily_table, history
+from barlake.lake import daily_table, history, layout
 from barlake.lake.daily_table import DailyTable
+from barlake.operators.joins import ticker_table
 from tests.support import assert_same, bar, bars, data_files, rows
 
 HISTORY = [
@@ -87,3 +89,16 @@ def test_the_table_catches_up_with_replaced_months_and_with_their_rollback(spark
 
     history.roll_back(table.lake, 1)
     assert table.catch_up(seen) == 3 and rows(table.read()) == before
+
+
+def test_tasks_write_and_read_the_years_as_spark_does(spark, table, remote_root):
+    files = [Path(table.path, file) for file in data_files(table.path)]
+    assert all("arrow" in pq.read_metadata(file).created_by for file in files)
+    assert not table.read().inputFiles()
+
+    remote = replace(table, lake=replace(table.lake, root=f"{remote_root}/lake"))
+    assert_same(table.read(), remote.read())
+    tickers = ticker_table(spark, ["BUSY", "THIN", "NOSUCH"])
+    ours, theirs = (layout.stored_years(spark, x.path, tickers) for x in (table, remote))
+    assert rows(ours) == rows(theirs) != []
+    assert_same(table._read(ours), remote._read(theirs))
