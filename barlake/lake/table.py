@@ -93,7 +93,11 @@ class BarTable:
 
     def lost_paths(self, entries: DataFrame) -> list[str]:
         """The files and stages that these entries name, but that are no longer there."""
-        files, stages = _files_and_stages(entries)
+        if root := mounted_path(self.spark, self.path):
+            files = _unlisted_files(root, entries)
+            stages = sorted(entries.agg(F.collect_set("stage")).first()[0])
+        else:
+            files, stages = _files_and_stages(entries)
         paths = [f"{self.path}/{file}" for file in files]
         return missing_paths(self.spark, paths + [f"{self.stages_path}/{name}" for name in stages])
 
@@ -216,6 +220,16 @@ def _files_and_stages(entries: DataFrame) -> tuple[list[str], list[str]]:
     return files, sorted(stages)
 
 
+def _unlisted_files(root: str, entries: DataFrame) -> list[str]:
+    """The files of these entries that the tasks don't find in the months' mounted folders."""
+    months = entries.dropna(subset="files").select(layout.folder_column(*PARTITION), "files")
+    files = months.select("folder", F.explode("files").alias("name"))
+    named = files.select(F.concat_ws("/", "folder", "name").alias("file"))
+    found = small_files.list_files(months.select("folder"), root)
+    is_there = F.concat_ws("/", F.lit(root), "file") == F.col("path")
+    return [row.file for row in named.join(found, is_there, "left_anti").collect()]
+
+
 def _contents() -> list[Column]:
     return [
         F.count("*").alias("n_bars"),

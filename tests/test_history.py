@@ -2,12 +2,14 @@
 
 import shutil
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from barlake import cli, schemas
 from barlake.errors import HistoryGoneError
 from barlake.lake import index, layout, maintenance
+from barlake.lake import table as table_module
 from barlake.lake.history import change_log, last_write, roll_back, scan_as_of
 from barlake.lake.promotion import promote
 from tests.support import bar, bars, data_files, day, rows, table
@@ -78,3 +80,14 @@ def test_a_rollback_is_refused_whole_once_a_tidy_has_replaced_other_bars(spark,
     with pytest.raises(HistoryGoneError):
         scan_as_of(lake, 2)
     assert rows(lake.scan(), "ticker", "close") == [("A", 2.0), ("B", 1.0)]
+
+
+def test_only_the_names_of_lost_files_reach_the_driver(spark, lake, monkeypatch):
+    lake.write_bars(january(spark, **{"A": 1.0, "X:B": 1.0, "C": 1.0}))
+    lost = Path(lake.bars_path, data_files(lake.bars_path)[-1])
+    lost.unlink()
+    looked_up, look_up = [], table_module.missing_paths
+    monkeypatch.setattr(
+        table_module, "missing_paths", lambda *args: looked_up.extend(args[1]) or look_up(*args)
+    )
+    assert lake.table().lost_paths(lake.months()) == looked_up == [str(lost)]
