@@ -107,7 +107,9 @@ def settle(responses: DataFrame, request: Sequence[str], keep: Sequence[str] = (
 def result_rows(settled: DataFrame, schema: StructType, *keep: str) -> DataFrame:
     """One row per result, with its ``result_index``. A field that does not fit is null."""
     texts = settled.select(*keep, F.posexplode("results").alias("result_index", "text"))
-    parsed = texts.withColumn("result", F.from_json("text", schema, _STRICT_JSON))
+    # Out of a plain column, Spark would copy the parsing into every later filter on a field.
+    parsed_once = F.explode(F.array(F.from_json("text", schema, _STRICT_JSON)))
+    parsed = texts.withColumn("result", parsed_once)
     return parsed.select(*keep, "result_index", "result.*")
 
 
