@@ -188,7 +188,9 @@ def _on_answered_days(fetched: Fetched) -> DataFrame:
     A vendor's day may end some hours off UTC. So a bar from the day before or after stays if the
     request for that day succeeded too and did not deliver it.
     """
-    bars = fetched.rows.withColumn("day", utc_date("timestamp"))
+    # The bars are read three times here, and parsing them costs far more than storing them.
+    parsed = stored(fetched.rows, new_folder(fetched.rows.sparkSession, "answered-bars"))
+    bars = parsed.withColumn("day", utc_date("timestamp"))
     day, first, last = F.col("day"), F.col("from_date"), F.col("to_date")
     succeeded = fetched.report.where(F.col("status") != "failed")
     answered_edges = succeeded.select("ticker", F.explode(F.array(first, last)).alias("day"))

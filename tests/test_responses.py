@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from barlake import schemas
+from barlake.functions.dates import DayRange
 from barlake.functions.literals import local_frame
 from barlake.sources.responses import read_bar_responses
 from tests.support import at, day, final_plan, millis, rows
@@ -25,3 +26,8 @@ def test_a_bar_is_parsed_once_however_it_is_filtered(spark):
     bars = read_bar_responses(log).rows
     assert rows(bars, "timestamp", "close") == [(None, None), (None, None), (at("2024-01-02"), 2.0)]
     assert final_plan(bars.where(in_january)).count("from_json(") == 1
+
+
+def test_fetched_bars_are_not_parsed_again_by_their_readers(vendor):
+    bars = vendor.fetch_bars(["A"], DayRange.of("2024-01-01", "2024-01-31")).rows
+    assert not bars.isEmpty() and "from_json(" not in final_plan(bars)
