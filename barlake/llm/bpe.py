@@ -22,7 +22,7 @@ from tokenizers import Tokenizer, decoders, pre_tokenizers
 
 from barlake.llm.ragged import Ragged, contiguous, slices
 from barlake.llm.staging import staged_in_buckets
-from barlake.llm.texts import in_bursts, over_texts, whole_text
+from barlake.llm.texts import over_texts, spooled, whole_text
 from barlake.llm.tokenizing import ID_COLUMNS, WORD, encode_words, id_columns, load_tokenizer
 from barlake.session import shuffle_partitions
 
@@ -30,9 +30,6 @@ _BLOCK_WORDS = 3_000_000
 _OUTPUT_WORDS = 100_000
 _LONGEST_BROADCAST_WORD = 32
 
-# A task that encodes and decodes runs two Python workers, so each may hold only a little.
-_BURST_BYTES = 8 << 20
-
 
 def encode_texts(
     docs: DataFrame,
@@ -104,7 +101,8 @@ def with_decoded_text(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
         return F.when(F.col("is_row"), F.col(field.name)).otherwise(nothing).alias(field.name)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return in_bursts(_put_pieces_in_place(names, ids, batches), _BURST_BYTES)
+        # A task that encodes and decodes runs two Python workers, so each may hold only a little.
+        return spooled(_put_pieces_in_place(names, ids, batches))
 
     names = [f"column_{number}" for number in range(len(tokens.columns))]
     rows, ids = tokens.toDF(*names), names[tokens.columns.index("ids")]

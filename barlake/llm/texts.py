@@ -1,6 +1,8 @@
 """Running Python over whole texts in Spark tasks, with bounded memory."""
 
+import itertools
 import pickle
+import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -17,6 +19,10 @@ from barlake.llm.ragged import slices
 # Working arrays take some tens of bytes for each byte of text.
 _SLICE_BYTES = 2 << 20
 
+# Less than the send buffer of a local socket.
+_SOCKET_BYTES = 3 << 19
+_SPOOL_MEMORY_BYTES = 32 << 20
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column with null as the empty text, and U+FFFD for bytes that are not UTF-8."""
@@ -75,6 +81,30 @@ def in_bursts(batches: Iterable[pa.RecordBatch], limit: int = 64 << 20) -> Itera
     yield from held
 
 
+def spooled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Like :func:`in_bursts`, for a worker that can't spare the memory, or has much to answer.
+
+    Only as much as the socket takes without blocking is passed on at once. The rest waits until the
+    batches end, compressed, and in a temporary file if it is still large. So the worker never waits
+    for Spark while Spark is sending.
+    """
+    batches, n_bytes = iter(batches), 0
+    for batch in batches:
+        n_bytes += batch.nbytes
+        if n_bytes > _SOCKET_BYTES:
+            break
+        yield batch
+    else:
+        return
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with tempfile.SpooledTemporaryFile(_SPOOL_MEMORY_BYTES) as file:
+        with pa.ipc.new_stream(file, batch.schema, options=options) as writer:
+            for batch in itertools.chain([batch], batches):
+                writer.write_batch(batch)
+        file.seek(0)
+        yield from pa.ipc.open_stream(file, options=pa.ipc.IpcReadOptions(use_threads=False))
+
+
 def struct_array(**fields) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

@@ -83,6 +83,30 @@ def test_decoding_holds_back_only_a_few_megabytes(spark, monkeypatch):
     assert len(list(waiting)) >= 90
 
 
+@pytest.mark.parametrize("in_memory", [1_000, 1 << 20])
+def test_long_answers_wait_on_disk_until_spark_has_sent_all_input(spark, monkeypatch, in_memory):
+    monkeypatch.setattr("barlake.llm.texts._SPOOL_MEMORY_BYTES", in_memory)
+    tokens, steps = local_frame(spark, [(0, [7])], TOKENS), []
+    run = type(tokens).mapInArrow
+    monkeypatch.setattr(type(tokens), "mapInArrow", lambda *a: steps.append(a[1]) or run(*a))
+    with_decoded_text(tokens, BYTES)
+
+    def joined():
+        # Rows and their one piece, which is made up for the test. Each spells a megabyte.
+        for number in range(40):
+            held.append(pa.total_allocated_bytes())
+            row = {"column_0": [number, None], "column_1": [[7] * 1024, []], "id": [None, 7]}
+            yield pa.record_batch({**row, "is_row": [True, False], "piece": [None, b"x" * 1024]})
+
+    held, numbers, n_sent = [], [], []
+    for answer in filter(len, steps[0](joined())):
+        assert answer["decoded"].to_pylist() == ["x" * 2**20]
+        numbers += answer["column_0"].to_pylist()
+        n_sent.append(len(held))
+    assert numbers == list(range(40)) and set(n_sent[1:]) == {40}
+    assert max(held) - held[0] < 8 << 20
+
+
 def test_only_rare_words_are_shuffled(spark):
     docs = corpus(spark, [prose(seed, 200, "abcd") for seed in range(20)])
     with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
