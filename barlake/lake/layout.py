@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from barlake import schemas, small_files
 from barlake.functions.dates import utc_date
 from barlake.functions.literals import local_frame
-from barlake.operators.bars import REVISION, has_key
+from barlake.operators.bars import BAR_KEY, REVISION, has_key
 from barlake.operators.ranking import with_position
 from barlake.session import shuffle_partitions
 from barlake.storage import (
@@ -60,6 +60,13 @@ class BatchSize:
         return cls(*totals.first(), n_rejected)
 
 
+def bar_schema(values: Sequence[str] | None) -> StructType:
+    """A bar's ticker and time, followed by the named numbers. ``None`` is all of them."""
+    if values is None:
+        return schemas.BAR
+    return StructType([schemas.BAR[name] for name in dict.fromkeys((*BAR_KEY, *values))])
+
+
 def with_month(bars: DataFrame) -> DataFrame:
     """Add the UTC ``year`` and ``month`` (1 to 12) of each bar."""
     day = utc_date("timestamp")

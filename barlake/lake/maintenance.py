@@ -35,7 +35,8 @@ def inventory(bars: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
 
 def ticker_inventory(lake: Lake) -> DataFrame:
     """Per stored ticker: its bars, its months and its span."""
-    return inventory(lake.scan(), ["ticker"], F.count_distinct("year", "month").alias("n_months"))
+    n_months = F.count_distinct("year", "month").alias("n_months")
+    return inventory(lake.scan(values=()), ["ticker"], n_months)
 
 
 def total_volume() -> Column:

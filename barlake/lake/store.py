@@ -159,18 +159,27 @@ class Lake:
         """
         self.table().tidy()
 
-    def scan(self, tickers: Tickers | None = None, *, with_seq: bool = False) -> DataFrame:
+    def scan(
+        self,
+        tickers: Tickers | None = None,
+        *,
+        with_seq: bool = False,
+        values: Sequence[str] | None = None,
+    ) -> DataFrame:
         """Stored bars with their ``year``, ``month`` and ``revision``, in no order.
 
-        ``None`` is all tickers.
+        ``None`` is all tickers. ``values`` names the numbers to read beside ticker and time, by
+        default all. Small files are opened by the tasks, which a later ``select`` does not reach.
         """
-        table, schema = self.table(), SEQUENCED_BAR if with_seq else schemas.BAR
+        table, schema = self.table(), layout.bar_schema(values)
+        if with_seq:
+            schema = schemas.record(schema, seq=schemas.LONG)
         return table.read(only_tickers(table.months(), tickers), schema)
 
-    def scan_months(self, months: DataFrame) -> DataFrame:
+    def scan_months(self, months: DataFrame, *, values: Sequence[str] | None = None) -> DataFrame:
         """Like :meth:`scan`, for the ticker-months that occur in ``months``."""
         table = self.table()
-        return table.read(table.months(months))
+        return table.read(table.months(months), layout.bar_schema(values))
 
     def read_bars(
         self,

@@ -1,10 +1,14 @@
+import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import SparkSession
 
+from barlake import small_files
 from barlake.lake.store import Lake
 from barlake.session import session_builder, using_settings
 from barlake.sources.vendor import Vendor
@@ -58,6 +62,31 @@ def vendor(spark, tmp_path) -> Vendor:
     return Vendor(spark, partial(FakeTransport, tmp_path), parallel_calls=2, backoff_seconds=0)
 
 
+@pytest.fixture
+def file_reads(monkeypatch, tmp_path) -> Callable[[], list[tuple[str, list[str]]]]:
+    """Has tasks read all month files. A call gives the paths and columns read since the last."""
+    log, opened = tmp_path / "reads.jsonl", small_files.opened
+
+    @contextmanager
+    def logged(path: str) -> Iterator[SimpleNamespace]:
+        def iter_batches(columns: list[str], **options):
+            with log.open("a") as lines:
+                lines.write(f"{json.dumps([path, columns])}\n")
+            return file.iter_batches(columns=columns, **options)
+
+        with opened(path) as file:
+            yield SimpleNamespace(iter_batches=iter_batches)
+
+    def taken() -> list[tuple[str, list[str]]]:
+        reads = [tuple(json.loads(line)) for line in log.read_text().splitlines()]
+        log.write_text("")
+        return [(path, columns) for path, columns in reads if "/bars/" in path]
+
+    monkeypatch.setattr(small_files, "FEW_PATHS", 0)
+    monkeypatch.setattr(small_files, "opened", logged)
+    return taken
+
+
 @pytest.fixture
 def tiny_groups(spark) -> Iterator[None]:
     with using_settings(spark, TINY_GROUPS):
