@@ -34,7 +34,7 @@ def price_shifts(lake: Lake, delivered: DataFrame) -> DataFrame:
     them, and at least three, show a move of 1.5% or more. Only the delivered months are read.
     """
     delivered = delivered.where(has_key())
-    held = lake.scan_months(layout.with_month(delivered))
+    held = lake.scan_months(layout.with_month(delivered), values=["close"])
     both = _log_closes(held, "old").join(_log_closes(delivered, "new"), list(BAR_KEY))
     move = F.col("new") - F.col("old")
     steps = (

@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from barlake.lake import maintenance
+from barlake.lake.price_shifts import price_shifts
 from barlake.lake.store import Lake
 from tests.support import assert_same, bar, bars, rows
 
@@ -35,3 +36,9 @@ def test_chosen_values_are_the_same_from_tasks_stages_and_sparks_scan(
         chosen = source.scan(with_seq=True, values=["volume", "close"])
         assert chosen.columns == columns
         assert_same(chosen, filled.scan(with_seq=True).select(*columns))
+
+
+def test_price_shifts_decode_only_the_closes(spark, filled, file_reads):
+    shifts = price_shifts(filled, bars(spark, bar("A", "2024-01-03T15:00", 2.0)))
+    assert rows(shifts, "ticker", "month", "n_compared", "ratio") == [("A", 1, 1, 1.0)]
+    assert decoded(file_reads()) == {"timestamp", "close"}
