@@ -45,7 +45,8 @@ class DailyTable:
 
     def build(self) -> None:
         """Derive the table from the whole lake, for the first time."""
-        self._write(self._with_features(daily_closes(self.lake.scan())), mode="error")
+        closes = daily_closes(self.lake.scan(values=["close"]))
+        self._write(self._with_features(closes), mode="error")
 
     def refresh(self, updates: DataFrame) -> None:
         """Merge ``updates`` into the lake and bring the table in line with it.
@@ -93,7 +94,7 @@ class DailyTable:
         # An exchange date ends on the next UTC day.
         utc_days = touched.withColumn("day", F.explode(F.expr("array(trade_date, trade_date + 1)")))
         months = utc_days.withColumns({"year": F.year("day"), "month": F.month("day")})
-        closes = daily_closes(self.lake.scan_months(months))
+        closes = daily_closes(self.lake.scan_months(months, values=["close"]))
         return touched.join(closes, _DAY, "left")
 
     def _history(self, since: DataFrame) -> DataFrame:

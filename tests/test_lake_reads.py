@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from barlake.lake import maintenance
+from barlake.lake.daily_table import DailyTable
 from barlake.lake.price_shifts import price_shifts
 from barlake.lake.store import Lake
 from tests.support import assert_same, bar, bars, rows
@@ -42,3 +43,11 @@ def test_price_shifts_decode_only_the_closes(spark, filled, file_reads):
     shifts = price_shifts(filled, bars(spark, bar("A", "2024-01-03T15:00", 2.0)))
     assert rows(shifts, "ticker", "month", "n_compared", "ratio") == [("A", 1, 1, 1.0)]
     assert decoded(file_reads()) == {"timestamp", "close"}
+
+
+def test_the_daily_table_decodes_only_the_closes(filled, file_reads):
+    table = DailyTable(filled)
+    table.build()
+    table.catch_up(0)
+    assert rows(table.read(), "ticker", "close") == [(x, n) for x in "AB" for n in (1.0, 2.0, 3.0)]
+    assert decoded(file_reads()) == {"timestamp", "close"}
