@@ -21,6 +21,8 @@ from barlake.storage import checkpointed, read_or_empty, read_partitions, write_
 
 ENVIRONMENTS = ("prod", "dev")
 
+_LARGEST_LONG = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -127,10 +129,7 @@ class Lake:
         table = self.table()
         touched = table.months(incoming)
         both = table.read(touched, SEQUENCED_BAR).unionByName(incoming, allowMissingColumns=True)
-        is_update = F.col(REVISION).isNull()
-        precedence = F.struct("seq" if remember_seq else is_update, REVISION)
-        winners = [F.max_by(name, precedence).alias(name) for name in schemas.BAR_VALUES.names]
-        merged = both.groupBy(*BAR_KEY).agg(*winners, F.max("seq").alias("seq"))
+        merged = _winners(both, remember_seq)
         if rebased_on is not None:
             months = incoming.select(*PARTITION).distinct().join(touched, list(PARTITION), "left")
             touched = months.withColumn("rebased_on", F.lit(rebased_on))
@@ -237,3 +236,15 @@ class Lake:
     def _finish_write(self) -> None:
         if not self.defer_tidy:
             self.tidy()
+
+
+def _winners(both: DataFrame, remember_seq: bool) -> DataFrame:
+    """One row per ticker and time, out of stored bars and updates, which have no ``revision``."""
+    if remember_seq:
+        precedence = F.struct("seq", REVISION)
+    else:
+        # By a plain number Spark aggregates in a hash table. By a struct it sorts all rows twice.
+        stored = F.least(REVISION, F.lit(_LARGEST_LONG - 1))
+        precedence = F.when(F.isnull(REVISION), _LARGEST_LONG).otherwise(stored)
+    winners = [F.max_by(name, precedence).alias(name) for name in schemas.BAR_VALUES.names]
+    return both.groupBy(*BAR_KEY).agg(*winners, F.max("seq").alias("seq"))

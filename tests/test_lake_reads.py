@@ -8,7 +8,8 @@ from barlake.lake import maintenance
 from barlake.lake.daily_table import DailyTable
 from barlake.lake.price_shifts import price_shifts
 from barlake.lake.store import Lake
-from tests.support import assert_same, bar, bars, rows
+from barlake.lake.table import BarTable
+from tests.support import assert_same, bar, bars, final_plan, rows
 
 
 @pytest.fixture
@@ -18,6 +19,16 @@ def filled(spark, lake) -> Lake:
     return lake
 
 
+@pytest.fixture
+def published(monkeypatch) -> list:
+    """The batches that are handed to a table from here on."""
+    batches, publish = [], BarTable.publish
+    monkeypatch.setattr(
+        BarTable, "publish", lambda *a, **k: batches.append(a[1]) or publish(*a, **k)
+    )
+    return batches
+
+
 def decoded(reads: list[tuple[str, list[str]]]) -> set[str]:
     return {name for _, columns in reads for name in columns}
 
@@ -51,3 +62,12 @@ def test_the_daily_table_decodes_only_the_closes(filled, file_reads):
     table.catch_up(0)
     assert rows(table.read(), "ticker", "close") == [(x, n) for x in "AB" for n in (1.0, 2.0, 3.0)]
     assert decoded(file_reads()) == {"timestamp", "close"}
+
+
+def test_a_merge_sorts_no_bars_and_an_update_beats_any_revision(spark, filled, published):
+    lake, time = replace(filled, defer_tidy=True), "2024-01-03T15:00"
+    lake.write_bars(bars(spark, bar("A", time, 7.0, seq=2**63 - 1), bar("A", time, 6.0, seq=5)))
+    lake.upsert_bars(bars(spark, bar("A", time, None, seq=1), bar("B", time, 9.0, seq=2)))
+    assert "SortAggregate" not in final_plan(published[-1])
+    january = lake.scan().where("month = 1").orderBy("ticker", "timestamp").collect()
+    assert [(row.ticker, row.close) for row in january] == [("A", None), ("B", 1.0), ("B", 9.0)]
