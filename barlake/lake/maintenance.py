@@ -145,5 +145,8 @@ def compact(lake: Lake, target: str, file_rows: int = COMPACT_FILE_ROWS) -> Data
     )
     write_table(by_month, target, partition_by=("year", "month"))
     copy = read_or_empty(lake.spark, target, source.schema)
-    check_row_count("compaction", read=source.count(), stored=copy.count())
+    n_indexed, n_stored = lake.months().agg(F.zeroifnull(F.sum("n_bars"))).first()[0], copy.count()
+    # Counting the source opens all its files again, so that is left for when the index disagrees.
+    if n_stored != n_indexed:
+        check_row_count("compaction", read=source.count(), stored=n_stored)
     return copy

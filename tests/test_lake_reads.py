@@ -71,3 +71,9 @@ def test_a_merge_sorts_no_bars_and_an_update_beats_any_revision(spark, filled, p
     assert "SortAggregate" not in final_plan(published[-1])
     january = lake.scan().where("month = 1").orderBy("ticker", "timestamp").collect()
     assert [(row.ticker, row.close) for row in january] == [("A", None), ("B", 1.0), ("B", 9.0)]
+
+
+def test_compaction_opens_each_file_once(filled, file_reads, tmp_path):
+    assert maintenance.compact(filled, str(tmp_path / "copy")).count() == 6
+    paths = [path for path, _ in file_reads()]
+    assert len(paths) == len(set(paths)) == 4
