@@ -2,7 +2,7 @@
 
 The search descends a tree of digests: the stored ones of months, then those of the days in months
 that differ, then those of the times in days that differ. Each lake digests its own bars in the
-tasks that read them, and only digests are compared. So one altered price costs two reads of its
+tasks that read them, and only digests are compared. So one altered price costs one read of its
 month on each side, and a shuffle of one row per day of that month and per bar of that day.
 """
 
@@ -21,7 +21,7 @@ from barlake.lake.store import Lake
 from barlake.operators.bars import BAR_KEY
 from barlake.operators.joins import join_lookup
 from barlake.schemas import LONG, STRING, TIMESTAMP
-from barlake.storage import new_folder, read_or_empty, write_table
+from barlake.storage import cached, checkpointed, new_folder, read_or_empty, write_table
 
 DIFFERENCE = schemas.record(
     ticker=STRING, timestamp=TIMESTAMP, status=STRING, n_primary=LONG, n_mirror=LONG, fields=STRING
@@ -45,9 +45,10 @@ def differing_bars(primary: Lake, mirror: Lake, wave_months: int = WAVE_MONTHS)
             lake.scan_months(wave).withColumn("day", utc_date("timestamp"))
             for lake in (primary, mirror)
         ]
-        days = _unequal_groups(sides, _DAY).select(*_DAY)
-        suspects = [join_lookup(bars, days, _DAY, "left_semi") for bars in sides]
-        write_table(_unequal_times(suspects), found, mode="append")
+        with cached(sides[0]), cached(sides[1]):
+            days = checkpointed(_unequal_groups(sides, _DAY).select(*_DAY))
+            suspects = [join_lookup(bars, days, _DAY, "left_semi") for bars in sides]
+            write_table(_unequal_times(suspects), found, mode="append")
     return read_or_empty(spark, found, DIFFERENCE)
 
 

@@ -3,9 +3,11 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from barlake.lake import maintenance
 from barlake.lake.daily_table import DailyTable
+from barlake.lake.differences import differing_bars
 from barlake.lake.price_shifts import price_shifts
 from barlake.lake.store import Lake
 from barlake.lake.table import BarTable
@@ -77,3 +79,13 @@ def test_compaction_opens_each_file_once(filled, file_reads, tmp_path):
     assert maintenance.compact(filled, str(tmp_path / "copy")).count() == 6
     paths = [path for path, _ in file_reads()]
     assert len(paths) == len(set(paths)) == 4
+
+
+def test_locating_changes_opens_each_differing_file_once(spark, filled, file_reads):
+    mirror = replace(filled, env="dev")
+    mirror.write_bars(filled.scan().withColumn("close", F.expr("if(close = 3, 4, close)")))
+    file_reads()
+    found = rows(differing_bars(filled, mirror), "ticker", "fields")
+    assert found == [("A", "close"), ("B", "close")]
+    paths = [path for path, _ in file_reads()]
+    assert len(paths) == len(set(paths)) == 4
