@@ -127,9 +127,10 @@ class Lake:
         incoming = latest_bars(updates.where(has_key())).withColumn("seq", seq).to(SEQUENCED_BAR)
         incoming = checkpointed(layout.with_month(incoming))
         table = self.table()
-        touched = table.months(incoming)
-        both = table.read(touched, SEQUENCED_BAR).unionByName(incoming, allowMissingColumns=True)
-        merged = _winners(both, remember_seq)
+        merged, touched = incoming, checkpointed(table.months(incoming))
+        if not touched.isEmpty():
+            held = table.read(touched, SEQUENCED_BAR)
+            merged = _winners(held.unionByName(incoming, allowMissingColumns=True), remember_seq)
         if rebased_on is not None:
             months = incoming.select(*PARTITION).distinct().join(touched, list(PARTITION), "left")
             touched = months.withColumn("rebased_on", F.lit(rebased_on))

@@ -89,3 +89,11 @@ def test_locating_changes_opens_each_differing_file_once(spark, filled, file_rea
     assert found == [("A", "close"), ("B", "close")]
     paths = [path for path, _ in file_reads()]
     assert len(paths) == len(set(paths)) == 4
+
+
+@pytest.mark.parametrize("remember_seq", [False, True])
+def test_a_merge_into_new_months_groups_its_bars_only_once(spark, lake, published, remember_seq):
+    repeats = [bar("A", "2024-01-02", float(seq), seq=seq) for seq in (2, 3, 1)]
+    lake.upsert_bars(bars(spark, *repeats), remember_seq=remember_seq)
+    assert "Exchange" not in final_plan(published[-1])
+    assert rows(lake.scan(with_seq=True), "close", "seq") == [(3.0, 3 if remember_seq else None)]
