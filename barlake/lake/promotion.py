@@ -61,7 +61,7 @@ def carry_out(
 
 def _months_that_lose_bars(candidate: Lake, current: Lake, months: DataFrame) -> DataFrame:
     old, new = (
-        lake.scan_months(months).select(*PARTITION, "timestamp", F.lit(is_new).alias("is_new"))
+        lake.scan_months(months, values=()).withColumn("is_new", F.lit(is_new))
         for lake, is_new in ((current, False), (candidate, True))
     )
     times = old.union(new).groupBy(*PARTITION, "timestamp").agg(F.max("is_new").alias("stays"))

@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from barlake.lake import maintenance
+from barlake.lake import maintenance, promotion
 from barlake.lake.daily_table import DailyTable
 from barlake.lake.differences import differing_bars
 from barlake.lake.price_shifts import price_shifts
@@ -97,3 +97,13 @@ def test_a_merge_into_new_months_groups_its_bars_only_once(spark, lake, publishe
     lake.upsert_bars(bars(spark, *repeats), remember_seq=remember_seq)
     assert "Exchange" not in final_plan(published[-1])
     assert rows(lake.scan(with_seq=True), "close", "seq") == [(3.0, 3 if remember_seq else None)]
+
+
+def test_planning_a_promotion_decodes_only_the_times(spark, filled, file_reads):
+    dev = replace(filled, env="dev")
+    times = {"A": "2024-01-03T15:00", "B": "2024-01-04T15:00"}
+    dev.write_bars(bars(spark, *[bar(x, t) for x in times for t in ("2024-01-02T15:00", times[x])]))
+    file_reads()
+    plan = promotion.plan_promotion(dev, filled).where("month = 1")
+    assert rows(plan, "ticker", "action") == [("A", "replaced"), ("B", "held")]
+    assert decoded(file_reads()) == {"timestamp"}
