@@ -64,7 +64,7 @@ def stream_bar_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the nightly deliveries into a filled lake, and describe its months afterwards."""
     lake = inputs.lake_of(latest_bars(landed_bars(spark, data_dir)))
     _replay_bars(spark, data_dir, "bar_updates", partial(upsert_writer, lake))
-    months = lake.scan(with_seq=True).groupBy(*layout.PARTITION)
+    months = lake.scan(with_seq=True, values=["close", "volume"]).groupBy(*layout.PARTITION)
     return months.agg(
         F.count("*").alias("n_bars"),
         F.count("seq").alias("n_updated"),

@@ -11,6 +11,7 @@ from barlake.lake.differences import differing_bars
 from barlake.lake.price_shifts import price_shifts
 from barlake.lake.store import Lake
 from barlake.lake.table import BarTable
+from barlake.plans.streams import stream_bar_upserts
 from tests.support import assert_same, bar, bars, final_plan, rows
 
 
@@ -107,3 +108,10 @@ def test_planning_a_promotion_decodes_only_the_times(spark, filled, file_reads):
     plan = promotion.plan_promotion(dev, filled).where("month = 1")
     assert rows(plan, "ticker", "action") == [("A", "replaced"), ("B", "held")]
     assert decoded(file_reads()) == {"timestamp"}
+
+
+def test_the_streamed_months_are_described_from_closes_and_volumes(spark, odd_tables, file_reads):
+    months = stream_bar_upserts(spark, odd_tables)
+    file_reads()
+    assert months.collect()
+    assert decoded(file_reads()) == {"timestamp", "close", "volume", "seq"}
