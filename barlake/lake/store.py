@@ -189,6 +189,7 @@ class Lake:
         *,
         end_of_day: bool = False,
         ordered: bool = True,
+        values: Sequence[str] | None = None,
     ) -> DataFrame:
         """The bars from ``start`` to ``end``, both included, by time and then ticker.
 
@@ -196,6 +197,7 @@ class Lake:
         ``end_of_day``. The index names the files to open, so no folder of bars is listed. Of a
         bar's repeats, the latest has the highest ``revision``, which all operators go by.
         No operator needs its input sorted, so pass ``ordered=False`` to save them a shuffle.
+        ``values`` is as in :meth:`scan`.
         """
         first, last = parse_instant(start), parse_instant(end)
         if end_of_day:
@@ -203,7 +205,8 @@ class Lake:
         table = self.table()
         overlaps = layout.month_start().between(first.date().replace(day=1), last.date())
         overlaps &= (F.col("first_bar") <= last) & (F.col("last_bar") >= first)
-        months = table.read(only_tickers(table.months().where(overlaps), tickers))
+        entries = only_tickers(table.months().where(overlaps), tickers)
+        months = table.read(entries, layout.bar_schema(values))
         bars = months.where(F.col("timestamp").between(first, last)).drop("year", "month")
         return in_time_order(bars) if ordered else bars
 

@@ -30,6 +30,6 @@ def backtest_lake(
     tickers: Tickers | None = None,
 ) -> Backtest:
     """Backtest on the whole UTC days ``start`` to ``end``. Only those bars are read, once."""
-    bars = lake.read_bars(start, end, tickers, end_of_day=True, ordered=False)
+    bars = lake.read_bars(start, end, tickers, end_of_day=True, ordered=False, values=["close"])
     closes = checkpointed(daily_closes(bars))
     return Backtest(equity_curves(closes, strategies), evaluate(closes, strategies))

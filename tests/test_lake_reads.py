@@ -11,7 +11,9 @@ from barlake.lake.differences import differing_bars
 from barlake.lake.price_shifts import price_shifts
 from barlake.lake.store import Lake
 from barlake.lake.table import BarTable
+from barlake.plans.strategies import MOMENTUM_AGAINST_HOLDING
 from barlake.plans.streams import stream_bar_upserts
+from barlake.research.lake_backtest import backtest_lake
 from tests.support import assert_same, bar, bars, final_plan, rows
 
 
@@ -115,3 +117,9 @@ def test_the_streamed_months_are_described_from_closes_and_volumes(spark, odd_ta
     file_reads()
     assert months.collect()
     assert decoded(file_reads()) == {"timestamp", "close", "volume", "seq"}
+
+
+def test_a_backtest_decodes_only_the_closes(filled, file_reads):
+    backtest_lake(filled, "2024-01-01", "2024-12-31", MOMENTUM_AGAINST_HOLDING)
+    reads = file_reads()
+    assert len(reads) == 4 and decoded(reads) == {"timestamp", "close"}
