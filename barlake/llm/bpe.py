@@ -9,6 +9,8 @@ Blocks are stored in buckets and stay where they are. The most frequent words, w
 keys, reach them by a bounded broadcast, and all others by a shuffle.
 """
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -82,7 +84,9 @@ def encode_texts(
     return placed.select(*kept, *id_fields.names)
 
 
-def with_decoded_text(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
+def with_decoded_text(
+    tokens: DataFrame, tokenizer_path: str, *, keep_ids: bool = True
+) -> DataFrame:
     """Add ``decoded``, the text that the array ``ids`` spells for a byte-level tokenizer.
 
     A row's distinct ids are exploded behind it and joined to the broadcast table of pieces, which
@@ -91,6 +95,9 @@ def with_decoded_text(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Special tokens are spelled out. Null and unknown ids spell nothing, as does a null array. Bytes
     that are not UTF-8 become U+FFFD. Every row gives one row, however many ids it has.
+
+    Without ``keep_ids`` the result lacks ``ids``. Unlike a later ``drop``, that spares the tasks
+    holding them until their input ends.
     """
     spark, tokens = tokens.sparkSession, tokens.drop("decoded")
     pieces = _piece_table(spark, load_tokenizer(tokenizer_path))
@@ -102,10 +109,12 @@ def with_decoded_text(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task that encodes and decodes runs two Python workers, so each may hold only a little.
-        return spooled(_put_pieces_in_place(names, ids, batches))
+        answers = _put_pieces_in_place(names, ids, batches)
+        return spooled(answer.select([*kept, "decoded"]) for answer in answers)
 
     names = [f"column_{number}" for number in range(len(tokens.columns))]
     rows, ids = tokens.toDF(*names), names[tokens.columns.index("ids")]
+    kept = {name: own for name, own in zip(names, tokens.columns) if keep_ids or name != ids}
     distinct_ids = F.when(~F.col("is_row"), F.array_distinct(ids)).alias("distinct_ids")
     spelled = (
         rows.withColumn("is_row", F.explode(F.lit([True, False])))
@@ -113,8 +122,8 @@ def with_decoded_text(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
         .select(*names, "is_row", F.explode_outer("distinct_ids").alias("id"))
         .join(F.broadcast(pieces), "id", "left")
     )
-    schema = StructType([spelled.schema[name] for name in names]).add("decoded", StringType())
-    return spelled.mapInArrow(_releasing(decode), schema).toDF(*tokens.columns, "decoded")
+    schema = StructType([spelled.schema[name] for name in kept]).add("decoded", StringType())
+    return spelled.mapInArrow(_releasing(decode), schema).toDF(*kept.values(), "decoded")
 
 
 def _blocks(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -137,7 +146,7 @@ def _blocks(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
                 for name, values in lists.items():
                     block[name] = pa.ListArray.from_arrays([0, len(values)], values)
                 yield pa.record_batch(block)
-                pa.default_memory_pool().release_unused()
+                _release_unused()
 
     words = F.regexp_extract_all(whole_text(), F.lit(WORD), 0)
     split = docs.select(F.struct(*keep).alias("kept"), words.alias("words"))
@@ -149,23 +158,30 @@ def _blocks(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def _releasing(step: Callable) -> Callable:
-    """``step`` for a worker that is reused, and would keep the Arrow memory of its largest task."""
+    """``step`` for a worker that is reused, and would keep the memory of its largest task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pa.default_memory_pool().release_unused()
+        _release_unused()
         yield from step(batches)
-        pa.default_memory_pool().release_unused()
+        _release_unused()
 
     return run
 
 
+def _release_unused() -> None:
+    """Give back what Arrow has freed, and what NumPy and the tokenizer have freed in C's heap."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _ids_by_slot(block: pa.StructScalar, frequent: pa.Table) -> pa.Array:
     """Join a block's words to the frequent ones, and fill the gaps with its ``rare`` answers."""
     ids = contiguous(frequent["ids"].take(pc.index_in(block["words"].values, frequent["word"])))
     if block["rare"].is_valid:
         rare = block["rare"].values.sort(by="slot").field("ids")
         ids = pc.replace_with_mask(ids, ids.is_null(), rare)
-    pa.default_memory_pool().release_unused()
+    _release_unused()
     return ids
 
 

@@ -128,7 +128,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = tokenizer_file(BYTE_TOKENIZER)
     encoded = encode_texts(read_corpus_table(spark, data_dir), tokenizer)
     digested = encoded.withColumn("ids_sha256", F.sha2("id_bytes", 256)).drop("id_bytes")
-    return with_decoded_text(digested, tokenizer).select(
+    return with_decoded_text(digested, tokenizer, keep_ids=False).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
     )
 

@@ -1,7 +1,9 @@
 """BPE encoding and decoding against the tokenizer library."""
 
+import mmap
 import re
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -107,6 +109,31 @@ def test_long_answers_wait_on_disk_until_spark_has_sent_all_input(spark, monkeyp
     assert max(held) - held[0] < 8 << 20
 
 
+def test_a_reused_worker_gives_back_what_an_earlier_task_freed(spark, monkeypatch):
+    tokens, steps = local_frame(spark, [(0, [7])], TOKENS), []
+    run = type(tokens).mapInArrow
+    monkeypatch.setattr(type(tokens), "mapInArrow", lambda *a: steps.append(a[1]) or run(*a))
+    with_decoded_text(tokens, BYTES)
+
+    def resident() -> int:
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    # The arrays that stay lie between 128 MB of freed ones, so the heap cannot shrink by itself.
+    kept = [np.ones(4096) for _ in range(4096)][::64]
+    pa.default_memory_pool().release_unused()
+    before = resident()
+    assert not list(steps[0](iter([])))
+    assert before - resident() > 64 << 20 and all(array.all() for array in kept)
+
+
+def test_ids_that_are_not_kept_never_leave_the_worker(spark):
+    ids = load_tokenizer(BYTES).encode("one two").ids
+    tokens = local_frame(spark, [(0, ids), (1, None)], TOKENS)
+    decoded = with_decoded_text(tokens, BYTES, keep_ids=False)
+    assert rows(decoded) == [(0, "one two"), (1, "")]
+    assert re.search(r"MapInArrow .*, \[column_0#\w+, decoded#\w+\]", final_plan(decoded))
+
+
 def test_only_rare_words_are_shuffled(spark):
     docs = corpus(spark, [prose(seed, 200, "abcd") for seed in range(20)])
     with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
