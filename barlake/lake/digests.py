@@ -21,13 +21,22 @@ _LANE_MASK = (1 << _LANE_BITS) - 1
 
 def digest_of_bars(columns: Iterable[StructField] = schemas.BAR) -> Column:
     """An aggregate over bars, or some of their columns. NaN counts as null, minus zero as zero."""
+    return digest_of_hashes(bar_hashes(columns))
+
+
+def bar_hashes(columns: Iterable[StructField] = schemas.BAR) -> list[Column]:
+    """The hashes of one bar, each of which fills two lanes."""
     fields = []
     for field in columns:
         is_double = field.dataType == schemas.DOUBLE
         value = nan_to_null(field.name) + 0.0 if is_double else F.col(field.name)
         # Spark's hash skips nulls, so without the flag a value could move to a null column unseen.
         fields += [value.isNull(), value]
-    hashes = [F.xxhash64(F.lit(seed), *fields) for seed in _SEEDS]
+    return [F.xxhash64(F.lit(seed), *fields) for seed in _SEEDS]
+
+
+def digest_of_hashes(hashes: Iterable[Column]) -> Column:
+    """An aggregate over :func:`bar_hashes`, equal to the digest of their bars."""
     return _summed([F.shiftright(bits, shift) for bits in hashes for shift in (_LANE_BITS, 0)])
 
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from barlake import schemas, small_files
 from barlake.lake import layout
-from barlake.lake.digests import digest_of_bars, merged_digest
+from barlake.lake.digests import bar_hashes, digest_of_bars, digest_of_hashes, merged_digest
 from barlake.lake.index import ENTRY, MonthIndex
 from barlake.lake.layout import MONTH_COLUMNS, PARTITION, SEQUENCED_BAR
 from barlake.operators.bars import REVISION, arrival_order, has_key
@@ -241,8 +241,11 @@ def _contents() -> list[Column]:
 
 def _admitted(rows: DataFrame, seen: Observation) -> DataFrame:
     """The rows that have a ticker and a time. The tasks that write them also do the counting."""
+    # An observation would hash a bar anew for each lane, so it is given the hashes as columns.
+    hashes = {f"_hash_{number}": bits for number, bits in enumerate(bar_hashes())}
+    digest = digest_of_hashes(map(F.col, hashes)).alias("digest")
     counts = F.count_if(has_key()).alias("n_rows"), F.count_if(~has_key()).alias("n_rejected")
-    return rows.observe(seen, *counts, digest_of_bars().alias("digest")).where(has_key())
+    return rows.withColumns(hashes).observe(seen, *counts, digest).where(has_key()).drop(*hashes)
 
 
 def _unused_seq(rows: DataFrame) -> list[str]:

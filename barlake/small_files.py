@@ -20,7 +20,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from barlake.schemas import LONG, STRING, record
 from barlake.session import shuffle_partitions
@@ -137,7 +137,7 @@ def write_new_partitions(
             held = os.listdir(folder) if os.path.isdir(folder) else []
             superseded = [other for other in held if name not in other]
             if None not in key and "" not in key and earlier.issuperset(superseded):
-                _write_file(f"{folder}/{name}", pieces, columns, superseded)
+                _write_file(f"{folder}/{name}", pieces, columns, options, superseded)
             else:
                 yield from pieces
 
@@ -148,6 +148,7 @@ def write_new_partitions(
             yield from pa.Table.from_batches(run).combine_chunks().to_batches()
 
     columns = [column for column in rows.columns if column not in partition_by]
+    options = _writer_options(rows.schema, columns)
     rest = rows.mapInArrow(write, rows.schema).withColumn("_place", F.monotonically_increasing_id())
     return rest.sortWithinPartitions(*partition_by, "_place").drop("_place")
 
@@ -162,9 +163,10 @@ def write_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for values, pieces in _groups(batches, key):
-            _write_file(path_of(*values), pieces, columns)
+            _write_file(path_of(*values), pieces, columns, options)
         yield from ()
 
+    options = _writer_options(rows.schema, columns)
     rows.mapInArrow(write, rows.schema).write.format("noop").mode("append").save()
 
 
@@ -227,10 +229,22 @@ def _groups(
         yield values, map(itemgetter(1), group)
 
 
+def _writer_options(schema: StructType, columns: Sequence[str]) -> dict:
+    # Arrow leaves NaN out of a maximum, whereas Spark's filters take it for the largest number.
+    ranged = [x for x in columns if not isinstance(schema[x].dataType, DoubleType | FloatType)]
+    return {
+        "compression": "snappy",
+        "store_schema": False,
+        "use_dictionary": False,
+        "write_statistics": ranged,
+    }
+
+
 def _write_file(
     path: str,
     pieces: Iterable[pa.RecordBatch],
     columns: Sequence[str],
+    options: dict,
     superseded: Sequence[str] = (),
 ) -> None:
     """The file is written under a hidden name first, so that ``path`` never shows half of it.
@@ -241,13 +255,6 @@ def _write_file(
     os.makedirs(folder, exist_ok=True)
     row_groups = (pa.Table.from_batches(run).select(columns) for run in _in_runs(pieces, len))
     first = next(row_groups)
-    options = {
-        "compression": "snappy",
-        "store_schema": False,
-        "use_dictionary": False,
-        # Arrow leaves NaN out of a maximum, whereas Spark's filters take it for the largest number.
-        "write_statistics": [x.name for x in first.schema if not pa.types.is_floating(x.type)],
-    }
     hidden = f"{folder}/.{name}.{uuid.uuid4().hex}"
     sink = pa.OSFile(hidden, "wb")
     try:

@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from barlake.lake import maintenance, promotion
+from barlake.lake import layout, maintenance, promotion
 from barlake.lake.daily_table import DailyTable
 from barlake.lake.differences import differing_bars
 from barlake.lake.price_shifts import price_shifts
@@ -123,3 +123,11 @@ def test_a_backtest_decodes_only_the_closes(filled, file_reads):
     backtest_lake(filled, "2024-01-01", "2024-12-31", MOMENTUM_AGAINST_HOLDING)
     reads = file_reads()
     assert len(reads) == 4 and decoded(reads) == {"timestamp", "close"}
+
+
+def test_a_write_hashes_each_bar_once_per_seed(spark, lake, monkeypatch):
+    written, write = [], layout.write_months
+    monkeypatch.setattr(layout, "write_months", lambda *a: written.append(a[0]) or write(*a))
+    lake.write_bars(bars(spark, bar("A", "2024-01-02", 1.0), bar("A", "2024-02-02", None)))
+    assert final_plan(written[0]).count("xxhash64(") == 2
+    assert lake.table().index.head.batch_digest == maintenance.lake_digest(lake)
