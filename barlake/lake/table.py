@@ -28,6 +28,7 @@ from barlake.lake.layout import MONTH_COLUMNS, PARTITION, SEQUENCED_BAR
 from barlake.operators.bars import REVISION, arrival_order, has_key
 from barlake.operators.joins import join_lookup
 from barlake.storage import (
+    checkpointed,
     child_names,
     missing_paths,
     mounted_path,
@@ -185,7 +186,7 @@ class BarTable:
 
     def _settle(self, stage: str) -> None:
         """Rewrite the folders of a stage's months. If one reads back wrong, all stay staged."""
-        waiting = self.index.entries.where(F.col("stage") == stage)
+        waiting = checkpointed(self.index.entries.where(F.col("stage") == stage))
         unused = ["stage", *_unused_seq(self._read_stages([stage]))]
         rows = self._staged_bars([stage], waiting).drop(*unused)
         layout.write_months(layout.by_month(rows), self.path)

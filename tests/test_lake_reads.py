@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.lake import layout, maintenance, promotion
@@ -38,6 +39,10 @@ def decoded(reads: list[tuple[str, list[str]]]) -> set[str]:
     return {name for _, columns in reads for name in columns}
 
 
+def index_files(frame: DataFrame) -> list[str]:
+    return [file for file in frame.inputFiles() if "/index/" in file]
+
+
 def test_an_inventory_decodes_only_the_times(filled, file_reads):
     found = rows(maintenance.ticker_inventory(filled), "ticker", "n_bars", "n_months")
     assert found == [("A", 3, 2), ("B", 3, 2)]
@@ -131,3 +136,11 @@ def test_a_write_hashes_each_bar_once_per_seed(spark, lake, monkeypatch):
     lake.write_bars(bars(spark, bar("A", "2024-01-02", 1.0), bar("A", "2024-02-02", None)))
     assert final_plan(written[0]).count("xxhash64(") == 2
     assert lake.table().index.head.batch_digest == maintenance.lake_digest(lake)
+
+
+def test_a_merge_settles_its_months_without_returning_to_the_index(spark, filled, monkeypatch):
+    surveyed, survey = [], BarTable.survey
+    monkeypatch.setattr(BarTable, "survey", lambda *a: surveyed.append(a[1]) or survey(*a))
+    filled.upsert_bars(bars(spark, bar("A", "2024-01-04T15:00", 4.0)))
+    assert [index_files(months) for months in surveyed] == [[]]
+    assert rows(filled.scan(["A"]), "close") == [(1.0,), (2.0,), (3.0,), (4.0,)]
