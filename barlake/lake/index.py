@@ -84,9 +84,9 @@ class MonthIndex:
         """One ``ENTRY`` per ticker-month. Filters on ticker, year and month reach the scan."""
         rows = self._read(self.commits)
         if len(self.commits) > 1:
-            values = F.struct(*ENTRY.names[len(PARTITION) :])
-            latest = rows.groupBy(*PARTITION).agg(F.max_by(values, "version").alias("entry"))
-            rows = latest.select(*PARTITION, "entry.*")
+            # A part has a month once, so all columns come from one entry. Unused ones are not read.
+            latest = [F.max_by(x, "version").alias(x) for x in ENTRY.names[len(PARTITION) :]]
+            rows = rows.groupBy(*PARTITION).agg(*latest)
         return rows.select(*ENTRY.names)
 
     def last_changes(self) -> DataFrame:

@@ -144,3 +144,11 @@ def test_a_merge_settles_its_months_without_returning_to_the_index(spark, filled
     filled.upsert_bars(bars(spark, bar("A", "2024-01-04T15:00", 4.0)))
     assert [index_files(months) for months in surveyed] == [[]]
     assert rows(filled.scan(["A"]), "close") == [(1.0,), (2.0,), (3.0,), (4.0,)]
+
+
+def test_planning_from_a_changed_index_reads_only_the_columns_in_use(spark, filled):
+    filled.write_bars(bars(spark, bar("A", "2024-01-04T15:00", 4.0)))
+    counts = filled.months().select("ticker", "month", "n_bars", "last_write")
+    assert rows(counts) == [("A", 1, 1, 2), ("A", 2, 1, 1), ("B", 1, 2, 1), ("B", 2, 1, 1)]
+    plan = final_plan(counts)
+    assert "SortAggregate" not in plan and "digest" not in plan
