@@ -146,7 +146,7 @@ class Lake:
         """
         origin = source.table()
         for wave in layout.in_waves(months.select(*PARTITION), wave_months):
-            entries = origin.months(wave)
+            entries = checkpointed(origin.months(wave))
             covers = wave.join(entries, list(PARTITION), "left")
             self.table().publish(origin.read(entries, SEQUENCED_BAR), SEQUENCED_BAR, covers=covers)
             self._finish_write()

@@ -152,3 +152,10 @@ def test_planning_from_a_changed_index_reads_only_the_columns_in_use(spark, fill
     assert rows(counts) == [("A", 1, 1, 2), ("A", 2, 1, 1), ("B", 1, 2, 1), ("B", 2, 1, 1)]
     plan = final_plan(counts)
     assert "SortAggregate" not in plan and "digest" not in plan
+
+
+def test_a_copy_looks_its_months_up_once(filled, published, file_reads):
+    mirror = replace(filled, env="dev")
+    mirror.copy_months(filled, filled.months().where("month = 1"))
+    assert [index_files(batch) for batch in published] == [[]]
+    assert_same(mirror.scan(), filled.scan().where("month = 1"))
