@@ -177,9 +177,9 @@ class Lake:
         return table.read(only_tickers(table.months(), tickers), schema)
 
     def scan_months(self, months: DataFrame, *, values: Sequence[str] | None = None) -> DataFrame:
-        """Like :meth:`scan`, for the ticker-months that occur in ``months``."""
+        """Like :meth:`scan`, for the ticker-months that occur in ``months``, computed once."""
         table = self.table()
-        return table.read(table.months(months), layout.bar_schema(values))
+        return table.read(checkpointed(table.months(months)), layout.bar_schema(values))
 
     def read_bars(
         self,

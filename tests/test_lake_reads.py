@@ -159,3 +159,12 @@ def test_a_copy_looks_its_months_up_once(filled, published, file_reads):
     mirror.copy_months(filled, filled.months().where("month = 1"))
     assert [index_files(batch) for batch in published] == [[]]
     assert_same(mirror.scan(), filled.scan().where("month = 1"))
+
+
+def test_the_wanted_months_are_computed_once(spark, filled, file_reads):
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: calls.add(1) or "A", "string", useArrow=False).asNondeterministic()
+    wanted = spark.range(1).select(counted("id").alias("ticker"))
+    found = filled.scan_months(wanted.withColumns({"year": F.lit(2024), "month": F.lit(1)}))
+    assert rows(found, "ticker", "close") == [("A", 1.0), ("A", 2.0)]
+    assert calls.value == 1
