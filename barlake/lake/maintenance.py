@@ -112,8 +112,10 @@ def preview_promotion(candidate: Lake, current: Lake) -> DataFrame:
     before = current.scan_months(candidate.months()).select(*key, values.alias("old"))
     after = candidate.scan().select(*key, values.alias("new"))
     old, new = F.col("old"), F.col("new")
+    # Spread by month, as for a write, both groupings share one shuffle and one sort.
     return (
         before.unionByName(after, allowMissingColumns=True)
+        .repartition(shuffle_partitions(current.spark), *layout.PARTITION)
         .groupBy(*key)
         .agg(F.max(old).alias("old"), F.max(new).alias("new"))
         .groupBy(*layout.PARTITION)

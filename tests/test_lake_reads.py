@@ -168,3 +168,12 @@ def test_the_wanted_months_are_computed_once(spark, filled, file_reads):
     found = filled.scan_months(wanted.withColumns({"year": F.lit(2024), "month": F.lit(1)}))
     assert rows(found, "ticker", "close") == [("A", 1.0), ("A", 2.0)]
     assert calls.value == 1
+
+
+def test_a_preview_shuffles_and_sorts_the_bars_once(spark, filled):
+    dev, days = replace(filled, env="dev"), [("2024-01-02T15:00", 1.0), ("2024-01-04T15:00", 4.0)]
+    dev.write_bars(bars(spark, *[bar("A", *day) for day in days * 2], bar("B", days[0][0], None)))
+    preview = maintenance.preview_promotion(dev, filled)
+    assert rows(preview) == [("A", 2024, 1, 1, 1, 1, 0), ("B", 2024, 1, 0, 1, 0, 1)]
+    plan = final_plan(preview)
+    assert plan.count("Exchange ") == plan.count(" Sort [") == 1
