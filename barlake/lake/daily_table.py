@@ -3,11 +3,12 @@
 A changed close reaches the features of the ``lookback`` closes after it, however far apart those
 lie. A refresh finds the closes of the touched dates in their months of bars, takes all other closes
 from the table itself, and rewrites only the ticker-years in which a row came out differently.
+The calendar bounds a ticker's rows, so all of that follows a single shuffle by ticker.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import exchange_date
@@ -15,11 +16,13 @@ from barlake.lake import history, layout
 from barlake.lake.journal import Journal
 from barlake.lake.store import Lake
 from barlake.operators.bars import by_day, daily_closes, has_key, return_since
+from barlake.operators.ranking import top_per_group
+from barlake.operators.series import spread_by_ticker
 from barlake.schemas import DATE, DOUBLE, INT, STRING, record
-from barlake.session import shuffle_partitions
 from barlake.storage import checkpointed, write_table
 
 _DAY = ["ticker", "trade_date"]
+_VALUES = ["close", "daily_return", "momentum"]
 _PARTITION = list(layout.YEAR_PARTITION)
 
 # A date that lost its close keeps a row with a null one, so that no partition has to be removed.
@@ -46,7 +49,7 @@ class DailyTable:
     def build(self) -> None:
         """Derive the table from the whole lake, for the first time."""
         closes = daily_closes(self.lake.scan(values=["close"]))
-        self._write(self._with_features(closes), mode="error")
+        self._write(self._with_features(spread_by_ticker(closes)), mode="error")
 
     def refresh(self, updates: DataFrame) -> None:
         """Merge ``updates`` into the lake and bring the table in line with it.
@@ -74,20 +77,31 @@ class DailyTable:
 
     def _update(self, touched: DataFrame) -> None:
         """Take the closes of these tickers and dates anew, with the features that they reach."""
-        journal = Journal(self.lake.spark, f"{self.path}_journal", self._write)
+        journal = Journal(self.lake.spark, f"{self.path}_journal", self._replace_years)
         journal.recover()
         news = checkpointed(self._closes_of(touched.distinct()))
         since = checkpointed(news.groupBy("ticker").agg(F.min("trade_date").alias("since")))
-        old = self._history(since)
-
-        kept = old.select(*news.columns).join(news, _DAY, "left_anti")
-        lost = news.where(F.isnull("close")).join(old, _DAY, "left_semi")
-        closes = kept.unionByName(news.dropna(subset="close")).unionByName(lost)
-        is_reached = F.col("trade_date") >= F.col("since")
-        reached = self._with_features(closes).join(since, "ticker").where(is_reached)
-        earlier = old.join(since, "ticker").where(~is_reached)
-        new = checkpointed(earlier.unionByName(reached).select(*old.columns))
-        journal.commit(new.join(new.subtract(old), _PARTITION, "left_semi"))
+        journal.commit(self._changed_years(self._history(since), news))
+
+    def _changed_years(self, stored: DataFrame, news: DataFrame) -> DataFrame:
+        """All rows of the ticker-years in which ``news`` changes or adds one."""
+        old, is_touched = F.col("old"), F.col("is_touched")
+        both = stored.select(*_DAY, F.struct(*_VALUES).alias("old")).unionByName(
+            news.withColumn("is_touched", F.lit(True)), allowMissingColumns=True
+        )
+        closes = (
+            spread_by_ticker(both)
+            .groupBy(*_DAY)
+            .agg(*(F.max(name).alias(name) for name in ("old", "close", "is_touched")))
+            .withColumn("close", F.when(is_touched, F.col("close")).otherwise(old["close"]))
+            .withColumn("is_reached", F.max(is_touched).over(by_day()))
+            .where(old.isNotNull() | F.col("close").isNotNull())
+        )
+        # Earlier rows keep their features, as the closes behind those may not have been read.
+        new = F.when(F.col("is_reached"), F.struct(*_VALUES)).otherwise(old)
+        differs = F.max(~new.eqNullSafe(old)).over(Window.partitionBy(*_PARTITION))
+        days = self._with_features(closes).withColumns({"new": new, "year_differs": differs})
+        return days.where("year_differs").select(*_DAY, "new.*", "year")
 
     def _closes_of(self, touched: DataFrame) -> DataFrame:
         """The lake's close, or null, for each ticker and date."""
@@ -95,16 +109,18 @@ class DailyTable:
         utc_days = touched.withColumn("day", F.explode(F.expr("array(trade_date, trade_date + 1)")))
         months = utc_days.withColumns({"year": F.year("day"), "month": F.month("day")})
         closes = daily_closes(self.lake.scan_months(months, values=["close"]))
-        return touched.join(closes, _DAY, "left")
+        # Spark takes the size of the files' names for that of their rows, and would broadcast them.
+        return touched.join(closes.hint("merge"), _DAY, "left")
 
     def _history(self, since: DataFrame) -> DataFrame:
         """Each ticker's rows from the year before ``since`` on, or all if those are too few."""
         years = layout.stored_years(self.lake.spark, self.path, since).join(since, "ticker")
         is_recent = F.col("year") >= F.year("since") - 1
         recent = checkpointed(self._read(years.where(is_recent)))
-        before = recent.join(since, "ticker").where(F.col("trade_date") < F.col("since"))
-        counts = before.groupBy("ticker").agg(F.count("close").alias("n_closes"))
-        covered = counts.where(F.col("n_closes") >= self.lookback)
+        priced = recent.dropna(subset="close")
+        firsts = top_per_group(priced, ["ticker"], ["trade_date"], self.lookback)
+        filled = firsts.where(F.col("position") == self.lookback)
+        covered = filled.join(since, "ticker").where(F.col("trade_date") < F.col("since"))
         older = years.where(~is_recent).join(covered, "ticker", "left_anti")
         return recent.unionByName(checkpointed(self._read(older)))
 
@@ -112,15 +128,18 @@ class DailyTable:
         return layout.scan_years(self.lake.spark, self.path, _STORED_DAY, years)
 
     def _with_features(self, closes: DataFrame) -> DataFrame:
+        # Dates without a close come last, so that no other date looks back on them.
+        priced_first = by_day().orderBy(F.isnull("close"), "trade_date")
         features = {
-            "daily_return": return_since(by_day()),
-            "momentum": return_since(by_day(), self.lookback),
+            "daily_return": return_since(priced_first),
+            "momentum": return_since(priced_first, self.lookback),
         }
-        priced = closes.dropna(subset="close").withColumns(features)
-        days = priced.unionByName(closes.where(F.isnull("close")), allowMissingColumns=True)
-        return days.withColumn("year", F.year("trade_date"))
+        return closes.withColumns(features).withColumn("year", F.year("trade_date"))
+
+    def _replace_years(self, days: DataFrame) -> None:
+        self._write(spread_by_ticker(days), mode="overwrite")
 
-    def _write(self, days: DataFrame, mode: str = "overwrite") -> None:
-        spread = days.repartition(shuffle_partitions(self.lake.spark), *_PARTITION)
-        ordered = spread.sortWithinPartitions(*_PARTITION, "trade_date")
+    def _write(self, days: DataFrame, mode: str) -> None:
+        """Store rows that are already spread by ticker."""
+        ordered = days.sortWithinPartitions(*_PARTITION, "trade_date")
         write_table(ordered, self.path, mode=mode, partition_by=_PARTITION, grouped=True)

@@ -208,7 +208,8 @@ def refresh_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     old_close = F.col("close").alias("old_close")
     old = checkpointed(table.read().select("ticker", "trade_date", old_close))
     table.refresh(landed_bars(spark, data_dir, "bar_updates"))
-    return table.read().join(old, ["ticker", "trade_date"], "left")
+    # Spark takes the size of the files' names for that of their rows, and would broadcast them.
+    return table.read().join(old.hint("merge"), ["ticker", "trade_date"], "left")
 
 
 def catch_up_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,10 @@ import pytest
 
 from barlake.lake import daily_table, history, layout
 from barlake.lake.daily_table import DailyTable
+from barlake.lake.journal import Journal
 from barlake.operators.joins import ticker_table
-from tests.support import assert_same, bar, bars, data_files, rows
+from barlake.plans.lake import refresh_daily_features
+from tests.support import assert_same, bar, bars, data_files, day, final_plan, rows
 
 HISTORY = [
     *[bar("THIN", f"{year}-06-01T15:00", year - 2000.0) for year in (2017, 2018, 2021, 2024)],
@@ -102,3 +104,39 @@ def test_tasks_write_and_read_the_years_as_spark_does(spark, table, remote_root)
     ours, theirs = (layout.stored_years(spark, x.path, tickers) for x in (table, remote))
     assert rows(ours) == rows(theirs) != []
     assert_same(table._read(ours), remote._read(theirs))
+
+
+def test_a_build_opens_each_month_once(spark, lake, file_reads):
+    lake.write_bars(bars(spark, *HISTORY))
+    file_reads()
+    DailyTable(lake).build()
+    paths = [path for path, _ in file_reads()]
+    assert len(paths) == len(set(paths)) == len(HISTORY)
+
+
+def test_a_refresh_finds_the_changed_years_in_one_shuffle(spark, table, monkeypatch):
+    committed = []
+    monkeypatch.setattr(Journal, "commit", lambda _, days: committed.append(days))
+    table.refresh(bars(spark, *UPDATES))
+    plan = final_plan(committed[0])
+    assert plan.count("Exchange") == plan.count("Window [lag") == 1 and "Join" not in plan
+
+
+def test_the_earlier_closes_are_not_broadcast(spark, odd_tables):
+    assert "BroadcastHashJoin" not in final_plan(refresh_daily_features(spark, odd_tables))
+
+
+def test_a_refresh_skips_lost_closes_and_bars_without_a_key(spark, table):
+    lost, unpriced = bar("THIN", "2018-06-01T15:00", None), bar("IDLE", "2025-01-02T15:00", -1.0)
+    keyless = [bar(None, "2024-06-01T15:00"), bar("", "2024-06-01T15:00"), bar("THIN", None)]
+    table.refresh(bars(spark, lost, lost, unpriced, *keyless))
+    assert not Path(table.path, "ticker=IDLE/year=2025").exists()
+
+    table.refresh(bars(spark, *[bar("THIN", "2024-06-01T15:00", close) for close in (1.0, 34.0)]))
+    assert rows(table.read().where("ticker = 'THIN'").drop("ticker")) == [
+        (day("2017-06-01"), 17.0, None, None),
+        (day("2021-06-01"), 21.0, 21 / 17 - 1, None),
+        (day("2024-06-01"), 34.0, 34 / 21 - 1, 1.0),
+    ]
+    table.refresh(bars(spark))
+    assert_equals_a_rebuild(table)
