mark_trades_to_bars: shuffle each trade once, in a narrower row

Symptom: Marking trades shuffled every trade twice and every bar three times, over three times the size of the input.
Evidence: On 0.10 GB, dropping trade copies shuffled 78 MB, dropping bar repeats 41 MB twice over, and the as-of join 177 MB of rows that held a hash and their key twice.
Fix: Trade copies are dropped in the join's own sort, or beforehand as until now if one trade has very many. Only tickers that are cut into ranges have their bars grouped again. The hash, the repeated key and the bar's start stay out of the shuffle.
Effect: at 1 GB of input CPU 976 -> 778 s, shuffle 3.56 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.13 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 369 -> 370 MB; at 6 GB of input CPU 4660 -> 3293 s, shuffle 22.05 -> 10.59 GB, spill 0.00 -> 0.00 GB, read 6.77 -> 6.66 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 545 -> 512 MB; with hot keys, at 1 GB of input CPU 1031 -> 811 s, shuffle 3.50 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.12 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 369 -> 370 MB.

@@ -6,6 +6,10 @@ both sides cuts that order into shared ranges of about equal size. A range that
 ticker is also handed the ticker's last right row from the ranges before it. Each row is shuffled
 once, and only the cuts, a few for each shuffle partition, pass through the driver. A forward join
 is the same with time reversed.
+
+Copies of a left row meet in one range, so removing them takes no shuffle of its own. Only if the
+sample shows a row with very many are they removed first, by an aggregate that shrinks them in
+every task.
 """
 
 from datetime import timedelta
@@ -14,9 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.literals import array_literal, local_frame
+from barlake.operators.joins import only_tickers
 from barlake.operators.series import so_far
 from barlake.schemas import BOOLEAN, INT, LONG, STRING, record
 from barlake.session import max_group_rows, shuffle_partitions
+from barlake.storage import cached
 
 # ``tie`` lets a range end among left rows that all have the same time.
 _KEY = record(ticker=STRING, time=LONG, comes_last=BOOLEAN, tie=LONG)
@@ -25,6 +31,9 @@ _KEY = record(ticker=STRING, time=LONG, comes_last=BOOLEAN, tie=LONG)
 _RANGES_PER_TASK = 4
 _SAMPLES_PER_GROUP = 32
 
+# A row that the sample draws more often than this has too many copies to send to one task.
+_MAX_DRAWS = _SAMPLES_PER_GROUP // 8
+
 
 def asof_join_by_time(
     left: DataFrame,
@@ -35,41 +44,58 @@ def asof_join_by_time(
     forward: bool = False,
     strict: bool = False,
     tolerance: timedelta | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add to each left row its ticker's latest right row at or before its time.
 
     With ``forward``, it is the earliest at or after that time instead. With ``strict``, the two
     times must differ, and with a ``tolerance`` by no more than that. The row is taken whole, nulls
     included. A left row without a match, a time or a ticker gets nulls. ``right`` must have one
-    row per ticker and time, and share no other column name.
+    row per ticker and time, and share no other column name. With ``distinct``, left rows that are
+    equal in all columns count once.
     """
     if shared := set(left.columns) & set(right.columns) - {"ticker"}:
         raise ValueError(f"both sides have the columns {sorted(shared)}")
     sign, timed = -1 if forward else 1, right.dropna(subset=["ticker", right_time])
-    questions = _keyed(left, "left", left_time, not strict, F.xxhash64(*left.columns), sign=sign)
+    tie = F.xxhash64(*left.columns)
+    questions = _keyed(left, "left", left_time, not strict, tie, sign=sign)
     answers = _keyed(timed, "right", right_time, strict, sign=sign)
-    cuts = range_cuts(questions.select("key").union(answers.select("key")))
-    questions, answers = (side.withColumn("range", range_of(cuts)) for side in (questions, answers))
-
-    in_order = Window.partitionBy("key.ticker", "range").orderBy("key.time", "key.comes_last")
-    matched = (
-        questions.unionByName(answers.union(_carried(answers, cuts)), allowMissingColumns=True)
-        .withColumn("match", F.last("right", ignorenulls=True).over(so_far(in_order)))
-        .where(F.col("left").isNotNull())
+    with cached(_sampled_keys(questions, answers)) as sample:
+        if distinct and _has_many_copies(sample):
+            questions = _keyed(left.distinct(), "left", left_time, not strict, tie, sign=sign)
+            sample = sample.distinct()
+        cuts = range_cuts(sample)
+
+    # Only a ticker that is cut carries rows over, and this filter reaches the scan of ``right``.
+    cut_rows = only_tickers(timed, {cut["ticker"] for cut in cuts} - {None})
+    cut_answers = _keyed(cut_rows, "right", right_time, strict, sign=sign)
+    questions, answers, cut_answers = (
+        side.withColumn("range", range_of(cuts)) for side in (questions, answers, cut_answers)
+    )
+    both = questions.unionByName(
+        answers.union(_carried(cut_answers, cuts)), allowMissingColumns=True
+    )
+    # The tie has chosen the range, and would be a large part of each shuffled row.
+    merged = both.select("key.ticker", "range", "key.time", "key.comes_last", "left", "right")
+
+    order = ["time", "comes_last", "left"] if distinct else ["time", "comes_last"]
+    in_order = Window.partitionBy("ticker", "range").orderBy(*order)
+    is_copy = F.col("left").eqNullSafe(F.lag("left").over(in_order)) if distinct else F.lit(False)
+    match = F.last("right", ignorenulls=True).over(so_far(in_order))
+    matched = merged.withColumns({"match": match, "is_copy": is_copy}).where(
+        F.col("left").isNotNull() & ~F.col("is_copy")
     )
     if tolerance is not None:
-        age = F.col("key.time") - sign * F.unix_micros(F.col("match")[right_time])
+        age = F.col("time") - sign * F.unix_micros(F.col("match")[right_time])
         is_recent = age <= tolerance // timedelta(microseconds=1)
         matched = matched.withColumn("match", F.when(is_recent, F.col("match")))
-    return matched.select("key.ticker", "left.*", "match.*")
+    return matched.select("ticker", "left.*", "match.*")
 
 
-def range_cuts(keys: DataFrame) -> list[dict]:
-    """The ascending keys at which ranges start. The same rows always give the same sample."""
-    spark = keys.sparkSession
-    one_in = max(max_group_rows(spark) // _SAMPLES_PER_GROUP, 1)
-    sample = keys.where(F.pmod(F.xxhash64("key"), one_in) == 0)
-    ranges = sample.repartitionByRange(_RANGES_PER_TASK * shuffle_partitions(spark), "key")
+def range_cuts(sample: DataFrame) -> list[dict]:
+    """The ascending keys at which ranges start, if each gets an equal share of the sampled keys."""
+    n_ranges = _RANGES_PER_TASK * shuffle_partitions(sample.sparkSession)
+    ranges = sample.repartitionByRange(n_ranges, "key")
     starts = ranges.groupBy(F.spark_partition_id()).agg(F.min("key")).collect()
     return [key.asDict() for _, key in sorted(starts)[1:]]
 
@@ -93,6 +119,21 @@ def _keyed(
     return rows.select(key.alias("key"), F.struct(*rows.drop("ticker").columns).alias(side))
 
 
+def _sampled_keys(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """An equal share of each side's keys.
+
+    Left rows are drawn one by one, so that copies show. Right rows are drawn by their key, which
+    Spark can do before any aggregate that made them unique.
+    """
+    one_in = max(max_group_rows(questions.sparkSession) // _SAMPLES_PER_GROUP, 1)
+    drawn = answers.select("key").where(F.pmod(F.xxhash64("key"), one_in) == 0)
+    return questions.select("key").sample(fraction=1 / one_in, seed=0).union(drawn)
+
+
+def _has_many_copies(sample: DataFrame) -> bool:
+    return not sample.groupBy("key").count().where(F.col("count") > _MAX_DRAWS).isEmpty()
+
+
 def _carried(answers: DataFrame, cuts: list[dict]) -> DataFrame:
     """Copies of each range's last right row, for the later ranges of its ticker that need it."""
     last_ranges = {cut["ticker"]: number for number, cut in enumerate(cuts, start=1)}

@@ -30,8 +30,10 @@ def mark_trades(
     bar, or if it ended more than ``max_age`` before the trade.
     """
     closes = _closes(bars, bar_length)
-    marked = asof_join_by_time(_counted(trades), closes, "timestamp", "bar_end", tolerance=max_age)
-    priced = _with_reference_price(marked, splits)
+    marked = asof_join_by_time(
+        _counted(trades), closes, "timestamp", "bar_end", tolerance=max_age, distinct=True
+    )
+    priced = _with_reference_price(marked, splits, bar_length)
     return priced.withColumn("price_ratio", F.try_divide("price", "reference_price"))
 
 
@@ -52,33 +54,36 @@ def mark_out_trades(
     """
     due = _counted(trades).withColumn("due", _later_by(horizon))
     closes = _closes(bars, bar_length)
-    marked = asof_join_by_time(due, closes, "due", "bar_end", forward=True, tolerance=max_wait)
-    priced = _with_reference_price(marked, splits)
+    marked = asof_join_by_time(
+        due, closes, "due", "bar_end", forward=True, tolerance=max_wait, distinct=True
+    )
+    priced = _with_reference_price(marked, splits, bar_length)
     return priced.withColumn("markout", F.col("reference_price") / F.col("price") - 1)
 
 
 def _counted(trades: DataFrame) -> DataFrame:
-    return valid_trades(trades).select(*_TRADE).distinct()
+    """The trades that count. Their copies stay, for the as-of join to remove."""
+    return valid_trades(trades).select(*_TRADE)
 
 
-def _later_by(span: timedelta) -> Column:
-    return F.timestamp_micros(F.unix_micros("timestamp") + span // timedelta(microseconds=1))
+def _later_by(span: timedelta, time: str = "timestamp") -> Column:
+    return F.timestamp_micros(F.unix_micros(time) + span // timedelta(microseconds=1))
 
 
 def _closes(bars: DataFrame, bar_length: timedelta) -> DataFrame:
     return latest_bars(priced_bars(bars)).select(
         "ticker",
-        F.col("timestamp").alias("bar_time"),
         _later_by(bar_length).alias("bar_end"),
         "close",
         utc_date("fetched_at").alias("fetched_on"),
     )
 
 
-def _with_reference_price(marked: DataFrame, splits: DataFrame) -> DataFrame:
+def _with_reference_price(marked: DataFrame, splits: DataFrame, bar_length: timedelta) -> DataFrame:
     traded_on, fetched_on, factor = exchange_date("timestamp"), F.col("fetched_on"), F.col("factor")
     days = {"after": F.least(traded_on, fetched_on), "through": F.greatest(traded_on, fetched_on)}
     close = F.col("close")
     reference = F.when(traded_on >= fetched_on, close * factor).otherwise(close / factor)
     factored = with_split_factor(marked, splits, **days)
-    return factored.select(*_TRADE, "bar_time", reference.alias("reference_price"))
+    bar_time = _later_by(-bar_length, "bar_end").alias("bar_time")
+    return factored.select(*_TRADE, bar_time, reference.alias("reference_price"))

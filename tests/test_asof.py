@@ -1,6 +1,7 @@
 """The as-of join on instants against a search through all rows."""
 
 import random
+import re
 from datetime import timedelta
 
 import pytest
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from barlake.functions.literals import local_frame
 from barlake.operators import asof
 from barlake.operators.asof import asof_join_by_time
-from barlake.schemas import LONG, STRING, TIMESTAMP, record
-from tests.support import at, rows
+from barlake.operators.marks import mark_trades
+from barlake.schemas import LONG, SPLIT, STRING, TIMESTAMP, TRADE, record
+from tests.support import at, bar, bars, final_plan, rows, table, trade
 
 LEFT = record(ticker=STRING, asked=TIMESTAMP, number=LONG)
 RIGHT = record(ticker=STRING, known=TIMESTAMP, value=LONG)
@@ -64,3 +66,35 @@ def test_empty_sides_and_clashing_names(spark):
     assert asof_join_by_time(left.limit(0), right, "asked", "known").isEmpty()
     with pytest.raises(ValueError, match="number"):
         asof_join_by_time(left, left, "asked", "asked")
+
+
+@pytest.mark.usefixtures("tiny_groups")
+@pytest.mark.parametrize("n_copies", [2, 300])
+def test_copies_count_once_and_many_shrink_before_the_shuffle(spark, n_copies):
+    left, right = sides()
+    left += [(None, None, None), ("A", minute(600), None)]
+    copied = local_frame(spark, left * 2 + left[-1:] * (n_copies - 2), LEFT)
+    options = local_frame(spark, right, RIGHT), "asked", "known"
+    joined = asof_join_by_time(copied, *options, distinct=True)
+    assert rows(joined) == rows(asof_join_by_time(local_frame(spark, left, LEFT), *options))
+    assert ("HashAggregate" in final_plan(joined)) == (n_copies == 300)
+
+
+def marked_trades(spark, *records: dict):
+    closes = bars(spark, bar("A", "2024-01-02T14:00", 4.0), bar("A", "2024-01-02T14:00", 5.0))
+    return mark_trades(table(spark, TRADE, records), closes, table(spark, SPLIT, []))
+
+
+def test_marking_shuffles_the_trades_once_and_the_bars_twice(spark):
+    plan = final_plan(marked_trades(spark, trade(1, "2024-01-02T15:30")))
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
+    assert keys == ["ticker, range", "ticker, timestamp"]
+
+
+def test_marking_keeps_trades_that_differ_under_one_id_or_lack_a_key(spark):
+    time = "2024-01-02T15:30"
+    odd = [trade(2, time, ticker=None), trade(3, time, timestamp=None), trade(None, time)]
+    repeats = [trade(1, time), trade(1, time, 20.0), trade(1, time, size=7), trade(4, time, None)]
+    marked = marked_trades(spark, *odd, *repeats, *odd)
+    expected = [(None, 2.0), (1, 2.0), (1, 4.0), (2, None), (3, None)]
+    assert rows(marked, "trade_id", "price_ratio") == expected
